@@ -1,0 +1,21 @@
+"""Text files in partitioned folders."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from billweave import filesystem
+from billweave.runtime import empty_frame, session_settings
+
+
+def read_text(spark: SparkSession, folder: str, layout: StructType, **options: str) -> DataFrame:
+    """Scan text files; ``layout`` is ``value`` followed by the folder's partition columns.
+
+    A folder in which nothing has landed yet gives no rows.
+    """
+    if not filesystem.glob(spark, folder, f"{layout.names[1]}=*"):
+        return empty_frame(spark, layout)
+    # Spark would list each of the many small folders in a task of its own.
+    listing_tasks = str(2 * spark.sparkContext.defaultParallelism)
+    settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
+    with session_settings(spark, settings):
+        return spark.read.format("text").schema(layout).options(**options).load(folder)
