@@ -16,7 +16,14 @@ from billweave.operators.frames import union_by_name
 from billweave.operators.joins import join_lookup
 from billweave.operators.usage import cost_summary
 from billweave.runtime import materialize
-from billweave.schemas import COST, COUNT, SUBTOTAL
+from billweave.schemas import COST, COUNT, DATE, DOUBLE, SUBTOTAL, TEXT
+
+_COMPARED_FIELDS = {
+    "subscriptionId": TEXT,
+    "meterId": TEXT,
+    "usageDate": DATE,
+    "billingPreTaxTotal": DOUBLE,
+}
 
 
 def reconcile_usage_to_invoices(usage: DataFrame, lines: DataFrame) -> DataFrame:
@@ -55,8 +62,7 @@ def reconcile_billed_usage(landings: DataFrame, usage: DataFrame, billing_month:
     Only subscriptions that occur in the billed pages are compared, per meter and day.
     """
     keys = ["subscriptionid", "meterid", "usagedate"]
-    items = page_ops.page_items(page_ops.latest_landings(landings))
-    records = page_ops.typed_items(items, page_ops.BILLED_USAGE_FIELDS)
+    records = page_ops.typed_items(page_ops.latest_landings(landings), _COMPARED_FIELDS)
     billed = materialize(cost_summary(records, *keys)).dropna(subset=["subscriptionid"])
     loaded = join_lookup(
         usage.where(F.col("billing_month") == F.lit(billing_month)),

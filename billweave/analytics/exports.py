@@ -3,6 +3,8 @@
 ``lines`` are export lines that name their file by ``rootdirectory`` and ``blob_name``.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,10 +80,9 @@ def diff_export_snapshots(manifests: DataFrame, lines: DataFrame) -> DataFrame:
     takes part in, so that all comparisons are a single aggregation.
     """
     fields = ["SubscriptionId", "ResourceURI", "MeterId", "UsageDate"]
+    keys = [field.lower() for field in fields]
     records = materialize(
-        _checked_records(lines).select(
-            "file_key", "reason", *usage.usage_columns([*fields, "BillingPreTaxTotal"])
-        )
+        _parsed(lines, fields).select("file_key", "reason", *keys, "billingpretaxtotal")
     )
     sound = _sound_exports(manifests, records.withColumn("lines", F.lit(1)))
 
@@ -104,7 +105,6 @@ def diff_export_snapshots(manifests: DataFrame, lines: DataFrame) -> DataFrame:
         .dropna(subset=comparison)
     )
 
-    keys = [field.lower() for field in fields]
     earlier, cost = F.col("is_earlier"), exact_cost(F.col("billingpretaxtotal"))
     groups = (
         exports.lines_of(records, sides, *comparison, "is_earlier", spread_by="billingpretaxtotal")
@@ -133,9 +133,7 @@ def diff_export_snapshots(manifests: DataFrame, lines: DataFrame) -> DataFrame:
 def usage_arrival_curve(manifests: DataFrame, lines: DataFrame) -> DataFrame:
     """How complete each day's usage was in each sound export, measured against the newest."""
     tallies = materialize(
-        _checked_records(lines)
-        .groupBy("file_key", "reason", *usage.usage_columns(["UsageDate"]))
-        .agg(F.count("*").alias("lines"))
+        _parsed(lines).groupBy("file_key", "reason", "usagedate").agg(F.count("*").alias("lines"))
     )
     newest_first = Window.partitionBy(*_SERIES).orderBy(*map(F.desc, exports.AGE_ORDER))
     sound = _sound_exports(manifests, tallies)
@@ -184,8 +182,8 @@ def approx_heavy_subscriptions(lines: DataFrame, share: float = 0.01) -> DataFra
     )
 
 
-def _checked_records(lines: DataFrame) -> DataFrame:
-    return usage.with_fault(usage.with_record(with_file_key(spread(lines))))
+def _parsed(lines: DataFrame, text_keys: Iterable[str] = ()) -> DataFrame:
+    return usage.parse_lines(with_file_key(spread(lines)), text_keys)
 
 
 def _sound_exports(manifests: DataFrame, tallies: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """JSON records with an open set of keys and loosely typed values."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,15 +22,22 @@ from billweave.functions.dates import iso_date, iso_timestamp
 NESTED_TYPES = (ArrayType, MapType, StructType)
 
 RECORD = "map<string,variant>"
-"""A parsed object. Variant values keep their JSON type and every digit of a decimal."""
+"""A parsed object whose values keep their JSON type and every digit of a decimal."""
+
+TEXT_RECORD = "map<string,string>"
+"""A cheaper parsed object, whose values are text and whose numbers have passed through doubles."""
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NUMBER = r"^[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d{1,4})?\z"
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate an expensive ``value`` once, however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
+    """Evaluate an expensive ``value`` once, however often ``use`` refers to it.
+
+    This also keeps ``use`` out of whole-stage code generation. Dozens of conversions inlined
+    there make a method too long for the JVM to compile, which runs many times slower.
+    """
+    return F.aggregate(F.array(), value, lambda same, _: same, use)
 
 
 def parse_object(text: Column, ddl: str = RECORD) -> Column:
@@ -43,26 +52,52 @@ def parse_object(text: Column, ddl: str = RECORD) -> Column:
     return bind(elements, lambda parsed: F.when(F.size(parsed) == 2, parsed[0]))
 
 
-def respell_keys(record: Column, keys: Iterable[str]) -> Column:
-    """Make the declared ``keys`` find their values whatever case the record spells them in.
+def parse_declared(text: Column, keys: Iterable[str]) -> Column:
+    """Parse one whole JSON object into a struct with the text under each key, in any case.
 
-    A record that spells them as declared, which is nearly every record, passes untouched.
+    The parser skips undeclared values but knows only the declared spelling. A second look is
+    taken only at an object in which one of the keys does not appear with that spelling.
     """
     declared = list(keys)
-    declared_array = F.split(F.lit(",".join(declared)), ",")
-    lowered_array = F.split(F.lit(",".join(declared).lower()), ",")
+    ddl = f"struct<{','.join(f'{key}:string' for key in declared)}>"
+    respelled = F.from_json(F.to_json(_respelled(parse_object(text, TEXT_RECORD), declared)), ddl)
+
+    def checked(record: Column) -> Column:
+        # A pattern skips through long text where ``contains`` would step byte by byte.
+        absences = [record[key].isNull() & ~text.rlike(f'"{key}":') for key in declared]
+        is_misspelled = reduce(or_, absences) & _has_misspelling(F.json_object_keys(text), declared)
+        return F.when(record.isNotNull() & is_misspelled, respelled).otherwise(record)
+
+    return bind(parse_object(text, ddl), checked)
+
+
+def respell_keys(record: Column, keys: Iterable[str]) -> Column:
+    """Make the declared ``keys`` find their values in a map, whatever case it spells them in."""
+    declared = list(keys)
+    is_misspelled = _has_misspelling(F.map_keys(record), declared)
+    return F.when(is_misspelled, _respelled(record, declared)).otherwise(record)
+
 
-    def is_misspelled(key: Column) -> Column:
-        return ~key.isin(declared) & F.array_contains(lowered_array, F.lower(key))
+def _has_misspelling(found: Column, declared: list[str]) -> Column:
+    undeclared = F.array_except(found, _text_array(declared))
+    return F.exists(undeclared, lambda key: key.rlike(rf"(?i)^(?:{'|'.join(declared)})\z"))
 
-    def respelled(parsed: Column) -> Column:
-        def value_of(name: Column) -> Column:
-            return F.get(F.map_values(F.map_filter(parsed, lambda k, _: F.lower(k) == name)), 0)
 
-        rebuilt = F.map_from_arrays(declared_array, F.transform(lowered_array, value_of))
-        return F.when(F.exists(F.map_keys(parsed), is_misspelled), rebuilt).otherwise(parsed)
+def _respelled(record: Column, declared: list[str]) -> Column:
+    keys = _text_array(declared)
 
-    return bind(record, respelled)
+    def values_in(parsed: Column) -> Column:
+        def value_of(key: Column) -> Column:
+            matches = F.map_filter(parsed, lambda name, _: F.lower(name) == F.lower(key))
+            return F.get(F.map_values(matches), 0)
+
+        return F.transform(keys, value_of)
+
+    return F.map_from_arrays(keys, bind(record, values_in))
+
+
+def _text_array(words: Iterable[str]) -> Column:
+    return F.split(F.lit(",".join(words)), ",")
 
 
 def to_number(text: Column, kind: DataType) -> Column:
@@ -70,35 +105,45 @@ def to_number(text: Column, kind: DataType) -> Column:
     return F.when(text.rlike(_NUMBER), text.try_cast(kind))
 
 
-def typed_value(value: Column, kind: DataType) -> Column:
-    """A record's value as ``kind``, or null when it does not fit. Numbers may be quoted."""
-    if isinstance(kind, NESTED_TYPES):
-        return value.try_cast(kind)
-    text = value.cast("string")
-    if isinstance(kind, NumericType):
-        return to_number(text, kind)
-    if isinstance(kind, TimestampType):
-        return iso_timestamp(text)
-    if isinstance(kind, DateType):
-        return iso_date(text)
-    if isinstance(kind, StringType):
-        return text
-    raise TypeError(f"no conversion from JSON to {kind.simpleString()}")
+def typed_fields(
+    record: Column,
+    fields: Mapping[str, DataType],
+    to_date: Callable[[Column], Column] = iso_date,
+) -> Column:
+    """A struct of a record's declared fields, named after their lower-cased keys.
 
+    Numbers may be quoted. A value that is absent or does not fit its type is null, without harm
+    to the record's other values.
+    """
 
-def json_type(value: Column) -> Column:
-    """``array``, ``boolean``, ``number``, ``object`` or ``string``; null for JSON null."""
+    def typed(value: Column, kind: DataType) -> Column:
+        if isinstance(kind, NESTED_TYPES):
+            return value.try_cast(kind)
+        text = value.cast("string")
+        match kind:
+            case StringType():
+                return text
+            case NumericType():
+                return to_number(text, kind)
+            case TimestampType():
+                return iso_timestamp(text)
+            case DateType():
+                return to_date(text)
+        raise TypeError(f"no conversion from JSON to {kind.simpleString()}")
+
+    return F.struct(*[typed(record[key], kind).alias(key.lower()) for key, kind in fields.items()])
 
-    def named(opening: Column) -> Column:
-        return (
-            F.when(opening == '"', "string")
-            .when(opening == "{", "object")
-            .when(opening == "[", "array")
-            .when(opening.isin("t", "f"), "boolean")
-            .when(opening != "n", "number")
-        )
 
-    return named(F.substring(F.to_json(value), 1, 1))
+def json_type(value: Column) -> Column:
+    """``array``, ``boolean``, ``number``, ``object`` or ``string``; null for JSON null."""
+    kind = F.substring(F.schema_of_variant(value), 1, 4)
+    return (
+        F.when(kind == "STRI", "string")
+        .when(kind.isin("BIGI", "DECI", "DOUB"), "number")
+        .when(kind == "OBJE", "object")
+        .when(kind == "ARRA", "array")
+        .when(kind == "BOOL", "boolean")
+    )
 
 
 def string_value(value: Column) -> Column:

@@ -37,7 +37,7 @@ def backfill_by_period(listing: DataFrame, lines: DataFrame, output: str) -> Dat
     undated = billed.where(invoices.period_date().isNull())
     report(undated.select("id", "billingperiodstartdate"), "invoices without a readable period")
     history = invoices.lines_of(
-        line_ops.drop_descriptive_fields(lines),
+        line_ops.drop_descriptive_fields(line_ops.spread_by_invoice(lines)),
         invoices.with_billing_month(billed),
         invoices.period_text().alias("period"),
     )
@@ -46,8 +46,8 @@ def backfill_by_period(listing: DataFrame, lines: DataFrame, output: str) -> Dat
 
 def backfill_consolidated(listing: DataFrame, lines: DataFrame, output: str) -> DataFrame:
     """Export the whole history as the single dataset ``<output>/full_load``, replacing it."""
-    billed = invoices.of_current_system(listing)
-    history = invoices.lines_of(line_ops.drop_descriptive_fields(lines), billed)
+    exported = line_ops.drop_descriptive_fields(line_ops.spread_by_invoice(lines))
+    history = invoices.lines_of(exported, invoices.of_current_system(listing))
     return write_csv(history, f"{output}/{CONSOLIDATED_DATASET}")
 
 
@@ -57,7 +57,8 @@ def export_csv_by_invoice(listing: DataFrame, lines: DataFrame, output: str) ->
     Ids that differ only in unsafe characters share a dataset; ``invoiceid`` tells them apart.
     """
     name = F.concat(F.lit("invoice_"), safe_name(F.col("id"))).alias("export_name")
-    named = invoices.lines_of(lines, invoices.of_current_system(listing), name)
+    billed = invoices.of_current_system(listing)
+    named = invoices.lines_of(line_ops.spread_by_invoice(lines), billed, name)
     return write_csv(named, output, ["export_name"])
 
 
@@ -89,6 +90,7 @@ def archive_invoices_since(
 ) -> DataFrame:
     """Archive invoices as Parquet under ``<output>/billing_month=<period start>/invoice=<id>``."""
     billed = invoices.since(invoices.of_current_system(invoices.current_records(listing)), cutoff)
-    stamped = invoices.lines_of(lines, billed, invoices.period_date().alias("billing_month"))
+    period = invoices.period_date().alias("billing_month")
+    stamped = invoices.lines_of(line_ops.spread_by_invoice(lines), billed, period)
     archive = write_parquet(with_invoice_partition(stamped), output, ["billing_month", "invoice"])
     return archive.drop("invoice")

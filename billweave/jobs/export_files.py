@@ -11,7 +11,7 @@ from billweave.operators import exports, usage
 from billweave.operators.joins import join_lookup
 from billweave.operators.lines import stamp_billing_month
 from billweave.runtime import logger, materialize
-from billweave.schemas import TEXT, table_schema
+from billweave.schemas import TEXT, USAGE, table_schema
 from billweave.sinks.datasets import write_parquet
 from billweave.sources import exports as landed
 from billweave.sources.text import read_text
@@ -36,13 +36,13 @@ def conform_usage_records(
     """
     billing_month = periods.first_day(month)
     in_scope = landed.read_month_files(spark, folder, month, currency)
-    records = usage.with_record(landed.with_line_ids(in_scope, numbered=numbered))
-    is_object = F.col("record").isNotNull().alias("is_object")
-    typed = materialize(records.select("line_id", *usage.usage_columns(), is_object))
-    skipped = typed.where(~F.col("is_object")).count()
-    if skipped:
-        logger.warning("skipped %d lines of %s %s that are no JSON object", skipped, month, currency)
-    return stamp_billing_month(typed.where("is_object").drop("is_object"), billing_month)
+    records = usage.parse_lines(landed.with_line_ids(in_scope, numbered=numbered))
+    typed = materialize(records.drop("line_text"))
+    is_skipped = F.col("reason").isin(*usage.NOT_AN_OBJECT).eqNullSafe(True)
+    if skipped := typed.where(is_skipped).count():
+        logger.warning("skipped %d lines that are no JSON object", skipped)
+    salvaged = stamp_billing_month(typed.where(~is_skipped), billing_month)
+    return salvaged.select("line_id", *USAGE.names)
 
 
 def quarantine_export_lines(
@@ -55,7 +55,7 @@ def quarantine_export_lines(
     lines = landed.with_line_ids(landed.read_export_files(spark, folder), numbered=numbered)
     is_bad = F.col("reason").isNotNull()
     evidence = [F.when(is_bad, F.col(name)).alias(name) for name in ("line_id", "line_text")]
-    verdicts = usage.with_fault(usage.with_record(lines))
+    verdicts = usage.parse_lines(lines, text_keys=())
     tallies = materialize(verdicts.groupBy("file_key", "reason", "field_name", *evidence).count())
     index = landed.read_file_index(spark, folder)
     named = join_lookup(tallies, index, "file_key", spread_by="line_id", how="left")

@@ -32,8 +32,7 @@ def check_fetch_pages(landings: DataFrame) -> DataFrame:
 
 def load_listing(pages: DataFrame) -> DataFrame:
     """Every record of the listing pages, numbered by ``src_pos`` in the order received."""
-    items = page_ops.page_items(check_pages(pages))
-    records = page_ops.typed_items(items, INVOICE_FIELDS, "page_no", "item_pos")
+    records = page_ops.typed_items(check_pages(pages), INVOICE_FIELDS, "page_no", "item_pos")
     return number_rows(records, ["page_no", "item_pos"], "src_pos").select(*INVOICES.names)
 
 
@@ -58,5 +57,5 @@ def scan_invoice_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_line_pages(spark: SparkSession, folder: str) -> DataFrame:
     """One typed row per item of the landed line pages, whether or not its fetch is complete."""
-    items = page_ops.page_items(check_fetch_pages(read_fetch_pages(spark, folder)))
-    return page_ops.typed_items(items, LINE_FIELDS, "page_id", "item_pos", "invoiceid")
+    pages = check_fetch_pages(read_fetch_pages(spark, folder))
+    return page_ops.typed_items(pages, LINE_FIELDS, "page_id", "item_pos", "invoiceid")

@@ -63,7 +63,7 @@ def merge_refetched_invoices(table: PartitionedTable, landings: DataFrame) -> Da
     )
     page_start = F.try_multiply("page_id", F.lit(_LINE_IDS_PER_PAGE))
     line_id = F.try_add(page_start, F.col("item_pos") + _FIRST_REFETCHED_LINE_ID).alias("line_id")
-    lines = page_ops.typed_items(page_ops.page_items(arrived), LINE_FIELDS, line_id, "invoiceid")
+    lines = page_ops.typed_items(arrived, LINE_FIELDS, line_id, "invoiceid")
     table.replace_partitions(with_invoice_partition(lines))
 
     # An invoice that came back without any line has written no partition to replace its old one.

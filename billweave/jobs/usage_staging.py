@@ -50,10 +50,10 @@ class UsageStaging:
 
         followed = page_ops.with_chain(pages, ends).where("followed")
         staged = self._records.read().select("page_id").distinct()
-        items = page_ops.page_items(followed.join(staged, "page_id", "left_anti"))
+        new = followed.join(staged, "page_id", "left_anti")
         declared = list(page_ops.BILLED_USAGE_FIELDS)
         others = F.map_filter("item", lambda key, _: ~key.isin(declared)).alias("other_fields")
-        records = page_ops.typed_items(items, page_ops.BILLED_USAGE_FIELDS, *_ORIGIN, others)
+        records = page_ops.typed_items(new, page_ops.BILLED_USAGE_FIELDS, *_ORIGIN, others)
         self._records.append(stamp_billing_month(records, billing_month))
         self._followed.append(followed)
         return incomplete

@@ -23,7 +23,6 @@ AGE_ORDER = ("createddatetime", "export_id")
 SCOPE = ("billing_month", "currency")
 """What an export is a snapshot of."""
 
-_FIRST_CANDIDATES = 2
 _CANDIDATE_GROWTH = 4
 
 
@@ -95,7 +94,7 @@ def count_files(lines: DataFrame, *identity: str) -> DataFrame:
 
 def check_files(lines: DataFrame) -> DataFrame:
     """Each file's ``line_count``, and the ``bad_lines`` among them that cannot be loaded."""
-    files = usage.with_fault(usage.with_record(lines)).groupBy("file_key")
+    files = usage.parse_lines(lines, text_keys=()).groupBy("file_key")
     return files.agg(F.count("*").alias("line_count"), F.count("reason").alias("bad_lines"))
 
 
@@ -148,14 +147,14 @@ def assess_newest_first(
 ) -> DataFrame:
     """Assess exports, newest first, until each ``scope`` has a usable one or none is left.
 
-    Hourly snapshots make a month's exports hundreds of times its size, and nearly always one of
-    the last few is sound. So each pass goes further back only where it must, and the files of
+    Hourly snapshots make a month's exports hundreds of times its size, and nearly always the
+    newest is sound. So each pass goes further back only where it must, and the files of
     older exports are never read. The result holds the exports that were assessed.
     """
     newest_first = Window.partitionBy(*scope).orderBy(*map(F.desc, AGE_ORDER))
     ranked = materialize(exports.withColumn("_rank", F.row_number().over(newest_first)))
     passes: list[DataFrame] = []
-    waiting, horizon = ranked, _FIRST_CANDIDATES
+    waiting, horizon = ranked, 1
     while True:
         candidates = waiting.where(F.col("_rank") <= horizon).drop("_rank")
         passes.append(materialize(assess(candidates, inspect_files(lines_of(lines, candidates)))))

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PUSHDOWN_KEYS = 1_000
-BROADCAST_ROWS = 500_000
+from billweave.runtime import materialize
+
+PUSHDOWN_ROWS = 1_000
 BROADCAST_BYTES = 32 * 1024 * 1024
 
 _SALTS = 64
@@ -18,27 +19,29 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``facts`` to a ``lookup`` with few rows per key; ``how`` is ``inner`` or ``left``.
 
-    The lookup is measured first, so it should be cheap to compute or materialized. A small one
-    is broadcast and the facts are not shuffled. If it has few keys they also become a filter
-    that reaches the scan and skips partitions and row groups. A large one is joined with the
-    facts of each key dealt over many tasks by their ``spread_by`` column.
+    The lookup is measured, and its size decides how:
+
+    * A few rows are computed once and broadcast. Their keys also become a filter that reaches
+      the scan of the facts, where it skips partitions and row groups.
+    * Up to ``BROADCAST_BYTES`` it is broadcast. In both cases the facts are not shuffled.
+    * Beyond that, the facts of each key are dealt over many tasks by their ``spread_by`` column.
     """
-    size = (
-        lookup.limit(BROADCAST_ROWS + 1)
-        .agg(
-            F.count("*").alias("rows"),
-            F.sum(F.octet_length(F.to_json(F.struct("*")))).alias("bytes"),
-            F.slice(F.collect_set(key), 1, PUSHDOWN_KEYS + 1).alias("keys"),
-        )
-        .first()
-    )
-    if how == "inner" and size["rows"] <= BROADCAST_ROWS and len(size["keys"]) <= PUSHDOWN_KEYS:
-        facts = facts.where(F.col(key).isin(size["keys"]))
-    if size["rows"] <= BROADCAST_ROWS and (size["bytes"] or 0) <= BROADCAST_BYTES:
+    head = lookup.limit(PUSHDOWN_ROWS + 1).toArrow()
+    if head.num_rows <= PUSHDOWN_ROWS and head.nbytes <= BROADCAST_BYTES:
+        if how == "inner":
+            facts = facts.where(F.col(key).isin(head[key].unique().to_pylist()))
+        return facts.join(F.broadcast(lookup.sparkSession.createDataFrame(head)), key, how)
+
+    lookup = materialize(lookup)
+    if lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] <= BROADCAST_BYTES:
         return facts.join(F.broadcast(lookup), key, how)
 
     salted = _with_salt(facts, spread_by)
-    copies = _copy_per_salt(salted.groupBy(key).agg(_salts_in_use()).join(lookup, key))
+    if facts.isStreaming:
+        # The rows of a stream are not known yet, so any salt may turn up.
+        copies = _copy_per_salt(lookup.withColumn("_salts", F.lit(-1).cast("long")))
+    else:
+        copies = _copy_per_salt(salted.groupBy(key).agg(_salts_in_use()).join(lookup, key))
     return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 

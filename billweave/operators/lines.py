@@ -13,6 +13,7 @@ from billweave.functions.dates import (
     month_start,
     months_apart,
 )
+from billweave.runtime import id_block, spread
 
 # Free-text and nested fields that the accounting extracts leave out.
 DESCRIPTIVE_FIELDS = ("priceAdjustmentDescription", "attributes", "productQualifiers")
@@ -39,6 +40,11 @@ def has_bad_charge_date() -> Column:
     return is_dated() & ~is_charge_time(F.col("chargestartdate"))
 
 
+def spread_by_invoice(lines: DataFrame) -> DataFrame:
+    """Put all cores to writing a scan of lines, without scattering an invoice over small files."""
+    return spread(lines, "invoiceid", id_block("line_id"))
+
+
 def drop_descriptive_fields(lines: DataFrame) -> DataFrame:
     """The lines without those descriptive fields that they have."""
     return lines.drop(*[field.lower() for field in DESCRIPTIVE_FIELDS])

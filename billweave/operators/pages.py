@@ -9,16 +9,18 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType
+from pyspark.sql.types import BooleanType, DataType, DecimalType
 
 from billweave.functions.dates import leading_date
 from billweave.functions.records import (
+    NESTED_TYPES,
     RECORD,
+    TEXT_RECORD,
     bind,
     json_type,
     parse_object,
     respell_keys,
-    typed_value,
+    typed_fields,
 )
 from billweave.operators.joins import join_lookup
 from billweave.operators.sequences import latest_by
@@ -58,35 +60,36 @@ def is_readable() -> Column:
     return F.col("item_count").isNotNull()
 
 
-def page_items(pages: DataFrame) -> DataFrame:
-    """One row per item of a readable page: ``item_pos``, from 1, and the parsed ``item``.
+def page_items(pages: DataFrame, record: str = RECORD) -> DataFrame:
+    """One row per item of a readable page: ``item_pos``, from 1, and the ``item`` as a map.
 
     An item that is no JSON object is null.
     """
 
     def items_as(shape: str) -> Column:
-        items = parse_object(F.col("body"), f"struct<items:array<{shape}>>")["items"]
-        return F.transform(items, lambda item: item.try_cast(RECORD))
+        return parse_object(F.col("body"), f"struct<items:array<{shape}>>")["items"]
 
     # The later shapes are tried only for a page with a non-object item or a repeated inner key.
-    items = F.coalesce(*map(items_as, [RECORD, "variant", "map<string,string>"]))
+    items = F.coalesce(
+        items_as(record),
+        F.transform(items_as("variant"), lambda item: item.try_cast(record)),
+        F.transform(items_as("string"), lambda item: parse_object(item, TEXT_RECORD).cast(record)),
+    )
     exploded = pages.select("*", F.posexplode(items).alias("item_pos", "item"))
     return exploded.withColumn("item_pos", F.col("item_pos") + 1).drop("body")
 
 
-def typed_items(items: DataFrame, fields: Mapping[str, DataType], *kept: str | Column) -> DataFrame:
-    """The ``kept`` columns and one typed column per declared field.
+def typed_items(pages: DataFrame, fields: Mapping[str, DataType], *kept: str | Column) -> DataFrame:
+    """One row per item of a readable page: the ``kept`` columns, then the declared fields.
 
-    A value that is absent or does not fit is null, without harm to the item's other values.
+    ``kept`` may use the pages' columns and those of :func:`page_items`. A date field holds the
+    date that its text starts with.
     """
-
-    def column(key: str, kind: DataType) -> Column:
-        value = F.col("_record")[key]
-        typed = leading_date(value.cast("string")) if kind == DATE else typed_value(value, kind)
-        return typed.alias(key.lower())
-
-    records = items.withColumn("_record", respell_keys(F.col("item"), fields))
-    return records.select(*kept, *[column(key, kind) for key, kind in fields.items()])
+    needs_variants = any(isinstance(kind, (DecimalType, *NESTED_TYPES)) for kind in fields.values())
+    items = page_items(pages, RECORD if needs_variants else TEXT_RECORD)
+    record = respell_keys(F.col("item"), fields)
+    values = bind(record, lambda item: typed_fields(item, fields, to_date=leading_date))
+    return items.select(*kept, F.inline(F.array(values)))
 
 
 def discover_fields(items: DataFrame) -> dict[str, set[str]]:

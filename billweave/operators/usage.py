@@ -1,64 +1,70 @@
-"""From the lines of a usage export to typed usage rows."""
+"""From the lines of a usage export to typed usage rows, and the basic sums over such rows."""
 
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from billweave.functions.money import total_cost
-from billweave.functions.records import parse_object, respell_keys, typed_value
-from billweave.schemas import DATE, DOUBLE, TIMESTAMP, USAGE_FIELDS
+from billweave.functions.records import bind, parse_declared, typed_fields
+from billweave.schemas import DATE, DOUBLE, TEXT, TIMESTAMP, USAGE_FIELDS
 
-
-def with_record(lines: DataFrame) -> DataFrame:
-    """Add ``record``: the parsed ``line_text``, or null if that is not one whole JSON object."""
-    record = respell_keys(parse_object(F.col("line_text"), "map<string,string>"), USAGE_FIELDS)
-    # Filters are not pushed through a generator, so they cannot cause a second parse.
-    return lines.withColumn("record", F.explode(F.array(record)))
-
-
-def usage_columns(keys: Iterable[str] = USAGE_FIELDS) -> list[Column]:
-    """Typed columns taken from ``record``. A value that is absent or does not fit is null."""
-    record = F.col("record")
-    return [typed_value(record[key], USAGE_FIELDS[key]).alias(key.lower()) for key in keys]
+NOT_AN_OBJECT = ("blank", "not_object")
+"""The faults of a line from which nothing can be salvaged."""
 
 
-def first_misfit(*kinds: DataType) -> Column:
-    """The first column of the given types for which ``record`` holds a value that does not fit."""
-    record = F.col("record")
-    misfits = [
-        F.when(record[key].isNotNull() & typed_value(record[key], kind).isNull(), key.lower())
-        for key, kind in USAGE_FIELDS.items()
-        if kind in kinds
-    ]
-    return F.coalesce(*misfits)
+def parse_lines(lines: DataFrame, text_keys: Iterable[str] = USAGE_FIELDS) -> DataFrame:
+    """Add the usage columns found in ``line_text``, and what is wrong with the line, if anything.
 
+    Number and time fields are always parsed, because they decide whether a line can be loaded.
+    Of the text fields only ``text_keys`` are. A value that is absent or does not fit is null.
 
-def with_fault(records: DataFrame) -> DataFrame:
-    """Add the ``reason`` why a line cannot be loaded and the ``field_name`` at fault, if any."""
-    checked = records.withColumns(
-        {"_bad_number": first_misfit(DOUBLE), "_bad_time": first_misfit(TIMESTAMP, DATE)}
-    )
-    unparsed = F.when(F.col("line_text").rlike(r"^\s*\z"), "blank").otherwise("not_object")
-    reason = (
-        F.when(F.col("record").isNull(), unparsed)
-        .when(F.col("_bad_number").isNotNull(), "bad_number")
-        .when(F.col("_bad_time").isNotNull(), "bad_time")
-    )
-    return checked.select(
-        *records.columns,
-        reason.alias("reason"),
-        F.coalesce("_bad_number", "_bad_time").alias("field_name"),
+    ``reason`` is the first that applies of ``blank``, ``not_object``, ``bad_number`` and
+    ``bad_time``. For the last two, ``field_name`` is the first column at fault.
+    """
+    wanted = set(text_keys)
+    keys = tuple(key for key, kind in USAGE_FIELDS.items() if kind != TEXT or key in wanted)
+    # Filters are not pushed through a generator, so they cannot cause a second parse.
+    parsed = lines.select("*", F.inline(F.array(_values_and_fault(keys))))
+    return parsed.select(*lines.columns, "values.*", "fault.*")
+
+
+@cache
+def _values_and_fault(keys: tuple[str, ...]) -> Column:
+    text, fields = F.col("line_text"), {key: USAGE_FIELDS[key] for key in keys}
+
+    def fault(reason: str, field_name: str | None = None) -> Column:
+        return F.struct(F.lit(reason).alias("reason"), F.lit(field_name).alias("field_name"))
+
+    def judged(record: Column, values: Column) -> Column:
+        def misfits(reason: str, *kinds: DataType) -> list[Column]:
+            return [
+                F.when(record[key].isNotNull() & values[key.lower()].isNull(), fault(reason, key.lower()))
+                for key in keys
+                if fields[key] in kinds
+            ]
+
+        unparsed = F.when(text.rlike(r"^\s*\z"), fault("blank")).otherwise(fault("not_object"))
+        first_fault = F.coalesce(
+            F.when(record.isNull(), unparsed),
+            *misfits("bad_number", DOUBLE),
+            *misfits("bad_time", TIMESTAMP, DATE),
+        )
+        return F.struct(values.alias("values"), first_fault.alias("fault"))
+
+    return bind(
+        parse_declared(text, keys),
+        lambda record: bind(typed_fields(record, fields), lambda values: judged(record, values)),
     )
 
 
 def strict_rows(lines: DataFrame, *kept: str) -> DataFrame:
     """Typed usage rows with the ``kept`` columns. The first line with a fault fails the job."""
-    checked = with_fault(with_record(lines))
-    message = F.concat_ws(" ", F.lit("cannot load a line of file"), "file_key", "reason", "field_name")
-    sound = checked.where(F.when(F.col("reason").isNull(), True).otherwise(F.raise_error(message)))
-    return sound.select(*usage_columns(), *kept)
+    message = F.concat_ws(" ", F.lit("bad line in file"), "file_key", "reason", "field_name")
+    is_sound = F.when(F.col("reason").isNull(), True).otherwise(F.raise_error(message))
+    return parse_lines(lines).where(is_sound).select(*[key.lower() for key in USAGE_FIELDS], *kept)
 
 
 def cost_summary(usage: DataFrame, *keys: str | Column) -> DataFrame:

@@ -15,7 +15,7 @@ from billweave.plans.defaults import (
     LATER_PERIOD,
 )
 from billweave.runtime import scratch_folder
-from billweave.sources.tables import available_tables, read_invoicing, read_table
+from billweave.sources.tables import read_all, read_invoicing, read_table
 
 SKU_TOTALS_BY_DOCUMENT_TYPE = {
     "invoice_sku_totals": """
@@ -111,9 +111,8 @@ def run_user_sql(
     output: str | None = None,
 ) -> DataFrame:
     """Run named SQL statements over the billing tables; by default, SKU totals by document type."""
-    tables = {name: read_table(spark, data_dir, name) for name in available_tables(spark, data_dir)}
     chosen = SKU_TOTALS_BY_DOCUMENT_TYPE if statements is None else statements
-    return run_statements(spark, tables, chosen, parameters, output)
+    return run_statements(spark, read_all(spark, data_dir), chosen, parameters, output)
 
 
 def _period_lines(

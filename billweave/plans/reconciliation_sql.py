@@ -103,7 +103,7 @@ PRICE_VOLUME_VARIANCE = f"""
         FROM sums
     )
     SELECT subscriptionid, skuname, {cents("da + db")} AS diff,
-           {cents("if(q = 0, da, n::DECIMAL(28, 0) * 0.01)")} AS volume_effect,
+           if(q = 0, {cents("da")}, {cents("n::DECIMAL(28, 0) * 0.01")}) AS volume_effect,
            diff - volume_effect - {cents("db")} AS price_effect, {cents("db")} AS other_effect
     FROM fractions
 """

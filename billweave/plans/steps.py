@@ -118,13 +118,13 @@ def derive_charge_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_invoices_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored and the refetched lines as one table; a column that one lacks is null."""
-    refetched = pages.typed_items(_items(spark, data_dir, "line_pages"), LINE_FIELDS, "page_id", "invoiceid")
+    refetched = pages.typed_items(_pages(spark, data_dir, "line_pages"), LINE_FIELDS, "page_id", "invoiceid")
     return frames.union_by_name([_lines(spark, data_dir), refetched])
 
 
 def conform_usage_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The billed usage records in the order and types of the 53-column usage table."""
-    records = pages.typed_items(_items(spark, data_dir, "usage_pages"), pages.BILLED_USAGE_FIELDS)
+    records = pages.typed_items(_pages(spark, data_dir, "usage_pages"), pages.BILLED_USAGE_FIELDS)
     return frames.conform(line_ops.stamp_billing_month(records, defaults.BILLED_USAGE_MONTH), USAGE)
 
 
@@ -238,8 +238,8 @@ def _period_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.period_lines(listing, lines, defaults.EARLIER_PERIOD, defaults.LATER_PERIOD)
 
 
-def _items(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return pages.page_items(pages.latest_landings(read_table(spark, data_dir, table)))
+def _pages(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return pages.latest_landings(read_table(spark, data_dir, table))
 
 
 def _usage_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,14 +41,14 @@ def scan_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines reached by following each fetch of the landed line pages."""
-    items = _followed_items(spark, data_dir, "line_pages")
-    return pages.typed_items(items, LINE_FIELDS, "page_id", "item_pos", "invoiceid", "complete")
+    followed = _followed_pages(spark, data_dir, "line_pages")
+    return pages.typed_items(followed, LINE_FIELDS, "page_id", "item_pos", "invoiceid", "complete")
 
 
 def scan_usage_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records reached by following each fetch of the landed usage pages."""
-    items = _followed_items(spark, data_dir, "usage_pages")
-    return pages.typed_items(items, pages.BILLED_USAGE_FIELDS, "page_id", "item_pos", "complete")
+    followed = _followed_pages(spark, data_dir, "usage_pages")
+    return pages.typed_items(followed, pages.BILLED_USAGE_FIELDS, "page_id", "item_pos", "complete")
 
 
 def infer_record_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,8 +171,8 @@ def _exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.distinct_exports(read_table(spark, data_dir, "export_manifests"))
 
 
-def _followed_items(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def _followed_pages(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     landings = read_fetch_pages(spark, workspace.landed_pages(spark, data_dir, table))
     checked = ingestion.check_fetch_pages(landings)
     chained = pages.with_chain(checked, materialize(pages.chain_ends(checked)))
-    return pages.page_items(chained.where("followed"))
+    return chained.where("followed")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from billweave.jobs.month_end import invoice_table
 from billweave.operators.invoices import current_records
+from billweave.operators.lines import spread_by_invoice
 from billweave.runtime import scratch_folder, unique_name
 from billweave.sinks import partitioned
 from billweave.sinks.batches import KeyedTable
@@ -62,7 +63,8 @@ def stored_usage(spark: SparkSession, data_dir: str) -> PartitionedTable:
 def stored_lines(spark: SparkSession, data_dir: str) -> PartitionedTable:
     """A line table that starts as ``invoice_lines``."""
     table = scratch_table(spark, partitioned.line_table)
-    table.append(partitioned.with_invoice_partition(read_table(spark, data_dir, "invoice_lines")))
+    lines = spread_by_invoice(read_table(spark, data_dir, "invoice_lines"))
+    table.append(partitioned.with_invoice_partition(lines))
     return table
 
 

@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,10 +17,16 @@ logger = logging.getLogger("billweave")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 LOGGED_EXAMPLES = 10
 
+# Code generated for 53 columns at once can outgrow the 8,000 bytes that the JVM will compile.
+WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 SESSION_SETTINGS = {
+    **WIDE_ROW_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording the Python line of every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -87,14 +93,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that is about to be parsed.
+def spread(scan: DataFrame, *together: str | Column) -> DataFrame:
+    """Give every core a share of a scan that is about to be parsed or written as many files.
 
-    Raw JSON compresses so well that a few splits can hold minutes of parsing. A scan that
-    already keeps half of the cores busy is returned as it is, without a shuffle.
+    Billing records compress so well that a few splits can hold minutes of such work. Rows that
+    agree in ``together`` stay in one task. A scan that already keeps more than half of the cores
+    busy is returned as it is, without a shuffle.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores, *together)
+
+
+def id_block(unique_id: str) -> Column:
+    """Numbers blocks of 65,536 consecutive ids, to bound the rows that are kept together."""
+    return F.shiftright(unique_id, 16)
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:

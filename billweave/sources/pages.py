@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billweave.functions.locations import from_folder_name, to_folder_name
+from billweave.runtime import spread
 from billweave.schemas import COUNT, TEXT, table_schema
 from billweave.sources.text import read_text
 
@@ -23,7 +24,8 @@ _PAGE_NAME_PARTS = ("fetch_id", "page_no", "page_id")
 
 def land_listing_pages(pages: DataFrame, folder: str) -> None:
     """Add a table of listing responses to a landing folder."""
-    pages.select("body", "page_no").write.mode("append").partitionBy("page_no").text(folder)
+    documents = spread(pages).select("body", "page_no")
+    documents.write.mode("append").partitionBy("page_no").text(folder)
 
 
 def read_listing_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,7 +36,7 @@ def read_listing_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def land_fetch_pages(pages: DataFrame, folder: str) -> None:
     """Add a table of line or usage responses to a landing folder."""
-    documents = pages.select(
+    documents = spread(pages).select(
         "body",
         to_folder_name(F.col("invoiceid")).alias("invoice"),
         F.concat_ws("_", *_PAGE_NAME_PARTS).alias("page"),

@@ -9,11 +9,6 @@ BYTES_PER_TRIGGER = 64 * 1024**3
 """A backlog is worked off in batches of this size, so that a failure repeats only one of them."""
 
 
-def available_tables(spark: SparkSession, data_dir: str) -> list[str]:
-    """The names of the billing tables that the folder holds."""
-    return [name for name in TABLES if filesystem.exists(spark, f"{data_dir}/{name}.parquet")]
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One billing table, read with its declared schema."""
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
@@ -35,3 +30,9 @@ def read_exports(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     """The export manifests and the lines of the exports' files."""
     manifests = read_table(spark, data_dir, "export_manifests")
     return manifests, read_table(spark, data_dir, "export_lines")
+
+
+def read_all(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Those billing tables that the folder holds, by name."""
+    present = [name for name in TABLES if filesystem.exists(spark, f"{data_dir}/{name}.parquet")]
+    return {name: read_table(spark, data_dir, name) for name in present}

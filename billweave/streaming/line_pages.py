@@ -49,7 +49,6 @@ class LineIngestion:
             .join(held, _PAGE, "left")
             .where(F.col("held_id").isNull() | (F.col("page_id") > F.col("held_id")))
         )
-        items = page_ops.page_items(newer)
-        lines = page_ops.typed_items(items, LINE_FIELDS, *_LANDING, "item_pos", "invoiceid")
+        lines = page_ops.typed_items(newer, LINE_FIELDS, *_LANDING, "item_pos", "invoiceid")
         self._lines.append(lines, batch)
         self._pages.upsert(newer, batch)
