@@ -3,12 +3,27 @@
 import pytest
 
 from billweave.plans.catalog import all_plans, sql_statement
+from tests.awkward_tables import write_awkward_tables
 from tests.comparison import assert_matches_sql
 
 STATED_PLANS = {name: plan for name, plan in all_plans().items() if sql_statement(plan)}
+WHOLE_JOBS = [name for name, plan in STATED_PLANS.items() if not plan.__module__.endswith("steps")]
+
+
+@pytest.fixture(scope="module")
+def awkward_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(folder, seed=1)
+    return str(folder)
 
 
 @pytest.mark.parametrize("name", STATED_PLANS)
-def test_plan_matches_its_statement(spark, data_root, name):
+def test_on_the_sample_tables(spark, data_root, name):
     plan, data_dir = STATED_PLANS[name], f"{data_root}/sf0.01"
     assert assert_matches_sql(plan(spark, data_dir), sql_statement(plan), data_dir) > 0
+
+
+@pytest.mark.parametrize("name", WHOLE_JOBS)
+def test_on_awkward_tables(spark, awkward_dir, name):
+    plan = STATED_PLANS[name]
+    assert assert_matches_sql(plan(spark, awkward_dir), sql_statement(plan), awkward_dir) > 0
