@@ -1,12 +1,12 @@
 """Comparing metered usage with what was billed for it.
 
-Both comparisons stack their two sides and aggregate them together. That is a full outer join
+The comparisons stack their two sides and aggregate them together. That is a full outer join
 in which null keys match, at the price of one shuffle of partial sums.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from billweave.functions.dates import leading_month
@@ -26,19 +26,21 @@ _COMPARED_FIELDS = {
 }
 
 
-def reconcile_usage_to_invoices(usage: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each subscription's metered cost next to its invoiced usage charges, month by month."""
+def reconcile_usage_to_invoices(
+    usage: DataFrame, lines: DataFrame, owner: str = "subscriptionid"
+) -> DataFrame:
+    """Metered cost next to invoiced usage charges, per month and ``owner`` column."""
     metered = usage.select(
         "billing_month",
-        "subscriptionid",
+        owner,
         F.coalesce(exact_cost(F.col("billingpretaxtotal")), F.lit(0)).alias("usage_cost"),
     )
     charged = lines.where(F.col("chargetype") == "usage").select(
         leading_month(F.col("chargestartdate")).alias("billing_month"),
-        "subscriptionid",
+        owner,
         F.coalesce("subtotal", F.lit(0)).alias("invoiced"),
     )
-    keys = ["billing_month", "subscriptionid"]
+    keys = ["billing_month", owner]
     totals = (
         union_by_name([metered, charged])
         .dropna(subset=keys)
@@ -56,6 +58,25 @@ def reconcile_usage_to_invoices(usage: DataFrame, lines: DataFrame) -> DataFrame
     )
 
 
+def customer_usage_margin(usage: DataFrame, lines: DataFrame) -> DataFrame:
+    """What each customer's usage earns per month, and has earned up to that month.
+
+    A month that is not invoiced yet has no margin, and leaves the running one as it was.
+    """
+    months = reconcile_usage_to_invoices(usage, lines, "customerid")
+    margin = F.when(F.col("invoiced").isNotNull(), F.col("diff"))
+    so_far = Window.partitionBy("customerid").orderBy("billing_month")
+    return months.select(
+        "billing_month",
+        "customerid",
+        "usage_cost",
+        "invoiced",
+        margin.alias("margin"),
+        F.try_divide(margin.cast("double"), F.col("invoiced").cast("double")).alias("margin_rate"),
+        F.sum(margin).over(so_far).alias("running_margin"),
+    )
+
+
 def reconcile_billed_usage(landings: DataFrame, usage: DataFrame, billing_month: date) -> DataFrame:
     """The finally billed usage of a month against the rows loaded while it was open.
 
@@ -78,7 +99,9 @@ def reconcile_billed_usage(landings: DataFrame, usage: DataFrame, billing_month:
             exact_cost(F.col("billingpretaxtotal")).alias("loaded_cost"),
         ),
     ]
-    measures = {"billed_rows": COUNT, "loaded_rows": COUNT, "billed_cost": COST, "loaded_cost": COST}
+    measures = {
+        "billed_rows": COUNT, "loaded_rows": COUNT, "billed_cost": COST, "loaded_cost": COST
+    }
     totals = (
         union_by_name(sides)
         .groupBy(*keys)

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billweave.functions.dates import leading_date, month_start
@@ -29,7 +29,8 @@ def validate_invoice_lines(listing: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per line and problem that would lose, misfile or miscount it downstream."""
     listed = listing.select(F.col("id").alias("invoiceid"), F.lit(True).alias("listed")).distinct()
     total = F.col("totalforcustomer")
-    first_day, last_day = leading_date(F.col("chargestartdate")), leading_date(F.col("chargeenddate"))
+    first_day = leading_date(F.col("chargestartdate"))
+    last_day = leading_date(F.col("chargeenddate"))
     checks = {
         "unknown_invoice": F.col("listed").isNull(),
         "no_customer_name": F.coalesce(F.trim("customername"), F.lit("")) == "",
@@ -79,7 +80,9 @@ def find_overlapping_charges(lines: DataFrame) -> DataFrame:
     """
     product = ["subscriptionid", "skuname"]
     recurring = lines.where(line_ops.is_recurring()).dropna(subset=product)
-    spans = line_ops.with_charge_span(recurring).select("line_id", *product, "first_day", "last_day")
+    spans = line_ops.with_charge_span(recurring).select(
+        "line_id", *product, "first_day", "last_day"
+    )
 
     start = [*product, "overlap_start", "slice"]
     starters = spans.select(
@@ -115,6 +118,25 @@ def find_overlapping_charges(lines: DataFrame) -> DataFrame:
     )
 
 
+def find_unbilled_periods(lines: DataFrame) -> DataFrame:
+    """Days between two recurring charges of a subscription and SKU that no such charge covers.
+
+    Charges are first reduced to one span per start day, so the calendar bounds each window.
+    """
+    product = ["subscriptionid", "skuname"]
+    recurring = lines.where(line_ops.is_recurring()).dropna(subset=product)
+    spans = line_ops.with_charge_span(recurring).groupBy(*product, "first_day")
+    in_order = Window.partitionBy(*product).orderBy("first_day")
+    billed_through = F.max("last_day").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    gaps = spans.agg(F.max("last_day").alias("last_day")).select(
+        *product,
+        F.date_add(billed_through, 1).alias("gap_start"),
+        F.date_sub("first_day", 1).alias("gap_end"),
+        (F.datediff("first_day", billed_through) - 1).alias("gap_days"),
+    )
+    return gaps.where(F.col("gap_days") > 0)
+
+
 def amortize_charges(lines: DataFrame) -> DataFrame:
     """Spread each line's subtotal over the calendar months that it covers, by days.
 

@@ -40,7 +40,9 @@ def similar_customer_names(lines: DataFrame) -> DataFrame:
         return spellings.toDF(*[f"{column}_{suffix}" for column in spellings.columns])
 
     forms = spellings.select("form_id", "plain").distinct()
-    same_form = forms.select(F.col("form_id").alias("form_id_x"), F.col("form_id").alias("form_id_y"))
+    same_form = forms.select(
+        F.col("form_id").alias("form_id_x"), F.col("form_id").alias("form_id_y")
+    )
     x, y = F.col("customername_x"), F.col("customername_y")
     pairs = (
         _one_edit_apart(forms)

@@ -24,10 +24,11 @@ _GRAINS = {
 
 def activity_sketches(usage: DataFrame) -> DataFrame:
     """Per month and meter category: the row count and mergeable sketches of who was active."""
+    subscription = non_empty(F.col("subscriptionid"))
     return usage.groupBy("billing_month", "metercategory").agg(
         F.count("*").alias("row_count"),
         F.hll_sketch_agg(resource_name(), SKETCH_PRECISION).alias("resources"),
-        F.hll_sketch_agg(non_empty(F.col("subscriptionid")), SKETCH_PRECISION).alias("subscriptions"),
+        F.hll_sketch_agg(subscription, SKETCH_PRECISION).alias("subscriptions"),
     )
 
 

@@ -15,7 +15,6 @@ from billweave.operators import exports, usage
 from billweave.operators.frames import union_by_name
 from billweave.runtime import materialize, spread
 from billweave.schemas import COST, COUNT
-from billweave.sources.exports import with_file_key
 
 _SERIES = ("month_segment", "currency")
 """Exports that agree in these are successive snapshots of the same data."""
@@ -25,11 +24,6 @@ _SKETCH_ITEMS_PER_SHARE = 32
 error below a quarter of the share."""
 
 
-def count_landed_files(lines: DataFrame) -> DataFrame:
-    """Each landed file's name, key and physical ``line_count``."""
-    return with_file_key(exports.count_files(lines, "rootdirectory", "blob_name"))
-
-
 def audit_export_files(manifests: DataFrame, lines: DataFrame) -> DataFrame:
     """Every listed or landed file, and whether it is ``ok``, ``missing`` or ``unlisted``."""
     miscounted = F.col("blobcount") != F.array_size("file_names")
@@ -37,7 +31,7 @@ def audit_export_files(manifests: DataFrame, lines: DataFrame) -> DataFrame:
         exports.distinct_exports(manifests).withColumn("miscounted", miscounted)
     )
     files = (
-        union_by_name([listed, count_landed_files(lines)])
+        union_by_name([listed, exports.count_files(lines)])
         .groupBy("rootdirectory", "blob_name")
         .agg(
             F.count("export_id").alias("manifest_count"),
@@ -59,7 +53,7 @@ def export_row_count_trend(manifests: DataFrame, lines: DataFrame) -> DataFrame:
     A snapshot of an open month should only grow.
     """
     candidates = exports.with_known_scope(exports.distinct_exports(manifests))
-    landed = exports.assess(candidates, count_landed_files(lines)).where(exports.is_usable())
+    landed = exports.assess(candidates, exports.count_files(lines)).where(exports.is_usable())
     in_order = Window.partitionBy(*exports.SCOPE).orderBy(*exports.AGE_ORDER)
     growth = F.col("row_count") - F.lag("row_count").over(in_order)
     trend = F.when(growth > 0, "grew").when(growth == 0, "stalled").when(growth < 0, "shrank")
@@ -116,7 +110,7 @@ def diff_export_snapshots(manifests: DataFrame, lines: DataFrame) -> DataFrame:
             sum_or_zero(F.when(~earlier, cost), COST).alias("curr_cost"),
         )
     )
-    differs = (F.col("prev_rows") != F.col("curr_rows")) | (F.col("prev_cost") != F.col("curr_cost"))
+    differs = F.expr("prev_rows != curr_rows OR prev_cost != curr_cost")
     change = F.when(F.col("prev_rows") == 0, "added").when(F.col("curr_rows") == 0, "removed")
     return groups.where(differs).select(
         "export_id",
@@ -183,7 +177,7 @@ def approx_heavy_subscriptions(lines: DataFrame, share: float = 0.01) -> DataFra
 
 
 def _parsed(lines: DataFrame, text_keys: Iterable[str] = ()) -> DataFrame:
-    return usage.parse_lines(with_file_key(spread(lines)), text_keys)
+    return usage.parse_lines(exports.with_file_key(spread(lines)), text_keys)
 
 
 def _sound_exports(manifests: DataFrame, tallies: DataFrame) -> DataFrame:

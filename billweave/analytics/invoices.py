@@ -61,6 +61,7 @@ def net_amended_invoices(listing: DataFrame, lines: DataFrame) -> DataFrame:
     """
     roots = find_roots(invoices.current_records(listing).select("id", "amendsof"), "id", "amendsof")
     own_total = F.coalesce("total", F.lit(0)).cast(TOTAL).alias("own_total")
-    owned = roots.join(invoices.invoice_totals(lines), "id", "left").select(*roots.columns, own_total)
+    totals = invoices.invoice_totals(lines)
+    owned = roots.join(totals, "id", "left").select(*roots.columns, own_total)
     family_total = F.sum(F.when(F.col("root_id").isNotNull(), F.col("own_total")))
     return with_group_totals(owned, ["root_id"], family_total.alias("net_total"), spread_by="id")

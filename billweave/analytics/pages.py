@@ -9,7 +9,9 @@ from billweave.functions.records import json_type
 from billweave.functions.usage import non_empty
 from billweave.operators import pages as page_ops
 from billweave.operators.frames import union_by_name
+from billweave.operators.joins import join_lookup
 from billweave.runtime import materialize
+from billweave.schemas import LINE_FIELDS
 
 
 def infer_line_schema(landings: DataFrame) -> DataFrame:
@@ -44,6 +46,32 @@ def infer_line_schema(landings: DataFrame) -> DataFrame:
     return profile.fillna(0, ["present_count", "null_count"])
 
 
+def diff_refetched_lines(lines: DataFrame, landings: DataFrame) -> DataFrame:
+    """What merging the refetched invoices would change, for review before the merge.
+
+    One row per distinct line of a completely refetched invoice whose ``stored_copies`` and
+    ``refetched_copies`` differ. A corrected line shows twice, as it was and as it is now.
+    """
+    checked = materialize(page_ops.with_page_header(page_ops.latest_landings(landings)))
+    pages = page_ops.with_chain(checked, page_ops.chain_ends(checked))
+    invoices = pages.groupBy("invoiceid").agg(F.bool_and("complete").alias("complete"))
+    arrived = materialize(invoices.where("complete").select("invoiceid"))
+
+    followed = join_lookup(pages.where("followed"), arrived, "invoiceid", spread_by="page_id")
+    refetched = page_ops.typed_items(followed, LINE_FIELDS, "invoiceid")
+    stored = join_lookup(lines, arrived, "invoiceid", spread_by="line_id")
+    is_stored = F.col("line_id").isNotNull()
+    return (
+        union_by_name([refetched, stored])
+        .groupBy(*refetched.columns)
+        .agg(
+            F.count_if(is_stored).alias("stored_copies"),
+            F.count_if(~is_stored).alias("refetched_copies"),
+        )
+        .where(F.col("stored_copies") != F.col("refetched_copies"))
+    )
+
+
 def check_page_chains(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Per named feed and fetch: what has landed, and the page to resume at if it is incomplete."""
     return union_by_name(

@@ -14,6 +14,8 @@ from billweave.operators.sequences import value_runs
 from billweave.runtime import materialize
 from billweave.schemas import DOUBLE
 
+_CURRENCY_PAIR = ("pricingcurrency", "billingcurrency")
+
 
 def audit_usage_rating(usage: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Per month and subscription, the rows whose totals do not follow from their factors."""
@@ -67,9 +69,9 @@ def revalue_usage_at_daily_rate(usage: DataFrame) -> DataFrame:
     The as-of lookup is resolved once per currency pair and day, in a calendar. Usage rows then
     find their rate by an equi-join and are never sorted by currency.
     """
-    keyed = usage.withColumn("rate_key", F.struct("pricingcurrency", "billingcurrency", "usagedate"))
+    calendar = _rate_calendar(usage)
     rated = join_lookup(
-        keyed, _rate_calendar(usage), "rate_key", spread_by="billingpretaxtotal", how="left"
+        usage, calendar, *_CURRENCY_PAIR, "usagedate", spread_by="billingpretaxtotal", how="left"
     )
     is_valued = _all_finite("rate", "pricingpretaxtotal", "billingpretaxtotal")
 
@@ -86,8 +88,7 @@ def revalue_usage_at_daily_rate(usage: DataFrame) -> DataFrame:
 
 def _rate_calendar(usage: DataFrame) -> DataFrame:
     """The ``rate`` in force for each currency pair on each day that has usage or a new rate."""
-    pair = ["pricingcurrency", "billingcurrency"]
-    rate = F.col("pctobcexchangerate")
+    pair, rate = list(_CURRENCY_PAIR), F.col("pctobcexchangerate")
     seen = materialize(
         usage.dropna(subset=pair)
         .groupBy(*pair, "usagedate", utc_date(F.col("pctobcexchangeratedate")).alias("quoted_on"))
@@ -101,7 +102,7 @@ def _rate_calendar(usage: DataFrame) -> DataFrame:
         .agg(F.max("rate").alias("rate"))
     )
     in_force = F.last("rate", ignorenulls=True).over(Window.partitionBy(*pair).orderBy("usagedate"))
-    return days.select(F.struct(*pair, "usagedate").alias("rate_key"), in_force.alias("rate"))
+    return days.select(*pair, "usagedate", in_force.alias("rate"))
 
 
 def _all_finite(*columns: str) -> Column:

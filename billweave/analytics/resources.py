@@ -87,7 +87,8 @@ def find_usage_gaps(usage: DataFrame) -> DataFrame:
         F.date_add("month", "offset").alias("gap_start"),
         (F.bit_get("days", "offset") == 1).alias("is_present"),
     )
-    resumed = F.lead("gap_start").over(Window.partitionBy("resource").orderBy("gap_start", "is_present"))
+    in_order = Window.partitionBy("resource").orderBy("gap_start", "is_present")
+    resumed = F.lead("gap_start").over(in_order)
     stretches = turning_points.withColumns(
         {"gap_end": F.date_sub(resumed, 1), "gap_days": F.datediff(resumed, "gap_start")}
     )

@@ -31,7 +31,9 @@ def price_volume_variance(sided_lines: DataFrame) -> DataFrame:
         change("totalforcustomer", recurring).alias("recurring_change"),
         change("totalforcustomer", ~recurring).alias("other_change"),
     )
-    at_earlier_price = prorate(F.col("base_amount"), F.col("quantity_change"), F.col("base_quantity"))
+    at_earlier_price = prorate(
+        F.col("base_amount"), F.col("quantity_change"), F.col("base_quantity")
+    )
     effects = products.withColumns(
         {
             "diff": to_cents(F.col("recurring_change") + F.col("other_change")),
@@ -75,7 +77,9 @@ def revenue_bridge(listing: DataFrame, lines: DataFrame) -> DataFrame:
         "closing": after,
     }
     # A row without amounts gives a month that has invoices but no lines its row of zeros.
-    every_month = customers.unionByName(reconcile.comparable_months(billed), allowMissingColumns=True)
+    every_month = customers.unionByName(
+        reconcile.comparable_months(billed), allowMissingColumns=True
+    )
     return every_month.groupBy("billing_month").agg(
         *[sum_or_zero(part).alias(name) for name, part in parts.items()]
     )

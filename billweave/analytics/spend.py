@@ -57,7 +57,9 @@ def month_to_date_spend(usage: DataFrame) -> DataFrame:
     )
 
 
-def detect_spend_spikes(usage: DataFrame, history_days: int = 28, min_history: int = 14) -> DataFrame:
+def detect_spend_spikes(
+    usage: DataFrame, history_days: int = 28, min_history: int = 14
+) -> DataFrame:
     """Days on which a subscription spent far more than on the days before.
 
     A day is a spike when it exceeds both twice the median of its history and that median plus

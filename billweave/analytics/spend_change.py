@@ -14,7 +14,7 @@ from billweave import periods
 from billweave.functions.money import exact_cost, sum_or_zero
 from billweave.functions.usage import tag_pairs
 from billweave.operators.frames import union_by_name
-from billweave.runtime import materialize
+from billweave.runtime import materialize, spread
 from billweave.schemas import COST, TEXT
 
 DIMENSIONS = ("customerid", "service", "region", "meterid")
@@ -28,7 +28,7 @@ def explain_spend_change(usage: DataFrame, month: str, count: int = 5) -> DataFr
     twice and ``change``, later minus earlier, adds up to the whole change. A null dimension is
     one that the slice leaves open. The last row, with all of them open, is the remaining usage.
     """
-    remaining = materialize(_cells(usage, month))
+    remaining = spread(materialize(_cells(usage, month)))
     slices: list[Row] = []
     while len(slices) < count and (best := _best_slice(remaining)):
         slices.append(best)

@@ -94,7 +94,7 @@ def drilldown(
     sided = reconcile_ops.period_lines(*tables.read_invoicing(spark, data), earlier, later)
     lines = reconcile_ops.drilldown(sided, name_start)
     if output:
-        write_csv(lines, output)
+        write_csv(lines, f"{output}/drilldown")
     return lines
 
 
@@ -258,7 +258,8 @@ def stage_usage(spark: SparkSession, landed: str, month: str, output: str) -> No
 @command
 def salvage_usage(spark: SparkSession, files: str, month: str, currency: str, output: str) -> None:
     """Write every readable record of one month's and currency's files as Parquet."""
-    write_parquet(export_files.conform_usage_records(spark, files, month, currency), output)
+    records = export_files.conform_usage_records(spark, files, month, currency)
+    write_parquet(records, f"{output}/salvaged_usage")
 
 
 @command
@@ -299,8 +300,8 @@ def stream_usage(
 ) -> StreamingQuery:
     """Keep a usage table current, per month and currency, as manifests arrive."""
     target = partitioned.usage_table_by_currency(spark, table, location)
-    arriving = exports.stream_manifests(spark, manifests)
-    return UsageRefresh(target, files, output).start(arriving, every)
+    refresh = UsageRefresh(target, lambda: exports.read_export_files(spark, files), output)
+    return refresh.start(exports.stream_manifests(spark, manifests), every)
 
 
 @command
@@ -361,7 +362,9 @@ def sql(
 ) -> DataFrame:
     """Run your own Spark SQL over the billing tables; with an output folder, write it as CSV."""
     named = {Path(path).stem: Path(path).read_text(encoding="utf-8") for path in statements}
-    return run_statements(spark, tables.read_all(spark, data), named, json.loads(parameters), output)
+    return run_statements(
+        spark, tables.read_all(spark, data), named, json.loads(parameters), output
+    )
 
 
 @command
@@ -371,7 +374,7 @@ def plan(spark: SparkSession, name: str, data: str, output: str | None = None) -
     if name not in plans:
         raise SystemExit(f"there is no plan {name!r}; choose from {', '.join(sorted(plans))}")
     result = plans[name](spark, data)
-    return write_parquet(result, output) if output else result
+    return write_parquet(result, f"{output}/{name}") if output else result
 
 
 def _landed_exports(spark: SparkSession, manifests: str, files: str) -> tuple[DataFrame, DataFrame]:

@@ -49,4 +49,6 @@ def prorate(amount: Column, part: Column, whole: Column) -> Column:
     half_cents = F.try_multiply(units(whole), F.lit(_UNITS_PER_CENT // 2))
     product = F.try_multiply(units(amount), units(part))
     whole_half_cents = F.try_divide(product - F.try_mod(product, half_cents), half_cents)
-    return F.coalesce(to_cents(whole_half_cents / 200), to_cents(F.try_divide(amount * part, whole)))
+    return F.coalesce(
+        to_cents(whole_half_cents / 200), to_cents(F.try_divide(amount * part, whole))
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from billweave.functions.records import parse_object, string_value
+from billweave.functions.records import bind, parse_object, string_value
 from billweave.schemas import DOUBLE, TIMESTAMP, USAGE
 
 
@@ -26,8 +26,7 @@ def segment_after(resource: Column, marker: str, skip: int = 0) -> Column:
 
 def tag_value(tags: Column, key: str) -> Column:
     """The non-empty text under exactly ``key``, when ``tags`` is one whole JSON object."""
-    texts = F.transform(F.array(parse_object(tags)[key]), lambda v: non_empty(string_value(v)))
-    return texts[0]
+    return bind(parse_object(tags)[key], lambda value: non_empty(string_value(value)))
 
 
 def tag_pairs(tags: Column) -> Column:

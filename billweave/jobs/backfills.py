@@ -32,7 +32,7 @@ class ChargeMonthSplit(NamedTuple):
 
 
 def backfill_by_period(listing: DataFrame, lines: DataFrame, output: str) -> DataFrame:
-    """Export the whole history to ``<output>/period=<yyyy-MM>``, all invoices of a period together."""
+    """Export the whole history to ``<output>/period=<yyyy-MM>``, a period's invoices together."""
     billed = invoices.of_current_system(invoices.current_records(listing))
     undated = billed.where(invoices.period_date().isNull())
     report(undated.select("id", "billingperiodstartdate"), "invoices without a readable period")

@@ -14,7 +14,9 @@ from billweave.runtime import logger, materialize
 from billweave.schemas import TEXT, USAGE, table_schema
 from billweave.sinks.datasets import write_parquet
 from billweave.sources import exports as landed
-from billweave.sources.text import read_text
+from billweave.sources.files import read_text
+
+COPY_DATASET = "newest_export"
 
 _COPY_LAYOUT = table_schema({"value": TEXT, "export": TEXT})
 
@@ -48,7 +50,7 @@ def conform_usage_records(
 def quarantine_export_lines(
     spark: SparkSession, folder: str, output: str, *, numbered: bool = False
 ) -> Quarantine:
-    """Check every landed line, and write ``<output>/lines`` and ``<output>/files`` anew.
+    """Check every landed line, and write ``<output>/bad_lines`` and ``<output>/file_counts``.
 
     The files are parsed once. Good lines are reduced to a count before anything is shuffled.
     """
@@ -68,7 +70,8 @@ def quarantine_export_lines(
         F.sum(F.when(is_bad, F.col("count")).otherwise(0)).alias("rejected"),
     )
     return Quarantine(
-        write_parquet(bad_lines, f"{output}/lines"), write_parquet(files, f"{output}/files")
+        write_parquet(bad_lines, f"{output}/bad_lines"),
+        write_parquet(files, f"{output}/file_counts"),
     )
 
 
@@ -90,15 +93,15 @@ def snapshot_latest_export(
 
 
 def copy_export(lines: DataFrame, export: DataFrame, output: str) -> None:
-    """Replace all of ``output`` with one export's unchanged lines, in ``export=<id>``."""
+    """Make one export's unchanged lines the whole content of ``<output>/newest_export``."""
     copied = exports.lines_of(lines, export, "export_id")
     named = copied.select("line_text", to_folder_name(F.col("export_id")).alias("export"))
     writer = named.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("export").text(output, compression="none")
+    writer.partitionBy("export").text(f"{output}/{COPY_DATASET}", compression="none")
 
 
-def read_export_copy(spark: SparkSession, folder: str) -> DataFrame:
+def read_export_copy(spark: SparkSession, output: str) -> DataFrame:
     """What :func:`copy_export` wrote, as ``export_id`` and ``line_text``."""
-    return read_text(spark, folder, _COPY_LAYOUT, lineSep="\n").select(
+    return read_text(spark, f"{output}/{COPY_DATASET}", _COPY_LAYOUT, lineSep="\n").select(
         from_folder_name(F.col("export")).alias("export_id"), F.col("value").alias("line_text")
     )

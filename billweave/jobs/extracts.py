@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from billweave import periods
 from billweave.operators import invoices
 from billweave.operators.frames import stringify_nested
+from billweave.operators.joins import join_lookup
 from billweave.operators.lines import drop_descriptive_fields, stamp_billing_month
 from billweave.runtime import logger
 from billweave.sinks.datasets import write_csv, write_csv_once
@@ -58,7 +59,7 @@ def extract_given_month(
         return stringify_nested(extract)
     exports = write_csv(with_invoice_partition(extract), output, ["invoice"])
     written = with_invoice_partition(chosen.withColumnRenamed("id", "invoiceid")).select("invoice")
-    return exports.join(written, "invoice", "left_semi").drop("invoice")
+    return join_lookup(exports, written.distinct(), "invoice", spread_by="line_id").drop("invoice")
 
 
 def _choose(matches: DataFrame, all_matches: bool) -> DataFrame:

@@ -53,7 +53,7 @@ def merge_refetched_invoices(table: PartitionedTable, landings: DataFrame) -> Da
     """
     table.create_if_absent()
     checked = check_fetch_pages(landings)
-    pages = page_ops.with_chain(checked, materialize(page_ops.chain_ends(checked)))
+    pages = page_ops.with_chain(checked, page_ops.chain_ends(checked))
     fetched = materialize(_judge_invoices(pages, table))
     report(fetched.where(~F.col("complete")).select("invoiceid"), "invoices held for missing pages")
 
@@ -107,8 +107,9 @@ def _judge_invoices(pages: DataFrame, table: PartitionedTable) -> DataFrame:
         F.bool_and("complete").alias("complete"),
         F.sum(F.when(F.col("followed"), F.col("item_count")).otherwise(0)).alias("item_count"),
     )
-    stored = table.read().select("invoiceid", F.lit(True).alias("is_stored")).distinct()
-    outcome = (
-        F.when(~F.col("complete"), "held").when(F.col("is_stored"), "replaced").otherwise("inserted")
-    )
-    return fetched.join(stored, "invoiceid", "left").withColumn("outcome", outcome)
+    partitions = with_invoice_partition(fetched).select("invoice")
+    stored = join_lookup(table.read(), partitions, "invoice", spread_by="line_id")
+    was_stored = stored.select("invoiceid", F.lit(True).alias("was_stored")).distinct()
+    outcome = F.when(~F.col("complete"), "held").when(F.col("was_stored"), "replaced")
+    judged = fetched.join(was_stored, "invoiceid", "left")
+    return judged.withColumn("outcome", outcome.otherwise("inserted"))

@@ -18,8 +18,8 @@ def run_statements(
 
     The ``tables`` and every result become temporary views, so a statement can read earlier ones
     by name and the optimizer still sees the whole chain. ``parameters`` bind ``:name`` markers.
-    With ``output`` the last result is also written as CSV. A failing statement raises Spark's
-    error, with a note that names the statement.
+    With ``output`` the last result is also written as CSV to ``<output>/<its name>``. A failing
+    statement raises Spark's error, with a note that names the statement.
     """
     if not statements:
         raise ValueError("there is no statement to run")
@@ -33,5 +33,5 @@ def run_statements(
             raise
         result.createOrReplaceTempView(name)
     if output:
-        write_csv(result, output)
+        write_csv(result, f"{output}/{name}")
     return result

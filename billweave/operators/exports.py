@@ -1,7 +1,8 @@
 """Usage exports: which files they list, whether those can be trusted, and which export counts.
 
 An *export* is a full snapshot of one billing month so far, in one currency. Its manifest may be
-delivered more than once. Lines are frames with ``file_key`` and ``line_text``.
+delivered more than once. A line names its file by ``file_key`` when it is read from a landing
+folder, and by ``rootdirectory`` and ``blob_name`` when it is read from a table.
 """
 
 from collections.abc import Callable, Sequence
@@ -23,6 +24,8 @@ AGE_ORDER = ("createddatetime", "export_id")
 SCOPE = ("billing_month", "currency")
 """What an export is a snapshot of."""
 
+FILE_NAME = ("rootdirectory", "blob_name")
+
 _CANDIDATE_GROWTH = 4
 
 
@@ -68,28 +71,35 @@ def expand_manifests(manifests: DataFrame) -> DataFrame:
     )
 
 
+def with_file_key(rows: DataFrame) -> DataFrame:
+    """Add ``file_key`` to rows that name a file by ``rootdirectory`` and ``blob_name``."""
+    return rows.withColumn("file_key", locations.file_key(*map(F.col, FILE_NAME)))
+
+
 def listed_files(exports: DataFrame) -> DataFrame:
     """One row per export and distinct file that it lists, with ``blob_name`` and ``file_key``."""
     files = exports.withColumn("blob_name", F.explode(F.array_distinct("file_names")))
-    key = locations.file_key(F.col("rootdirectory"), F.col("blob_name"))
-    return files.withColumn("file_key", key).drop("file_names")
+    return with_file_key(files).drop("file_names")
 
 
 def lines_of(
     lines: DataFrame, exports: DataFrame, *carried: str, spread_by: str = "line_text"
 ) -> DataFrame:
-    """The lines of the files that ``exports`` list, with the ``carried`` export columns.
+    """The lines of the files that ``exports`` list, with ``file_key`` and the ``carried`` columns.
 
-    In a landing folder the other files stay unopened.
+    Other files of a landing folder stay unopened, and other row groups of a table unread.
     """
-    lookup = listed_files(exports).select("file_key", *carried).distinct()
-    return join_lookup(lines, lookup, "file_key", spread_by=spread_by)
+    identity = ("file_key",) if "file_key" in lines.columns else FILE_NAME
+    files = listed_files(exports).select(*dict.fromkeys([*identity, "file_key", *carried]))
+    return join_lookup(lines, files.distinct(), *identity, spread_by=spread_by)
 
 
-def count_files(lines: DataFrame, *identity: str) -> DataFrame:
+def count_files(lines: DataFrame) -> DataFrame:
     """Each file's physical ``line_count``. Nothing is parsed, so no line is known to be bad."""
-    files = lines.groupBy(*(identity or ["file_key"]))
-    return files.agg(F.count("*").alias("line_count"), F.lit(0).alias("bad_lines"))
+    measures = [F.count("*").alias("line_count"), F.lit(0).alias("bad_lines")]
+    if "file_key" in lines.columns:
+        return lines.groupBy("file_key").agg(*measures)
+    return with_file_key(lines.groupBy(*FILE_NAME).agg(*measures))
 
 
 def check_files(lines: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ _SALTS = 64
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, key: str, *, spread_by: str, how: str = "inner"
+    facts: DataFrame, lookup: DataFrame, *keys: str, spread_by: str, how: str = "inner"
 ) -> DataFrame:
     """Join ``facts`` to a ``lookup`` with few rows per key; ``how`` is ``inner`` or ``left``.
 
@@ -29,20 +29,21 @@ def join_lookup(
     head = lookup.limit(PUSHDOWN_ROWS + 1).toArrow()
     if head.num_rows <= PUSHDOWN_ROWS and head.nbytes <= BROADCAST_BYTES:
         if how == "inner":
-            facts = facts.where(F.col(key).isin(head[key].unique().to_pylist()))
-        return facts.join(F.broadcast(lookup.sparkSession.createDataFrame(head)), key, how)
+            for key in keys:
+                facts = facts.where(F.col(key).isin(head[key].unique().to_pylist()))
+        return facts.join(F.broadcast(lookup.sparkSession.createDataFrame(head)), [*keys], how)
 
     lookup = materialize(lookup)
     if lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] <= BROADCAST_BYTES:
-        return facts.join(F.broadcast(lookup), key, how)
+        return facts.join(F.broadcast(lookup), [*keys], how)
 
     salted = _with_salt(facts, spread_by)
     if facts.isStreaming:
         # The rows of a stream are not known yet, so any salt may turn up.
-        copies = _copy_per_salt(lookup.withColumn("_salts", F.lit(-1).cast("long")))
+        lookup = lookup.withColumn("_salts", F.lit(-1).cast("long"))
     else:
-        copies = _copy_per_salt(salted.groupBy(key).agg(_salts_in_use()).join(lookup, key))
-    return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
+        lookup = salted.groupBy(*keys).agg(_salts_in_use()).join(lookup, [*keys])
+    return salted.join(_copy_per_salt(lookup).hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def with_group_totals(

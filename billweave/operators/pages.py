@@ -24,7 +24,7 @@ from billweave.functions.records import (
 )
 from billweave.operators.joins import join_lookup
 from billweave.operators.sequences import latest_by
-from billweave.schemas import AMOUNT, DATE, TEXT, USAGE_FIELDS
+from billweave.schemas import AMOUNT, TEXT, USAGE_FIELDS
 
 BILLED_USAGE_FIELDS = {
     (key[0].lower() + key[1:]).replace("pCTo", "pcTo"): kind for key, kind in USAGE_FIELDS.items()

@@ -5,7 +5,6 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from billweave.functions.money import total_cost
 from billweave.functions.records import bind, parse_declared, typed_fields
@@ -33,33 +32,33 @@ def parse_lines(lines: DataFrame, text_keys: Iterable[str] = USAGE_FIELDS) -> Da
 
 @cache
 def _values_and_fault(keys: tuple[str, ...]) -> Column:
-    text, fields = F.col("line_text"), {key: USAGE_FIELDS[key] for key in keys}
+    fields = {key: USAGE_FIELDS[key] for key in keys}
 
-    def fault(reason: str, field_name: str | None = None) -> Column:
-        return F.struct(F.lit(reason).alias("reason"), F.lit(field_name).alias("field_name"))
-
-    def judged(record: Column, values: Column) -> Column:
-        def misfits(reason: str, *kinds: DataType) -> list[Column]:
-            return [
-                F.when(record[key].isNotNull() & values[key.lower()].isNull(), fault(reason, key.lower()))
-                for key in keys
-                if fields[key] in kinds
-            ]
-
-        unparsed = F.when(text.rlike(r"^\s*\z"), fault("blank")).otherwise(fault("not_object"))
-        first_fault = F.coalesce(
-            F.when(record.isNull(), unparsed),
-            *misfits("bad_number", DOUBLE),
-            *misfits("bad_time", TIMESTAMP, DATE),
-        )
-        return F.struct(values.alias("values"), first_fault.alias("fault"))
+    def with_fault(record: Column, values: Column) -> Column:
+        return F.struct(values.alias("values"), _first_fault(record, values).alias("fault"))
 
     return bind(
-        parse_declared(text, keys),
-        lambda record: bind(typed_fields(record, fields), lambda values: judged(record, values)),
+        parse_declared(F.col("line_text"), keys),
+        lambda record: bind(typed_fields(record, fields), lambda typed: with_fault(record, typed)),
     )
 
 
+def _first_fault(record: Column, values: Column) -> Column:
+    """A field is at fault when the record holds text for it that gave no typed value."""
+
+    def fault(reason: str, field_name: str | None = None) -> Column:
+        return F.struct(F.lit(reason).alias("reason"), F.lit(field_name).alias("field_name"))
+
+    first = F.when(record.isNull() & F.col("line_text").rlike(r"^\s*\z"), fault("blank"))
+    first = first.when(record.isNull(), fault("not_object"))
+    for reason, kinds in {"bad_number": [DOUBLE], "bad_time": [TIMESTAMP, DATE]}.items():
+        for key, kind in USAGE_FIELDS.items():
+            if kind in kinds:
+                is_misfit = record[key].isNotNull() & values[key.lower()].isNull()
+                first = first.when(is_misfit, fault(reason, key.lower()))
+    return first
+
+
 def strict_rows(lines: DataFrame, *kept: str) -> DataFrame:
     """Typed usage rows with the ``kept`` columns. The first line with a fault fails the job."""
     message = F.concat_ws(" ", F.lit("bad line in file"), "file_key", "reason", "field_name")

@@ -10,18 +10,24 @@ from billweave.runtime import scratch_folder
 from billweave.sources.tables import read_invoicing
 
 
-def extract_previous_month(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def extract_previous_month(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """Export last month's invoice to CSV."""
     output = scratch_folder(spark, "monthly_extract")
     return extracts.extract_previous_month(*read_invoicing(spark, data_dir), run_date, output)
 
 
-def extract_latest_invoice(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def extract_latest_invoice(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """Last month's stamped lines, provided that no newer invoice exists."""
     return extracts.extract_latest_invoice(*read_invoicing(spark, data_dir), run_date)
 
 
-def extract_given_month(spark: SparkSession, data_dir: str, month: str = EXTRACT_MONTH) -> DataFrame:
+def extract_given_month(
+    spark: SparkSession, data_dir: str, month: str = EXTRACT_MONTH
+) -> DataFrame:
     """Export one month's invoice to CSV with every field."""
     output = scratch_folder(spark, "invoice_extract")
     return extracts.extract_given_month(*read_invoicing(spark, data_dir), month, output)

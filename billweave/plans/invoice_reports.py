@@ -37,6 +37,11 @@ def find_overlapping_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     return charges.find_overlapping_charges(_lines(spark, data_dir))
 
 
+def find_unbilled_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days between a subscription's recurring charges that were never billed."""
+    return charges.find_unbilled_periods(_lines(spark, data_dir))
+
+
 def amortize_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each charge spread over the calendar months that it covers."""
     return charges.amortize_charges(_lines(spark, data_dir))

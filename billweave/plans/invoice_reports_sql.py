@@ -94,6 +94,19 @@ FIND_OVERLAPPING_CHARGES = f"""
     WHERE a.line_id < b.line_id AND overlap_days > 0
 """
 
+FIND_UNBILLED_PERIODS = f"""
+    WITH {_SPANS},
+    billed_days AS (
+        SELECT DISTINCT subscriptionid, skuname,
+               unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS day
+        FROM spans WHERE {IS_RECURRING} AND subscriptionid IS NOT NULL AND skuname IS NOT NULL
+    )
+    SELECT subscriptionid, skuname, day + 1 AS gap_start,
+           lead(day) OVER (PARTITION BY subscriptionid, skuname ORDER BY day) - 1 AS gap_end,
+           (gap_end - day)::INTEGER AS gap_days
+    FROM billed_days QUALIFY gap_days > 0
+"""
+
 AMORTIZE_CHARGES = f"""
     WITH {_SPANS},
     days AS (

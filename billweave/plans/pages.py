@@ -72,6 +72,13 @@ def upsert_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return month_end.upsert_invoices(workspace.stored_invoices(spark, data_dir), listing)
 
 
+def diff_refetched_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that merging the completely refetched invoices would add or remove."""
+    return page_audits.diff_refetched_lines(
+        read_table(spark, data_dir, "invoice_lines"), read_table(spark, data_dir, "line_pages")
+    )
+
+
 def merge_refetched_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the completely refetched invoices in the line table, and summarise the table."""
     table = workspace.stored_lines(spark, data_dir)
@@ -79,7 +86,9 @@ def merge_refetched_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return month_end.summarize_merge(table, outcomes)
 
 
-def close_billing_month(spark: SparkSession, data_dir: str, month: str = CLOSING_MONTH) -> DataFrame:
+def close_billing_month(
+    spark: SparkSession, data_dir: str, month: str = CLOSING_MONTH
+) -> DataFrame:
     """Update invoices and lines from their pages, then reconcile the month with the last."""
     closed = month_end.close_billing_month(
         month,

@@ -50,7 +50,8 @@ INFER_LINE_SCHEMA = f"""
     cells AS (
         SELECT invoiceid, field_name, json_type(item, '$."' || field_name || '"') AS kind,
                CASE WHEN kind IN ('ARRAY', 'BOOLEAN', 'OBJECT') THEN lower(kind)
-                    WHEN kind = 'VARCHAR' THEN 'string' WHEN kind <> 'NULL' THEN 'number' END AS name
+                    WHEN kind = 'VARCHAR' THEN 'string'
+                    WHEN kind <> 'NULL' THEN 'number' END AS name
         FROM items, fields
     )
     SELECT invoiceid, field_name, count(*) AS item_count, count(kind) AS present_count,
@@ -114,9 +115,24 @@ _MERGED_LINES = f"""
         WHERE invoiceid IN (SELECT invoiceid FROM fetched WHERE arrived)
     )"""
 
+DIFF_REFETCHED_LINES = f"""
+    WITH {_MERGED_LINES},
+    sides AS (
+        SELECT * EXCLUDE (line_id), true AS is_stored FROM invoice_lines
+        UNION ALL
+        SELECT invoiceid, {LINE_VALUES}, false FROM {items_of("followed")}
+    )
+    SELECT * EXCLUDE (is_stored), count(*) FILTER (is_stored) AS stored_copies,
+           count(*) FILTER (NOT is_stored) AS refetched_copies
+    FROM sides WHERE invoiceid IN (SELECT invoiceid FROM fetched WHERE arrived)
+    GROUP BY ALL HAVING stored_copies <> refetched_copies
+"""
+
 MERGE_REFETCHED_INVOICES = f"""
     WITH {_MERGED_LINES},
-    totals AS (SELECT invoiceid, count(*) AS n, sum(totalforcustomer) AS total FROM merged GROUP BY 1)
+    totals AS (
+        SELECT invoiceid, count(*) AS n, sum(totalforcustomer) AS total FROM merged GROUP BY ALL
+    )
     SELECT invoiceid,
            CASE WHEN arrived IS NULL THEN 'untouched' WHEN NOT arrived THEN 'held'
                 WHEN invoiceid IN (SELECT invoiceid FROM invoice_lines) THEN 'replaced'

@@ -94,6 +94,13 @@ def reconcile_usage_to_invoices(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def customer_usage_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly and running margin on each customer's usage."""
+    return billed_usage.customer_usage_margin(
+        read_table(spark, data_dir, "daily_usage"), read_table(spark, data_dir, "invoice_lines")
+    )
+
+
 def reconcile_billed_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """A month's finally billed usage against the usage loaded while it was open."""
     return billed_usage.reconcile_billed_usage(

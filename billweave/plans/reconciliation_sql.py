@@ -109,7 +109,9 @@ PRICE_VOLUME_VARIANCE = f"""
 """
 
 RECONCILE_USAGE_TO_INVOICES = f"""
-    WITH used AS (SELECT billing_month, subscriptionid, {COST} AS cost FROM daily_usage GROUP BY ALL),
+    WITH used AS (
+        SELECT billing_month, subscriptionid, {COST} AS cost FROM daily_usage GROUP BY ALL
+    ),
     charged AS (
         SELECT {month(FIRST_CHARGE_DAY)} AS billing_month, subscriptionid,
                sum(coalesce(subtotal, 0)) AS amount
@@ -124,6 +126,14 @@ RECONCILE_USAGE_TO_INVOICES = f"""
     WHERE billing_month IS NOT NULL AND subscriptionid IS NOT NULL
 """
 
+CUSTOMER_USAGE_MARGIN = f"""
+    SELECT billing_month, customerid, usage_cost, invoiced,
+           if(status = 'not_invoiced', NULL, diff) AS margin,
+           margin::DOUBLE / nullif(invoiced, 0)::DOUBLE AS margin_rate,
+           sum(margin) OVER (PARTITION BY customerid ORDER BY billing_month) AS running_margin
+    FROM ({RECONCILE_USAGE_TO_INVOICES.replace("subscriptionid", "customerid")})
+"""
+
 RECONCILE_BILLED_USAGE = f"""
     WITH records AS (
         SELECT item ->> 'subscriptionId' AS subscriptionid, item ->> 'meterId' AS meterid,

@@ -183,7 +183,8 @@ EXPORT_TABLES = rf"""
     ),
     exports AS (
         SELECT DISTINCT id AS export_id, createddatetime, rootdirectory, blobs,
-               nullif(regexp_extract(rootdirectory, '/BillingMonth=([^/?#]*)', 1), '') AS month_text,
+               nullif(regexp_extract(rootdirectory, '/BillingMonth=([^/?#]*)', 1), '')
+                   AS month_text,
                nullif(regexp_extract(rootdirectory, '/Currency=([^/?#]*)', 1), '') AS currency,
                CASE WHEN regexp_full_match(month_text, '\d{{6}}')
                     THEN try_strptime(month_text || '01', '%Y%m%d')::DATE END AS billing_month

@@ -31,7 +31,9 @@ def filter_invoice_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_invoice_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that the split by charge month chooses."""
-    return _sized(spark, data_dir, invoices.in_months(_billed(spark, data_dir), defaults.SPLIT_MONTHS))
+    return _sized(
+        spark, data_dir, invoices.in_months(_billed(spark, data_dir), defaults.SPLIT_MONTHS)
+    )
 
 
 def filter_previous_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +56,9 @@ def filter_latest_if_previous(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_invoices_since(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records from the archive's cutoff on."""
-    return _sized(spark, data_dir, invoices.since(_billed(spark, data_dir), defaults.ARCHIVE_CUTOFF))
+    return _sized(
+        spark, data_dir, invoices.since(_billed(spark, data_dir), defaults.ARCHIVE_CUTOFF)
+    )
 
 
 def latest_invoice_period(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +122,9 @@ def derive_charge_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_invoices_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored and the refetched lines as one table; a column that one lacks is null."""
-    refetched = pages.typed_items(_pages(spark, data_dir, "line_pages"), LINE_FIELDS, "page_id", "invoiceid")
+    refetched = pages.typed_items(
+        _pages(spark, data_dir, "line_pages"), LINE_FIELDS, "page_id", "invoiceid"
+    )
     return frames.union_by_name([_lines(spark, data_dir), refetched])
 
 
@@ -151,7 +157,9 @@ def customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each name's exact totals of the two periods, side by side."""
     totals = reconcile.totals_side_by_side(_period_lines(spark, data_dir))
-    return totals.select("cx_name", F.col("prev_total").cast(TOTAL), F.col("curr_total").cast(TOTAL))
+    return totals.select(
+        "cx_name", F.col("prev_total").cast(TOTAL), F.col("curr_total").cast(TOTAL)
+    )
 
 
 def coalesce_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,7 +225,9 @@ def split_storage_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The storage account and container path of every listed or landed export directory."""
     listed, landed = (table.select("rootdirectory") for table in read_exports(spark, data_dir))
     url = F.col("rootdirectory")
-    parts = {"account_url": locations.account_url(url), "container_path": locations.container_path(url)}
+    parts = {
+        "account_url": locations.account_url(url), "container_path": locations.container_path(url)
+    }
     return listed.union(landed).distinct().withColumns(parts)
 
 

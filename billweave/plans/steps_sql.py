@@ -159,7 +159,8 @@ SPLIT_STORAGE_URLS = """
     WITH urls AS (
         SELECT rootdirectory, CASE WHEN regexp_matches(rootdirectory, '^https?://')
                THEN string_split(regexp_replace(rootdirectory, '[?#].*', ''), '/') END AS parts
-        FROM (SELECT rootdirectory FROM export_manifests UNION SELECT rootdirectory FROM export_lines)
+        FROM (SELECT rootdirectory FROM export_manifests
+              UNION SELECT rootdirectory FROM export_lines)
     )
     SELECT rootdirectory, 'https://' || parts[3] AS account_url,
            trim(array_to_string(parts[4:], '/'), '/') AS container_path

@@ -1,7 +1,6 @@
 """Plans that run a single source or sink of the jobs. A sink's result is read back."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from billweave.jobs import export_files, ingestion, usage_loads, usage_upkeep
 from billweave.jobs.usage_staging import UsageStaging
@@ -10,7 +9,7 @@ from billweave.operators import exports, invoices, pages
 from billweave.operators import lines as line_ops
 from billweave.operators.usage import cost_summary
 from billweave.plans import defaults, steps, workspace
-from billweave.runtime import materialize, scratch_folder
+from billweave.runtime import scratch_folder
 from billweave.schemas import LINE_FIELDS
 from billweave.sinks.datasets import write_csv, write_csv_once, write_parquet
 from billweave.sinks.partitioned import usage_table, with_invoice_partition
@@ -36,7 +35,9 @@ RECONCILIATION_STATEMENTS = {
 
 def scan_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the landed listing pages, in the order received."""
-    return ingestion.load_listing(read_listing_pages(spark, workspace.landed_listing(spark, data_dir)))
+    return ingestion.load_listing(
+        read_listing_pages(spark, workspace.landed_listing(spark, data_dir))
+    )
 
 
 def scan_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +68,9 @@ def scan_usage_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_usage_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed files that are opened for one month and currency, with their line counts."""
     folder = workspace.landed_exports(spark, data_dir)
-    lines = landed.read_month_files(spark, folder, defaults.OPEN_USAGE_MONTH, defaults.HOME_CURRENCY)
+    lines = landed.read_month_files(
+        spark, folder, defaults.OPEN_USAGE_MONTH, defaults.HOME_CURRENCY
+    )
     files = exports.count_files(lines).join(landed.read_file_index(spark, folder), "file_key")
     return files.select("rootdirectory", "blob_name", "line_count")
 
@@ -142,7 +145,9 @@ def export_csv_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_csv_by_charge_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """All lines with a readable charge time, as one CSV dataset per month of charge."""
     readable = steps.filter_dated_charges(spark, data_dir).where(~line_ops.has_bad_charge_date())
-    return write_csv(line_ops.with_charge_month(readable), scratch_folder(spark, "csv"), ["month_label"])
+    return write_csv(
+        line_ops.with_charge_month(readable), scratch_folder(spark, "csv"), ["month_label"]
+    )
 
 
 def export_parquet_by_invoice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,5 +179,5 @@ def _exports(spark: SparkSession, data_dir: str) -> DataFrame:
 def _followed_pages(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     landings = read_fetch_pages(spark, workspace.landed_pages(spark, data_dir, table))
     checked = ingestion.check_fetch_pages(landings)
-    chained = pages.with_chain(checked, materialize(pages.chain_ends(checked)))
+    chained = pages.with_chain(checked, pages.chain_ends(checked))
     return chained.where("followed")

@@ -12,13 +12,15 @@ from billweave.sources.tables import read_table
 def usage_cost_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish monthly cost with subtotals as a Parquet table, replacing the last one."""
     rollup = spend.usage_cost_rollup(_usage(spark, data_dir))
-    return write_parquet(rollup, output or scratch_folder(spark, "cost_rollup"))
+    return write_parquet(rollup, _table_path(spark, output, "usage_cost_rollup"))
 
 
-def customer_name_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def customer_name_history(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Publish the history of customers' names as a Parquet table, replacing the last one."""
     history = customers.customer_name_history(_usage(spark, data_dir))
-    return write_parquet(history, output or scratch_folder(spark, "name_history"))
+    return write_parquet(history, _table_path(spark, output, "customer_name_history"))
 
 
 def approx_active_resources(
@@ -26,8 +28,8 @@ def approx_active_resources(
 ) -> DataFrame:
     """Store monthly sketches of active resources, and answer every grain from them."""
     sketches = estimates.activity_sketches(_usage(spark, data_dir))
-    stored = write_parquet(sketches, output or scratch_folder(spark, "sketches"), ["billing_month"])
-    return estimates.estimate_active_resources(stored)
+    path = _table_path(spark, output, "activity_sketches")
+    return estimates.estimate_active_resources(write_parquet(sketches, path, ["billing_month"]))
 
 
 def approx_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +62,9 @@ def allocate_untagged_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return spend.allocate_untagged_cost(_usage(spark, data_dir))
 
 
-def explain_spend_change(spark: SparkSession, data_dir: str, month: str = LATER_PERIOD) -> DataFrame:
+def explain_spend_change(
+    spark: SparkSession, data_dir: str, month: str = LATER_PERIOD
+) -> DataFrame:
     """The five slices of usage that best explain a month's change in cost, and the rest."""
     return spend_change.explain_spend_change(_usage(spark, data_dir), month)
 
@@ -102,3 +106,7 @@ def meter_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "daily_usage")
+
+
+def _table_path(spark: SparkSession, output: str | None, name: str) -> str:
+    return f"{output or scratch_folder(spark, 'reports')}/{name}"

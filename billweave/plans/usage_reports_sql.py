@@ -141,7 +141,8 @@ AUDIT_USAGE_RATING = """
         SELECT billing_month, subscriptionid,
                CASE WHEN isfinite(quantity) AND isfinite(effectiveunitprice)
                      AND isfinite(pricingpretaxtotal)
-                    THEN abs(quantity * effectiveunitprice - pricingpretaxtotal) > 0.01 END AS rating,
+                    THEN abs(quantity * effectiveunitprice - pricingpretaxtotal) > 0.01
+                    END AS rating,
                CASE WHEN isfinite(pricingpretaxtotal) AND isfinite(pctobcexchangerate)
                      AND isfinite(billingpretaxtotal)
                     THEN abs(pricingpretaxtotal * pctobcexchangerate - billingpretaxtotal) > 0.01

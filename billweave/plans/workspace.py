@@ -39,7 +39,9 @@ def landed_manifests(spark: SparkSession, data_dir: str) -> str:
 def landed_exports(spark: SparkSession, data_dir: str, *, numbered: bool = False) -> str:
     """A landing folder that holds the gzipped export files."""
     folder = scratch_folder(spark, "export_files")
-    exports.land_export_files(read_table(spark, data_dir, "export_lines"), folder, numbered=numbered)
+    exports.land_export_files(
+        read_table(spark, data_dir, "export_lines"), folder, numbered=numbered
+    )
     return folder
 
 

@@ -1,11 +1,24 @@
-"""Text files in partitioned folders."""
+"""Scans and streams of files, set up the way that all sources need them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from billweave import filesystem
 from billweave.runtime import empty_frame, session_settings
 
+_STREAM_OPTIONS = {
+    # A backlog is worked off in batches of this size, so that a failure repeats only one of them.
+    "maxBytesPerTrigger": str(64 * 1024**3),
+    # By default a file that is moved in with a time over a week old is silently skipped.
+    "maxFileAge": "36500d",
+}
+
+
+def file_stream(spark: SparkSession, schema: StructType) -> DataStreamReader:
+    """A reader that takes every file exactly once, however late it arrives."""
+    return spark.readStream.schema(schema).options(**_STREAM_OPTIONS)
+
 
 def read_text(spark: SparkSession, folder: str, layout: StructType, **options: str) -> DataFrame:
     """Scan text files; ``layout`` is ``value`` followed by the folder's partition columns.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from billweave.functions.locations import from_folder_name, to_folder_name
 from billweave.runtime import spread
 from billweave.schemas import COUNT, TEXT, table_schema
-from billweave.sources.text import read_text
+from billweave.sources.files import file_stream, read_text
 
 _LISTING_LAYOUT = table_schema({"value": TEXT, "page_no": COUNT})
 _FETCH_LAYOUT = table_schema({"value": TEXT, "invoice": TEXT, "page": TEXT})
@@ -51,7 +51,7 @@ def read_fetch_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_fetch_pages(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`read_fetch_pages` as a stream."""
-    return _identify(spark.readStream.schema(_FETCH_LAYOUT).text(folder, wholetext=True))
+    return _identify(file_stream(spark, _FETCH_LAYOUT).text(folder, wholetext=True))
 
 
 def _identify(documents: DataFrame) -> DataFrame:

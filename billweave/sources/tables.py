@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from billweave import filesystem
 from billweave.schemas import TABLES
-
-BYTES_PER_TRIGGER = 64 * 1024**3
-"""A backlog is worked off in batches of this size, so that a failure repeats only one of them."""
+from billweave.sources.files import file_stream
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -16,9 +14,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One billing table as a stream: the files it has now, then every file that is added."""
-    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
     # A file stream takes a folder or a pattern. The braces make a pattern that fits a file too.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return file_stream(spark, TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def read_invoicing(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

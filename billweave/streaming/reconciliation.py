@@ -41,7 +41,8 @@ class LiveReconciliation:
         every: str | None = None,
     ) -> StreamingQuery:
         """Follow a stream of ``lines``; ``listing`` is static."""
-        totals = reconcile.totals_side_by_side(reconcile.period_lines(listing, lines, earlier, later))
+        sided = reconcile.period_lines(listing, lines, earlier, later)
+        totals = reconcile.totals_side_by_side(sided)
         return start_stream(reconcile.with_difference(totals), self._update, self._folder, every)
 
     def read(self) -> DataFrame:

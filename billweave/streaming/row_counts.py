@@ -51,7 +51,8 @@ class RowCountMonitor:
         arrived = materialize(self.refused.with_retries(manifests, batch))
         new = exports.distinct_exports(arrived).join(logged, "export_id", "left_anti")
         lines = read_export_files(self._spark, self._export_folder)
-        assessed = materialize(exports.assess(new, exports.count_files(exports.lines_of(lines, new))))
+        files = exports.count_files(exports.lines_of(lines, new))
+        assessed = materialize(exports.assess(new, files))
 
         refused = assessed.where(~exports.is_usable())
         report(refused.select("export_id", "flaw"), "exports that are empty or lack files")
@@ -61,7 +62,7 @@ class RowCountMonitor:
         # An export from the log has no file names here: its copy was made in an earlier batch.
         to_copy = exports.newest(union_by_name([counted, logged])).dropna(subset=["file_names"])
         if not to_copy.isEmpty():
-            copy_export(lines, to_copy, f"{self._folder}/newest")
+            copy_export(lines, to_copy, self._folder)
 
         # The log is written last, because it is what marks the batch as done.
         message = F.format_string(MESSAGE, utc_clock(F.col("createddatetime")), "row_count")
@@ -74,4 +75,4 @@ class RowCountMonitor:
 
     def read_newest(self) -> DataFrame:
         """The decompressed copy of the newest logged export."""
-        return read_export_copy(self._spark, f"{self._folder}/newest")
+        return read_export_copy(self._spark, self._folder)

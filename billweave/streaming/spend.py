@@ -10,6 +10,7 @@ from pyspark.sql.types import BinaryType
 
 from billweave.functions.dates import month_start
 from billweave.functions.usage import row_fingerprint
+from billweave.operators.joins import join_lookup
 from billweave.operators.usage import cost_summary, daily_cost
 from billweave.runtime import materialize
 from billweave.schemas import COST, COUNT, DATE, DOUBLE, TEXT, table_schema
@@ -51,20 +52,22 @@ class DailySpend:
         return self._spend.read()
 
     def _update(self, rows: DataFrame, batch: int) -> None:
-        fresh = rows.distinct()
         earlier_batches = self._seen.batches(before=batch)
-        if earlier_batches:
-            fresh = materialize(fresh)
-            first, last = fresh.agg(F.min("usagedate"), F.max("usagedate")).first()
-            in_span = F.col("usagedate").between(first, last)
-            seen = self._seen.read(earlier_batches).where(in_span)
-            fresh = fresh.join(seen, "fingerprint", "left_anti")
+        if not earlier_batches:
+            self._spend.upsert(self._record(rows.distinct(), batch), batch)
+            return
+        arrived = materialize(rows.distinct())
+        days = arrived.select("usagedate").distinct()
+        seen, totals = self._seen.read(earlier_batches), self._spend.read(before=batch)
+        seen = join_lookup(seen, days, "usagedate", spread_by="fingerprint")
+        totals = join_lookup(totals, days, "usagedate", spread_by="customerid")
+        increments = self._record(arrived.join(seen, "fingerprint", "left_anti"), batch)
+        self._spend.upsert(_add_to(increments, totals), batch)
+
+    def _record(self, fresh: DataFrame, batch: int) -> DataFrame:
+        """Remember rows as seen, and return what they add to the daily spend."""
         self._seen.append(fresh, batch)
-
-        changed = cost_summary(self._seen.read([batch]), *_SPEND_KEY)
-        if earlier_batches:
-            changed = _add_to(changed, self._spend.read(before=batch).where(in_span))
-        self._spend.upsert(changed, batch)
+        return cost_summary(self._seen.read([batch]), *_SPEND_KEY)
 
 
 def _add_to(increments: DataFrame, totals: DataFrame) -> DataFrame:
@@ -106,15 +109,16 @@ class OverspendAlerts:
         month = month_start(F.col("usagedate"))
         changed_days = store_changes(self._days, changed, batch)
         touched = changed_days.select("customerid", month.alias("usage_month")).distinct()
-        days = self._days.read().withColumn("usage_month", month)
-        evidence = days.join(_shifted(touched, [-1, 0, 1]), _CUSTOMER_MONTH, "left_semi")
-        verdicts = _judge_months(evidence).join(_shifted(touched, [0, 1]), _CUSTOMER_MONTH, "left_semi")
-        self._verdicts.upsert(verdicts, batch)
+        (oldest_needed,) = touched.agg(F.add_months(F.min("usage_month"), -1)).first()
+        days = self._days.read().where(F.col("usagedate") >= F.lit(oldest_needed))
+        evidence = _near(days.withColumn("usage_month", month), touched, [-1, 0, 1])
+        self._verdicts.upsert(_near(_judge_months(evidence), touched, [0, 1]), batch)
 
 
-def _shifted(months: DataFrame, steps: list[int]) -> DataFrame:
-    neighbours = F.array(*[F.add_months("usage_month", step) for step in steps])
-    return months.withColumn("usage_month", F.explode(neighbours))
+def _near(rows: DataFrame, months: DataFrame, steps: list[int]) -> DataFrame:
+    """The rows that lie the given numbers of months after one of the customers' ``months``."""
+    neighbours = F.explode(F.array(*[F.add_months("usage_month", step) for step in steps]))
+    return rows.join(months.withColumn("usage_month", neighbours), _CUSTOMER_MONTH, "left_semi")
 
 
 def _judge_months(days: DataFrame) -> DataFrame:
@@ -125,7 +129,8 @@ def _judge_months(days: DataFrame) -> DataFrame:
     running = days.withColumn("budget", F.sum("day_cost").over(month_before)).withColumn(
         "spent", F.sum("day_cost").over(month_to_date)
     )
-    exceeded_on = F.when((F.col("budget") > 0) & (F.col("spent") > F.col("budget")), F.col("usagedate"))
+    is_over = (F.col("budget") > 0) & (F.col("spent") > F.col("budget"))
+    exceeded_on = F.when(is_over, F.col("usagedate"))
     return running.groupBy(*_CUSTOMER_MONTH, "budget").agg(
         F.min(exceeded_on).alias("crossed_on"), F.min_by("spent", exceeded_on).alias("spent")
     )

@@ -18,7 +18,7 @@ PERIODS = [
 ]
 TEXTS = [
     *["Alder", "Alder", "Alder", "alder", " Alder", "Velmorix", "Velmorix%", "Café"],
-    *["Café", 'a,"b"\r\n\\', "#1", "\U0001f600", "Ａ", " ", "", None],
+    *["Cafe\u0301", 'a,"b"\r\n\\', "#1", "\U0001f600", "\uff21", " ", "", None],
 ]
 IDS = ["a", "a", "a", "b", "c", "d", "A", "", None]
 AMOUNTS = ["0", "0.005", "-0.005", "1.005", "0.0049999999", "3", "-3", "100", "12345.6789", None]
@@ -36,7 +36,8 @@ TAGS = [
 ]
 RESOURCES = [
     *["/subscriptions/s/resourceGroups/G/providers/P/T/n", "/resourcegroups", "/providers/p"],
-    *["/SUBSCRIPTIONS/S/RESOURCEGROUPS/G/PROVIDERS/P/T/N", "//providers///", "x", "y", "z", "", None],
+    *["/SUBSCRIPTIONS/S/RESOURCEGROUPS/G/PROVIDERS/P/T/N", "//providers///"],
+    *["x", "y", "z", "", None],
 ]
 BROKEN_BODIES = [None, "", "{}", "[]", "null", '{"items":null}', '{"items":[{}', '{"items":[]}]']
 BROKEN_LINES = [
@@ -94,7 +95,9 @@ def _lines(draw: random.Random) -> list[dict]:
             totalforcustomer=AMOUNTS,
             chargestartdate=CHARGE_TIMES * 30 + BROKEN_TIMES,
             chargeenddate=CHARGE_TIMES + BROKEN_TIMES,
-            subscriptionenddate=["2024-10-04", "2024-10-05", "2024-12-31T1", "2025-01-01", "", None],
+            subscriptionenddate=[
+                "2024-10-04", "2024-10-05", "2024-12-31T1", "2025-01-01", "", None
+            ],
             priceadjustmentdescription=TEXTS,
             attributes=[{"kind": 'é"'}, {"kind": None}, None],
             productqualifiers=[[], ["a", None], [""], None],
@@ -145,7 +148,9 @@ def _body(draw: random.Random, items: list, token: str | None) -> str | None:
     if draw.random() < 0.1:
         return draw.choice(BROKEN_BODIES)
     strays = draw.choice([[], [], [], [None], [7, "text", []]])
-    return json.dumps({"items": items + strays, "continuationToken": token}, indent=draw.choice([None, 1]))
+    return json.dumps(
+        {"items": items + strays, "continuationToken": token}, indent=draw.choice([None, 1])
+    )
 
 
 def _listing_pages(draw: random.Random) -> list[dict]:
@@ -206,7 +211,9 @@ def _exports(draw: random.Random) -> tuple[list[dict], list[dict]]:
         names = draw.choice([["a"], ["a"], ["a", "b/é"], ["a", "a", ""], ["a", None], [], None])
         manifest = {
             "id": f"{number} é",
-            "createddatetime": NOON + timedelta(hours=draw.randrange(3) * 11, microseconds=number % 2),
+            "createddatetime": NOON + timedelta(
+                hours=draw.randrange(3) * 11, microseconds=number % 2
+            ),
             "rootdirectory": draw.choice([root] * 12 + ["pending", None]),
             "blobcount": draw.choice([1, 2, None]),
             "blobs": names and [{"name": name} for name in names],
@@ -215,7 +222,9 @@ def _exports(draw: random.Random) -> tuple[list[dict], list[dict]]:
         for name in ["a", "b/é", ""]:
             for _ in range(draw.choice([0, 3, 4, 5, 6, 7])):
                 is_broken = draw.random() < 0.04
-                text = draw.choice(BROKEN_LINES) if is_broken else json.dumps(_ragged(draw, **pools))
+                text = draw.choice(BROKEN_LINES) if is_broken else json.dumps(
+                    _ragged(draw, **pools)
+                )
                 lines.append({"rootdirectory": root, "blob_name": name, "line_text": text})
     draw.shuffle(manifests)
     return manifests, lines

@@ -99,7 +99,9 @@ def manifest(export_id: str, hour: int, files: Iterable[str | None] = ("a",), **
     }
 
 
-def export_file(export_id: str, records: Iterable[dict | str], name: str = "a", **scope: str) -> list:
+def export_file(
+    export_id: str, records: Iterable[dict | str], name: str = "a", **scope: str
+) -> list:
     """The lines of one export file. A record that is text is taken as the line itself."""
     texts = [record if isinstance(record, str) else json.dumps(record) for record in records]
     file = {"rootdirectory": directory(export_id, **scope), "blob_name": name}

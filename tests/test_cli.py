@@ -36,7 +36,8 @@ def test_reconcile_writes_both_reports_and_shows_the_header(data, output, capsys
 
 
 def test_the_monthly_extract_takes_a_run_date(data, output):
-    main(["extract-previous-month", *data, "--run-date", "2024-01-31", "--all-matches", "--output", output])
+    options = ["--run-date", "2024-01-31", "--all-matches", "--output", output]
+    main(["extract-previous-month", *data, *options])
     assert Path(output, "2023-12", "_SUCCESS").exists()
 
 
@@ -50,7 +51,9 @@ def test_sql_files_run_in_order(data, tmp_path, output):
 
 def test_a_stream_command_ends_when_the_landed_pages_are_used_up(spark, tmp_path, output):
     landed = str(tmp_path / "landed")
-    land_fetch_pages(table(spark, "line_pages", [page(4, 1, body({"quantity": 2}), "G é/1")]), landed)
+    land_fetch_pages(
+        table(spark, "line_pages", [page(4, 1, body({"quantity": 2}), "G é/1")]), landed
+    )
     main(["stream-line-pages", "--landed", landed, "--output", output])
     lines = LineIngestion(spark, output).read()
     assert rows_of(lines, "fetch_id", "invoiceid", "quantity") == [(4, "G é/1", 2)]

@@ -33,7 +33,7 @@ def lines(spark):
 
 
 # Made-up text built from the characters that CSV writers and readers treat specially.
-_tricky_text = st.text(alphabet='a ,"\\\r\n\t\x00#﻿ é\U0001f600', max_size=5)
+_tricky_text = st.text(alphabet='a ,"\\\r\n\t\x00#\ufeff\u2028é\U0001f600', max_size=5)
 
 
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)

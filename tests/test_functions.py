@@ -92,7 +92,9 @@ def test_safe_names_replace_each_character_once(spark):
 
 
 def test_only_one_whole_object_is_parsed(spark):
-    broken = ['{"a":1} x', '{"a":1},{"a":2}', '{"a":1}]', '[{"a":1}]', "{'a':1}", '{"a":NaN}', '{"a":1']
+    broken = [
+        '{"a":1} x', '{"a":1},{"a":2}', '{"a":1}]', '[{"a":1}]', "{'a':1}", '{"a":NaN}', '{"a":1'
+    ]
     cases = {' {"a": 1}\n': True, "{}": True, **dict.fromkeys([*broken, "null", "", None], False)}
     assert_maps(spark, lambda text: records.parse_object(text).isNotNull(), cases)
     assert_maps(spark, lambda text: records.parse_declared(text, ["A"]).isNotNull(), cases)
@@ -113,11 +115,15 @@ def test_amounts_keep_every_digit_whether_quoted_or_not(spark):
         f'{{"n":{digits}}}': Decimal(digits),
         f'{{"n":"-{digits}"}}': -Decimal(digits),
         '{"n":1.5e2}': Decimal(150),
-        **dict.fromkeys(['{"n":1e20}', '{"n":"1,5"}', '{"n":" 1"}', '{"n":true}', '{"n":[1]}', "{}"]),
+        **dict.fromkeys(
+            ['{"n":1e20}', '{"n":"1,5"}', '{"n":" 1"}', '{"n":true}', '{"n":[1]}', "{}"]
+        ),
     }
-    assert_maps(
-        spark, lambda text: records.typed_fields(records.parse_object(text), {"n": AMOUNT})["n"], cases
-    )
+
+    def amount(text):
+        return records.typed_fields(records.parse_object(text), {"n": AMOUNT})["n"]
+
+    assert_maps(spark, amount, cases)
 
 
 def test_repeated_tag_keys_each_count(spark):

@@ -33,7 +33,9 @@ def test_the_forecast_follows_the_week_and_ignores_spikes_and_the_future(spark):
     rows += [usage("2024-08-30", 112), usage("2024-08-29", float("nan")), usage("2024-09-01", 500)]
     rows += [usage(str(day), -1, customerid="refunded") for day in history]
     rows += [usage("2024-08-03", customerid="gone"), usage("2024-08-30", customerid=None)]
-    days = forecast.forecast_customer_spend(table(spark, "daily_usage", rows), START, horizon_days=2)
+    days = forecast.forecast_customer_spend(
+        table(spark, "daily_usage", rows), START, horizon_days=2
+    )
     monday = date(2024, 9, 2)
     assert rows_of(days) == [
         ("c", START, 10, 1),
@@ -61,7 +63,8 @@ def test_segments_are_tight_and_their_distances_exact(spark, data_dir):
 
 
 def test_fewer_profiles_than_segments(spark):
-    rows = [usage(None, cost, customerid=name, metercategory="Disk") for name, cost in [("a", 1), ("b", 5)]]
+    costs = {"a": 1, "b": 5}
+    rows = [usage(None, costs[name], customerid=name, metercategory="Disk") for name in costs]
     refund = usage(None, -1, metercategory="Disk")
     found = segments.segment_customers(table(spark, "daily_usage", [*rows, refund]))
     assert rows_of(found) == [("a", 1, 0, 0), ("b", 5, 0, 0)]
@@ -77,36 +80,49 @@ def test_loss_risk_ranks_well_without_seeing_later_months(spark, data_dir):
     assert accuracy >= 0.75
     assert customer_loss.ranking_accuracy(scores) == pytest.approx(accuracy)
 
-    blind = customer_loss.predict_customer_loss(lines.where("chargestartdate < '2024-06'"), "2024-05")
+    blind = customer_loss.predict_customer_loss(
+        lines.where("chargestartdate < '2024-06'"), "2024-05"
+    )
     assert rows_of(blind, "customerid", "risk") == rows_of(scores, "customerid", "risk")
 
 
 def test_loss_risk_without_any_history(spark):
     starts = [("a", "2024-05-31"), ("a", "2024-08-01"), ("b", "2024-05-01"), ("b", "2024-07-31")]
     starts += [("c", "2024-05"), (None, "2024-05-01")]
-    lines = table(spark, "invoice_lines", [line(customerid=c, chargestartdate=s) for c, s in starts])
+    lines = table(
+        spark, "invoice_lines", [line(customerid=c, chargestartdate=s) for c, s in starts]
+    )
     scores = customer_loss.predict_customer_loss(lines, "2024-05")
     assert rows_of(scores) == [("a", False, 0), ("b", True, 0)]
 
 
 def test_suggested_tags_beat_the_commonest_tag(spark, data_dir):
-    suggestions = environment_tags.suggest_environment_tags(read_table(spark, data_dir, "daily_usage"))
+    suggestions = environment_tags.suggest_environment_tags(
+        read_table(spark, data_dir, "daily_usage")
+    )
     rows = suggestions.collect()
     known = Counter(row.known_env for row in rows if row.known_env)
     assert all(row.suggested_env in known and 0 < row.confidence < 1 for row in rows)
     accuracy = sum(row.suggested_env == row.known_env for row in rows) / known.total()
     assert accuracy >= max(known.values()) / known.total() + 0.15
-    assert environment_tags.suggestion_accuracy(suggestions).first().accuracy == pytest.approx(accuracy)
+    reported = environment_tags.suggestion_accuracy(suggestions).first()
+    assert reported.accuracy == pytest.approx(accuracy)
 
 
 def test_a_resources_own_tag_does_not_sway_its_suggestion(spark):
     def suggestion(own_tag, others):
         tagged = {"/resourceGroups/rg-lab/own": own_tag, **others}
-        rows = [usage(None, resourceuri=path, tags=f'{{"env": "{env}"}}') for path, env in tagged.items()]
+        rows = [
+            usage(None, resourceuri=path, tags=f'{{"env": "{env}"}}')
+            for path, env in tagged.items()
+        ]
         found = environment_tags.suggest_environment_tags(table(spark, "daily_usage", rows))
-        return rows_of(found.where(F.col("resource").endswith("own")), "suggested_env", "confidence")
+        return rows_of(
+            found.where(F.col("resource").endswith("own")), "suggested_env", "confidence"
+        )
 
     others = {f"/resourceGroups/rg-lab/{n}": env for n, env in enumerate(["DEV", "dev", "test"])}
     others |= {"/resourceGroups/rg-live/9": "prod"}
-    assert suggestion("test", others) == suggestion("dev", others) == suggestion("", others) == [("dev", 0.6)]
+    for own_tag in ["test", "dev", ""]:
+        assert suggestion(own_tag, others) == [("dev", 0.6)]
     assert suggestion("prod", {}) == [(None, None)]

@@ -93,5 +93,7 @@ def test_conforming_orders_casts_fills_and_drops(spark):
     batch = spark.sql("SELECT '2.5' AS Quantity, 7 AS PartnerId, 'x' AS Surplus")
     conformed = frames.conform(batch, USAGE)
     assert conformed.dtypes == [(field.name, field.dataType.simpleString()) for field in USAGE]
-    filled = {name: value for name, value in conformed.first().asDict().items() if value is not None}
+    filled = {
+        name: value for name, value in conformed.first().asDict().items() if value is not None
+    }
     assert filled == {"partnerid": "7", "quantity": 2.5}

@@ -48,7 +48,9 @@ def test_the_last_landing_counts_even_if_it_is_unreadable(spark, tmp_path):
         "invoice=G%2F1/page=2_2_9": "<html>",
     }
     lines = ingestion.scan_line_pages(spark, land(tmp_path, documents))
-    assert rows_of(lines, "page_id", "invoiceid", "skuname") == [(6, "007", "fresh"), (7, "G/1", "kept")]
+    assert rows_of(lines, "page_id", "invoiceid", "skuname") == [
+        (6, "007", "fresh"), (7, "G/1", "kept")
+    ]
 
 
 def test_no_odd_item_costs_a_page_its_other_items(spark):
@@ -74,12 +76,16 @@ def test_staging_appends_what_lands_later_and_nothing_twice(spark, output):
         page(1, 3, body({"quantity": 3})),
         page(2, 1, body({"quantity": 4})),
     ]
-    late = [*early, page(1, 2, body({"quantity": "2"}, more=True)), page(2, 1, body({"quantity": 5}))]
+    late = [
+        *early, page(1, 2, body({"quantity": "2"}, more=True)), page(2, 1, body({"quantity": 5}))
+    ]
     assert stage(early) == ([(1, 2, "missing")], [(1, False), (4, True)])
     first_files = data_files(output)
     assert stage(late) == stage(late) == ([], [(1, True), (2, True), (3, True), (5, True)])
     assert first_files < data_files(output)
-    assert staging.read().where("quantity = 1").first().other_fields == {"attributes": '{"kind":"x"}'}
+    assert staging.read().where("quantity = 1").first().other_fields == {
+        "attributes": '{"kind":"x"}'
+    }
 
 
 def test_ragged_fields_all_reach_the_export(spark, output):
@@ -87,7 +93,9 @@ def test_ragged_fields_all_reach_the_export(spark, output):
         {"a.b": "1.50", "`q`": True, "note": "[1]", "Note": {"x": None}, "attributes": {}},
         {"invoiceId": "other", "note": "", "wide": 1e30, "Note": "plain"},
     ]
-    landings = table(spark, "line_pages", [page(1, 1, body(*items)), page(2, 1, body({"d": 1}), "D1")])
+    landings = table(
+        spark, "line_pages", [page(1, 1, body(*items)), page(2, 1, body({"d": 1}), "D1")]
+    )
     export = ragged_export.consolidate_ragged_pages(landings, output)
     assert export.fields == ["invoiceId", "Note", "`q`", "a.b", "note", "wide"]
     assert rows_of(ragged_export.read_cells(spark, export).drop("page_id")) == [
@@ -159,7 +167,8 @@ def refetched(spark):
 
 
 def test_only_completely_fetched_invoices_are_rewritten(stored_lines, refetched):
-    spared = {path for path in data_files(stored_lines.location) if "Gheld" in str(path) or "Gother" in str(path)}
+    folder = stored_lines.location
+    spared = data_files(f"{folder}/invoice=Gheld") | data_files(f"{folder}/invoice=Gother")
     outcomes = month_end.merge_refetched_invoices(stored_lines, refetched)
     assert rows_of(month_end.summarize_merge(stored_lines, outcomes)) == [
         ("G/void", "replaced", 0, None),
@@ -180,7 +189,9 @@ def test_a_month_end_that_stopped_is_simply_run_again(
     spark, stored_lines, refetched, tmp_path, output, monkeypatch
 ):
     invoices = month_end.invoice_table(spark, str(tmp_path / "invoices"))
-    invoices.upsert(table(spark, "invoices", [invoice("Gfull", "2024-09"), invoice("G/void", "2024-09")]))
+    invoices.upsert(
+        table(spark, "invoices", [invoice("Gfull", "2024-09"), invoice("G/void", "2024-09")])
+    )
     listing = [{"body": body({"id": "Gnew", "billingPeriodStartDate": "2024-10-01"})}]
     inputs = ("2024-10", table(spark, "invoice_pages", listing), refetched, invoices, stored_lines)
 

@@ -13,7 +13,9 @@ from billweave.sources.tables import read_table
 @pytest.fixture
 def explain(spark, data_root, capsys):
     """The physical plan of a plan function, as if no table were small enough to broadcast."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "9999"}
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "9999"
+    }
 
     def physical_plan(plan) -> str:
         with session_settings(spark, settings):
@@ -32,7 +34,9 @@ def test_the_reconciliation_is_one_pruned_scan_and_one_shuffle_of_partial_sums(e
 
 
 def test_top_resources_are_cut_before_the_shuffle(explain):
-    assert re.search(r"WindowGroupLimit .* Partial", explain(usage_reports.top_resources_by_customer))
+    assert re.search(
+        r"WindowGroupLimit .* Partial", explain(usage_reports.top_resources_by_customer)
+    )
 
 
 def test_a_preview_does_not_sort_the_table(explain):

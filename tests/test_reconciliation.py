@@ -83,9 +83,8 @@ def test_the_drilldown_matches_literally_and_sorts_nulls_last(spark):
     order = [("B", "2"), ("B", "2"), ("B", None), ("a", "1"), (None, "1"), (None, None)]
     lines = [line("Gaug", "A_%1", skuname=sku, subscriptionid=sub) for sku, sub in order[::-1]]
     lines += [line("Gaug", name) for name in ["Ab%1", "a_%", " A_%", None]]
-    sided = reconcile.period_lines(
-        table(spark, "invoices", LISTING), table(spark, "invoice_lines", lines), "2024-07", "2024-08"
-    )
+    invoicing = table(spark, "invoices", LISTING), table(spark, "invoice_lines", lines)
+    sided = reconcile.period_lines(*invoicing, "2024-07", "2024-08")
     found = reconcile.drilldown(sided, "A_%").collect()
     assert [(row.skuname, row.subscriptionid) for row in found] == order
 

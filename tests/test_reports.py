@@ -33,7 +33,7 @@ def edit_distance(a: str, b: str) -> int:
 
 def test_similar_names_equal_a_comparison_of_all_pairs(spark):
     draw = random.Random(4)
-    letters = ["a", "b", "A", " ", "é", "é", "\U0001f600"]
+    letters = ["a", "b", "A", " ", "é", "e\u0301", "\U0001f600"]
     names = ["".join(draw.choices(letters, k=draw.randrange(5))) for _ in range(200)]
     names += ["x" * 150 + middle + "y" * 150 for middle in ["", "1", "2", "12"]]
     owners = defaultdict(set)
@@ -47,7 +47,8 @@ def test_similar_names_equal_a_comparison_of_all_pairs(spark):
         for a, b in itertools.combinations(sorted(name for name in plain if plain[name]), 2)
         if (distance := edit_distance(plain[a], plain[b])) <= 1
     ]
-    assert rows_of(customers.similar_customer_names(table(spark, "invoice_lines", rows))) == expected
+    found = customers.similar_customer_names(table(spark, "invoice_lines", rows))
+    assert rows_of(found) == expected
 
 
 def test_active_resources_are_within_five_percent(spark, data_root):
@@ -55,7 +56,8 @@ def test_active_resources_are_within_five_percent(spark, data_root):
     exact = """
         SELECT ['month_category', 'month', 'category', 'all']
                    [grouping(billing_month, metercategory) + 1],
-               billing_month, metercategory, count(*), count(DISTINCT nullif(lower(resourceuri), '')),
+               billing_month, metercategory, count(*),
+               count(DISTINCT nullif(lower(resourceuri), '')),
                count(DISTINCT nullif(subscriptionid, ''))
         FROM daily_usage GROUP BY CUBE (billing_month, metercategory)
     """
@@ -67,13 +69,16 @@ def test_active_resources_are_within_five_percent(spark, data_root):
 
 
 def test_nothing_active_is_estimated_as_zero(spark):
-    rows = table(spark, "daily_usage", [usage(None, resourceuri="", subscriptionid=""), usage(None)])
+    rows = table(
+        spark, "daily_usage", [usage(None, resourceuri="", subscriptionid=""), usage(None)]
+    )
     sketches = estimates.activity_sketches(rows)
     measures = ("grain", "row_count", "resources", "subscriptions")
     grains = ["all", "category", "month", "month_category"]
     found = estimates.estimate_active_resources(sketches)
     assert rows_of(found, *measures) == [(grain, 2, 0, 0) for grain in grains]
-    assert rows_of(estimates.estimate_active_resources(sketches.limit(0)), *measures) == [("all", 0, 0, 0)]
+    without_usage = estimates.estimate_active_resources(sketches.limit(0))
+    assert rows_of(without_usage, *measures) == [("all", 0, 0, 0)]
 
 
 def test_quantiles_are_values_of_nearly_the_right_rank(spark):
@@ -109,7 +114,9 @@ def test_heavy_subscriptions_are_found_among_more_than_the_sketch_holds(spark):
     records = [{"SubscriptionId": name} for name in counts.elements()]
     random.Random(7).shuffle(records)
     uncounted = [{"SubscriptionId": 5}, {"SubscriptionId": None}, {}, '{"SubscriptionId": "a"', ""]
-    lines = export_file("big", records + uncounted) + export_file("small", [{"SubscriptionId": "c"}])
+    lines = export_file("big", records + uncounted) + export_file(
+        "small", [{"SubscriptionId": "c"}]
+    )
     found = rows_of(approx_heavy_subscriptions(table(spark, "export_lines", lines)))
     big, small = directory("big"), directory("small")
     assert [row[:3] for row in found] == [(big, "a", 20_000), (big, "b", 20_000), (small, "c", 1)]

@@ -19,7 +19,9 @@ def pairs(spark, values: str):
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp_path):
-    with runtime.session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+    with runtime.session_settings(
+        spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
+    ):
         with runtime.session_settings(spark, {runtime.CHECKPOINT_SETTING: str(tmp_path)}):
             assert runtime.materialize(spark.range(3)).count() == 3
     assert data_files(tmp_path)

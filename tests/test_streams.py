@@ -1,7 +1,8 @@
 """Streams arrive at the batch result whatever the order, the batching and the restarts."""
 
+import os
 import random
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from billweave.plans import streams_sql
 from billweave.runtime import unique_name
 from billweave.sinks.batches import BatchLog
 from billweave.sinks.partitioned import usage_table_by_currency
-from billweave.sources.exports import land_manifests, stream_manifests
+from billweave.sources.exports import land_manifests, read_export_files, stream_manifests
 from billweave.sources.tables import read_table, stream_table
 from billweave.streaming.export_readiness import ExportReadiness
 from billweave.streaming.line_pages import LineIngestion
@@ -62,7 +63,9 @@ def feed(spark, whole_dir, tmp_path, run_with_a_stop):
 
     def run(start, names: list[str], stop_after: str) -> None:
         arrived = tmp_path / "arrived"
-        tables = {name: pq.read_table(Path(whole_dir, f"{name}.parquet")).to_pylist() for name in names}
+        tables = {
+            name: pq.read_table(Path(whole_dir, f"{name}.parquet")).to_pylist() for name in names
+        }
         for rows in tables.values():
             random.Random(5).shuffle(rows)
 
@@ -131,6 +134,16 @@ def test_late_usage_corrects_and_withdraws_an_alert(spark, tmp_path, output):
     assert after(usage("2023-12-01", 2)) == []
 
 
+def test_a_file_is_not_skipped_for_its_age(spark, tmp_path, output):
+    spend = DailySpend(spark, output)
+    for number, day in enumerate(["2024-09-01", "2024-01-01"]):
+        add_file(tmp_path, "daily_usage", [usage(day)])
+        written = datetime.fromisoformat(day).timestamp()
+        os.utime(tmp_path / "daily_usage.parquet" / f"{number}.parquet", (written, written))
+        spend.start(stream_table(spark, str(tmp_path), "daily_usage")).awaitTermination()
+    assert spend.read().count() == 2
+
+
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Land manifests and export lines, and return the stream of manifests."""
@@ -145,12 +158,18 @@ def deliver(spark, tmp_path):
 
 def test_the_monitor_logs_each_export_once(spark, deliver, run_with_a_stop, tmp_path, output):
     monitor = RowCountMonitor(spark, str(tmp_path / "files"), output)
-    early = [manifest("new", 9, files=["a", "a"]), manifest("slow", 5), manifest("none", 10, files=[])]
+    early = [
+        manifest("new", 9, files=["a", "a"]), manifest("slow", 5), manifest("none", 10, files=[])
+    ]
     stream = deliver(early, export_file("new", ["{}", "", "not JSON"]))
     monitor.start(stream, every=None).awaitTermination()
-    assert rows_of(monitor.refused.read(), "id", "flaw") == [("none", "empty"), ("slow", "incomplete")]
+    assert rows_of(monitor.refused.read(), "id", "flaw") == [
+        ("none", "empty"), ("slow", "incomplete")
+    ]
 
-    deliver([early[0], manifest("late", 1)], export_file("slow", [{}] * 2) + export_file("late", [{}]))
+    deliver(
+        [early[0], manifest("late", 1)], export_file("slow", [{}] * 2) + export_file("late", [{}])
+    )
     run_with_a_stop(lambda: monitor.start(stream, every=None), "log")
     assert rows_of(monitor.read(), "export_id", "message") == [
         ("late", "The row_count at 01:00 is 1"),
@@ -160,9 +179,11 @@ def test_the_monitor_logs_each_export_once(spark, deliver, run_with_a_stop, tmp_
     assert rows_of(monitor.read_newest()) == [("new", ""), ("new", "not JSON"), ("new", "{}")]
 
 
-def test_no_late_or_broken_export_replaces_a_good_one(spark, deliver, run_with_a_stop, tmp_path, output):
+def test_no_late_or_broken_export_replaces_a_good_one(
+    spark, deliver, run_with_a_stop, tmp_path, output
+):
     target = usage_table_by_currency(spark, unique_name("usage"), str(tmp_path / "usage"))
-    refresh = UsageRefresh(target, str(tmp_path / "files"), output)
+    refresh = UsageRefresh(target, lambda: read_export_files(spark, f"{tmp_path}/files"), output)
 
     def export(export_id, hour, record, **scope):
         return [manifest(export_id, hour, **scope)], export_file(export_id, [record], **scope)
