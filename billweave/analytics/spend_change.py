@@ -5,20 +5,19 @@ its change squared over its cost in both months, which is high when the change i
 little else dilutes it: a new resource outranks the big, steady customer that it belongs to.
 """
 
-from itertools import combinations
-
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from billweave import periods
 from billweave.functions.money import exact_cost, sum_or_zero
 from billweave.functions.usage import tag_pairs
 from billweave.operators.frames import union_by_name
-from billweave.runtime import materialize, spread
+from billweave.runtime import materialize
 from billweave.schemas import COST, TEXT
 
 DIMENSIONS = ("customerid", "service", "region", "meterid")
 _COSTS = ("prev_cost", "curr_cost")
+_SHORTLIST = 500
 
 
 def explain_spend_change(usage: DataFrame, month: str, count: int = 5) -> DataFrame:
@@ -28,9 +27,9 @@ def explain_spend_change(usage: DataFrame, month: str, count: int = 5) -> DataFr
     twice and ``change``, later minus earlier, adds up to the whole change. A null dimension is
     one that the slice leaves open. The last row, with all of them open, is the remaining usage.
     """
-    remaining = spread(materialize(_cells(usage, month)))
+    remaining = materialize(_cells(usage, month))
     slices: list[Row] = []
-    while len(slices) < count and (best := _best_slice(remaining)):
+    while len(slices) < count and (best := _best_slice(_merge_hopeless_values(remaining))):
         slices.append(best)
         inside = F.lit(True) if best["tag"] is None else F.array_contains("tags", best["tag"])
         for name in DIMENSIONS:
@@ -78,7 +77,62 @@ def _cells(usage: DataFrame, month: str) -> DataFrame:
     labels = F.transform(
         tag_pairs(F.col("tags")), lambda tag: F.concat_ws("=", tag["tag_key"], tag["tag_value"])
     )
-    return cells.withColumn("tags", F.coalesce(F.array_distinct(labels), F.array()))
+    return cells.withColumns(
+        {
+            "tags": F.coalesce(F.array_distinct(labels), F.array()),
+            "size": F.abs("prev_cost") + F.abs("curr_cost"),
+        }
+    )
+
+
+def _signed_score() -> Column:
+    change = (F.col("curr_cost") - F.col("prev_cost")).cast("double")
+    return F.try_divide(change * F.abs(change), F.col("size").cast("double"))
+
+
+def _summed_measures() -> list[Column]:
+    return [F.sum(name).alias(name) for name in (*_COSTS, "size")]
+
+
+def _merge_hopeless_values(cells: DataFrame) -> DataFrame:
+    """Blank the values that cannot be part of the best slice, and merge the cells that then agree.
+
+    By the Cauchy-Schwarz inequality, no slice that fixes a value scores more than the summed
+    scores of that value's rising cells, or of its falling ones. A value whose bound is below a
+    score already seen is hopeless, as nearly all customers and tags are. If too many values
+    remain to list them, the cells are searched as they are. The best slice is the same either way.
+    """
+
+    def condition(dimension: str, value: Column) -> Column:
+        return F.struct(F.lit(dimension).alias("dimension"), value.alias("value"))
+
+    conditions = F.concat(
+        F.array(*[condition(name, F.col(name)) for name in DIMENSIONS]),
+        F.transform("tags", lambda tag: condition("tags", tag)),
+    )
+    rises, falls = (F.sum(F.greatest(sign * _signed_score(), F.lit(0.0))) for sign in (1, -1))
+    shortlist = (
+        cells.select(*_COSTS, "size", F.inline(conditions))
+        .dropna(subset=["value"])
+        .groupBy("dimension", "value")
+        .agg(*_summed_measures(), F.greatest(rises, falls).alias("bound"))
+        .withColumn("score", F.abs(_signed_score()))
+        .orderBy(F.desc("bound"))
+        .take(_SHORTLIST)
+    )
+    # The margin allows for the error of summing doubles.
+    to_beat = 0.999 * max((row["score"] or 0.0 for row in shortlist), default=0.0)
+    hopeful = [row for row in shortlist if row["bound"] >= to_beat]
+    if len(hopeful) == _SHORTLIST:
+        return cells
+
+    def is_hopeful(dimension: str, value: Column) -> Column:
+        return value.isin([row["value"] for row in hopeful if row["dimension"] == dimension])
+
+    kept = [F.when(is_hopeful(name, F.col(name)), F.col(name)).alias(name) for name in DIMENSIONS]
+    kept_tags = F.filter("tags", lambda tag: is_hopeful("tags", tag)).alias("tags")
+    blanked = cells.select(*kept, kept_tags, *_COSTS, "size")
+    return blanked.groupBy(*DIMENSIONS, "tags").agg(*_summed_measures())
 
 
 def _best_slice(cells: DataFrame) -> Row | None:
@@ -86,24 +140,18 @@ def _best_slice(cells: DataFrame) -> Row | None:
 
     Of slices with the same score, which usually hold the same usage, the most specific wins.
     """
-    by_tag = cells.withColumn("tag", F.explode(F.array_append("tags", None)))
-    groupings = [
-        [*chosen, "tag"]
-        for size in range(len(DIMENSIONS) + 1)
-        for chosen in combinations(DIMENSIONS, size)
-    ]
-    fixed = sum(F.col(name).isNotNull().cast("int") for name in DIMENSIONS)
-    conditions = fixed + F.col("tag").isNotNull().cast("int")
-    change = (F.col("curr_cost") - F.col("prev_cost")).cast("double")
+    # Each cell counts for every choice of fixing or leaving open each of the values that it has.
+    slices = cells.withColumn("tag", F.explode(F.array_append("tags", None)))
+    for name in DIMENSIONS:
+        slices = slices.withColumn(name, F.explode(F.array_distinct(F.array(name, F.lit(None)))))
+    keys = [*DIMENSIONS, "tag"]
+    conditions = sum(F.col(name).isNotNull().cast("int") for name in keys)
+    score = F.abs(_signed_score())
     return (
-        by_tag.groupingSets(groupings, *DIMENSIONS, "tag")
-        .agg(
-            *[F.sum(name).alias(name) for name in _COSTS],
-            F.sum(F.abs("prev_cost") + F.abs("curr_cost")).cast("double").alias("size"),
-            (len(DIMENSIONS) - F.bit_count(F.grouping_id())).alias("grouped"),
-        )
-        # A missing value explains nothing, and neither does the slice that holds everything.
-        .where((F.col("grouped") == fixed) & (conditions > 0) & (change != 0))
-        .orderBy(F.desc(change * change / F.col("size")), F.desc(conditions), *DIMENSIONS, "tag")
+        slices.where(conditions > 0)
+        .groupBy(*keys)
+        .agg(*_summed_measures())
+        .where(score > 0)
+        .orderBy(F.desc(score), F.desc(conditions), *keys)
         .first()
     )

@@ -23,6 +23,7 @@ from billweave.jobs.reconciliation import publish_reconciliation
 from billweave.jobs.usage_staging import UsageStaging
 from billweave.jobs.user_sql import run_statements
 from billweave.operators import reconcile as reconcile_ops
+from billweave.operators.frames import require_rows
 from billweave.plans.catalog import all_plans
 from billweave.sinks import partitioned
 from billweave.sinks.datasets import write_csv, write_parquet
@@ -79,6 +80,20 @@ def preview_invoices(spark: SparkSession, listing_pages: str) -> DataFrame:
     return ingestion.preview_invoices(spark, listing_pages)
 
 
+@command
+def load_pages(
+    spark: SparkSession, listing_pages: str, landed: str, data: str, table: str = "invoice_lines"
+) -> DataFrame:
+    """Fill the invoices and invoice_lines tables from landed pages.
+
+    The listing is replaced. Each invoice whose line pages have all arrived replaces its lines.
+    """
+    listing = ingestion.load_listing(pages.read_listing_pages(spark, listing_pages))
+    write_parquet(require_rows(listing, "the listing"), tables.table_path(data, "invoices"))
+    lines = partitioned.line_table(spark, table, tables.table_path(data, "invoice_lines"))
+    return month_end.merge_refetched_invoices(lines, pages.read_fetch_pages(spark, landed))
+
+
 @command
 def reconcile(spark: SparkSession, data: str, earlier: str, later: str, output: str) -> DataFrame:
     """Write the customer reconciliation of two periods, and show its control totals."""

@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, and not a folder, at ``path``."""
+    store, location = _resolve(spark, path)
+    return store.exists(location) and store.getFileStatus(location).isFile()
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match ``pattern``."""
     literal_folder = re.sub(r"[{}\[\]*?\\]", r"\\\g<0>", folder)
@@ -23,8 +29,14 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in store.globStatus(location) or []]
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder if it is absent, and return its absolute path with the store's scheme."""
+    store, location = _resolve(spark, path)
+    store.mkdirs(location)
+    return store.makeQualified(location).toString()
+
+
 def remove_on_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a working folder that this run created removed when the application ends."""
     store, location = _resolve(spark, own_folder)
-    store.mkdirs(location)
     store.deleteOnExit(location)

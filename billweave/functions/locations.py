@@ -43,10 +43,14 @@ def safe_name(text: Column) -> Column:
 
 
 def to_folder_name(text: Column) -> Column:
-    """A reversible ASCII spelling of an id, for use as a partition value on any file system."""
-    return F.url_encode(text)
+    """A reversible ASCII spelling of an id, for use as a partition value on any file system.
+
+    It is the URL encoding with ``~`` for ``%``, which Spark would escape a second time. The empty
+    id, which Spark would read back as null, is a lone ``~``.
+    """
+    return F.when(text == "", "~").otherwise(F.translate(F.url_encode(text), "%", "~"))
 
 
 def from_folder_name(name: Column) -> Column:
-    """The id behind :func:`to_folder_name`. Spark reads an empty partition value as null."""
-    return F.coalesce(F.try_url_decode(name), name, F.lit(""))
+    """The id behind :func:`to_folder_name`, or behind a plain URL encoding."""
+    return F.when(name == "~", "").otherwise(F.url_decode(F.translate(name, "~", "%")))

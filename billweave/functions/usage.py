@@ -52,5 +52,7 @@ def row_fingerprint() -> Column:
         # Adding zero turns -0.0, which equals 0.0 but prints differently, into 0.0.
         return value + 0.0 if kind == DOUBLE else value
 
-    values = F.array(*[canonical(name).cast("string") for name in USAGE.names])
-    return F.unhex(F.sha2(F.to_json(values), 256))
+    values = [canonical(name).cast("string") for name in USAGE.names]
+    # With the lengths in front, no two different rows are spelled alike.
+    lengths = [F.coalesce(F.octet_length(value), F.lit(-1)) for value in values]
+    return F.unhex(F.sha2(F.concat_ws(",", *lengths, *values), 256))

@@ -81,8 +81,10 @@ def diff_refetched_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_refetched_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the completely refetched invoices in the line table, and summarise the table."""
-    table = workspace.stored_lines(spark, data_dir)
-    outcomes = month_end.merge_refetched_invoices(table, read_table(spark, data_dir, "line_pages"))
+    with workspace.stored_lines(spark, data_dir) as table:
+        outcomes = month_end.merge_refetched_invoices(
+            table, read_table(spark, data_dir, "line_pages")
+        )
     return month_end.summarize_merge(table, outcomes)
 
 
@@ -90,12 +92,13 @@ def close_billing_month(
     spark: SparkSession, data_dir: str, month: str = CLOSING_MONTH
 ) -> DataFrame:
     """Update invoices and lines from their pages, then reconcile the month with the last."""
-    closed = month_end.close_billing_month(
-        month,
-        listing_pages=read_table(spark, data_dir, "invoice_pages"),
-        line_pages=read_table(spark, data_dir, "line_pages"),
-        invoices=workspace.stored_invoices(spark, data_dir),
-        lines=workspace.stored_lines(spark, data_dir),
-        output=scratch_folder(spark, "month_end"),
-    )
+    with workspace.stored_lines(spark, data_dir) as lines:
+        closed = month_end.close_billing_month(
+            month,
+            listing_pages=read_table(spark, data_dir, "invoice_pages"),
+            line_pages=read_table(spark, data_dir, "line_pages"),
+            invoices=workspace.stored_invoices(spark, data_dir),
+            lines=lines,
+            output=scratch_folder(spark, "month_end"),
+        )
     return closed.detail

@@ -12,7 +12,7 @@ from billweave.plans import defaults, steps, workspace
 from billweave.runtime import scratch_folder
 from billweave.schemas import LINE_FIELDS
 from billweave.sinks.datasets import write_csv, write_csv_once, write_parquet
-from billweave.sinks.partitioned import usage_table, with_invoice_partition
+from billweave.sinks.partitioned import with_invoice_partition
 from billweave.sources import exports as landed
 from billweave.sources.pages import read_fetch_pages, read_listing_pages
 from billweave.sources.tables import read_invoicing, read_table
@@ -93,24 +93,23 @@ def sql_over_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def create_usage_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create a table over usage that is stored already, as a session without a metastore must."""
-    stored = workspace.stored_usage(spark, data_dir)
-    adopted = usage_table(spark, f"{stored.name}_adopted", stored.location)
-    adopted.create_if_absent()
-    return cost_summary(adopted.read(), "billing_month")
+    """Ask for the usage table to be created when it exists, and summarise what it still holds."""
+    with workspace.stored_usage(spark, data_dir) as table:
+        table.create_if_absent()
+    return cost_summary(table.read(), "billing_month")
 
 
 def replace_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace a month's loaded usage with its finally billed usage."""
-    table = workspace.stored_usage(spark, data_dir)
-    usage_loads.replace_months(table, steps.conform_usage_schema(spark, data_dir))
+    with workspace.stored_usage(spark, data_dir) as table:
+        usage_loads.replace_months(table, steps.conform_usage_schema(spark, data_dir))
     return cost_summary(table.read(), "billing_month")
 
 
 def delete_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months that remain after one is deleted."""
-    table = workspace.stored_usage(spark, data_dir)
-    usage_upkeep.delete_month(table, defaults.BILLED_USAGE_MONTH)
+    with workspace.stored_usage(spark, data_dir) as table:
+        usage_upkeep.delete_month(table, defaults.BILLED_USAGE_MONTH)
     return cost_summary(table.read(), "billing_month")
 
 

@@ -1,6 +1,7 @@
 """Scratch copies of the billing tables, in the forms that the jobs take."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,24 +51,36 @@ def landed_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.read_export_files(spark, landed_exports(spark, data_dir))
 
 
-def scratch_table(spark: SparkSession, kind: Callable[..., PartitionedTable]) -> PartitionedTable:
-    """A table of the given kind that does not exist yet."""
-    return kind(spark, unique_name(kind.__name__), scratch_folder(spark, kind.__name__))
+class _ScratchTable(PartitionedTable):
+    def read(self) -> DataFrame:
+        """The table's rows, read by path so that they outlive its catalog entry."""
+        return self.spark.read.schema(self.schema).parquet(self.location)
 
 
-def stored_usage(spark: SparkSession, data_dir: str) -> PartitionedTable:
+@contextmanager
+def scratch_table(
+    spark: SparkSession, kind: Callable[..., PartitionedTable], rows: DataFrame | None = None
+) -> Iterator[PartitionedTable]:
+    """A new table that starts with ``rows``, and is in the catalog only inside the block."""
+    name, location = unique_name(kind.__name__), scratch_folder(spark, kind.__name__)
+    table = _ScratchTable(**vars(kind(spark, name, location)))
+    try:
+        if rows is not None:
+            table.append(rows)
+        yield table
+    finally:
+        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": name})
+
+
+def stored_usage(spark: SparkSession, data_dir: str) -> AbstractContextManager[PartitionedTable]:
     """A usage table that starts as ``daily_usage``."""
-    table = scratch_table(spark, partitioned.usage_table)
-    table.append(read_table(spark, data_dir, "daily_usage"))
-    return table
+    return scratch_table(spark, partitioned.usage_table, read_table(spark, data_dir, "daily_usage"))
 
 
-def stored_lines(spark: SparkSession, data_dir: str) -> PartitionedTable:
+def stored_lines(spark: SparkSession, data_dir: str) -> AbstractContextManager[PartitionedTable]:
     """A line table that starts as ``invoice_lines``."""
-    table = scratch_table(spark, partitioned.line_table)
     lines = spread_by_invoice(read_table(spark, data_dir, "invoice_lines"))
-    table.append(partitioned.with_invoice_partition(lines))
-    return table
+    return scratch_table(spark, partitioned.line_table, partitioned.with_invoice_partition(lines))
 
 
 def stored_invoices(spark: SparkSession, data_dir: str) -> KeyedTable:

@@ -4,7 +4,7 @@ import logging
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +17,12 @@ logger = logging.getLogger("billweave")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 LOGGED_EXAMPLES = 10
 
-# Code generated for 53 columns at once can outgrow the 8,000 bytes that the JVM will compile.
-WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+WIDE_ROW_SETTINGS = {
+    # Code generated for 53 columns at once can outgrow the 8,000 bytes that the JVM will compile.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # This is also the least size of a split, and half a megabyte of usage is 20,000 such rows.
+    "spark.sql.files.openCostInBytes": "512k",
+}
 
 SESSION_SETTINGS = {
     **WIDE_ROW_SETTINGS,
@@ -53,6 +57,14 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def wide_row_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """Apply, inside a ``with`` block, those ``WIDE_ROW_SETTINGS`` that the session leaves unset."""
+    unset = {
+        key: value for key, value in WIDE_ROW_SETTINGS.items() if not spark.conf.get(key, None)
+    }
+    return session_settings(spark, unset)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any one of them.
 
@@ -76,7 +88,7 @@ def unique_name(purpose: str) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder in the shared folder, which lasts until the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/{unique_name(purpose)}"
+    folder = filesystem.make_folder(spark, f"{shared_folder(spark)}/{unique_name(purpose)}")
     filesystem.remove_on_exit(spark, folder)
     return folder
 

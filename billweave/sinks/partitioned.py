@@ -9,7 +9,7 @@ from pyspark.sql.types import StructField, StructType
 from billweave import filesystem
 from billweave.functions.locations import to_folder_name
 from billweave.operators.frames import conform
-from billweave.runtime import session_settings
+from billweave.runtime import session_settings, wide_row_settings
 from billweave.schemas import LINES, TEXT, USAGE
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
@@ -33,13 +33,15 @@ class PartitionedTable:
         """Create the table, adopting any partitions at its location. An existing one is kept."""
         if self.spark.catalog.tableExists(self.name):
             return
+        # The catalog would take a relative location to lie in the warehouse folder.
+        location = self.location and filesystem.make_folder(self.spark, self.location)
         self._sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.schema.toDDL()}) USING parquet "
             f"PARTITIONED BY ({', '.join(self.partition_by)}) "
-            + ("LOCATION :location" if self.location else ""),
-            location=self.location,
+            + ("LOCATION :location" if location else ""),
+            location=location,
         )
-        if self.location and filesystem.glob(self.spark, self.location, "*=*"):
+        if location and filesystem.glob(self.spark, location, "*=*"):
             self.spark.catalog.recoverPartitions(self.name)
 
     def read(self) -> DataFrame:
@@ -78,7 +80,8 @@ class PartitionedTable:
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         self.create_if_absent()
         conformed = conform(rows, self.spark.table(self.name).schema)
-        conformed.write.insertInto(self.name, overwrite=overwrite)
+        with wide_row_settings(rows.sparkSession):
+            conformed.write.insertInto(self.name, overwrite=overwrite)
         # A micro-batch writes through a session of its own.
         self.spark.catalog.refreshTable(self.name)
 

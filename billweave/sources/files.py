@@ -21,11 +21,11 @@ def file_stream(spark: SparkSession, schema: StructType) -> DataStreamReader:
 
 
 def read_text(spark: SparkSession, folder: str, layout: StructType, **options: str) -> DataFrame:
-    """Scan text files; ``layout`` is ``value`` followed by the folder's partition columns.
+    """Scan text files; ``layout`` is ``value`` followed by any partition columns.
 
     A folder in which nothing has landed yet gives no rows.
     """
-    if not filesystem.glob(spark, folder, f"{layout.names[1]}=*"):
+    if not filesystem.glob(spark, folder, "*=*"):
         return empty_frame(spark, layout)
     # Spark would list each of the many small folders in a task of its own.
     listing_tasks = str(2 * spark.sparkContext.defaultParallelism)

@@ -2,36 +2,43 @@
 
 A page's identity is in its path, because a broken body cannot be asked for it::
 
-    invoice listing   <folder>/page_no=<n>/<any file name>
-    lines or usage    <folder>/invoice=<URL-encoded id>/page=<fetch_id>_<page_no>_<page_id>/<any>
+    invoice listing   <folder>/page=<page_no>.json
+    lines or usage    <folder>/invoice=<URL-encoded id>/page=<fetch_id>_<page_no>_<page_id>.json
+
+Spark cannot name the files that it writes, so a page may also be a folder of that name, without
+``.json``, that holds the one file.
 
 The readers return each document as text. :mod:`billweave.operators.pages` applies the declared
 schema, the same way for a folder as for a table of responses.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billweave.functions.locations import from_folder_name, to_folder_name
 from billweave.runtime import spread
-from billweave.schemas import COUNT, TEXT, table_schema
+from billweave.schemas import TEXT, table_schema
 from billweave.sources.files import file_stream, read_text
 
-_LISTING_LAYOUT = table_schema({"value": TEXT, "page_no": COUNT})
-_FETCH_LAYOUT = table_schema({"value": TEXT, "invoice": TEXT, "page": TEXT})
-_PAGE_NAME_PARTS = ("fetch_id", "page_no", "page_id")
+_DOCUMENT = table_schema({"value": TEXT})
+_ONE_PER_FILE = {"wholetext": "true", "recursiveFileLookup": "true"}
+
+_PAGE_IDS = ("fetch_id", "page_no", "page_id")
+_LISTING_PATH = r"/page=(-?\d+)(?:\.json|/[^/]+)$"
+_FETCH_PATH = r"/invoice=([^/]*)/page=(-?\d+)_(-?\d+)_(-?\d+)(?:\.json|/[^/]+)$"
 
 
 def land_listing_pages(pages: DataFrame, folder: str) -> None:
     """Add a table of listing responses to a landing folder."""
-    documents = spread(pages).select("body", "page_no")
-    documents.write.mode("append").partitionBy("page_no").text(folder)
+    documents = spread(pages).select("body", F.col("page_no").alias("page"))
+    documents.write.mode("append").partitionBy("page").text(folder)
 
 
 def read_listing_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The landed listing pages, as ``page_no`` and ``body``."""
-    documents = read_text(spark, folder, _LISTING_LAYOUT, wholetext="true")
-    return documents.select("page_no", F.col("value").alias("body"))
+    return read_text(spark, folder, _DOCUMENT, **_ONE_PER_FILE).select(
+        _path_part(_LISTING_PATH, 1).cast("long").alias("page_no"), F.col("value").alias("body")
+    )
 
 
 def land_fetch_pages(pages: DataFrame, folder: str) -> None:
@@ -39,25 +46,34 @@ def land_fetch_pages(pages: DataFrame, folder: str) -> None:
     documents = spread(pages).select(
         "body",
         to_folder_name(F.col("invoiceid")).alias("invoice"),
-        F.concat_ws("_", *_PAGE_NAME_PARTS).alias("page"),
+        F.concat_ws("_", *_PAGE_IDS).alias("page"),
     )
     documents.write.mode("append").partitionBy("invoice", "page").text(folder)
 
 
 def read_fetch_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every landing of a line or usage page, with its ids and ``body``."""
-    return _identify(read_text(spark, folder, _FETCH_LAYOUT, wholetext="true"))
+    return _identify(read_text(spark, folder, _DOCUMENT, **_ONE_PER_FILE))
 
 
 def stream_fetch_pages(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`read_fetch_pages` as a stream."""
-    return _identify(file_stream(spark, _FETCH_LAYOUT).text(folder, wholetext=True))
+    reader = file_stream(spark, _DOCUMENT).format("text").options(**_ONE_PER_FILE)
+    return _identify(reader.load(folder))
 
 
 def _identify(documents: DataFrame) -> DataFrame:
+    # Spark reports a file's path as a URI, which is one more layer of escapes.
+    invoice = from_folder_name(F.url_decode(_path_part(_FETCH_PATH, 1))).alias("invoiceid")
     numbers = [
-        F.split("page", "_")[index].cast("long").alias(name)
-        for index, name in enumerate(_PAGE_NAME_PARTS)
+        _path_part(_FETCH_PATH, group).cast("long").alias(name)
+        for group, name in enumerate(_PAGE_IDS, start=2)
     ]
-    invoice = from_folder_name(F.col("invoice")).alias("invoiceid")
     return documents.select(*numbers, invoice, F.col("value").alias("body"))
+
+
+def _path_part(layout: str, group: int) -> Column:
+    """One part of a page's path. A file outside the layout fails the read and is not skipped."""
+    path = F.col("_metadata.file_path")
+    misplaced = F.raise_error(F.concat(F.lit("not the path of a landed page: "), path))
+    return F.when(path.rlike(layout), F.regexp_extract(path, layout, group)).otherwise(misplaced)

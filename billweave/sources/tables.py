@@ -7,15 +7,27 @@ from billweave.schemas import TABLES
 from billweave.sources.files import file_stream
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a billing table lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One billing table, read with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """One billing table with its declared columns, however its folder is partitioned."""
+    schema = TABLES[name]
+    return spark.read.schema(schema).parquet(table_path(data_dir, name)).selectExpr(*schema.names)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One billing table as a stream: the files it has now, then every file that is added."""
-    # A file stream takes a folder or a pattern. The braces make a pattern that fits a file too.
-    return file_stream(spark, TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    """One billing table as a stream: the files it has now, then every file that is added.
+
+    The table must only be appended to. A rewritten partition would arrive a second time.
+    """
+    path = table_path(data_dir, name)
+    if filesystem.is_file(spark, path):
+        # A file stream takes a folder or a pattern. The braces make a pattern of the file's name.
+        path = f"{data_dir}/{{{name}.parquet}}"
+    return file_stream(spark, TABLES[name]).parquet(path).select(*TABLES[name].names)
 
 
 def read_invoicing(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -31,5 +43,5 @@ def read_exports(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
 def read_all(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Those billing tables that the folder holds, by name."""
-    present = [name for name in TABLES if filesystem.exists(spark, f"{data_dir}/{name}.parquet")]
+    present = [name for name in TABLES if filesystem.exists(spark, table_path(data_dir, name))]
     return {name: read_table(spark, data_dir, name) for name in present}

@@ -1,12 +1,13 @@
 """The command line, from arguments to files."""
 
+import os
 from pathlib import Path
 
 import pytest
 
 from billweave.cli import build_parser, main
 from billweave.commands import COMMANDS
-from billweave.sources.pages import land_fetch_pages
+from billweave.sources.pages import land_fetch_pages, land_listing_pages
 from billweave.streaming.line_pages import LineIngestion
 from tests.builders import body, data_files, page, rows_of, table
 
@@ -41,6 +42,19 @@ def test_the_monthly_extract_takes_a_run_date(data, output):
     assert Path(output, "2023-12", "_SUCCESS").exists()
 
 
+def test_landed_pages_become_tables_that_other_commands_read(spark, tmp_path, output):
+    listing, landed = str(tmp_path / "listing"), str(tmp_path / "landed")
+    listed = body({"id": "G1", "billingPeriodStartDate": "2024-07-01T00:00:00Z"})
+    land_listing_pages(table(spark, "invoice_pages", [{"body": listed}]), listing)
+    land_fetch_pages(table(spark, "line_pages", [page(1, 1, body({"skuName": "Mail"}))]), landed)
+
+    data = ["--data", os.path.relpath(tmp_path / "data")]
+    main(["load-pages", "--listing-pages", listing, "--landed", landed, *data, "--table", "loaded"])
+    main(["extract-month", *data, "--month", "2024-07", "--output", output])
+    (extract,) = data_files(f"{output}/invoice=G1")
+    assert ",Mail," in extract.read_text()
+
+
 def test_sql_files_run_in_order(data, tmp_path, output):
     (tmp_path / "chosen.sql").write_text("SELECT * FROM invoices WHERE src_pos <= :n")
     (tmp_path / "counted.sql").write_text("SELECT count(*) AS n FROM chosen")

@@ -5,6 +5,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 
 from billweave.jobs import ingestion, month_end, ragged_export
 from billweave.jobs.usage_staging import UsageStaging
@@ -22,16 +23,16 @@ JUNE = date(2024, 6, 1)
 
 def land(folder, documents: dict[str, str]) -> str:
     for place, text in documents.items():
-        (folder / place).mkdir(parents=True)
-        (folder / place / "response.json").write_text(text, encoding="utf-8")
+        (folder / place).parent.mkdir(parents=True, exist_ok=True)
+        (folder / f"{place}.json").write_text(text, encoding="utf-8")
     return str(folder)
 
 
 def test_a_downloaded_listing_is_previewed_and_offered_to_sql(spark, tmp_path, caplog):
     documents = {
-        "page_no=10": json.dumps({"items": [{"id": "G3"}]}, indent=2),
-        "page_no=2": body({"id": "G1"}, {"id": "G2"}),
-        "page_no=3": '{"items": [{"id": "cut',
+        "page=10": json.dumps({"items": [{"id": "G3"}]}, indent=2),
+        "page=2": body({"id": "G1"}, {"id": "G2"}),
+        "page=3": '{"items": [{"id": "cut',
     }
     preview = ingestion.preview_invoices(spark, land(tmp_path, documents), count=2)
     assert [row.id for row in preview.collect()] == ["G1", "G2"]
@@ -53,6 +54,12 @@ def test_the_last_landing_counts_even_if_it_is_unreadable(spark, tmp_path):
     ]
 
 
+def test_a_file_outside_the_layout_is_not_passed_over(spark, tmp_path):
+    folder = land(tmp_path, {"invoice=G1/page=1_1_1": body(), "invoice=G1/page-two": body()})
+    with pytest.raises(PySparkException, match="page-two.json"):
+        ingestion.scan_line_pages(spark, folder)
+
+
 def test_no_odd_item_costs_a_page_its_other_items(spark):
     bodies = [
         '{"items": [{"SKUNAME": "a", "Quantity": "2"}, 5]}',

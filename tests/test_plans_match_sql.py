@@ -1,5 +1,7 @@
 """Every plan that has a SQL statement returns what the statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from billweave.plans.catalog import all_plans, sql_statement
@@ -7,23 +9,27 @@ from tests.awkward_tables import write_awkward_tables
 from tests.comparison import assert_matches_sql
 
 STATED_PLANS = {name: plan for name, plan in all_plans().items() if sql_statement(plan)}
-WHOLE_JOBS = [name for name, plan in STATED_PLANS.items() if not plan.__module__.endswith("steps")]
 
 
 @pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("awkward")
-    write_awkward_tables(folder, seed=1)
-    return str(folder)
+def comparisons(request, spark, data_root, tmp_path_factory):
+    """The selected comparisons, run a few at a time: on small tables a plan mostly waits."""
+    awkward_dir = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(awkward_dir, seed=1)
+    folders = {"sample": f"{data_root}/sf0.01", "awkward": str(awkward_dir)}
 
+    def compare(name: str, tables: str) -> int:
+        plan, data_dir = STATED_PLANS[name], folders[tables]
+        return assert_matches_sql(plan(spark.newSession(), data_dir), sql_statement(plan), data_dir)
 
-@pytest.mark.parametrize("name", STATED_PLANS)
-def test_on_the_sample_tables(spark, data_root, name):
-    plan, data_dir = STATED_PLANS[name], f"{data_root}/sf0.01"
-    assert assert_matches_sql(plan(spark, data_dir), sql_statement(plan), data_dir) > 0
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", WHOLE_JOBS)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    plan = STATED_PLANS[name]
-    assert assert_matches_sql(plan(spark, awkward_dir), sql_statement(plan), awkward_dir) > 0
+@pytest.mark.parametrize("name", STATED_PLANS)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_plan_matches_its_statement(request, comparisons, name, tables):
+    row_count = comparisons[request.node.name].result()
+    assert row_count > 0, f"{name} has nothing to compare on the {tables} tables"

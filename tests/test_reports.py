@@ -139,7 +139,7 @@ def test_planted_changes_are_explained_first(spark):
     ]
 
 
-def test_explanations_add_up_to_both_months(spark, data_root):
+def test_explanations_add_up_and_equal_an_exhaustive_search(spark, data_root, monkeypatch):
     data_dir = f"{data_root}/sf0.01"
     months = run_sql(f"SELECT billing_month, {COST} FROM daily_usage GROUP BY 1", data_dir)
     cost = dict(tuple(row.values()) for row in months.to_pylist())
@@ -147,3 +147,6 @@ def test_explanations_add_up_to_both_months(spark, data_root):
     assert len(steps) == 6
     assert sum(step.prev_cost for step in steps) == cost[date(2024, 7, 1)]
     assert sum(step.curr_cost for step in steps) == cost[date(2024, 8, 1)]
+
+    monkeypatch.setattr(spend_change, "_SHORTLIST", 1)
+    assert usage_reports.explain_spend_change(spark, data_dir).collect() == steps

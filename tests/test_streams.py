@@ -13,9 +13,9 @@ from billweave.operators.exports import SCOPE
 from billweave.plans import streams_sql
 from billweave.runtime import unique_name
 from billweave.sinks.batches import BatchLog
-from billweave.sinks.partitioned import usage_table_by_currency
+from billweave.sinks.partitioned import usage_table, usage_table_by_currency
 from billweave.sources.exports import land_manifests, read_export_files, stream_manifests
-from billweave.sources.tables import read_table, stream_table
+from billweave.sources.tables import read_table, stream_table, table_path
 from billweave.streaming.export_readiness import ExportReadiness
 from billweave.streaming.line_pages import LineIngestion
 from billweave.streaming.reconciliation import LiveReconciliation
@@ -144,6 +144,15 @@ def test_a_file_is_not_skipped_for_its_age(spark, tmp_path, output):
     assert spend.read().count() == 2
 
 
+def test_a_partitioned_table_can_be_followed(spark, tmp_path, output):
+    stored = usage_table(spark, unique_name("usage"), table_path(str(tmp_path), "daily_usage"))
+    spend = DailySpend(spark, output)
+    for month in (date(2024, 1, 1), date(2024, 2, 1)):
+        stored.append(table(spark, "daily_usage", [usage("2024-01-31", billing_month=month)]))
+        spend.start(stream_table(spark, str(tmp_path), "daily_usage")).awaitTermination()
+    assert rows_of(spend.read(), "row_count") == [(2,)]
+
+
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Land manifests and export lines, and return the stream of manifests."""
