@@ -102,10 +102,10 @@ def find_overlapping_charges(lines: DataFrame) -> DataFrame:
 
     pairs = (
         line_ops.per_service_month(spans)
-        .join(starts, [*product, "service_month"])
+        .join(starts.hint("merge"), [*product, "service_month"])
         .where(F.col("overlap_start").between(F.col("first_day"), F.col("last_day")))
         .where(follows_span("greatest_id"))
-        .join(starters, start)
+        .join(starters.hint("merge"), start)
         .where(follows_span("starter_id"))
     )
     overlap_end = F.least("last_day", "starter_last_day")

@@ -40,3 +40,10 @@ def remove_on_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a working folder that this run created removed when the application ends."""
     store, location = _resolve(spark, own_folder)
     store.deleteOnExit(location)
+
+
+def remove_early(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that is due for :func:`remove_on_exit`. Any other path is left alone."""
+    store, location = _resolve(spark, own_folder)
+    if store.cancelDeleteOnExit(location):
+        store.delete(location, True)

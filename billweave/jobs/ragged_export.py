@@ -57,17 +57,17 @@ def read_cells(spark: SparkSession, export: RaggedExport) -> DataFrame:
     """
     slots = {f"field_{index}": TEXT for index in range(len(export.fields))}
     table = read_csv(spark, export.path, table_schema({**_POSITION, **slots}))
-    cells = table.select(*_POSITION, F.posexplode(F.array(*slots)).alias("slot", "cell"))
-
-    cell, name = F.col("cell"), F.get(F.lit(export.fields), F.col("slot"))
-    number = to_number(cell, AMOUNT)
-    is_json = (
-        name.isin(export.nested_fields) & cell.rlike(r"^[\[{]") & F.try_parse_json(cell).isNotNull()
-    )
-    return cells.where(cell.isNotNull()).select(
-        *_POSITION,
-        name.alias("field_name"),
-        F.when(number.isNull() & ~is_json, cell).alias("text_value"),
-        number.alias("number_value"),
-        F.when(is_json, cell).alias("json_value"),
+    cell, name = F.col("cell"), F.col("field_name")
+    cells = (
+        table.select(*_POSITION, F.posexplode(F.array(*slots)).alias("slot", "cell"))
+        .where(cell.isNotNull())
+        .withColumn("field_name", F.get(F.lit(export.fields), F.col("slot")))
     )
+    candidate = F.when(name.isin(export.nested_fields) & cell.rlike(r"^[\[{]"), cell)
+    values = {
+        "number_value": to_number(cell, AMOUNT),
+        "json_value": F.when(F.try_parse_json(candidate).isNotNull(), cell),
+    }
+    is_text = F.col("number_value").isNull() & F.col("json_value").isNull()
+    text_value = F.when(is_text, cell).alias("text_value")
+    return cells.withColumns(values).select(*_POSITION, name, text_value, *values)

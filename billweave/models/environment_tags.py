@@ -18,13 +18,11 @@ _Z_SQUARED = 1.96**2
 
 def suggest_environment_tags(usage: DataFrame, tag: str = "env") -> DataFrame:
     """Per resource: its ``known_env``, if any, and a ``suggested_env`` with its ``confidence``."""
-    resources = materialize(
-        usage.where(F.col("resourceuri") != "")
-        .select("resourceuri", "tags")
-        .distinct()
-        .groupBy(resource_name().alias("resource"))
-        .agg(F.min(F.lower(tag_value(F.col("tags"), tag))).alias("known_env"))
-    )
+    # Each resource has few distinct tag texts. Only those are parsed.
+    texts = usage.where(F.col("resourceuri") != "").select("resourceuri", "tags").distinct()
+    known_env = F.min(F.lower(tag_value(F.col("tags"), tag))).alias("known_env")
+    by_resource = materialize(texts).groupBy(resource_name().alias("resource"))
+    resources = materialize(by_resource.agg(known_env))
     clues = resources.withColumn("clue", F.explode(_clues(F.col("resource"))))
     tallies = materialize(_tally_votes(clues.dropna(subset=["known_env"])))
     evidence = join_lookup(clues, tallies, "clue", spread_by="resource", how="left")

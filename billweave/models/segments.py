@@ -1,7 +1,17 @@
-"""Customer segments by the mix of services used."""
+"""Customer segments by the mix of services used.
 
+K-means with only a few centres often settles in a poor optimum, and restarts multiply its cost.
+So the customers are first summarised by several times as many centres as there are segments.
+Ward's method merges those, and k-means then continues from the merged ones.
+"""
+
+import json
+from itertools import combinations
+
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +19,10 @@ from billweave.functions.money import is_finite
 from billweave.runtime import materialize
 
 _SEED = 1
+_FINE_CENTRES_PER_SEGMENT = 8
+_FINE_ITERATIONS = 5
 _MAX_ITERATIONS = 50
+_TOLERANCE = 1e-3
 
 
 def customer_profiles(usage: DataFrame) -> DataFrame:
@@ -39,25 +52,57 @@ def customer_profiles(usage: DataFrame) -> DataFrame:
 
 
 def segment_customers(usage: DataFrame, segments: int = 5) -> DataFrame:
-    """Cluster the profiles with k-means; ``distance`` is to the mean profile of the segment."""
+    """Each customer's ``segment``, and its ``distance`` to that segment's mean profile."""
     profiles = materialize(customer_profiles(usage))
     if profiles.isEmpty():
-        assigned = profiles.withColumn("segment", F.lit(0))
-    else:
-        points = profiles.withColumn("features", array_to_vector("profile"))
-        k_means = KMeans(k=segments, seed=_SEED, maxIter=_MAX_ITERATIONS, predictionCol="segment")
-        assigned = k_means.fit(points).transform(points)
-
-    means = (
-        assigned.select("segment", F.posexplode("profile").alias("category", "share"))
-        .groupBy("segment", "category")
-        .agg(F.avg("share").alias("share"))
-        .groupBy("segment")
-        .agg(F.sort_array(F.collect_list(F.struct("category", "share")))["share"].alias("mean"))
-    )
-    squares = F.zip_with("profile", "mean", lambda own, mean: (own - mean) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    # There is one mean per segment, whatever the number of customers.
-    return assigned.join(F.broadcast(means), "segment").select(
-        "customerid", "total_cost", "segment", distance.alias("distance")
-    )
+        return profiles.drop("profile").withColumns({"segment": F.lit(0), "distance": F.lit(0.0)})
+
+    points = profiles.withColumn("features", array_to_vector("profile"))
+    centres = _starting_centres(points, segments)
+    for _ in range(_MAX_ITERATIONS):
+        assigned = points.withColumn("segment", _nearest(centres))
+        means = centres.copy()
+        summary = assigned.groupBy("segment").agg(Summarizer.mean(F.col("features")))
+        for segment, mean in summary.collect():
+            means[segment] = mean.toArray()
+        if np.abs(means - centres).max() < _TOLERANCE:
+            break
+        centres = means
+
+    distance = F.sqrt(_squared_distances(means)[F.col("segment")]).alias("distance")
+    return assigned.select("customerid", "total_cost", "segment", distance)
+
+
+def _starting_centres(points: DataFrame, count: int) -> np.ndarray:
+    k_means = KMeans(k=count * _FINE_CENTRES_PER_SEGMENT, seed=_SEED, maxIter=_FINE_ITERATIONS)
+    fine = k_means.fit(points)
+    sized = zip(fine.summary.clusterSizes, fine.clusterCenters(), strict=False)
+    clusters = [(size, centre) for size, centre in sized if size]
+
+    def added_variance(pair: tuple[int, int]) -> float:
+        (m, a), (n, b) = clusters[pair[0]], clusters[pair[1]]
+        return m * n / (m + n) * ((a - b) ** 2).sum()
+
+    while len(clusters) > count:
+        first, second = min(combinations(range(len(clusters)), 2), key=added_variance)
+        (m, a), (n, b) = clusters[first], clusters.pop(second)
+        clusters[first] = (m + n, (m * a + n * b) / (m + n))
+    return np.array([centre for _, centre in clusters])
+
+
+def _squared_distances(centres: np.ndarray) -> Column:
+    """An array with the squared distance from ``profile`` to each centre."""
+
+    def to_centre(centre: Column) -> Column:
+        squares = F.zip_with("profile", centre, lambda own, other: (own - other) * (own - other))
+        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+
+    as_column = F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<double>>")
+    return F.transform(as_column, to_centre)
+
+
+def _nearest(centres: np.ndarray) -> Column:
+    def numbered(distance: Column, index: Column) -> Column:
+        return F.struct(distance, index.alias("index"))
+
+    return F.array_min(F.transform(_squared_distances(centres), numbered))["index"]

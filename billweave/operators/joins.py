@@ -23,8 +23,10 @@ def join_lookup(
 
     * A few rows are computed once and broadcast. Their keys also become a filter that reaches
       the scan of the facts, where it skips partitions and row groups.
-    * Up to ``BROADCAST_BYTES`` it is broadcast. In both cases the facts are not shuffled.
-    * Beyond that, the facts of each key are dealt over many tasks by their ``spread_by`` column.
+    * Up to ``BROADCAST_BYTES`` it is broadcast too. The range of its keys becomes the filter,
+      which also makes Spark prune partitions at run time.
+    * Only beyond that are the facts shuffled, those of each key dealt over many tasks by their
+      ``spread_by`` column.
     """
     head = lookup.limit(PUSHDOWN_ROWS + 1).toArrow()
     if head.num_rows <= PUSHDOWN_ROWS and head.nbytes <= BROADCAST_BYTES:
@@ -34,7 +36,14 @@ def join_lookup(
         return facts.join(F.broadcast(lookup.sparkSession.createDataFrame(head)), [*keys], how)
 
     lookup = materialize(lookup)
-    if lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] <= BROADCAST_BYTES:
+    size, *ranges = lookup.agg(
+        F.sum(F.octet_length(F.to_json(F.struct("*")))),
+        *[F.array(F.min(key), F.max(key)) for key in keys],
+    ).first()
+    if size <= BROADCAST_BYTES:
+        if how == "inner":
+            for key, (least, greatest) in zip(keys, ranges, strict=True):
+                lookup = lookup.where(F.col(key).between(least, greatest))
         return facts.join(F.broadcast(lookup), [*keys], how)
 
     salted = _with_salt(facts, spread_by)
@@ -66,7 +75,8 @@ def with_group_totals(
     twins = {name: f"_group_{name}" for name in [*keys, "_salt"]}
     copies = _copy_per_salt(totals).withColumnsRenamed(twins)
     matches = [F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]
-    return salted.join(copies, matches).drop("_salt", *twins.values())
+    # Both sides grow with the data, however small their compressed files look to the planner.
+    return salted.join(copies.hint("merge"), matches).drop("_salt", *twins.values())
 
 
 def _with_salt(rows: DataFrame, spread_by: str) -> DataFrame:

@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,23 +18,21 @@ logger = logging.getLogger("billweave")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 LOGGED_EXAMPLES = 10
 
-WIDE_ROW_SETTINGS = {
-    # Code generated for 53 columns at once can outgrow the 8,000 bytes that the JVM will compile.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
-    # This is also the least size of a split, and half a megabyte of usage is 20,000 such rows.
-    "spark.sql.files.openCostInBytes": "512k",
-}
+# This setting is also the least size of a split, and half a megabyte is 20,000 usage rows.
+_FINE_SPLITS = {"spark.sql.files.openCostInBytes": "512k"}
 
 SESSION_SETTINGS = {
-    **WIDE_ROW_SETTINGS,
+    **_FINE_SPLITS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording the Python line of every column expression triples the time to build a plan.
+    # Recording the Python line of every column expression takes several calls to the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+_scope_folders: ContextVar[list[str]] = ContextVar("scope_folders")
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. The master and the resources are left to ``spark-submit``."""
@@ -57,11 +56,9 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
-def wide_row_settings(spark: SparkSession) -> AbstractContextManager[None]:
-    """Apply, inside a ``with`` block, those ``WIDE_ROW_SETTINGS`` that the session leaves unset."""
-    unset = {
-        key: value for key, value in WIDE_ROW_SETTINGS.items() if not spark.conf.get(key, None)
-    }
+def fine_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let scans inside a ``with`` block use small splits, unless the session says otherwise."""
+    unset = {key: value for key, value in _FINE_SPLITS.items() if not spark.conf.get(key, None)}
     return session_settings(spark, unset)
 
 
@@ -87,12 +84,29 @@ def unique_name(purpose: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder in the shared folder, which lasts until the application ends."""
+    """A new folder in the shared folder.
+
+    It lasts until the enclosing :func:`scratch_scope` ends, or else until the application does.
+    """
     folder = filesystem.make_folder(spark, f"{shared_folder(spark)}/{unique_name(purpose)}")
     filesystem.remove_on_exit(spark, folder)
+    _scope_folders.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside a ``with`` block, for applications that never end."""
+    folders: list[str] = []
+    outer = _scope_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scope_folders.reset(outer)
+        for folder in folders:
+            filesystem.remove_early(spark, folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder and read it back.
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructField, StructType
 from billweave import filesystem
 from billweave.functions.locations import to_folder_name
 from billweave.operators.frames import conform
-from billweave.runtime import session_settings, wide_row_settings
+from billweave.runtime import fine_splits, session_settings
 from billweave.schemas import LINES, TEXT, USAGE
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
@@ -80,7 +80,7 @@ class PartitionedTable:
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         self.create_if_absent()
         conformed = conform(rows, self.spark.table(self.name).schema)
-        with wide_row_settings(rows.sparkSession):
+        with fine_splits(rows.sparkSession):
             conformed.write.insertInto(self.name, overwrite=overwrite)
         # A micro-batch writes through a session of its own.
         self.spark.catalog.refreshTable(self.name)

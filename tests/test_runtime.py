@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from billweave import runtime
+from billweave import filesystem, runtime
 from billweave.schemas import COUNT, TEXT, table_schema
 from billweave.sinks.batches import KeyedTable
 from tests.builders import data_files, rows_of
@@ -27,6 +27,15 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp
     assert data_files(tmp_path)
 
 
+def test_a_scope_removes_only_its_own_scratch_folders(spark, tmp_path):
+    outside = runtime.scratch_folder(spark, "outside")
+    with runtime.scratch_scope(spark):
+        inside = runtime.scratch_folder(spark, "inside")
+    filesystem.remove_early(spark, str(tmp_path))
+    assert not filesystem.exists(spark, inside)
+    assert filesystem.exists(spark, outside) and tmp_path.exists()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=runtime.CHECKPOINT_SETTING):

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from billweave.operators import joins
 from billweave.operators.exports import SCOPE
 from billweave.plans import streams_sql
 from billweave.runtime import unique_name
@@ -93,6 +94,14 @@ def test_live_reconciliation(spark, feed, whole_dir, output):
     assert assert_matches_sql(live.read(), streams_sql.STREAM_RECONCILIATION, whole_dir)
 
 
+def test_a_stream_joins_a_listing_too_large_to_broadcast(spark, whole_dir, output, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1)
+    live, listing = LiveReconciliation(spark, output), read_table(spark, whole_dir, "invoices")
+    lines = stream_table(spark, whole_dir, "invoice_lines")
+    live.start(listing, lines, "2024-07", "2024-08").awaitTermination()
+    assert assert_matches_sql(live.read(), streams_sql.STREAM_RECONCILIATION, whole_dir)
+
+
 def test_daily_spend(spark, feed, whole_dir, output):
     spend = DailySpend(spark, output)
     feed(spend.start, ["daily_usage"], stop_after="seen")
