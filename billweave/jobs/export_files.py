@@ -52,22 +52,23 @@ def quarantine_export_lines(
 ) -> Quarantine:
     """Check every landed line, and write ``<output>/bad_lines`` and ``<output>/file_counts``.
 
-    The files are parsed once. Good lines are reduced to a count before anything is shuffled.
+    The files are parsed once, and of a good line only its file is kept.
     """
     lines = landed.with_line_ids(landed.read_export_files(spark, folder), numbered=numbered)
     is_bad = F.col("reason").isNotNull()
     evidence = [F.when(is_bad, F.col(name)).alias(name) for name in ("line_id", "line_text")]
-    verdicts = usage.parse_lines(lines, text_keys=())
-    tallies = materialize(verdicts.groupBy("file_key", "reason", "field_name", *evidence).count())
+    parsed = usage.parse_lines(lines, text_keys=())
+    checked = materialize(parsed.select("file_key", "reason", "field_name", *evidence))
     index = landed.read_file_index(spark, folder)
-    named = join_lookup(tallies, index, "file_key", spread_by="line_id", how="left")
-
-    bad_lines = named.where(is_bad).select(
-        "line_id", "rootdirectory", "blob_name", "line_text", "reason", "field_name"
-    )
-    files = named.groupBy("file_key", "rootdirectory", "blob_name").agg(
-        F.sum(F.when(is_bad, 0).otherwise(F.col("count"))).alias("accepted"),
-        F.sum(F.when(is_bad, F.col("count")).otherwise(0)).alias("rejected"),
+    named = join_lookup(checked, index, "file_key", spread_by="line_text", how="left")
+
+    file = ["file_key", *exports.FILE_NAME]
+    bad_lines = named.where(is_bad).select("line_id", *file, "line_text", "reason", "field_name")
+    files = (
+        checked.groupBy("file_key")
+        .agg(F.count_if(~is_bad).alias("accepted"), F.count_if(is_bad).alias("rejected"))
+        .join(index, "file_key", "left")
+        .select(*file, "accepted", "rejected")
     )
     return Quarantine(
         write_parquet(bad_lines, f"{output}/bad_lines"),

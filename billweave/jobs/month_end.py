@@ -54,7 +54,7 @@ def merge_refetched_invoices(table: PartitionedTable, landings: DataFrame) -> Da
     table.create_if_absent()
     checked = check_fetch_pages(landings)
     pages = page_ops.with_chain(checked, page_ops.chain_ends(checked))
-    fetched = materialize(_judge_invoices(pages, table))
+    fetched = materialize(_fetched_invoices(pages, table))
     report(fetched.where(~F.col("complete")).select("invoiceid"), "invoices held for missing pages")
 
     ready = fetched.where("complete")
@@ -102,7 +102,7 @@ def close_billing_month(
     return publish_reconciliation(invoices.read(), lines.read(), earlier, month, output)
 
 
-def _judge_invoices(pages: DataFrame, table: PartitionedTable) -> DataFrame:
+def _fetched_invoices(pages: DataFrame, table: PartitionedTable) -> DataFrame:
     fetched = pages.groupBy("invoiceid").agg(
         F.bool_and("complete").alias("complete"),
         F.sum(F.when(F.col("followed"), F.col("item_count")).otherwise(0)).alias("item_count"),
@@ -111,5 +111,5 @@ def _judge_invoices(pages: DataFrame, table: PartitionedTable) -> DataFrame:
     stored = join_lookup(table.read(), partitions, "invoice", spread_by="line_id")
     was_stored = stored.select("invoiceid", F.lit(True).alias("was_stored")).distinct()
     outcome = F.when(~F.col("complete"), "held").when(F.col("was_stored"), "replaced")
-    judged = fetched.join(was_stored, "invoiceid", "left")
-    return judged.withColumn("outcome", outcome.otherwise("inserted"))
+    compared = fetched.join(was_stored, "invoiceid", "left")
+    return compared.withColumn("outcome", outcome.otherwise("inserted"))

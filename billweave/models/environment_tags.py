@@ -33,16 +33,16 @@ def suggest_environment_tags(usage: DataFrame, tag: str = "env") -> DataFrame:
         votes = leader["votes"] - known.eqNullSafe(leader["env"]).cast("long")
         return F.struct((-votes).alias("minus_votes"), leader["env"].alias("env"))
 
-    verdicts = evidence.withColumn("winner", F.array_min(F.transform("leaders", without_own_vote)))
+    polls = evidence.withColumn("winner", F.array_min(F.transform("leaders", without_own_vote)))
     votes, voters = -F.col("winner.minus_votes"), F.col("voters") - known.isNotNull().cast("long")
-    verdict = F.struct(
+    suggestion = F.struct(
         _reliability(votes, voters),
         ((votes + 1) / (voters + 2)).alias("confidence"),
         F.col("winner.env").alias("suggested_env"),
     )
     return (
-        verdicts.groupBy("resource", "known_env")
-        .agg(F.max(F.when(voters > 0, verdict)).alias("best"))
+        polls.groupBy("resource", "known_env")
+        .agg(F.max(F.when(voters > 0, suggestion)).alias("best"))
         .select("resource", "known_env", "best.suggested_env", "best.confidence")
     )
 

@@ -30,7 +30,8 @@ def quarantine_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the landed lines that would abort a load, with the reason for each."""
     folder = workspace.landed_exports(spark, data_dir, numbered=True)
     output = scratch_folder(spark, "quarantine")
-    return export_files.quarantine_export_lines(spark, folder, output, numbered=True).lines
+    quarantine = export_files.quarantine_export_lines(spark, folder, output, numbered=True)
+    return quarantine.lines.drop("file_key")
 
 
 def snapshot_latest_export(

@@ -6,6 +6,9 @@ from pyspark.sql.types import StructType
 
 from billweave import filesystem
 from billweave.runtime import empty_frame, session_settings
+from billweave.schemas import COUNT, TEXT, table_schema
+
+_FILE_COLUMNS = table_schema({"file_path": TEXT, "file_size": COUNT})
 
 _STREAM_OPTIONS = {
     # A backlog is worked off in batches of this size, so that a failure repeats only one of them.
@@ -23,12 +26,19 @@ def file_stream(spark: SparkSession, schema: StructType) -> DataStreamReader:
 def read_text(spark: SparkSession, folder: str, layout: StructType, **options: str) -> DataFrame:
     """Scan text files; ``layout`` is ``value`` followed by any partition columns.
 
-    A folder in which nothing has landed yet gives no rows.
+    The result also has each row's ``file_path`` and ``file_size``. A folder in which nothing has
+    landed yet gives no rows.
     """
     if not filesystem.glob(spark, folder, "*=*"):
-        return empty_frame(spark, layout)
+        return empty_frame(spark, StructType([*layout, *_FILE_COLUMNS]))
     # Spark would list each of the many small folders in a task of its own.
     listing_tasks = str(2 * spark.sparkContext.defaultParallelism)
     settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
     with session_settings(spark, settings):
-        return spark.read.format("text").schema(layout).options(**options).load(folder)
+        scan = spark.read.format("text").schema(layout).options(**options).load(folder)
+    return with_file_columns(scan)
+
+
+def with_file_columns(scan: DataFrame) -> DataFrame:
+    """Add the ``file_path`` and ``file_size`` of the file that each row comes from."""
+    return scan.select("*", *[f"_metadata.{name}" for name in _FILE_COLUMNS.names])

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from billweave.functions.locations import from_folder_name, to_folder_name
 from billweave.runtime import spread
 from billweave.schemas import TEXT, table_schema
-from billweave.sources.files import file_stream, read_text
+from billweave.sources.files import file_stream, read_text, with_file_columns
 
 _DOCUMENT = table_schema({"value": TEXT})
 _ONE_PER_FILE = {"wholetext": "true", "recursiveFileLookup": "true"}
@@ -59,7 +59,7 @@ def read_fetch_pages(spark: SparkSession, folder: str) -> DataFrame:
 def stream_fetch_pages(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`read_fetch_pages` as a stream."""
     reader = file_stream(spark, _DOCUMENT).format("text").options(**_ONE_PER_FILE)
-    return _identify(reader.load(folder))
+    return _identify(with_file_columns(reader.load(folder)))
 
 
 def _identify(documents: DataFrame) -> DataFrame:
@@ -74,6 +74,6 @@ def _identify(documents: DataFrame) -> DataFrame:
 
 def _path_part(layout: str, group: int) -> Column:
     """One part of a page's path. A file outside the layout fails the read and is not skipped."""
-    path = F.col("_metadata.file_path")
+    path = F.col("file_path")
     misplaced = F.raise_error(F.concat(F.lit("not the path of a landed page: "), path))
     return F.when(path.rlike(layout), F.regexp_extract(path, layout, group)).otherwise(misplaced)

@@ -23,7 +23,7 @@ _SPEND = table_schema({**_SPEND_KEY, "row_count": COUNT, "cost": COST})
 
 _CUSTOMER_MONTH = ["customerid", "usage_month"]
 _DAYS = table_schema({"customerid": TEXT, "usagedate": DATE, "day_cost": COST})
-_VERDICTS = table_schema(
+_ALERTS = table_schema(
     {"customerid": TEXT, "usage_month": DATE, "budget": COST, "crossed_on": DATE, "spent": COST}
 )
 
@@ -88,14 +88,14 @@ def _add_to(increments: DataFrame, totals: DataFrame) -> DataFrame:
 class OverspendAlerts:
     """Alerts when a customer's cost in a month passes its cost in the whole month before.
 
-    Late usage changes a month's own verdict and the next month's budget. After each batch both
-    are judged anew from the daily totals, which raises, corrects or withdraws their alerts.
+    Late usage changes a month's own cost and the next month's budget. After each batch both months
+    are checked anew from the daily totals, which raises, corrects or withdraws their alerts.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
         self._days = KeyedTable(spark, f"{folder}/days", _DAYS, ["customerid", "usagedate"])
-        self._verdicts = KeyedTable(spark, f"{folder}/alerts", _VERDICTS, _CUSTOMER_MONTH)
+        self._alerts = KeyedTable(spark, f"{folder}/alerts", _ALERTS, _CUSTOMER_MONTH)
 
     def start(self, usage: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of usage rows."""
@@ -103,7 +103,7 @@ class OverspendAlerts:
 
     def read(self) -> DataFrame:
         """The alerts that stand, with the day of crossing and the cost ``spent`` through it."""
-        return self._verdicts.read().where(F.col("crossed_on").isNotNull())
+        return self._alerts.read().where(F.col("crossed_on").isNotNull())
 
     def _update(self, changed: DataFrame, batch: int) -> None:
         month = month_start(F.col("usagedate"))
@@ -112,7 +112,7 @@ class OverspendAlerts:
         (oldest_needed,) = touched.agg(F.add_months(F.min("usage_month"), -1)).first()
         days = self._days.read().where(F.col("usagedate") >= F.lit(oldest_needed))
         evidence = _near(days.withColumn("usage_month", month), touched, [-1, 0, 1])
-        self._verdicts.upsert(_near(_judge_months(evidence), touched, [0, 1]), batch)
+        self._alerts.upsert(_near(_check_budgets(evidence), touched, [0, 1]), batch)
 
 
 def _near(rows: DataFrame, months: DataFrame, steps: list[int]) -> DataFrame:
@@ -121,7 +121,7 @@ def _near(rows: DataFrame, months: DataFrame, steps: list[int]) -> DataFrame:
     return rows.join(months.withColumn("usage_month", neighbours), _CUSTOMER_MONTH, "left_semi")
 
 
-def _judge_months(days: DataFrame) -> DataFrame:
+def _check_budgets(days: DataFrame) -> DataFrame:
     """Per customer and month: the ``budget`` and, if it was exceeded, when and by what cost."""
     month_number = F.year("usagedate") * 12 + F.month("usagedate")
     month_before = Window.partitionBy("customerid").orderBy(month_number).rangeBetween(-1, -1)

@@ -54,6 +54,10 @@ def test_the_last_landing_counts_even_if_it_is_unreadable(spark, tmp_path):
     ]
 
 
+def test_an_empty_landing_folder_has_no_lines(spark, tmp_path):
+    assert ingestion.scan_line_pages(spark, str(tmp_path)).isEmpty()
+
+
 def test_a_file_outside_the_layout_is_not_passed_over(spark, tmp_path):
     folder = land(tmp_path, {"invoice=G1/page=1_1_1": body(), "invoice=G1/page-two": body()})
     with pytest.raises(PySparkException, match="page-two.json"):
