@@ -58,7 +58,7 @@ OPTION_HELP = {
     "name_start": "literal, case-sensitive start of the customer's name",
     "once": "stop when the landed manifests are used up, instead of running hourly",
     "output": "folder to write to",
-    "parameters": "JSON object with the values of the statements' :name markers",
+    "parameters": "JSON object with the plan's parameters, or the values of SQL's :name markers",
     "run_date": "date to run as, as yyyy-MM-dd; today by default",
     "statements": "SQL files, run in order; each result is named after its file",
     "table": "name of the table in Spark's catalog",
@@ -171,7 +171,9 @@ def split_by_charge_month(
     spark: SparkSession, data: str, months: Sequence[str], output: str
 ) -> None:
     """Export the invoices of some months as one CSV dataset per month of charge."""
-    backfills.split_by_charge_month(*tables.read_invoicing(spark, data), months, output)
+    split = backfills.split_by_charge_month(*tables.read_invoicing(spark, data), months, output)
+    if not split.refused.isEmpty():
+        raise SystemExit("some invoices were refused; the others were exported")
 
 
 @command
@@ -223,7 +225,7 @@ def refresh_usage(
     """Replace each month of the usage table with its newest sound export."""
     target = partitioned.usage_table(spark, table, location)
     load = usage_loads.refresh_usage(*_landed_exports(spark, manifests, files), currency, target)
-    return load.loaded.select("billing_month", "export_id", "row_count")
+    return _loaded_exports(load)
 
 
 @command
@@ -238,7 +240,7 @@ def append_usage(
     """Append each month's newest sound export to the usage table."""
     target = partitioned.usage_table(spark, table, location)
     load = usage_loads.append_usage(*_landed_exports(spark, manifests, files), currency, target)
-    return load.loaded.select("billing_month", "export_id", "row_count")
+    return _loaded_exports(load)
 
 
 @command
@@ -383,14 +385,27 @@ def sql(
 
 
 @command
-def plan(spark: SparkSession, name: str, data: str, output: str | None = None) -> DataFrame:
+def plan(
+    spark: SparkSession, name: str, data: str, parameters: str = "{}", output: str | None = None
+) -> DataFrame:
     """Run any report, model or dry run by name; with an output folder, write it as Parquet."""
     plans = all_plans()
     if name not in plans:
         raise SystemExit(f"there is no plan {name!r}; choose from {', '.join(sorted(plans))}")
-    result = plans[name](spark, data)
+    kinds = plans[name].__annotations__
+    arguments = {
+        key: periods.parse_day(value) if kinds.get(key) is date else value
+        for key, value in json.loads(parameters).items()
+    }
+    result = plans[name](spark, data, **arguments)
     return write_parquet(result, f"{output}/{name}") if output else result
 
 
+def _loaded_exports(load: usage_loads.UsageLoad) -> DataFrame:
+    if load.loaded.isEmpty():
+        raise SystemExit("nothing was loaded")
+    return load.loaded.select("billing_month", "export_id", "row_count")
+
+
 def _landed_exports(spark: SparkSession, manifests: str, files: str) -> tuple[DataFrame, DataFrame]:
     return exports.read_manifests(spark, manifests), exports.read_export_files(spark, files)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from billweave.runtime import materialize
@@ -53,7 +53,7 @@ def value_runs(rows: DataFrame, key: str, time: str, value: str) -> DataFrame:
         F.max(time).over(Window.partitionBy(key)).alias("_final"),
     )
     run_starts = observed.where(~F.col(value).eqNullSafe(F.col("previous_value")))
-    last_seen: Column = F.coalesce(F.lead("_before").over(by_time), "_final")
+    last_seen = F.coalesce(F.lead("_before").over(by_time), "_final")
     return run_starts.select(
         key,
         F.row_number().over(by_time).alias("run_no"),

@@ -1,5 +1,6 @@
 """Plans that export invoice lines and read the export back."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,11 +52,13 @@ def export_csv_by_invoice(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfills.export_csv_by_invoice(*read_invoicing(spark, data_dir), output)
 
 
-def split_by_charge_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the invoices of two months as one CSV dataset per month of charge."""
+def split_by_charge_month(
+    spark: SparkSession, data_dir: str, months: Sequence[str] = SPLIT_MONTHS
+) -> DataFrame:
+    """Export the invoices of some months as one CSV dataset per month of charge."""
     listing, lines = read_invoicing(spark, data_dir)
     output = scratch_folder(spark, "by_charge_month")
-    return backfills.split_by_charge_month(listing, lines, SPLIT_MONTHS, output).lines
+    return backfills.split_by_charge_month(listing, lines, months, output).lines
 
 
 def archive_invoices_since(

@@ -1,5 +1,7 @@
 """Plans that audit and report on invoices, their lines and their customers."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from billweave.analytics import charges, customers, invoices
@@ -47,9 +49,11 @@ def amortize_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     return charges.amortize_charges(_lines(spark, data_dir))
 
 
-def upcoming_renewals(spark: SparkSession, data_dir: str) -> DataFrame:
+def upcoming_renewals(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, horizon: date = RENEWAL_HORIZON
+) -> DataFrame:
     """The subscriptions whose term ends between the run date and the renewal horizon."""
-    return charges.upcoming_renewals(_lines(spark, data_dir), RUN_DATE, RENEWAL_HORIZON)
+    return charges.upcoming_renewals(_lines(spark, data_dir), run_date, horizon)
 
 
 def similar_customer_names(spark: SparkSession, data_dir: str) -> DataFrame:

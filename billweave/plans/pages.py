@@ -1,5 +1,7 @@
 """Plans that start from raw response pages."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from billweave.analytics import pages as page_audits
@@ -26,10 +28,12 @@ def scan_line_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.scan_line_pages(spark, workspace.landed_pages(spark, data_dir, "line_pages"))
 
 
-def stage_usage_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_usage_pages(
+    spark: SparkSession, data_dir: str, billing_month: date = BILLED_USAGE_MONTH
+) -> DataFrame:
     """Stage the billed usage pages and show the main columns of the staging table."""
     staging = UsageStaging(spark, scratch_folder(spark, "usage_staging"))
-    staging.stage(read_table(spark, data_dir, "usage_pages"), BILLED_USAGE_MONTH)
+    staging.stage(read_table(spark, data_dir, "usage_pages"), billing_month)
     return staging.read().select(
         "fetch_id",
         "page_no",

@@ -1,6 +1,7 @@
 """Plans that compare billing between periods, or with usage."""
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,9 +63,11 @@ def customer_drilldown(
     return reconcile.drilldown(_period_lines(spark, data_dir, earlier, later), name_start)
 
 
-def preview_period_union(spark: SparkSession, data_dir: str) -> DataFrame:
+def preview_period_union(
+    spark: SparkSession, data_dir: str, earlier: str = EARLIER_PERIOD, later: str = LATER_PERIOD
+) -> DataFrame:
     """The first ten lines of the two periods taken together."""
-    return reconcile.preview(_period_lines(spark, data_dir), 10)
+    return reconcile.preview(_period_lines(spark, data_dir, earlier, later), 10)
 
 
 def reconcile_all_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +75,11 @@ def reconcile_all_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.compare_all_months(*read_invoicing(spark, data_dir))
 
 
-def price_volume_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_volume_variance(
+    spark: SparkSession, data_dir: str, earlier: str = EARLIER_PERIOD, later: str = LATER_PERIOD
+) -> DataFrame:
     """Each subscription's change between the two periods, by quantity, price and one-offs."""
-    return revenue.price_volume_variance(_period_lines(spark, data_dir))
+    return revenue.price_volume_variance(_period_lines(spark, data_dir, earlier, later))
 
 
 def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,12 +106,14 @@ def customer_usage_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reconcile_billed_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_billed_usage(
+    spark: SparkSession, data_dir: str, billing_month: date = BILLED_USAGE_MONTH
+) -> DataFrame:
     """A month's finally billed usage against the usage loaded while it was open."""
     return billed_usage.reconcile_billed_usage(
         read_table(spark, data_dir, "usage_pages"),
         read_table(spark, data_dir, "daily_usage"),
-        BILLED_USAGE_MONTH,
+        billing_month,
     )
 
 
@@ -122,7 +129,5 @@ def run_user_sql(
     return run_statements(spark, read_all(spark, data_dir), chosen, parameters, output)
 
 
-def _period_lines(
-    spark: SparkSession, data_dir: str, earlier: str = EARLIER_PERIOD, later: str = LATER_PERIOD
-) -> DataFrame:
+def _period_lines(spark: SparkSession, data_dir: str, earlier: str, later: str) -> DataFrame:
     return reconcile.period_lines(*read_invoicing(spark, data_dir), earlier, later)

@@ -141,10 +141,9 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*columns).limit(0)
 
 
-def report(findings: DataFrame, what: str, level: int = logging.WARNING) -> int:
-    """Log how many ``findings`` there are, with a few examples, and return their number."""
+def report(findings: DataFrame, what: str) -> None:
+    """Log how many ``findings`` there are, if any, with a few examples."""
     examples = findings.take(LOGGED_EXAMPLES)
     count = findings.count() if len(examples) == LOGGED_EXAMPLES else len(examples)
     if count:
-        logger.log(level, "%d %s, such as %s", count, what, [row.asDict() for row in examples])
-    return count
+        logger.warning("%d %s, such as %s", count, what, [row.asDict() for row in examples])

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from billweave.runtime import build_session
+from tests.awkward_tables import write_awkward_tables
 
 # The tests run thousands of tiny jobs, for which the JVM's quick compiler is enough.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -33,6 +34,14 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def table_folders(data_root, tmp_path_factory):
+    """Two folders of billing tables: a realistic ``sample``, and generated ``awkward`` ones."""
+    awkward_dir = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(awkward_dir, seed=1)
+    return {"sample": f"{data_root}/sf0.01", "awkward": str(awkward_dir)}
+
+
 @pytest.fixture
 def output(tmp_path):
     """A path at which nothing exists yet."""

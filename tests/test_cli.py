@@ -9,7 +9,7 @@ from billweave.cli import build_parser, main
 from billweave.commands import COMMANDS
 from billweave.sources.pages import land_fetch_pages, land_listing_pages
 from billweave.streaming.line_pages import LineIngestion
-from tests.builders import body, data_files, page, rows_of, table
+from tests.builders import add_file, body, data_files, invoice, line, page, rows_of, table
 
 
 @pytest.fixture
@@ -71,3 +71,20 @@ def test_a_stream_command_ends_when_the_landed_pages_are_used_up(spark, tmp_path
     main(["stream-line-pages", "--landed", landed, "--output", output])
     lines = LineIngestion(spark, output).read()
     assert rows_of(lines, "fetch_id", "invoiceid", "quantity") == [(4, "G é/1", 2)]
+
+
+def test_a_plan_takes_parameters(spark, data, output):
+    parameters = ["--parameters", '{"run_date": "2025-01-01", "horizon": "2025-03-31"}']
+    main(["plan", "--name", "upcoming_renewals", *data, *parameters, "--output", output])
+    renewals = spark.read.parquet(f"{output}/upcoming_renewals").collect()
+    assert {row.term_end.year for row in renewals} == {2025}
+
+
+def test_a_refused_invoice_fails_the_command_after_the_export(spark, tmp_path, output):
+    starts = {"G1": "2024-07-01T00:00:00Z", "G2": "n/a"}
+    add_file(tmp_path, "invoices", [invoice(each, "2024-07") for each in starts])
+    add_file(tmp_path, "invoice_lines", [line(key, chargestartdate=starts[key]) for key in starts])
+    options = ["--data", str(tmp_path), "--months", "2024-07", "--output", output]
+    with pytest.raises(SystemExit, match="refused"):
+        main(["split-by-charge-month", *options])
+    assert data_files(output)

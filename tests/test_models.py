@@ -1,5 +1,6 @@
 """The models: accuracy on held-out data, no look at what they predict, and tiny inputs."""
 
+import logging
 from collections import Counter
 from datetime import date, timedelta
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from billweave.models import customer_loss, environment_tags, forecast, segments
+from billweave.plans import models
 from billweave.sources.tables import read_table
 from tests.builders import line, rows_of, table, usage
 from tests.comparison import run_sql
@@ -126,3 +128,21 @@ def test_a_resources_own_tag_does_not_sway_its_suggestion(spark):
     for own_tag in ["test", "dev", ""]:
         assert suggestion(own_tag, others) == [("dev", 0.6)]
     assert suggestion("prod", {}) == [(None, None)]
+
+
+@pytest.mark.parametrize(
+    ("plan", "parameters", "reported"),
+    [
+        (models.forecast_customer_spend, {"start": date(2024, 7, 15)}, "forecast_error"),
+        (models.predict_customer_loss, {"month": "2024-02"}, "correctly ranked pairs"),
+        (models.suggest_environment_tags, {}, "accuracy"),
+        (models.segment_customers, {}, ""),
+    ],
+)
+def test_awkward_tables_give_finite_results(
+    spark, table_folders, caplog, plan, parameters, reported
+):
+    caplog.set_level(logging.INFO, "billweave")
+    numbers = plan(spark, table_folders["awkward"], **parameters).toPandas().select_dtypes(float)
+    assert len(numbers) and np.isfinite(numbers).all(axis=None)
+    assert reported in caplog.text

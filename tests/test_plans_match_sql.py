@@ -5,21 +5,17 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from billweave.plans.catalog import all_plans, sql_statement
-from tests.awkward_tables import write_awkward_tables
 from tests.comparison import assert_matches_sql
 
 STATED_PLANS = {name: plan for name, plan in all_plans().items() if sql_statement(plan)}
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, data_root, tmp_path_factory):
+def comparisons(request, spark, table_folders):
     """The selected comparisons, run a few at a time: on small tables a plan mostly waits."""
-    awkward_dir = tmp_path_factory.mktemp("awkward")
-    write_awkward_tables(awkward_dir, seed=1)
-    folders = {"sample": f"{data_root}/sf0.01", "awkward": str(awkward_dir)}
 
     def compare(name: str, tables: str) -> int:
-        plan, data_dir = STATED_PLANS[name], folders[tables]
+        plan, data_dir = STATED_PLANS[name], table_folders[tables]
         return assert_matches_sql(plan(spark.newSession(), data_dir), sql_statement(plan), data_dir)
 
     selected = [item for item in request.session.items if item.module is request.module]

@@ -11,8 +11,8 @@ import pytest
 
 from billweave.analytics import customers, estimates, spend_change
 from billweave.analytics.exports import approx_heavy_subscriptions
-from billweave.plans import usage_reports
-from billweave.plans.shared_sql import COST
+from billweave.plans import exports, usage_reports
+from billweave.plans.shared_sql import COST, json_object
 from billweave.schemas import USAGE
 from tests.builders import directory, export_file, line, rows_of, table, usage
 from tests.comparison import run_sql
@@ -51,8 +51,9 @@ def test_similar_names_equal_a_comparison_of_all_pairs(spark):
     assert rows_of(found) == expected
 
 
-def test_active_resources_are_within_five_percent(spark, data_root):
-    data_dir = f"{data_root}/sf0.1"
+@pytest.mark.parametrize("tables", ["sf0.1", "awkward"])
+def test_active_resources_are_within_five_percent(spark, data_root, table_folders, tables):
+    data_dir = table_folders.get(tables, f"{data_root}/{tables}")
     exact = """
         SELECT ['month_category', 'month', 'category', 'all']
                    [grouping(billing_month, metercategory) + 1],
@@ -94,8 +95,9 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark):
         assert bisect_left(costs, value) <= (quantile + 0.005) * len(costs)
 
 
-def test_column_profiles_against_exact_counts(spark, data_root):
-    data_dir = f"{data_root}/sf0.01"
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_column_profiles_against_exact_counts(spark, table_folders, tables):
+    data_dir = table_folders[tables]
     exact = " UNION ALL ".join(
         f"""SELECT billing_month, '{name}', count(*), count(*) - count({name}),
                    count(*) FILTER ({name}::VARCHAR = ''), count(DISTINCT {name})
@@ -123,6 +125,19 @@ def test_heavy_subscriptions_are_found_among_more_than_the_sketch_holds(spark):
     assert [row[3] for row in found] == pytest.approx([6_000, 200, 1], abs=100)
 
 
+def test_heavy_subscriptions_of_the_sample_exports(spark, table_folders):
+    data_dir = table_folders["sample"]
+    shares = f"""
+        SELECT rootdirectory, id,
+               count(*) / sum(count(*)) OVER (PARTITION BY rootdirectory) AS share
+        FROM (SELECT *, {json_object("line_text")} ->> 'SubscriptionId' AS id FROM export_lines)
+        WHERE id IS NOT NULL GROUP BY 1, 2
+    """
+    share = run_sql(shares, data_dir).to_pandas().set_index(["rootdirectory", "id"]).share
+    found = {row[:2] for row in exports.approx_heavy_subscriptions(spark, data_dir).collect()}
+    assert set(share.index[share >= 0.01]) <= found <= set(share.index[share >= 0.005])
+
+
 def test_planted_changes_are_explained_first(spark):
     rows = []
     for customer, region, team in itertools.product("abcd", ["North", "South"], "xyz"):
