@@ -9,7 +9,7 @@ from pyspark.sql.types import BooleanType, IntegerType, MapType
 from billweave.jobs.ingestion import check_fetch_pages
 from billweave.operators import pages as page_ops
 from billweave.operators.lines import stamp_billing_month
-from billweave.runtime import materialize, report
+from billweave.runtime import materialize, report, spread
 from billweave.schemas import COUNT, DATE, TEXT, USAGE_FIELDS, table_schema
 from billweave.sinks.batches import BatchLog
 
@@ -48,7 +48,7 @@ class UsageStaging:
         incomplete = ends.where(F.col("status") != "complete")
         report(incomplete, "incomplete usage fetches")
 
-        followed = page_ops.with_chain(pages, ends).where("followed")
+        followed = page_ops.with_chain(spread(pages), ends).where("followed")
         staged = self._records.read().select("page_id").distinct()
         new = followed.join(staged, "page_id", "left_anti")
         declared = list(page_ops.BILLED_USAGE_FIELDS)

@@ -26,6 +26,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Room to keep the code generated for one load or micro-batch until the next one.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line of every column expression takes several calls to the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
