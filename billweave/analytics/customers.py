@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billweave.operators.graphs import connected_components
-from billweave.operators.joins import with_group_totals
+from billweave.operators.joins import join_lookup, with_group_totals
 from billweave.operators.sequences import value_runs
 from billweave.runtime import materialize
 
@@ -90,9 +90,10 @@ def _one_edit_apart(forms: DataFrame) -> DataFrame:
 
 def _with_same_customer(pairs: DataFrame, owners: DataFrame) -> DataFrame:
     names = ["name_a", "name_b"]
+    of_a, of_b = (owners.withColumnRenamed("customername", name) for name in names)
     shared = (
-        pairs.join(owners.withColumnRenamed("customername", "name_a"), "name_a")
-        .join(owners.withColumnRenamed("customername", "name_b"), ["name_b", "customerid"])
+        join_lookup(of_a, pairs, "name_a", spread_by="customerid")
+        .join(of_b, ["name_b", "customerid"])
         .select(*names, F.lit(True).alias("same_customer"))
         .distinct()
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from billweave.functions.money import is_finite
 from billweave.functions.usage import non_empty, resource_name
+from billweave.operators.frames import with_null_row
 from billweave.schemas import TEXT, USAGE
 
 SKETCH_PRECISION = 14
@@ -13,13 +14,8 @@ SKETCH_PRECISION = 14
 QUANTILE_ACCURACY = 2_000
 """A quantile's rank is off by at most one part in this many."""
 
-# Each grain of the activity report, and whether it keeps the month and the meter category.
-_GRAINS = {
-    "month_category": (True, True),
-    "month": (True, False),
-    "category": (False, True),
-    "all": (False, False),
-}
+# The grains of a cube by month and meter category, in the order of their grouping ids.
+_GRAINS = ["month_category", "month", "category", "all"]
 
 
 def activity_sketches(usage: DataFrame) -> DataFrame:
@@ -37,25 +33,18 @@ def estimate_active_resources(sketches: DataFrame) -> DataFrame:
 
     It reads only :func:`activity_sketches`. Filter those by month to answer for any span.
     """
-    grains = [
-        F.struct(
-            F.lit(grain).alias("grain"),
-            F.when(F.lit(by_month), F.col("billing_month")).alias("billing_month"),
-            F.when(F.lit(by_category), F.col("metercategory")).alias("metercategory"),
-        )
-        for grain, (by_month, by_category) in _GRAINS.items()
-    ]
-    copies = sketches.select(F.inline(F.array(*grains)), "row_count", "resources", "subscriptions")
-    # A row without measures keeps the overall figure when there is no usage at all.
-    overall = sketches.sparkSession.range(1).select(F.lit("all").alias("grain"))
+    keys = ["billing_month", "metercategory"]
     return (
-        copies.unionByName(overall, allowMissingColumns=True)
-        .groupBy("grain", "billing_month", "metercategory")
+        with_null_row(sketches)
+        .cube(*keys)
         .agg(
+            F.get(F.lit(_GRAINS), F.grouping_id().cast("int")).alias("grain"),
             F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),
             F.hll_sketch_estimate(F.hll_union_agg("resources")).alias("resources"),
             F.hll_sketch_estimate(F.hll_union_agg("subscriptions")).alias("subscriptions"),
         )
+        .where((F.col("row_count") > 0) | (F.col("grain") == "all"))
+        .select("grain", *keys, "row_count", "resources", "subscriptions")
     )
 
 

@@ -54,10 +54,9 @@ def diff_refetched_lines(lines: DataFrame, landings: DataFrame) -> DataFrame:
     """
     checked = materialize(page_ops.with_page_header(page_ops.latest_landings(landings)))
     pages = page_ops.with_chain(checked, page_ops.chain_ends(checked))
-    invoices = pages.groupBy("invoiceid").agg(F.bool_and("complete").alias("complete"))
-    arrived = materialize(invoices.where("complete").select("invoiceid"))
+    arrived = materialize(page_ops.fetched_invoices(pages).where("complete").select("invoiceid"))
 
-    followed = join_lookup(pages.where("followed"), arrived, "invoiceid", spread_by="page_id")
+    followed = page_ops.followed_pages_of(pages, arrived)
     refetched = page_ops.typed_items(followed, LINE_FIELDS, "invoiceid")
     stored = join_lookup(lines, arrived, "invoiceid", spread_by="line_id")
     is_stored = F.col("line_id").isNotNull()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from billweave.functions.dates import month_start
 from billweave.functions.money import sum_or_zero
 from billweave.functions.usage import tag_pairs, tag_value
+from billweave.operators.frames import with_null_row
 from billweave.operators.joins import with_group_totals
 from billweave.operators.usage import cost_summary, daily_cost
 from billweave.runtime import materialize
@@ -19,16 +20,14 @@ def usage_cost_rollup(usage: DataFrame) -> DataFrame:
 
     The finest level is aggregated first, so only its rows are multiplied by the levels.
     """
-    finest = cost_summary(usage, *ROLLUP_LEVELS)
-    copies = finest.withColumn("depth", F.explode(F.lit(list(range(len(ROLLUP_LEVELS) + 1)))))
-    # A row without measures keeps the grand total when there is no usage at all.
-    grand_total = usage.sparkSession.range(1).select(F.lit(0).alias("depth"))
-    levels = [
-        F.when(F.col("depth") > index, F.col(level)).alias(level)
-        for index, level in enumerate(ROLLUP_LEVELS)
-    ]
-    rows = copies.unionByName(grand_total, allowMissingColumns=True)
-    return rows.groupBy("depth", *levels).agg(*_summed_measures())
+    depth = len(ROLLUP_LEVELS) - F.bit_count(F.grouping_id())
+    return (
+        with_null_row(cost_summary(usage, *ROLLUP_LEVELS))
+        .rollup(*ROLLUP_LEVELS)
+        .agg(depth.alias("depth"), *_summed_measures())
+        .where((F.col("row_count") > 0) | (F.col("depth") == 0))
+        .select("depth", *ROLLUP_LEVELS, "row_count", "cost")
+    )
 
 
 def month_to_date_spend(usage: DataFrame) -> DataFrame:

@@ -54,13 +54,11 @@ def merge_refetched_invoices(table: PartitionedTable, landings: DataFrame) -> Da
     table.create_if_absent()
     checked = check_fetch_pages(landings)
     pages = page_ops.with_chain(checked, page_ops.chain_ends(checked))
-    fetched = materialize(_fetched_invoices(pages, table))
+    fetched = materialize(_with_outcome(page_ops.fetched_invoices(pages), table))
     report(fetched.where(~F.col("complete")).select("invoiceid"), "invoices held for missing pages")
 
     ready = fetched.where("complete")
-    arrived = join_lookup(
-        pages.where("followed"), ready.select("invoiceid"), "invoiceid", spread_by="page_id"
-    )
+    arrived = page_ops.followed_pages_of(pages, ready)
     page_start = F.try_multiply("page_id", F.lit(_LINE_IDS_PER_PAGE))
     line_id = F.try_add(page_start, F.col("item_pos") + _FIRST_REFETCHED_LINE_ID).alias("line_id")
     lines = page_ops.typed_items(arrived, LINE_FIELDS, line_id, "invoiceid")
@@ -102,11 +100,7 @@ def close_billing_month(
     return publish_reconciliation(invoices.read(), lines.read(), earlier, month, output)
 
 
-def _fetched_invoices(pages: DataFrame, table: PartitionedTable) -> DataFrame:
-    fetched = pages.groupBy("invoiceid").agg(
-        F.bool_and("complete").alias("complete"),
-        F.sum(F.when(F.col("followed"), F.col("item_count")).otherwise(0)).alias("item_count"),
-    )
+def _with_outcome(fetched: DataFrame, table: PartitionedTable) -> DataFrame:
     partitions = with_invoice_partition(fetched).select("invoice")
     stored = join_lookup(table.read(), partitions, "invoice", spread_by="line_id")
     was_stored = stored.select("invoiceid", F.lit(True).alias("was_stored")).distinct()

@@ -40,6 +40,11 @@ def stringify_nested(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: json_text(F.col(name)) for name in nested}) if nested else rows
 
 
+def with_null_row(rows: DataFrame) -> DataFrame:
+    """Add one row of nulls. A rollup or cube of no rows would lack even its grand total."""
+    return union_by_name([rows, rows.sparkSession.range(1, numPartitions=1).select()])
+
+
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, repeats included; a column that a frame lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

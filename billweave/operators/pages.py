@@ -158,3 +158,17 @@ def with_chain(pages: DataFrame, ends: DataFrame) -> DataFrame:
         complete.alias("complete"),
         F.col("page_no").between(1, last_followed).alias("followed"),
     )
+
+
+def fetched_invoices(chained_pages: DataFrame) -> DataFrame:
+    """Per invoice: whether all its fetches are ``complete``, and the followed ``item_count``."""
+    followed_items = F.when(F.col("followed"), F.col("item_count")).otherwise(0)
+    return chained_pages.groupBy("invoiceid").agg(
+        F.bool_and("complete").alias("complete"), F.sum(followed_items).alias("item_count")
+    )
+
+
+def followed_pages_of(chained_pages: DataFrame, invoices: DataFrame) -> DataFrame:
+    """The followed pages of the given invoices."""
+    followed = chained_pages.where("followed")
+    return join_lookup(followed, invoices.select("invoiceid"), "invoiceid", spread_by="page_id")

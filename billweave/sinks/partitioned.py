@@ -13,6 +13,7 @@ from billweave.runtime import fine_splits, session_settings
 from billweave.schemas import LINES, TEXT, USAGE
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+_LONGEST_FOLDER_NAME = 80
 
 
 @dataclass(frozen=True)
@@ -63,12 +64,13 @@ class PartitionedTable:
     def clear_partition(self, value: object) -> None:
         """Delete the rows whose first partition column equals ``value``, if there are any."""
         self.create_if_absent()
-        column = self.partition_by[0]
+        column, *inner_columns = self.partition_by
+        every_level = ", ".join([f"{column} = :value", *inner_columns])
         no_values = ", ".join(["NULL"] * (len(self.spark.table(self.name).columns) - 1))
         # Dropping a partition of a table with a location would leave its files behind.
         with session_settings(self.spark, {_OVERWRITE_MODE: "static"}):
             self._sql(
-                f"INSERT OVERWRITE IDENTIFIER(:name) PARTITION ({column} = :value) "
+                f"INSERT OVERWRITE IDENTIFIER(:name) PARTITION ({every_level}) "
                 f"SELECT {no_values} WHERE false",
                 value=str(value),
             )
@@ -110,4 +112,6 @@ def line_table(spark: SparkSession, name: str, location: str | None = None) -> P
 
 def with_invoice_partition(lines: DataFrame) -> DataFrame:
     """Add ``invoice``, the path-safe spelling of ``invoiceid`` that lines are partitioned by."""
-    return lines.withColumn("invoice", to_folder_name(F.col("invoiceid")))
+    name = to_folder_name(F.col("invoiceid"))
+    fitting = F.when(F.length(name) <= _LONGEST_FOLDER_NAME, name)
+    return lines.withColumn("invoice", fitting.otherwise(F.concat(F.lit("~~"), F.md5(name))))

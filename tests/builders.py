@@ -47,7 +47,10 @@ def add_file(data_dir: Path | str, name: str, rows: Iterable[dict]) -> None:
     """Add one Parquet file to a table in a folder of billing tables."""
     folder = Path(data_dir, f"{name}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+    file_name = f"{len(list(folder.iterdir()))}.parquet"
+    # Spark ignores the hidden name, so a running stream never sees half a file.
+    pq.write_table(arrow_table(name, rows), folder / f".{file_name}")
+    (folder / f".{file_name}").rename(folder / file_name)
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:

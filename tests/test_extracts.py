@@ -117,3 +117,12 @@ def test_archiving_again_doubles_nothing(listing, lines, output):
     first = rows_of(backfills.archive_invoices_since(listing, lines, date(2024, 6, 1), output))
     again = rows_of(backfills.archive_invoices_since(listing, lines, date(2024, 6, 2), output))
     assert len(first) == 4 and first == again
+
+
+def test_any_invoice_id_can_be_archived(spark, output):
+    ids = sorted(["G*", "G..", "G=%2F", "G\n", "G" * 300, "G" * 301])
+    listing = table(spark, "invoices", [invoice(each, "2024-07") for each in ids])
+    lines = table(spark, "invoice_lines", [line(each) for each in ids])
+    archive = backfills.archive_invoices_since(listing, lines, date(2024, 7, 1), output)
+    assert rows_of(archive, "invoiceid") == [(each,) for each in ids]
+    assert len(folders(f"{output}/billing_month=2024-07-01")) == len(ids)

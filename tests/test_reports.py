@@ -11,6 +11,7 @@ import pytest
 
 from billweave.analytics import customers, estimates, spend_change
 from billweave.analytics.exports import approx_heavy_subscriptions
+from billweave.analytics.spend import usage_cost_rollup
 from billweave.plans import exports, usage_reports
 from billweave.plans.shared_sql import COST, json_object
 from billweave.schemas import USAGE
@@ -82,6 +83,11 @@ def test_nothing_active_is_estimated_as_zero(spark):
     assert rows_of(without_usage, *measures) == [("all", 0, 0, 0)]
 
 
+def test_a_rollup_of_no_usage_keeps_its_grand_total(spark):
+    rollup = usage_cost_rollup(table(spark, "daily_usage", []))
+    assert rows_of(rollup) == [(0, None, None, None, None, 0, 0)]
+
+
 def test_quantiles_are_values_of_nearly_the_right_rank(spark):
     draw = random.Random(6)
     costs = sorted([0.0] * 3_000 + [draw.lognormvariate(0, 3) - 1 for _ in range(17_000)])

@@ -143,6 +143,20 @@ def test_late_usage_corrects_and_withdraws_an_alert(spark, tmp_path, output):
     assert after(usage("2023-12-01", 2)) == []
 
 
+def test_a_running_stream_takes_files_as_they_arrive(spark, tmp_path, output):
+    alerts = OverspendAlerts(spark, output)
+    add_file(tmp_path, "daily_usage", [usage("2024-01-31", 1)])
+    running = alerts.start(stream_table(spark, str(tmp_path), "daily_usage"), "100 milliseconds")
+    try:
+        running.processAllAvailable()
+        assert alerts.read().isEmpty()
+        add_file(tmp_path, "daily_usage", [usage("2024-02-29", 2)])
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert rows_of(alerts.read(), "crossed_on") == [(date(2024, 2, 29),)]
+
+
 def test_a_file_is_not_skipped_for_its_age(spark, tmp_path, output):
     spend = DailySpend(spark, output)
     for number, day in enumerate(["2024-09-01", "2024-01-01"]):
