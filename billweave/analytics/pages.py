@@ -52,7 +52,7 @@ def diff_refetched_lines(lines: DataFrame, landings: DataFrame) -> DataFrame:
     One row per distinct line of a completely refetched invoice whose ``stored_copies`` and
     ``refetched_copies`` differ. A corrected line shows twice, as it was and as it is now.
     """
-    checked = materialize(page_ops.with_page_header(page_ops.latest_landings(landings)))
+    checked = page_ops.keep_with_headers(page_ops.latest_landings(landings))
     pages = page_ops.with_chain(checked, page_ops.chain_ends(checked))
     arrived = materialize(page_ops.fetched_invoices(pages).where("complete").select("invoiceid"))
 

@@ -7,7 +7,7 @@ from billweave.operators import pages as page_ops
 from billweave.operators.invoices import period_date
 from billweave.operators.joins import with_group_totals
 from billweave.operators.sequences import number_rows
-from billweave.runtime import logger, materialize, report
+from billweave.runtime import logger, report
 from billweave.schemas import INVOICE_FIELDS, INVOICES, LINE_FIELDS
 from billweave.sources.pages import read_fetch_pages, read_listing_pages
 
@@ -15,11 +15,8 @@ LISTING_VIEW = "invoice_listing"
 
 
 def check_pages(pages: DataFrame) -> DataFrame:
-    """Add page headers, keep the result as Parquet and report the unreadable pages.
-
-    Many small files are opened only once, and later steps that need no body read none.
-    """
-    checked = materialize(page_ops.with_page_header(pages))
+    """Read the pages once, add their headers and report the unreadable ones."""
+    checked = page_ops.keep_with_headers(pages)
     unreadable = checked.where(~page_ops.is_readable()).select(*pages.columns).drop("body")
     report(unreadable, "unreadable pages")
     return checked

@@ -24,6 +24,7 @@ from billweave.functions.records import (
 )
 from billweave.operators.joins import join_lookup
 from billweave.operators.sequences import latest_by
+from billweave.runtime import materialize
 from billweave.schemas import AMOUNT, TEXT, USAGE_FIELDS
 
 BILLED_USAGE_FIELDS = {
@@ -31,6 +32,15 @@ BILLED_USAGE_FIELDS = {
 }
 """The usage fields as paged responses spell them, in camel case."""
 
+# A full page is several megabytes. By default Parquet buffers a hundred rows before it looks at
+# their size, and makes row groups that a reader would unpack into gigabytes at once.
+_BODY_STORAGE = {
+    "parquet.block.size": str(4 * 1024**2),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "8",
+    "parquet.enable.dictionary": "false",
+}
+
 # What a walk along a fetch finds at a page number. Any landed page outranks "missing".
 _STEPS = ["missing", "unreadable", "complete", "continues"]
 _MISSING, _UNREADABLE, _COMPLETE, _CONTINUES = range(len(_STEPS))
@@ -55,6 +65,11 @@ def with_page_header(pages: DataFrame) -> DataFrame:
     return pages.select("*", F.inline(F.array(bind(envelope, header))))
 
 
+def keep_with_headers(pages: DataFrame) -> DataFrame:
+    """Add page headers and materialize the pages, so that steps that need no body read none."""
+    return materialize(with_page_header(pages), _BODY_STORAGE)
+
+
 def is_readable() -> Column:
     """Whether a page that has its header is readable."""
     return F.col("item_count").isNotNull()

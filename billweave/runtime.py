@@ -109,15 +109,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             filesystem.remove_early(spark, folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder and read it back.
 
     The result survives the loss of executors and has no lineage. Unlike a cached frame it has a
-    measured size for the planner, and later passes read only the columns they use.
+    measured size for the planner, and later passes read only the columns they use. ``options``
+    go to the Parquet writer.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
-    rows.write.mode("append").parquet(folder)
+    rows.write.mode("append").options(**(options or {})).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType
 
 from billweave.operators import pages as page_ops
-from billweave.runtime import materialize
 from billweave.schemas import COUNT, LINE_FIELDS, TEXT, table_schema
 from billweave.sinks.batches import BatchLog, KeyedTable
 from billweave.streaming.micro_batches import start_stream
@@ -40,7 +39,7 @@ class LineIngestion:
         return self._lines.read().drop("batch").join(counting, "page_id", "left_semi")
 
     def _ingest(self, landings: DataFrame, batch: int) -> None:
-        checked = materialize(page_ops.with_page_header(landings))
+        checked = page_ops.keep_with_headers(landings)
         self.unreadable.append(checked.where(~page_ops.is_readable()), batch)
 
         held = self._pages.read(before=batch).withColumnRenamed("page_id", "held_id")

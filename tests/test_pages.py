@@ -1,9 +1,11 @@
 """Jobs that start from response pages. The broken bodies are made up for the tests."""
 
 import json
+import random
 from datetime import date
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -64,6 +66,14 @@ def test_a_file_outside_the_layout_is_not_passed_over(spark, tmp_path):
         ingestion.scan_line_pages(spark, folder)
 
 
+def test_large_pages_are_kept_in_small_row_groups(spark):
+    draw = random.Random(8)
+    landings = [page(1, n, body({"filler": draw.randbytes(500_000).hex()})) for n in range(1, 21)]
+    kept = page_ops.keep_with_headers(table(spark, "line_pages", landings).coalesce(1))
+    (path,) = kept.inputFiles()
+    assert pq.ParquetFile(path.removeprefix("file://")).num_row_groups >= 4
+
+
 def test_no_odd_item_costs_a_page_its_other_items(spark):
     bodies = [
         '{"items": [{"SKUNAME": "a", "Quantity": "2"}, 5]}',
