@@ -39,6 +39,7 @@ COMMANDS: dict[str, Callable] = {}
 
 OPTION_HELP = {
     "all_matches": "take every invoice of the month, not only the first listed",
+    "all_fields_from": "landing folder of line pages to export, with their undeclared fields too",
     "currency": "currency code of the exports, such as INR",
     "cutoff": "first period start to include, as yyyy-MM-dd",
     "data": "folder of the billing tables",
@@ -120,9 +121,10 @@ def extract_previous_month(
     output: str,
     run_date: date | None = None,
     all_matches: bool = False,
+    all_fields_from: str | None = None,
 ) -> None:
     """Export last month's invoice as CSV, unless that is done already."""
-    listing, lines = tables.read_invoicing(spark, data)
+    listing, lines = _to_export(spark, data, all_fields_from)
     extracts.extract_previous_month(listing, lines, run_date or date.today(), output, all_matches)
 
 
@@ -133,53 +135,72 @@ def extract_latest_invoice(
     output: str,
     run_date: date | None = None,
     all_matches: bool = False,
+    all_fields_from: str | None = None,
 ) -> None:
     """Write last month's lines as Parquet by billing month, if no newer invoice exists."""
-    listing, lines = tables.read_invoicing(spark, data)
+    listing, lines = _to_export(spark, data, all_fields_from)
     extract = extracts.extract_latest_invoice(listing, lines, run_date or date.today(), all_matches)
     write_parquet(extract, output, ["billing_month"])
 
 
 @command
 def extract_month(
-    spark: SparkSession, data: str, month: str, output: str, all_matches: bool = False
+    spark: SparkSession,
+    data: str,
+    month: str,
+    output: str,
+    all_matches: bool = False,
+    all_fields_from: str | None = None,
 ) -> None:
-    """Export a chosen month's invoice as CSV with every field."""
-    extracts.extract_given_month(*tables.read_invoicing(spark, data), month, output, all_matches)
+    """Export a chosen month's invoice as CSV, nested fields included."""
+    listing, lines = _to_export(spark, data, all_fields_from)
+    extracts.extract_given_month(listing, lines, month, output, all_matches)
 
 
 @command
-def backfill_by_period(spark: SparkSession, data: str, output: str) -> None:
+def backfill_by_period(
+    spark: SparkSession, data: str, output: str, all_fields_from: str | None = None
+) -> None:
     """Export the whole history as one CSV dataset per billing period."""
-    backfills.backfill_by_period(*tables.read_invoicing(spark, data), output)
+    backfills.backfill_by_period(*_to_export(spark, data, all_fields_from), output)
 
 
 @command
-def backfill_consolidated(spark: SparkSession, data: str, output: str) -> None:
+def backfill_consolidated(
+    spark: SparkSession, data: str, output: str, all_fields_from: str | None = None
+) -> None:
     """Export the whole history as a single CSV dataset."""
-    backfills.backfill_consolidated(*tables.read_invoicing(spark, data), output)
+    backfills.backfill_consolidated(*_to_export(spark, data, all_fields_from), output)
 
 
 @command
-def export_by_invoice(spark: SparkSession, data: str, output: str) -> None:
+def export_by_invoice(
+    spark: SparkSession, data: str, output: str, all_fields_from: str | None = None
+) -> None:
     """Export every invoice as a CSV dataset of its own."""
-    backfills.export_csv_by_invoice(*tables.read_invoicing(spark, data), output)
+    backfills.export_csv_by_invoice(*_to_export(spark, data, all_fields_from), output)
 
 
 @command
 def split_by_charge_month(
-    spark: SparkSession, data: str, months: Sequence[str], output: str
+    spark: SparkSession,
+    data: str,
+    months: Sequence[str],
+    output: str,
+    all_fields_from: str | None = None,
 ) -> None:
     """Export the invoices of some months as one CSV dataset per month of charge."""
-    split = backfills.split_by_charge_month(*tables.read_invoicing(spark, data), months, output)
-    if not split.refused.isEmpty():
+    listing, lines = _to_export(spark, data, all_fields_from)
+    if not backfills.split_by_charge_month(listing, lines, months, output).refused.isEmpty():
         raise SystemExit("some invoices were refused; the others were exported")
 
 
 @command
-def archive(spark: SparkSession, data: str, cutoff: date, output: str) -> None:
+def archive(
+    spark: SparkSession, data: str, cutoff: date, output: str, all_fields_from: str | None = None
+) -> None:
     """Archive every invoice since a date as Parquet."""
-    backfills.archive_invoices_since(*tables.read_invoicing(spark, data), cutoff, output)
+    backfills.archive_invoices_since(*_to_export(spark, data, all_fields_from), cutoff, output)
 
 
 @command
@@ -401,6 +422,13 @@ def plan(
     return write_parquet(result, f"{output}/{name}") if output else result
 
 
+def _to_export(spark: SparkSession, data: str, landed: str | None) -> tuple[DataFrame, DataFrame]:
+    if landed is None:
+        return tables.read_invoicing(spark, data)
+    lines = ingestion.lines_with_all_fields(pages.read_fetch_pages(spark, landed))
+    return tables.read_table(spark, data, "invoices"), lines
+
+
 def _loaded_exports(load: usage_loads.UsageLoad) -> DataFrame:
     if load.loaded.isEmpty():
         raise SystemExit("nothing was loaded")

@@ -1,6 +1,8 @@
 """Turning landed response pages into tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billweave.operators import pages as page_ops
@@ -8,7 +10,7 @@ from billweave.operators.invoices import period_date
 from billweave.operators.joins import with_group_totals
 from billweave.operators.sequences import number_rows
 from billweave.runtime import logger, report
-from billweave.schemas import INVOICE_FIELDS, INVOICES, LINE_FIELDS
+from billweave.schemas import INVOICE_FIELDS, INVOICES, LINE_FIELDS, LINES
 from billweave.sources.pages import read_fetch_pages, read_listing_pages
 
 LISTING_VIEW = "invoice_listing"
@@ -56,3 +58,25 @@ def scan_line_pages(spark: SparkSession, folder: str) -> DataFrame:
     """One typed row per item of the landed line pages, whether or not its fetch is complete."""
     pages = check_fetch_pages(read_fetch_pages(spark, folder))
     return page_ops.typed_items(pages, LINE_FIELDS, "page_id", "item_pos", "invoiceid")
+
+
+def lines_with_all_fields(landings: DataFrame) -> DataFrame:
+    """The lines of the completely fetched invoices, for extracts that must keep every field.
+
+    The declared columns are followed by one text column per undeclared key. Its name is the key
+    in lower case, with ``_`` for each character that is no letter or digit.
+    """
+    checked = check_fetch_pages(landings)
+    pages = page_ops.with_chain(checked, page_ops.chain_ends(checked))
+    fetched = page_ops.fetched_invoices(pages)
+    report(fetched.where("NOT complete").select("invoiceid"), "invoices left out for missing pages")
+    arrived = page_ops.followed_pages_of(pages, fetched.where("complete"))
+
+    spellings: dict[str, list[Column]] = {}
+    for key in page_ops.discover_fields(page_ops.page_items(arrived)):
+        name = re.sub(r"\W|^$", "_", key.lower())
+        if name not in LINES.names:
+            spellings.setdefault(name, []).append(F.col("item")[key].cast("string"))
+    undeclared = [F.coalesce(*values).alias(name) for name, values in spellings.items()]
+    lines = page_ops.typed_items(arrived, LINE_FIELDS, page_ops.line_id(), "invoiceid", *undeclared)
+    return lines.select(*LINES.names, *spellings)

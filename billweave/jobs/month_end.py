@@ -14,11 +14,6 @@ from billweave.schemas import INVOICES, LINE_FIELDS, TOTAL
 from billweave.sinks.batches import KeyedTable
 from billweave.sinks.partitioned import PartitionedTable, with_invoice_partition
 
-# A refetched line's id is made from its page and position, above the ids of first loads. It is
-# the same in every run and rises in landing order.
-_FIRST_REFETCHED_LINE_ID = 2**62
-_LINE_IDS_PER_PAGE = 2**20
-
 
 def invoice_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The stored invoices, one row per id."""
@@ -59,9 +54,7 @@ def merge_refetched_invoices(table: PartitionedTable, landings: DataFrame) -> Da
 
     ready = fetched.where("complete")
     arrived = page_ops.followed_pages_of(pages, ready)
-    page_start = F.try_multiply("page_id", F.lit(_LINE_IDS_PER_PAGE))
-    line_id = F.try_add(page_start, F.col("item_pos") + _FIRST_REFETCHED_LINE_ID).alias("line_id")
-    lines = page_ops.typed_items(arrived, LINE_FIELDS, line_id, "invoiceid")
+    lines = page_ops.typed_items(arrived, LINE_FIELDS, page_ops.line_id(), "invoiceid")
     table.replace_partitions(with_invoice_partition(lines))
 
     # An invoice that came back without any line has written no partition to replace its old one.

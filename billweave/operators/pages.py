@@ -41,6 +41,9 @@ _BODY_STORAGE = {
     "parquet.enable.dictionary": "false",
 }
 
+_FIRST_LINE_ID = 2**62
+_LINE_IDS_PER_PAGE = 2**20
+
 # What a walk along a fetch finds at a page number. Any landed page outranks "missing".
 _STEPS = ["missing", "unreadable", "complete", "continues"]
 _MISSING, _UNREADABLE, _COMPLETE, _CONTINUES = range(len(_STEPS))
@@ -107,6 +110,15 @@ def typed_items(pages: DataFrame, fields: Mapping[str, DataType], *kept: str | C
     return items.select(*kept, F.inline(F.array(values)))
 
 
+def line_id() -> Column:
+    """A ``line_id`` for an item, made from its page and position.
+
+    It is the same in every run, rises in landing order and lies above the ids of earlier loads.
+    """
+    page_start = F.try_multiply("page_id", F.lit(_LINE_IDS_PER_PAGE))
+    return F.try_add(page_start, F.col("item_pos") + _FIRST_LINE_ID).alias("line_id")
+
+
 def discover_fields(items: DataFrame) -> dict[str, set[str]]:
     """The keys of all items, sorted, each with the JSON types of its non-null values.
 

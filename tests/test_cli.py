@@ -55,6 +55,21 @@ def test_landed_pages_become_tables_that_other_commands_read(spark, tmp_path, ou
     assert ",Mail," in extract.read_text()
 
 
+def test_an_export_from_pages_keeps_undeclared_fields(spark, tmp_path, output):
+    add_file(tmp_path, "invoices", [invoice("G1", "2024-07"), invoice("G2", "2024-07")])
+    items = [{"invoiceId": "other", "Term.Info": {"n": 1}, "isTrial": True}, {"ISTRIAL": False}]
+    landings = [page(1, 1, body(*items)), page(2, 1, body({"held": 1}, more=True), "G2")]
+    landed = str(tmp_path / "landed")
+    land_fetch_pages(table(spark, "line_pages", landings), landed)
+
+    options = ["--data", str(tmp_path), "--all-fields-from", landed, "--output", output]
+    main(["backfill-by-period", *options])
+    export = spark.read.csv(f"{output}/period=2024-07", header=True, escape='"')
+    assert export.columns[-3:] == ["subscriptionenddate", "istrial", "term_info"]
+    expected = [("G1", "false", None), ("G1", "true", '{"n":1}')]
+    assert rows_of(export, "invoiceid", "istrial", "term_info") == expected
+
+
 def test_sql_files_run_in_order(data, tmp_path, output):
     (tmp_path / "chosen.sql").write_text("SELECT * FROM invoices WHERE src_pos <= :n")
     (tmp_path / "counted.sql").write_text("SELECT count(*) AS n FROM chosen")
