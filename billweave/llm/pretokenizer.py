@@ -60,9 +60,9 @@ class Pretokenizer:
             functions += sorted(successors.difference(functions))
         number = {function: place for place, function in enumerate(functions)}
         self._product = np.zeros(1 << 16, np.uint8)
-        for first in functions:
-            for second in functions:
-                self._product[number[first] | number[second] << 8] = number[compose(first, second)]
+        for low, first in enumerate(functions):
+            for high, second in enumerate(functions):
+                self._product[high << 8 | low] = number[compose(first, second)]
         self._state_after = np.array([function[_BETWEEN] for function in functions], np.uint8)
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
