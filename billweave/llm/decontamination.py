@@ -35,7 +35,7 @@ from billweave.llm.tables import packed, store, text_hash, valid_text
 from billweave.llm.words import ngram_hashes
 from billweave.operators.joins import join_lookup
 
-MIN_COSINE = 0.5
+MIN_COSINE = 0.6
 COPY_OVERLAP = 0.7
 PARAPHRASE_OVERLAP = 0.5
 EXCERPT_WORDS = 13
