@@ -24,7 +24,8 @@ THRESHOLD = 0.3
 MAX_EXAMPLES = 20_000
 SHARD_BYTES = 4 << 20
 
-# Two features are not hashed: the constant, and the bigram of any word with itself.
+# Two features are not hashed: the constant, and one for any word that repeats the word before it.
+# Otherwise a stuttering text would teach the model about its word, and nothing about stuttering.
 _BIAS, _ECHO, _FIRST_HASHED = range(3)
 
 
@@ -143,9 +144,11 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
     is_echo = hashes[pairs] == hashes[pairs + 1]
     bigrams = np.where(is_echo, _ECHO, hashed(ngram_hashes(hashes, 2)[pairs]))
+    unigrams = hashed(hashes)
+    unigrams[pairs[is_echo] + 1] = _ECHO
     cells = [
         np.arange(len(texts)) << FEATURE_BITS | _BIAS,
-        owners(words.offsets) << FEATURE_BITS | hashed(hashes),
+        owners(words.offsets) << FEATURE_BITS | unigrams,
         owners(pair_offsets) << FEATURE_BITS | bigrams,
     ]
     distinct, occurrences = tally(np.concatenate(cells))
