@@ -54,7 +54,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
 def text_function(
     compute: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Callable[[Column | str], Column]:
-    """A column function that applies ``compute`` to slices of texts; it gives one value per text."""
+    """A column function that has ``compute`` turn slices of texts into one value per text."""
 
     def apply(texts: pa.Array) -> pa.Array:
         parts = slices([pa.record_batch({"text": texts})])

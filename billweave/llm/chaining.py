@@ -71,7 +71,7 @@ def shared_passages(
     Every exact common run of ``min_words`` lies within one of them.
     """
     # A short k-mer may have matched elsewhere in a repetitive source. One of full length cannot.
-    anchors = {*find_anchors(target, source, ANCHOR_WORDS), *find_anchors(target, source, min_words)}
+    anchors = {a for k in (ANCHOR_WORDS, min_words) for a in find_anchors(target, source, k)}
     found = [
         passage
         for chain in chain_anchors(sorted(anchors))

@@ -189,7 +189,8 @@ def _with_leaks(
     ]
     term_vectors.destroy()
 
-    leak = F.struct("item_id", "best.kind", "best.overlap", F.round("best.cosine", 3).alias("cosine"))
+    cosine = F.round("best.cosine", 3).alias("cosine")
+    leak = F.struct("item_id", "best.kind", "best.overlap", cosine)
     leaks = store(
         reduce(DataFrame.union, found)
         .groupBy("text_hash", "item_id")

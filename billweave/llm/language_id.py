@@ -54,7 +54,8 @@ _NOT_CONTENT = (
 )
 _DECLARATIONS = (
     r"""(?i)<html\b[^<>]*?\s(?:xml:)?lang\s*+=\s*+["']?([a-z]{2,3})(?![a-z])""",
-    r"""(?i)<meta\b(?=[^<>]*?content-language)[^<>]*?\scontent\s*+=\s*+["']?([a-z]{2,3})(?![a-z])""",
+    r"(?i)<meta\b(?=[^<>]*?content-language)"
+    r"""[^<>]*?\scontent\s*+=\s*+["']?([a-z]{2,3})(?![a-z])""",
 )
 
 

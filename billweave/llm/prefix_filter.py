@@ -42,7 +42,7 @@ class PrefixIndex:
 
         places = ranges(offsets[:-1][indexed], self.prefixes[indexed])
         self.postings = places[np.argsort(self.ranks[places])]
-        self.first_posting = np.searchsorted(self.ranks[self.postings], np.arange(len(distinct) + 1))
+        self.first_posting = offsets_of(np.bincount(self.ranks[places], minlength=len(distinct)))
 
     def earlier_partners(self, probe: int) -> np.ndarray:
         """The indexed sets before ``probe`` that are similar to it."""
@@ -58,7 +58,8 @@ class PrefixIndex:
         by_length = 100 * np.minimum(size, sizes) >= self.percent * np.maximum(size, sizes)
         by_position = np.minimum(len(own) - own_rest, self.offsets[others + 1] - rest) >= needed
         left = np.flatnonzero(by_length & by_position)
-        left = left[self._suffix_bound(own, own_rest[left], others[left], rest[left]) >= needed[left]]
+        at_most = self._suffix_bound(own, own_rest[left], others[left], rest[left])
+        left = left[at_most >= needed[left]]
         return others[left][self._suffix_overlap(own, others[left], rest[left]) >= needed[left]]
 
     def _prefix_matches(self, probe: int, prefix: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -72,9 +73,10 @@ class PrefixIndex:
     def _suffix_bound(
         self, own: np.ndarray, own_rest: np.ndarray, others: np.ndarray, rest: np.ndarray
     ) -> np.ndarray:
-        """Cut both suffixes at the same elements: no part overlaps by more than its shorter side."""
+        """Cut both suffixes at the same elements: a part overlaps by its shorter side at most."""
         pivots = np.arange(1, SUFFIX_PARTS) * len(own) // SUFFIX_PARTS
-        found = np.searchsorted(self.by_set_and_rank, others[:, None] * len(self.marked) + own[pivots])
+        wanted = others[:, None] * len(self.marked) + own[pivots]
+        found = np.searchsorted(self.by_set_and_rank, wanted)
         cuts = np.maximum(np.column_stack([rest, found, self.offsets[others + 1]]), rest[:, None])
         own_cuts = np.maximum(np.concatenate([[0], pivots, [len(own)]]), own_rest[:, None])
         return np.minimum(np.diff(cuts), np.diff(own_cuts)).sum(axis=1)

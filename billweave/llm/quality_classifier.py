@@ -99,13 +99,20 @@ def quality_score(text: Column | str, weights: np.ndarray) -> Column:
     return text_function(score, "double")(text)
 
 
-def score_documents(docs: DataFrame, weights: np.ndarray, threshold: float = THRESHOLD) -> DataFrame:
-    """For each row: ``doc_id``, ``score``, and ``predicted``, which is 1 from ``threshold`` on."""
+def score_documents(
+    docs: DataFrame, weights: np.ndarray, threshold: float = THRESHOLD
+) -> DataFrame:
+    """For each row: ``doc_id``, ``score``, and ``predicted``, which is 1 from ``threshold`` on.
+
+    Texts of any length are scored whole. Ids are only passed on, so they may be null or repeated.
+    """
     scored = docs.select("doc_id", quality_score("text", weights).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def drop_low_quality(docs: DataFrame, weights: np.ndarray, threshold: float = THRESHOLD) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, weights: np.ndarray, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows that score ``threshold`` or more, with all their columns."""
     return docs.where(quality_score("text", weights) >= threshold)
 

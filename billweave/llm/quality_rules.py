@@ -91,7 +91,8 @@ def fit_beta_prior(domains: DataFrame) -> BetaPrior:
     Each domain counts once, so the largest does not set the prior for all.
     """
     rate = F.col("failures") / F.col("n")
-    mean, variance, chance = domains.agg(F.avg(rate), F.var_pop(rate), F.avg(1 / F.col("n"))).first()
+    moments = domains.agg(F.avg(rate), F.var_pop(rate), F.avg(1 / F.col("n")))
+    mean, variance, chance = moments.first()
     weakest, strongest = PRIOR_STRENGTHS
     if not variance or chance == 1:
         return BetaPrior(mean or 0.0, strongest)

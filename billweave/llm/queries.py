@@ -110,7 +110,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_contamination(docs, read_corpus_table(spark, data_dir, "benchmark"))
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Every document's number of BPE tokens, and the digests of its ids and their decoded bytes."""
     ranks = read_ranks(vocabulary_path(RANK_FILE, tokenizer_dir))
     return round_trip(read_corpus_table(spark, data_dir, "documents"), ranks).select(

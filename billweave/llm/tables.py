@@ -29,7 +29,7 @@ def valid_text() -> Column:
 
 
 def packed(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_hash`` and the whole ``row``, whose column names now clash with nothing."""
+    """``doc_id``, ``text_hash`` and the whole ``row``, whose column names cannot clash."""
     return docs.select(doc_id(), text_hash(), F.struct("*").alias("row"))
 
 

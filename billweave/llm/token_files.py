@@ -84,7 +84,8 @@ def write_token_files(
     segments = spark.read.schema(_SEGMENT).parquet(f"{folder}/segments")
     sizes = segments.select("shard", F.explode("n_tokens").alias("n")).groupBy("shard").sum("n")
     shard, size = sizes.toArrow().sort_by("shard").columns
-    _write_small(spark, f"{folder}/shards", shard=shard, shard_start=offsets_of(size.to_numpy())[:-1])
+    starts = offsets_of(size.to_numpy())[:-1]
+    _write_small(spark, f"{folder}/shards", shard=shard, shard_start=starts)
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Finding and hashing the words of many texts at once.
 
-Words and n-grams are compared by 64-bit hashes. White space is the space and ``\\x09`` to ``\\x0D``.
+Words and n-grams are compared by 64-bit hashes. White space is U+0020 and U+0009 to U+000D.
 """
 
 import string
@@ -24,7 +24,7 @@ _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Words(NamedTuple):
-    """The words of several texts. ``starts`` and ``ends`` count bytes from the first text's start."""
+    """The words of several texts. ``starts`` and ``ends`` count bytes of ``data``."""
 
     data: np.ndarray
     text_offsets: np.ndarray

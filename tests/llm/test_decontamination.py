@@ -31,7 +31,8 @@ def test_the_randomised_svd_finds_the_leading_subspace(spark):
     texts = [text(prose(20, topic), prose(5, 50 + n)) for topic in range(4) for n in range(30)]
     idf = np.linspace(0, 3, TERMS, dtype=np.float32)
     passages = cut_passages(pa.array(texts))
-    rows = [np.bincount(passages.strips[s : s + 2].ravel(), None, TERMS) for s in passages.first_strip]
+    terms = [passages.strips[first : first + 2].ravel() for first in passages.first_strip]
+    rows = [np.bincount(passage, minlength=TERMS) for passage in terms]
     matrix = rows * idf / np.linalg.norm(rows * idf, axis=1, keepdims=True)
     weighted = documents(spark, texts).selectExpr("text", "1D AS weight")
     basis = right_singular_vectors(weighted, idf, 4)
@@ -57,7 +58,8 @@ def test_kinds_of_leaks_with_a_benchmark_in_several_blocks(spark, monkeypatch):
         **{odd: [] for odd in ODD_TEXTS},
     }
     items = [(n, text(words), "forty two" if n == 2 else None) for n, words in enumerate(ITEMS)]
-    benchmark = spark.createDataFrame([*items, items[0], (None, None, None), (9, "", "")], BENCHMARK)
+    items += [items[0], (None, None, None), (9, "", "")]
+    benchmark = spark.createDataFrame(items, BENCHMARK)
     rows = by_id(find_contamination(documents(spark, list(cases)), benchmark))
     assert [[leak[:2] for leak in rows[n].leaks] for n in range(len(cases))] == list(cases.values())
     assert all(row.contaminated == bool(row.leaks) for row in rows.values())

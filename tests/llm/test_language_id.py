@@ -95,6 +95,7 @@ def test_held_out_accuracy_from_text_alone(spark, data_root):
     docs = read_corpus_table(spark, f"{data_root}/sf0.01", "documents")
     unseen = docs.where(is_held_out())
     pages = unseen.selectExpr("doc_id AS page_id", "string(NULL) AS url", "text AS html")
-    found = by_id(identify_languages(pages, train_text_model(docs.where(~is_held_out()))), "page_id")
+    trained = train_text_model(docs.where(~is_held_out()))
+    found = by_id(identify_languages(pages, trained), "page_id")
     right = [found[row.doc_id].lang == row.lang for row in unseen.collect()]
     assert sum(right) >= 0.97 * len(right) > 100

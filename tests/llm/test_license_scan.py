@@ -18,7 +18,7 @@ BULLETED = "© Example Ltd\nAll rights reserved.\n" + re.sub(r"\d\. ", "- ", TEX
 CASES = {
     **{text: (name, [name]) for name, text in TEXTS.items()},
     REFORMATTED: ("MIT", ["MIT"]),
-    BULLETED.replace("COPYRIGHT HOLDER OR", "COPYRIGHT\nOWNER OR"): ("BSD-3-Clause", ["BSD-3-Clause"]),
+    BULLETED.replace(" HOLDER OR", "\nOWNER OR"): ("BSD-3-Clause", ["BSD-3-Clause"]),
     TEXTS["MIT"].replace("free of charge", "for a fee"): (None, []),
     TEXTS["MIT"] + "The Software shall not be sold.": (None, []),
     "Intro\nReleased under the MIT License.\nlicenced under CC BY-NC 4.0\nAll rights reserved": (
