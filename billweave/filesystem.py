@@ -1,6 +1,7 @@
 """The few file system questions that readers and writers ask, for any Hadoop-compatible store."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -22,10 +23,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return store.exists(location) and store.getFileStatus(location).isFile()
 
 
+def literal(path: str) -> str:
+    """A pattern that matches just this path, whatever characters it has."""
+    return re.sub(r"[{}\[\]*?\\]", r"\\\g<0>", path)
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match ``pattern``."""
-    literal_folder = re.sub(r"[{}\[\]*?\\]", r"\\\g<0>", folder)
-    store, location = _resolve(spark, f"{literal_folder}/{pattern}")
+    store, location = _resolve(spark, f"{literal(folder)}/{pattern}")
     return [status.getPath().toString() for status in store.globStatus(location) or []]
 
 
@@ -36,6 +41,22 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return store.makeQualified(location).toString()
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file."""
+    store, location = _resolve(spark, path)
+    with closing(store.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small UTF-8 file; empty if there is none."""
+    store, location = _resolve(spark, path)
+    if not store.exists(location):
+        return ""
+    with closing(store.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def remove_on_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a working folder that this run created removed when the application ends."""
     store, location = _resolve(spark, own_folder)

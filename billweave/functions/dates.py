@@ -82,6 +82,11 @@ def period_label(day: Column) -> Column:
     return F.date_format(day, "yyyy-MM")
 
 
+def month_name(day: Column) -> Column:
+    """A date's month as in ``August``."""
+    return F.date_format(day, "MMMM")
+
+
 def month_label(day: Column) -> Column:
     """A date's month as in ``August_2023``."""
     return F.date_format(day, "MMMM_yyyy")

@@ -17,6 +17,13 @@ def container_path(url: Column) -> Column:
     return F.when(url.rlike(_URL), F.btrim(F.regexp_extract(url, _URL, 2), F.lit("/")))
 
 
+def storage_path(directory: Column, name: Column) -> Column:
+    """A listed file as ``<host>/<path>/<name>``; null if a part is missing or ``..``."""
+    host = F.regexp_replace(F.regexp_extract(directory, _URL, 1), r"^.*@|:\d*$", "")
+    path = F.concat(host, F.lit("/"), container_path(directory), F.lit("/"), name)
+    return F.when(~path.rlike(r"(?:^|/)\.\.(?:/|\z)|/\.?\z"), path)
+
+
 def segment(path: Column, key: str) -> Column:
     """The value of the first ``key=value`` segment of a path; null when absent or empty."""
     without_query = F.regexp_extract(path, r"^[^?#]*", 0)

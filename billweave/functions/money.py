@@ -39,16 +39,35 @@ def prorate(amount: Column, part: Column, whole: Column) -> Column:
     """``amount * part / whole`` at two places, halves away from zero; null if ``whole`` is 0.
 
     Spark shortens the scale of wide products and quotients, which can turn a near half into an
-    exact half and move the result by a cent. Working in whole numbers avoids that. Only a
-    product beyond 10^18 takes Spark's own decimal arithmetic.
+    exact half and move the result by a cent. Working in whole numbers avoids that.
     """
 
     def units(value: Column) -> Column:
-        return (value.cast(TOTAL) * 10**AMOUNT.scale).try_cast(_WHOLE)
+        return (value.cast(TOTAL) * 10**AMOUNT.scale).cast(_WHOLE)
 
-    half_cents = F.try_multiply(units(whole), F.lit(_UNITS_PER_CENT // 2))
-    product = F.try_multiply(units(amount), units(part))
-    whole_half_cents = F.try_divide(product - F.try_mod(product, half_cents), half_cents)
-    return F.coalesce(
-        to_cents(whole_half_cents / 200), to_cents(F.try_divide(amount * part, whole))
+    factors, divisor = (units(amount), units(part)), F.nullif(units(whole), F.lit(0))
+    half_cent = F.lit(_UNITS_PER_CENT // 2)
+    half_cents = F.coalesce(
+        _quotient(F.try_multiply(*factors), F.try_multiply(divisor, half_cent)),
+        _quotient(_long_quotient(*factors, divisor), half_cent),
     )
+    return to_cents(half_cents / 200)
+
+
+def _quotient(dividend: Column, divisor: Column) -> Column:
+    """Whole-number division towards zero."""
+    return ((dividend - dividend % divisor) / divisor).cast(_WHOLE)
+
+
+def _long_quotient(first: Column, second: Column, divisor: Column) -> Column:
+    """:func:`_quotient` of a product too wide for a decimal, one digit of ``second`` at a time."""
+
+    def step(so_far: Column, digit: Column) -> Column:
+        carried = so_far["rest"] * 10 + F.when(second < 0, -first).otherwise(first) * digit
+        quotient = so_far["quotient"] * 10 + _quotient(carried, divisor)
+        return F.struct(quotient.alias("quotient"), (carried % divisor).alias("rest"))
+
+    zero = F.lit(0).try_cast(_WHOLE)
+    digits = F.split(F.abs(second).cast("string"), "").cast("array<int>")
+    start = F.struct(zero, zero).cast("struct<quotient: decimal(38,0), rest: decimal(38,0)>")
+    return F.aggregate(digits, start, step)["quotient"]

@@ -27,6 +27,8 @@ RECORD = "map<string,variant>"
 TEXT_RECORD = "map<string,string>"
 """A cheaper parsed object, whose values are text and whose numbers have passed through doubles."""
 
+_DIGITS = r"^(-?)(\d+)\.?(\d*)[eE]?([+-]?\d*)"
+_SEAL = "_seal"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NUMBER = r"^[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d{1,4})?\z"
 
@@ -43,13 +45,20 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 def parse_object(text: Column, ddl: str = RECORD) -> Column:
     """Parse text that is one whole JSON object into the struct or map ``ddl``, else null.
 
-    ``from_json`` stops at the first closing brace and ignores what follows. Parsing the text as
-    the first of two array elements makes it read to the end.
+    ``from_json`` stops at the first closing brace and ignores what follows. So the text is parsed
+    as the first of two array elements. The second holds the text's hash, which a text that closes
+    the array by itself cannot supply.
     """
-    elements = F.from_json(
-        F.concat(F.lit("["), text, F.lit(",null]")), f"array<{ddl}>", _STRICT_JSON
-    )
-    return bind(elements, lambda parsed: F.when(F.size(parsed) == 2, parsed[0]))
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
+    is_struct = ddl.startswith("struct<")
+    element = f"struct<{_SEAL}:string,{ddl.removeprefix('struct<')}" if is_struct else ddl
+
+    def unsealed(parsed: Column) -> Column:
+        is_whole = (F.size(parsed) == 2) & (F.get(parsed, 1)[_SEAL].cast("string") == seal)
+        return F.when(is_whole, parsed[0].dropFields(_SEAL) if is_struct else parsed[0])
+
+    return bind(F.from_json(sealed, f"array<{element}>", _STRICT_JSON), unsealed)
 
 
 def parse_declared(text: Column, keys: Iterable[str]) -> Column:
@@ -151,6 +160,24 @@ def string_value(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
+def plain_number(text: Column) -> Column:
+    """A number's digits without an exponent or needless zeros, as ``0.00015`` for ``1.50E-4``."""
+    sign, whole, fraction, exponent = (F.regexp_extract(text, _DIGITS, n) for n in range(1, 5))
+    shift = F.coalesce(exponent.try_cast("int"), F.lit(0))
+    zeros = F.repeat(F.lit("0"), F.abs(shift))
+    digits, point = F.concat(zeros, whole, fraction, zeros), F.abs(shift) + F.length(whole) + shift
+    spelled = F.concat(F.left(digits, point), F.lit("."), F.substr(digits, point + 1))
+    trimmed = F.regexp_replace(F.btrim(spelled, F.lit("0")), r"^\.", "0.")
+    plain = F.concat(F.when(trimmed != "0.", sign).otherwise(""), F.rtrim(trimmed, F.lit(".")))
+    return F.when(text.rlike(r"[eE]|\.\d*0\z"), plain).otherwise(text)
+
+
+def value_text(value: Column) -> Column:
+    """Any JSON value as text: a string unchanged, a number in plain digits, the rest as JSON."""
+    text = value.cast("string")
+    return F.when(json_type(value) == "number", bind(text, plain_number)).otherwise(text)
+
+
 def json_text(nested: Column) -> Column:
     """A struct, array or map as compact JSON that keeps its null members."""
     return F.to_json(nested, {"ignoreNullFields": "false"})

@@ -16,12 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billweave.functions.money import is_finite
-from billweave.runtime import materialize
+from billweave.runtime import collect_bounded, logger, materialize
+from billweave.schemas import MAX_FIELDS
 
 _SEED = 1
 _FINE_CENTRES_PER_SEGMENT = 8
 _FINE_ITERATIONS = 5
-_MAX_ITERATIONS = 50
 _TOLERANCE = 1e-3
 
 
@@ -37,7 +37,8 @@ def customer_profiles(usage: DataFrame) -> DataFrame:
         .groupBy("customerid", "metercategory")
         .agg(F.sum(cost).alias("cost"))
     )
-    catalogue = spend.agg(F.sort_array(F.collect_set("metercategory"))).scalar()
+    in_use = collect_bounded(spend.select("metercategory").distinct(), MAX_FIELDS, "categories")
+    catalogue = F.from_json(F.lit(json.dumps(sorted(name for (name,) in in_use))), "array<string>")
     customers = spend.groupBy("customerid").agg(
         F.sum("cost").alias("total_cost"),
         F.map_from_entries(F.collect_list(F.struct("metercategory", "cost"))).alias("costs"),
@@ -51,15 +52,20 @@ def customer_profiles(usage: DataFrame) -> DataFrame:
     )
 
 
-def segment_customers(usage: DataFrame, segments: int = 5) -> DataFrame:
-    """Each customer's ``segment``, and its ``distance`` to that segment's mean profile."""
+def segment_customers(usage: DataFrame, segments: int = 5, max_iterations: int = 50) -> DataFrame:
+    """Each customer's ``segment``, and its ``distance`` to that segment's mean profile.
+
+    If the segments still move after ``max_iterations``, a warning says so.
+    """
+    if max_iterations < 1:
+        raise ValueError("max_iterations must be positive")
     profiles = materialize(customer_profiles(usage))
     if profiles.isEmpty():
         return profiles.drop("profile").withColumns({"segment": F.lit(0), "distance": F.lit(0.0)})
 
     points = profiles.withColumn("features", array_to_vector("profile"))
     centres = _starting_centres(points, segments)
-    for _ in range(_MAX_ITERATIONS):
+    for _ in range(max_iterations):
         assigned = points.withColumn("segment", _nearest(centres))
         means = centres.copy()
         summary = assigned.groupBy("segment").agg(Summarizer.mean(F.col("features")))
@@ -68,6 +74,8 @@ def segment_customers(usage: DataFrame, segments: int = 5) -> DataFrame:
         if np.abs(means - centres).max() < _TOLERANCE:
             break
         centres = means
+    else:
+        logger.warning("the segments had not converged after %d iterations", max_iterations)
 
     distance = F.sqrt(_squared_distances(means)[F.col("segment")]).alias("distance")
     return assigned.select("customerid", "total_cost", "segment", distance)

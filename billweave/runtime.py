@@ -7,7 +7,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +16,7 @@ from billweave import filesystem
 logger = logging.getLogger("billweave")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+FINDINGS_SETTING = "spark.billweave.findings.dir"
 LOGGED_EXAMPLES = 10
 
 # This setting is also the least size of a split, and half a megabyte is 20,000 usage rows.
@@ -145,8 +146,26 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def report(findings: DataFrame, what: str) -> None:
-    """Log how many ``findings`` there are, if any, with a few examples."""
-    examples = findings.take(LOGGED_EXAMPLES)
-    count = findings.count() if len(examples) == LOGGED_EXAMPLES else len(examples)
-    if count:
-        logger.warning("%d %s, such as %s", count, what, [row.asDict() for row in examples])
+    """Log the ``findings``, if there are any.
+
+    More than a few are also written as JSON lines, all of them, to a folder that the log names. It
+    lies in ``FINDINGS_SETTING``, or else in the shared folder, and is never removed.
+    """
+    examples = [row.asDict() for row in findings.take(LOGGED_EXAMPLES + 1)]
+    if len(examples) > LOGGED_EXAMPLES:
+        spark = findings.sparkSession
+        parent = spark.conf.get(FINDINGS_SETTING, None) or shared_folder(spark)
+        folder = f"{parent}/{unique_name('findings')}"
+        findings.write.json(folder)
+        count = spark.read.text(folder).count()
+        logger.warning("%d %s, such as %s; all are listed in %s", count, what, examples, folder)
+    elif examples:
+        logger.warning("%d %s, such as %s", len(examples), what, examples)
+
+
+def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
+    """All of ``rows``, which are to shape a plan or a table. More than ``limit`` are an error."""
+    found = rows.limit(limit + 1).collect()
+    if len(found) > limit:
+        raise ValueError(f"there are more than {limit} {what}")
+    return found

@@ -13,6 +13,7 @@ from pyspark.sql.types import (
     DecimalType,
     DoubleType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -140,8 +141,15 @@ MANIFEST_FIELDS = {
     "blobs": ArrayType(StructType().add("name", TEXT).add("partitionValue", TEXT)),
 }
 
+MAX_FIELDS = 10_000
+"""The most names, of fields or of categories, that a job turns into columns."""
+
+_OTHER_VALUE = table_schema({"text_value": TEXT, "json_value": TEXT})
+
 INVOICES = table_schema({"src_pos": COUNT, **INVOICE_FIELDS})
 LINES = table_schema({"line_id": COUNT, "invoiceid": TEXT, **LINE_FIELDS})
+STORED_LINES = StructType([*LINES, StructField("other_fields", MapType(TEXT, _OTHER_VALUE))])
+"""Lines with their undeclared fields by key: a flat value as text, or a nested one as JSON."""
 USAGE = table_schema({**USAGE_FIELDS, "billing_month": DATE})
 LISTING_PAGES = table_schema({"page_no": COUNT, "fetched_at": TIMESTAMP, "body": TEXT})
 FETCH_PAGES = table_schema(

@@ -146,6 +146,8 @@ def test_fingerprints_follow_equality(spark):
 
 _amounts = st.one_of(
     st.decimals(-(10**8), 10**8, places=10),
+    st.decimals(10**9, 10**10, places=10),
+    st.decimals(-(10**10), -(10**9), places=10),
     st.sampled_from([Decimal(text) for text in ("0", "1", "3", "0.015", "0.0149999999", "-0.01")]),
 )
 
@@ -163,3 +165,29 @@ def test_prorating_equals_exact_fractions(spark, triples):
     frame = spark.createDataFrame(pa.table(columns, names=["amount", "part", "whole"]))
     results = frame.select(money.prorate(frame.amount, frame.part, frame.whole)).collect()
     assert [result for (result,) in results] == [exact(*triple) for triple in triples]
+
+
+def test_a_half_is_the_same_however_large_its_terms(spark):
+    amount = F.lit(Decimal("2000000000.0099999999"))
+    halves = [money.prorate(amount, F.lit(n), F.lit(2 * n)) for n in (1, 10**9, 10**18)]
+    assert tuple(spark.range(1).select(*halves).first()) == (Decimal("1000000000.00"),) * 3
+
+
+@pytest.mark.parametrize("ddl", [records.RECORD, records.TEXT_RECORD, "struct<a:string>"])
+def test_the_tail_of_an_array_is_no_object(spark, ddl):
+    tails = ['{"a":1},{"b":2}]', '{"a":1},null] x', '{"a":1},{"_seal":"0"}]', '{"a":1}]']
+    cases = {**dict.fromkeys(tails), '{"a":1}': "1", ' {"a":1, "_seal":[]} ': "1"}
+    assert_maps(spark, lambda text: records.parse_object(text, ddl)["a"].cast("string"), cases)
+
+
+def test_plain_numbers(spark):
+    cases = {
+        "1.50E-4": "0.00015",
+        "-1.0E30": "-1" + "0" * 30,
+        "1.25E1": "12.5",
+        "1200": "1200",
+        "-0.0": "0",
+        "0.10": "0.1",
+        None: None,
+    }
+    assert_maps(spark, records.plain_number, cases)

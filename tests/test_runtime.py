@@ -82,3 +82,11 @@ def test_a_stopped_upsert_leaves_the_old_table(spark, output):
 
     stored.upsert(pairs(spark, "('b', 2)"))
     assert rows_of(stored.read()) == [("a", 1), ("b", 2)]
+
+
+def test_a_numbered_batch_lists_no_earlier_ones(spark, output, monkeypatch):
+    monkeypatch.delattr(filesystem, "glob")
+    stored = KeyedTable(spark, output, PAIRS, ["key"], compact_every=2)
+    for batch in range(3):
+        stored.upsert(pairs(spark, f"('a', {batch})"), batch)
+    assert rows_of(stored.read(before=3)) == rows_of(stored.changes.last(before=3)) == [("a", 2)]
