@@ -61,12 +61,18 @@ def reconcile_usage_to_invoices(
 def customer_usage_margin(usage: DataFrame, lines: DataFrame) -> DataFrame:
     """What each customer's usage earns per month, and has earned up to that month.
 
-    A month that is not invoiced yet has no margin, and leaves the running one as it was.
+    A month is closed once any customer's usage of it, or of a later month, has been invoiced. Usage
+    that a closed month left unbilled is a loss. An open month has no margin, and leaves the running
+    one as it was.
     """
-    months = reconcile_usage_to_invoices(usage, lines, "customerid")
-    margin = F.when(F.col("invoiced").isNotNull(), F.col("diff"))
+    months = materialize(reconcile_usage_to_invoices(usage, lines, "customerid"))
+    last_closed = months.where(F.col("status") == "both").agg(F.max("billing_month")).scalar()
+    margin = F.when(
+        F.col("invoiced").isNotNull() | (F.col("billing_month") <= F.col("last_closed")),
+        F.col("diff"),
+    )
     so_far = Window.partitionBy("customerid").orderBy("billing_month")
-    return months.select(
+    return months.withColumn("last_closed", last_closed).select(
         "billing_month",
         "customerid",
         "usage_cost",

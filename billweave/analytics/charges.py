@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from billweave.functions.dates import leading_date, month_start
 from billweave.functions.money import prorate, to_cents
 from billweave.operators import lines as line_ops
-from billweave.operators.joins import join_lookup, with_group_totals
+from billweave.operators.joins import join_lookup, salted_join, with_group_totals
 from billweave.schemas import SUBTOTAL
 
 # Two lines that agree in all of these bill the same charge.
@@ -75,8 +75,8 @@ def find_overlapping_charges(lines: DataFrame) -> DataFrame:
 
     Two spans overlap exactly when one contains the other's first day. So each span first finds
     the start days within it, month by month, and only then meets the lines that start on those
-    days. Lines that do not overlap are never paired, and the lines of one crowded start day are
-    cut into slices that join separately.
+    days. Lines that do not overlap are never paired, the spans of one crowded month are salted,
+    and the lines of one crowded start day are cut into slices that join separately.
     """
     product = ["subscriptionid", "skuname"]
     recurring = lines.where(line_ops.is_recurring()).dropna(subset=product)
@@ -100,9 +100,9 @@ def find_overlapping_charges(lines: DataFrame) -> DataFrame:
         starts_later = F.col("overlap_start") > F.col("first_day")
         return starts_later | (F.col(line_id) > F.col("line_id"))
 
+    months = line_ops.per_service_month(spans)
     pairs = (
-        line_ops.per_service_month(spans)
-        .join(starts.hint("merge"), [*product, "service_month"])
+        salted_join(months, starts, *product, "service_month", spread_by="line_id")
         .where(F.col("overlap_start").between(F.col("first_day"), F.col("last_day")))
         .where(follows_span("greatest_id"))
         .join(starters.hint("merge"), start)

@@ -1,5 +1,6 @@
 """Audits of raw response pages."""
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -10,8 +11,8 @@ from billweave.functions.usage import non_empty
 from billweave.operators import pages as page_ops
 from billweave.operators.frames import union_by_name
 from billweave.operators.joins import join_lookup
-from billweave.runtime import materialize
-from billweave.schemas import LINE_FIELDS
+from billweave.runtime import collect_bounded, materialize
+from billweave.schemas import LINE_FIELDS, MAX_FIELDS
 
 
 def infer_line_schema(landings: DataFrame) -> DataFrame:
@@ -30,12 +31,12 @@ def infer_line_schema(landings: DataFrame) -> DataFrame:
             F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("items"),
         )
     )
-    all_fields = tallies.agg(F.collect_set("field_name")).scalar()
+    names = collect_bounded(tallies.select("field_name").dropna().distinct(), MAX_FIELDS, "fields")
+    all_fields = F.from_json(F.lit(json.dumps([name for (name,) in names])), "array<string>")
     grid = (
         tallies.groupBy("invoiceid")
         .agg(F.sum("items").alias("item_count"))
-        .withColumn("field_name", all_fields)
-        .withColumn("field_name", F.explode("field_name"))
+        .withColumn("field_name", F.explode(all_fields))
     )
     seen = tallies.groupBy("invoiceid", "field_name").agg(
         F.sum("members").alias("present_count"),
@@ -52,11 +53,11 @@ def diff_refetched_lines(lines: DataFrame, landings: DataFrame) -> DataFrame:
     One row per distinct line of a completely refetched invoice whose ``stored_copies`` and
     ``refetched_copies`` differ. A corrected line shows twice, as it was and as it is now.
     """
-    checked = page_ops.keep_with_headers(page_ops.latest_landings(landings))
+    checked = page_ops.latest_headers(landings)
     pages = page_ops.with_chain(checked, page_ops.chain_ends(checked))
     arrived = materialize(page_ops.fetched_invoices(pages).where("complete").select("invoiceid"))
 
-    followed = page_ops.followed_pages_of(pages, arrived)
+    followed = page_ops.followed_pages_of(landings, pages, arrived)
     refetched = page_ops.typed_items(followed, LINE_FIELDS, "invoiceid")
     stored = join_lookup(lines, arrived, "invoiceid", spread_by="line_id")
     is_stored = F.col("line_id").isNotNull()

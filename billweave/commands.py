@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from billweave import periods
+from billweave import filesystem, periods
 from billweave.jobs import (
     backfills,
     export_files,
@@ -19,11 +19,13 @@ from billweave.jobs import (
     usage_loads,
     usage_upkeep,
 )
-from billweave.jobs.reconciliation import publish_reconciliation
+from billweave.jobs.reconciliation import publish_invoice_pairs, publish_reconciliation
+from billweave.jobs.statements import publish_customer_statements
 from billweave.jobs.usage_staging import UsageStaging
 from billweave.jobs.user_sql import run_statements
 from billweave.operators import reconcile as reconcile_ops
 from billweave.operators.frames import require_rows
+from billweave.operators.lines import with_other_fields_as_columns
 from billweave.plans.catalog import all_plans
 from billweave.sinks import partitioned
 from billweave.sinks.datasets import write_csv, write_parquet
@@ -39,14 +41,13 @@ COMMANDS: dict[str, Callable] = {}
 
 OPTION_HELP = {
     "all_matches": "take every invoice of the month, not only the first listed",
-    "all_fields_from": "landing folder of line pages to export, with their undeclared fields too",
+    "all_fields_from": "landing folder of line pages to export from, instead of the stored lines",
     "currency": "currency code of the exports, such as INR",
     "cutoff": "first period start to include, as yyyy-MM-dd",
     "data": "folder of the billing tables",
     "earlier": "the earlier period, as yyyy-MM",
     "every": "keep running at this interval, such as '10 minutes'; without it, stop when done",
     "files": "landing folder of the gzipped export files",
-    "invoice_table": "folder of the stored invoice table",
     "journal": "folder in which repairs are recorded; use the same one for every run",
     "landed": "landing folder of the response pages",
     "later": "the later period, as yyyy-MM",
@@ -59,9 +60,12 @@ OPTION_HELP = {
     "name_start": "literal, case-sensitive start of the customer's name",
     "once": "stop when the landed manifests are used up, instead of running hourly",
     "output": "folder to write to",
+    "pairs": "invoices to compare, each pair as EARLIER_ID,LATER_ID",
     "parameters": "JSON object with the plan's parameters, or the values of SQL's :name markers",
+    "replies": "landing folder of the status replies that hold the manifests",
     "run_date": "date to run as, as yyyy-MM-dd; today by default",
     "statements": "SQL files, run in order; each result is named after its file",
+    "storage": "folder that mirrors the object store, as <host>/<path>/<file name>",
     "table": "name of the table in Spark's catalog",
 }
 
@@ -91,7 +95,7 @@ def load_pages(
     """
     listing = ingestion.load_listing(pages.read_listing_pages(spark, listing_pages))
     write_parquet(require_rows(listing, "the listing"), tables.table_path(data, "invoices"))
-    lines = partitioned.line_table(spark, table, tables.table_path(data, "invoice_lines"))
+    lines = _line_table(spark, table, data)
     return month_end.merge_refetched_invoices(lines, pages.read_fetch_pages(spark, landed))
 
 
@@ -102,6 +106,16 @@ def reconcile(spark: SparkSession, data: str, earlier: str, later: str, output:
     return publish_reconciliation(listing, lines, earlier, later, output).header
 
 
+@command
+def reconcile_invoices(
+    spark: SparkSession, data: str, pairs: Sequence[str], output: str
+) -> DataFrame:
+    """Write the customer reconciliation of pairs of invoices, and show their control totals."""
+    chosen = spark.createDataFrame([pair.split(",") for pair in pairs], "prev string, curr string")
+    lines = tables.read_table(spark, data, "invoice_lines")
+    return publish_invoice_pairs(chosen, lines, output).header
+
+
 @command
 def drilldown(
     spark: SparkSession, data: str, earlier: str, later: str, name_start: str, output: str = ""
@@ -215,20 +229,41 @@ def close_month(
     month: str,
     listing_pages: str,
     landed: str,
-    invoice_table: str,
-    table: str,
+    data: str,
     output: str,
-    location: str | None = None,
+    table: str = "invoice_lines",
 ) -> DataFrame:
-    """Update the stored invoices and lines from landed pages, then reconcile the month."""
-    return month_end.close_billing_month(
+    """Merge landed pages into the invoices and invoice_lines tables, then reconcile the month."""
+    listing_path = tables.table_path(data, "invoices")
+    invoices = month_end.invoice_table(spark, f"{data}/_invoice_changes")
+    if filesystem.exists(spark, listing_path):
+        month_end.upsert_invoices(invoices, tables.read_table(spark, data, "invoices"))
+    closed = month_end.close_billing_month(
         month,
         pages.read_listing_pages(spark, listing_pages),
         pages.read_fetch_pages(spark, landed),
-        month_end.invoice_table(spark, invoice_table),
-        partitioned.line_table(spark, table, location),
+        invoices,
+        _line_table(spark, table, data),
         output,
-    ).header
+    )
+    write_parquet(invoices.read(), listing_path)
+    return closed.header
+
+
+@command
+def load_and_export(
+    spark: SparkSession, landed: str, data: str, output: str, table: str = "invoice_lines"
+) -> DataFrame:
+    """Store the completely fetched invoices with all their fields, and export each as CSV."""
+    landings = pages.read_fetch_pages(spark, landed)
+    return month_end.load_and_export_invoices(_line_table(spark, table, data), landings, output)
+
+
+@command
+def publish_statements(spark: SparkSession, data: str, month: str, output: str) -> None:
+    """Write each customer's charges of a month, with metered ones broken down by resource."""
+    usage = tables.read_table(spark, data, "daily_usage")
+    publish_customer_statements(*tables.read_invoicing(spark, data), usage, month, output)
 
 
 # Usage
@@ -242,10 +277,27 @@ def refresh_usage(
     currency: str,
     table: str,
     location: str | None = None,
+    month: str | None = None,
 ) -> DataFrame:
-    """Replace each month of the usage table with its newest sound export."""
+    """Replace each month of the usage table, or one, with its newest sound export."""
     target = partitioned.usage_table(spark, table, location)
-    load = usage_loads.refresh_usage(*_landed_exports(spark, manifests, files), currency, target)
+    landed = _landed_exports(spark, manifests, files)
+    return _loaded_exports(usage_loads.refresh_usage(*landed, currency, target, month))
+
+
+@command
+def load_export(
+    spark: SparkSession,
+    replies: str,
+    storage: str,
+    currency: str,
+    table: str,
+    location: str | None = None,
+    month: str | None = None,
+) -> DataFrame:
+    """Refresh the usage table from status replies, reading the files where those say they lie."""
+    target = partitioned.usage_table(spark, table, location)
+    load = usage_loads.load_delivered_export(spark, replies, storage, month, currency, target)
     return _loaded_exports(load)
 
 
@@ -339,7 +391,8 @@ def stream_usage(
     """Keep a usage table current, per month and currency, as manifests arrive."""
     target = partitioned.usage_table_by_currency(spark, table, location)
     refresh = UsageRefresh(target, lambda: exports.read_export_files(spark, files), output)
-    return refresh.start(exports.stream_manifests(spark, manifests), every)
+    arrivals = exports.stream_file_arrivals(spark, files)
+    return refresh.start(exports.stream_manifests(spark, manifests), arrivals, every)
 
 
 @command
@@ -424,13 +477,18 @@ def plan(
 
 def _to_export(spark: SparkSession, data: str, landed: str | None) -> tuple[DataFrame, DataFrame]:
     if landed is None:
-        return tables.read_invoicing(spark, data)
-    lines = ingestion.lines_with_all_fields(pages.read_fetch_pages(spark, landed))
+        lines = with_other_fields_as_columns(tables.read_stored_lines(spark, data))
+    else:
+        lines = ingestion.lines_with_all_fields(pages.read_fetch_pages(spark, landed))
     return tables.read_table(spark, data, "invoices"), lines
 
 
+def _line_table(spark: SparkSession, table: str, data: str) -> partitioned.PartitionedTable:
+    return partitioned.line_table(spark, table, tables.table_path(data, "invoice_lines"))
+
+
 def _loaded_exports(load: usage_loads.UsageLoad) -> DataFrame:
-    if load.loaded.isEmpty():
+    if load.loaded.isEmpty() and not load.is_current:
         raise SystemExit("nothing was loaded")
     return load.loaded.select("billing_month", "export_id", "row_count")
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from billweave.functions.locations import safe_name
 from billweave.operators import invoices
 from billweave.operators import lines as line_ops
-from billweave.runtime import logger, materialize, report
+from billweave.runtime import materialize, report
 from billweave.sinks.datasets import write_csv, write_parquet
 from billweave.sinks.partitioned import with_invoice_partition
 
@@ -77,8 +77,7 @@ def split_by_charge_month(
         .groupBy(F.col("invoiceid").alias("id"))
         .agg(F.count("*").alias("bad_lines"), F.min("chargestartdate").alias("example"))
     )
-    for finding in refused.toLocalIterator():
-        logger.error("refused invoice %r: %d unreadable charge dates, such as %r", *finding)
+    report(refused, "refused invoices with unreadable charge dates")
 
     accepted = invoices.lines_of(dated, chosen.join(refused, "id", "left_anti"))
     by_month = line_ops.with_charge_month(line_ops.default_subscription_dates(accepted))

@@ -18,6 +18,7 @@ from billweave.sources.files import read_text
 
 COPY_DATASET = "newest_export"
 
+_FILE = ("file_key", *exports.FILE_NAME)
 _COPY_LAYOUT = table_schema({"value": TEXT, "export": TEXT})
 
 
@@ -28,54 +29,52 @@ class Quarantine(NamedTuple):
     files: DataFrame
 
 
-def conform_usage_records(
-    spark: SparkSession, folder: str, month: str, currency: str, *, numbered: bool = False
-) -> DataFrame:
+def conform_usage_records(spark: SparkSession, folder: str, month: str, currency: str) -> DataFrame:
     """Read every landed file of one ``yyyy-MM`` month and currency into the usage columns.
 
-    Unlike a load, this salvages what it can: a value that does not fit becomes null, and only
-    lines that are no JSON object are skipped. Their number is logged.
+    Each record comes with its file and ``line_no``. Unlike a load, this salvages what it can: a
+    value that does not fit becomes null, and only lines that are no JSON object are skipped. Their
+    number is logged.
     """
     billing_month = periods.first_day(month)
-    in_scope = landed.read_month_files(spark, folder, month, currency)
-    records = usage.parse_lines(landed.with_line_ids(in_scope, numbered=numbered))
+    records = usage.parse_lines(landed.read_placed_lines(spark, folder, month, currency))
     typed = materialize(records.drop("line_text"))
     is_skipped = F.col("reason").isin(*usage.NOT_AN_OBJECT).eqNullSafe(True)
     if skipped := typed.where(is_skipped).count():
         logger.warning("skipped %d lines that are no JSON object", skipped)
-    salvaged = stamp_billing_month(typed.where(~is_skipped), billing_month)
-    return salvaged.select("line_id", *USAGE.names)
+    salvaged = stamp_billing_month(_located(typed.where(~is_skipped), typed, folder), billing_month)
+    return salvaged.select(*_FILE, "line_no", *USAGE.names)
 
 
-def quarantine_export_lines(
-    spark: SparkSession, folder: str, output: str, *, numbered: bool = False
-) -> Quarantine:
+def quarantine_export_lines(spark: SparkSession, folder: str, output: str) -> Quarantine:
     """Check every landed line, and write ``<output>/bad_lines`` and ``<output>/file_counts``.
 
-    The files are parsed once, and of a good line only its file is kept.
+    The files are parsed once, and of a good line only its place is kept.
     """
-    lines = landed.with_line_ids(landed.read_export_files(spark, folder), numbered=numbered)
     is_bad = F.col("reason").isNotNull()
-    evidence = [F.when(is_bad, F.col(name)).alias(name) for name in ("line_id", "line_text")]
-    parsed = usage.parse_lines(lines, text_keys=())
-    checked = materialize(parsed.select("file_key", "reason", "field_name", *evidence))
-    index = landed.read_file_index(spark, folder)
-    named = join_lookup(checked, index, "file_key", spread_by="line_text", how="left")
-
-    file = ["file_key", *exports.FILE_NAME]
-    bad_lines = named.where(is_bad).select("line_id", *file, "line_text", "reason", "field_name")
+    evidence = F.when(is_bad, F.col("line_text")).alias("line_text")
+    parsed = usage.parse_lines(landed.read_placed_lines(spark, folder), text_keys=())
+    checked = materialize(parsed.select("file_key", "place", "reason", "field_name", evidence))
+
+    bad_lines = _located(checked.where(is_bad), checked, folder)
     files = (
         checked.groupBy("file_key")
         .agg(F.count_if(~is_bad).alias("accepted"), F.count_if(is_bad).alias("rejected"))
-        .join(index, "file_key", "left")
-        .select(*file, "accepted", "rejected")
+        .join(landed.read_file_index(spark, folder), "file_key", "left")
     )
+    findings = [*_FILE, "line_no", "line_text", "reason", "field_name"]
     return Quarantine(
-        write_parquet(bad_lines, f"{output}/bad_lines"),
-        write_parquet(files, f"{output}/file_counts"),
+        write_parquet(bad_lines.select(*findings), f"{output}/bad_lines"),
+        write_parquet(files.select(*_FILE, "accepted", "rejected"), f"{output}/file_counts"),
     )
 
 
+def _located(chosen: DataFrame, stored: DataFrame, folder: str) -> DataFrame:
+    numbered = landed.with_line_numbers(chosen, stored)
+    index = landed.read_file_index(chosen.sparkSession, folder)
+    return join_lookup(numbered, index, "file_key", spread_by="line_no", how="left")
+
+
 def snapshot_latest_export(
     manifests: DataFrame, lines: DataFrame, currency: str, output: str
 ) -> DataFrame:
@@ -84,7 +83,9 @@ def snapshot_latest_export(
     When there is no such export the previous copy stays.
     """
     candidates = exports.distinct_exports(manifests).where(F.col("currency") == currency)
-    assessed = exports.assess_newest_first(candidates, lines, ["currency"], exports.count_files)
+    assessed = exports.assess_newest_first(
+        candidates, lambda some: exports.count_files(exports.lines_of(lines, some)), ["currency"]
+    )
     latest = exports.newest(assessed.where(exports.is_usable()))
     if latest.isEmpty():
         logger.warning("no %s export has fully landed; keeping the previous copy", currency)

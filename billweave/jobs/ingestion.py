@@ -17,11 +17,9 @@ LISTING_VIEW = "invoice_listing"
 
 
 def check_pages(pages: DataFrame) -> DataFrame:
-    """Read the pages once, add their headers and report the unreadable ones."""
-    checked = page_ops.keep_with_headers(pages)
-    unreadable = checked.where(~page_ops.is_readable()).select(*pages.columns).drop("body")
-    report(unreadable, "unreadable pages")
-    return checked
+    """Report the unreadable pages, and pass all on. An unreadable page has no items."""
+    report_unreadable(page_ops.with_page_header(pages))
+    return pages
 
 
 def check_fetch_pages(landings: DataFrame) -> DataFrame:
@@ -29,6 +27,19 @@ def check_fetch_pages(landings: DataFrame) -> DataFrame:
     return check_pages(page_ops.latest_landings(landings))
 
 
+def follow_fetches(landings: DataFrame) -> DataFrame:
+    """Each page's header and place in its fetch, without its body. Unreadable ones are reported."""
+    headers = page_ops.latest_headers(landings)
+    report_unreadable(headers)
+    return page_ops.with_chain(headers, page_ops.chain_ends(headers))
+
+
+def report_unreadable(headers: DataFrame) -> None:
+    """Report the pages whose header shows that they must be fetched again."""
+    unreadable = headers.where(~page_ops.is_readable())
+    report(unreadable.drop("body", "item_count", "is_last"), "unreadable pages")
+
+
 def load_listing(pages: DataFrame) -> DataFrame:
     """Every record of the listing pages, numbered by ``src_pos`` in the order received."""
     records = page_ops.typed_items(check_pages(pages), INVOICE_FIELDS, "page_no", "item_pos")
@@ -66,11 +77,10 @@ def lines_with_all_fields(landings: DataFrame) -> DataFrame:
     The declared columns are followed by one text column per undeclared key. Its name is the key
     in lower case, with ``_`` for each character that is no letter or digit.
     """
-    checked = check_fetch_pages(landings)
-    pages = page_ops.with_chain(checked, page_ops.chain_ends(checked))
+    pages = follow_fetches(landings)
     fetched = page_ops.fetched_invoices(pages)
     report(fetched.where("NOT complete").select("invoiceid"), "invoices left out for missing pages")
-    arrived = page_ops.followed_pages_of(pages, fetched.where("complete"))
+    arrived = page_ops.followed_pages_of(landings, pages, fetched.where("complete"))
 
     spellings: dict[str, list[Column]] = {}
     for key in page_ops.discover_fields(page_ops.page_items(arrived)):

@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billweave import periods
-from billweave.jobs.ingestion import check_fetch_pages, load_listing
+from billweave.jobs.ingestion import follow_fetches, load_listing
 from billweave.jobs.reconciliation import Reconciliation, publish_reconciliation
 from billweave.operators import pages as page_ops
 from billweave.operators.invoices import current_records, invoice_totals
 from billweave.operators.joins import join_lookup
+from billweave.operators.lines import drop_descriptive_fields, with_other_fields_as_columns
 from billweave.runtime import materialize, report
-from billweave.schemas import INVOICES, LINE_FIELDS, TOTAL
+from billweave.schemas import INVOICES, STORED_LINES, TOTAL
 from billweave.sinks.batches import KeyedTable
+from billweave.sinks.datasets import write_csv
 from billweave.sinks.partitioned import PartitionedTable, with_invoice_partition
 
 
@@ -41,29 +43,43 @@ def upsert_invoices(table: KeyedTable, listing: DataFrame) -> DataFrame:
 def merge_refetched_invoices(table: PartitionedTable, landings: DataFrame) -> DataFrame:
     """Replace the stored lines of every invoice whose fetches have all arrived in full.
 
-    An invoice with an incomplete fetch is held: its stored lines stay. Only the partitions of
-    replaced invoices are written, and from the pages alone, so a rerun after a stop arrives at
-    the same table. Returns each fetched invoice's ``outcome``: ``replaced``, ``inserted`` or
-    ``held``.
+    Lines keep their undeclared fields. An invoice with an incomplete fetch is held: its stored
+    lines stay. Only the partitions of replaced invoices are written, and from the pages alone, so
+    a rerun after a stop arrives at the same table. Returns each fetched invoice's ``outcome``:
+    ``replaced``, ``inserted`` or ``held``.
     """
     table.create_if_absent()
-    checked = check_fetch_pages(landings)
-    pages = page_ops.with_chain(checked, page_ops.chain_ends(checked))
+    pages = follow_fetches(landings)
     fetched = materialize(_with_outcome(page_ops.fetched_invoices(pages), table))
     report(fetched.where(~F.col("complete")).select("invoiceid"), "invoices held for missing pages")
 
     ready = fetched.where("complete")
-    arrived = page_ops.followed_pages_of(pages, ready)
-    lines = page_ops.typed_items(arrived, LINE_FIELDS, page_ops.line_id(), "invoiceid")
+    lines = page_ops.stored_lines(page_ops.followed_pages_of(landings, pages, ready))
     table.replace_partitions(with_invoice_partition(lines))
 
     # An invoice that came back without any line has written no partition to replace its old one.
     emptied = ready.where((F.col("item_count") == 0) & (F.col("outcome") == "replaced"))
-    for row in with_invoice_partition(emptied).select("invoice").collect():
+    for row in with_invoice_partition(emptied).select("invoice").toLocalIterator():
         table.clear_partition(row["invoice"])
     return fetched.select("invoiceid", "outcome")
 
 
+def load_and_export_invoices(
+    table: PartitionedTable, landings: DataFrame, output: str
+) -> DataFrame:
+    """Merge the landed invoices, then export those from the table to ``<output>/invoice=<id>``.
+
+    The CSV has a column for every field, declared or not, but the descriptive ones. Returns each
+    fetched invoice's outcome.
+    """
+    outcomes = merge_refetched_invoices(table, landings)
+    loaded = with_invoice_partition(outcomes.where(F.col("outcome") != "held")).select("invoice")
+    stored = join_lookup(table.read(), loaded, "invoice", spread_by="line_id")
+    lines = with_other_fields_as_columns(stored.select(*STORED_LINES.names))
+    write_csv(with_invoice_partition(drop_descriptive_fields(lines)), output, ["invoice"])
+    return outcomes
+
+
 def summarize_merge(table: PartitionedTable, outcomes: DataFrame) -> DataFrame:
     """Every stored or fetched invoice with its outcome and the lines that the table now holds."""
     stored = invoice_totals(table.read()).withColumnRenamed("id", "invoiceid")

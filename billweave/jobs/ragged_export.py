@@ -40,7 +40,7 @@ def consolidate_ragged_pages(landings: DataFrame, output: str) -> RaggedExport:
     export = RaggedExport(
         f"{output}/{CONSOLIDATED_DATASET}",
         [_INVOICE_FIELD, *keys],
-        [key for key in keys if fields[key] & {"array", "object"}],
+        [key for key in keys if fields[key].json_types & {"array", "object"}],
     )
     cells = [F.col("item")[key].cast("string") for key in keys]
     # Keys that differ only in case are different fields.

@@ -1,4 +1,4 @@
-"""Publishing the two-period customer reconciliation."""
+"""Publishing the customer reconciliation of two periods, or of pairs of invoices."""
 
 from typing import NamedTuple
 
@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame
 from billweave.operators import reconcile
 from billweave.runtime import materialize
 from billweave.sinks.datasets import write_csv
+from billweave.sinks.partitioned import invoice_folder
 
 DETAIL_DATASET = "recon_line_items"
 HEADER_DATASET = "recon_header"
+PAIR_DETAIL_DATASET = "pair_line_items"
+PAIR_HEADER_DATASET = "pair_header"
 
 
 class Reconciliation(NamedTuple):
@@ -36,3 +39,17 @@ def publish_reconciliation(
 def publish_header(detail: DataFrame, output: str) -> DataFrame:
     """Write a reconciliation's control totals as CSV, replacing the last ones."""
     return write_csv(reconcile.control_totals(detail), f"{output}/{HEADER_DATASET}")
+
+
+def publish_invoice_pairs(pairs: DataFrame, lines: DataFrame, output: str) -> Reconciliation:
+    """Compare invoices by id, whatever their periods; ``pairs`` has the earlier and the later id.
+
+    Each pair has a folder ``prev=<id>/curr=<id>`` in both CSV datasets, which a rerun replaces.
+    """
+    customers = materialize(reconcile.compare_invoice_pairs(pairs, lines))
+    header = reconcile.control_totals(customers, *reconcile.PAIR)
+    folders = dict(zip(["prev", "curr"], map(invoice_folder, reconcile.PAIR), strict=True))
+    detail = reconcile.largest_fall_first(customers.withColumns(folders), *folders)
+    write_csv(detail, f"{output}/{PAIR_DETAIL_DATASET}", list(folders))
+    write_csv(header.withColumns(folders), f"{output}/{PAIR_HEADER_DATASET}", list(folders))
+    return Reconciliation(detail.drop(*folders), header)

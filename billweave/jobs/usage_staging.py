@@ -6,23 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, MapType
 
-from billweave.jobs.ingestion import check_fetch_pages
+from billweave.jobs.ingestion import report_unreadable
 from billweave.operators import pages as page_ops
 from billweave.operators.lines import stamp_billing_month
+from billweave.operators.sequences import latest_by
 from billweave.runtime import materialize, report, spread
 from billweave.schemas import COUNT, DATE, TEXT, USAGE_FIELDS, table_schema
 from billweave.sinks.batches import BatchLog
 
-_ORIGIN = {
-    "page_id": COUNT,
-    "fetch_id": COUNT,
-    "page_no": COUNT,
-    "item_pos": IntegerType(),
-    "invoiceid": TEXT,
-}
+_PAGE_IDS = {"page_id": COUNT, "fetch_id": COUNT, "page_no": COUNT}
+_ORIGIN = {**_PAGE_IDS, "item_pos": IntegerType(), "invoiceid": TEXT}
 _RECORDS = table_schema(
     {**_ORIGIN, **USAGE_FIELDS, "other_fields": MapType(TEXT, TEXT), "billing_month": DATE}
 )
+_HEADERS = table_schema(
+    {**_PAGE_IDS, "invoiceid": TEXT, "item_count": IntegerType(), "is_last": BooleanType()}
+)
 _FOLLOWED = table_schema({"page_id": COUNT, "complete": BooleanType()})
 
 
@@ -34,23 +33,32 @@ class UsageStaging:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._headers = BatchLog(spark, f"{folder}/page_headers", _HEADERS)
         self._records = BatchLog(spark, f"{folder}/records", _RECORDS)
         self._followed = BatchLog(spark, f"{folder}/followed_pages", _FOLLOWED)
 
     def stage(self, landings: DataFrame, billing_month: date) -> DataFrame:
         """Follow each fetch as far as it leads, and append the pages that are not staged yet.
 
-        ``landings`` are all pages landed so far. Undeclared fields are kept in
+        ``landings`` are all pages landed so far. Only the bodies of new ones are opened, and of
+        those that a page that was missing now leads to. Undeclared fields are kept in
         ``other_fields``. Returns the incomplete fetches, with the page at which each ends.
         """
-        pages = check_fetch_pages(landings)
+        unseen = landings
+        if self._headers.batches():
+            new_ids = landings.select("page_id").join(self._headers.read(), "page_id", "left_anti")
+            unseen = page_ops.only_pages(landings, new_ids)
+        self._headers.append(page_ops.with_page_header(spread(unseen)))
+        pages = materialize(latest_by(self._headers.read().drop("batch"), page_ops.PAGE, "page_id"))
+        report_unreadable(pages)
         ends = materialize(page_ops.chain_ends(pages))
         incomplete = ends.where(F.col("status") != "complete")
         report(incomplete, "incomplete usage fetches")
 
-        followed = page_ops.with_chain(spread(pages), ends).where("followed")
+        followed = page_ops.with_chain(pages, ends).where("followed")
         staged = self._records.read().select("page_id").distinct()
-        new = followed.join(staged, "page_id", "left_anti")
+        due = followed.where(F.col("item_count") > 0).join(staged, "page_id", "left_anti")
+        new = spread(page_ops.only_pages(landings, due))
         declared = list(page_ops.BILLED_USAGE_FIELDS)
         others = F.map_filter("item", lambda key, _: ~key.isin(declared)).alias("other_fields")
         records = page_ops.typed_items(new, page_ops.BILLED_USAGE_FIELDS, *_ORIGIN, others)

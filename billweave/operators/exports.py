@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from billweave.functions import locations
 from billweave.functions.usage import non_empty
-from billweave.operators import usage
 from billweave.operators.frames import union_by_name
 from billweave.operators.joins import join_lookup
 from billweave.operators.sequences import latest_by
@@ -102,9 +101,9 @@ def count_files(lines: DataFrame) -> DataFrame:
     return with_file_key(lines.groupBy(*FILE_NAME).agg(*measures))
 
 
-def check_files(lines: DataFrame) -> DataFrame:
+def check_files(parsed_lines: DataFrame) -> DataFrame:
     """Each file's ``line_count``, and the ``bad_lines`` among them that cannot be loaded."""
-    files = usage.parse_lines(lines, text_keys=()).groupBy("file_key")
+    files = parsed_lines.groupBy("file_key")
     return files.agg(F.count("*").alias("line_count"), F.count("reason").alias("bad_lines"))
 
 
@@ -150,16 +149,14 @@ def newest(exports: DataFrame) -> DataFrame:
 
 
 def assess_newest_first(
-    exports: DataFrame,
-    lines: DataFrame,
-    scope: Sequence[str] = SCOPE,
-    inspect_files: Callable[[DataFrame], DataFrame] = check_files,
+    exports: DataFrame, inspect: Callable[[DataFrame], DataFrame], scope: Sequence[str] = SCOPE
 ) -> DataFrame:
     """Assess exports, newest first, until each ``scope`` has a usable one or none is left.
 
     Hourly snapshots make a month's exports hundreds of times its size, and nearly always the
     newest is sound. So each pass goes further back only where it must, and the files of
-    older exports are never read. The result holds the exports that were assessed.
+    older exports are never read. ``inspect`` counts or checks the files of some exports. The
+    result holds the exports that were assessed.
     """
     newest_first = Window.partitionBy(*scope).orderBy(*map(F.desc, AGE_ORDER))
     ranked = materialize(exports.withColumn("_rank", F.row_number().over(newest_first)))
@@ -167,7 +164,7 @@ def assess_newest_first(
     waiting, horizon = ranked, 1
     while True:
         candidates = waiting.where(F.col("_rank") <= horizon).drop("_rank")
-        passes.append(materialize(assess(candidates, inspect_files(lines_of(lines, candidates)))))
+        passes.append(materialize(assess(candidates, inspect(candidates))))
         assessed = union_by_name(passes)
         older = ranked.where(F.col("_rank") > horizon)
         waiting = older.join(assessed.where(is_usable()), list(scope), "left_anti")

@@ -1,7 +1,8 @@
 """Shaping and guarding whole frames before they are written."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,17 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*expressions)
 
 
+def distinct_names(keys: Collection[str], taken: Iterable[str]) -> dict[str, str]:
+    """A column name for each key: itself, or with ``_2``, ``_3``... if it is taken in any case."""
+    used, spelled, names = {name.lower() for name in taken}, {key.lower() for key in keys}, {}
+    for key in keys:
+        numbered = (f"{key}_{number}" for number in count(2))
+        free = (name for name in numbered if name.lower() not in used | spelled)
+        names[key] = key if key and key.lower() not in used else next(free)
+        used.add(names[key].lower())
+    return names
+
+
 def stringify_nested(rows: DataFrame) -> DataFrame:
     """Turn every struct, array and map column into JSON text, which CSV can hold."""
     nested = [field.name for field in rows.schema if isinstance(field.dataType, NESTED_TYPES)]

@@ -45,7 +45,13 @@ def join_lookup(
             for key, (least, greatest) in zip(keys, ranges, strict=True):
                 lookup = lookup.where(F.col(key).between(least, greatest))
         return facts.join(F.broadcast(lookup), [*keys], how)
+    return salted_join(facts, lookup, *keys, spread_by=spread_by, how=how)
 
+
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, *keys: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Deal the ``facts`` of each key over many tasks, and copy its ``lookup`` rows to those."""
     salted = _with_salt(facts, spread_by)
     if facts.isStreaming:
         # The rows of a stream are not known yet, so any salt may turn up.

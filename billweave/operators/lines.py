@@ -13,7 +13,9 @@ from billweave.functions.dates import (
     month_start,
     months_apart,
 )
-from billweave.runtime import id_block, spread
+from billweave.operators.frames import distinct_names
+from billweave.runtime import collect_bounded, id_block, spread
+from billweave.schemas import MAX_FIELDS
 
 # Free-text and nested fields that the accounting extracts leave out.
 DESCRIPTIVE_FIELDS = ("priceAdjustmentDescription", "attributes", "productQualifiers")
@@ -23,6 +25,9 @@ RECURRING_CHARGE_TYPES = ("new", "cycleCharge", "renew")
 
 SUBSCRIPTION_DATES = ("subscriptionstartdate", "subscriptionenddate")
 
+# Columns that exports add to lines.
+_EXPORT_LABELS = ("billing_month", "export_name", "invoice", "month_label", "period")
+
 
 def is_recurring() -> Column:
     """Whether a line bills a whole cycle. Never null."""
@@ -50,6 +55,20 @@ def drop_descriptive_fields(lines: DataFrame) -> DataFrame:
     return lines.drop(*[field.lower() for field in DESCRIPTIVE_FIELDS])
 
 
+def with_other_fields_as_columns(lines: DataFrame) -> DataFrame:
+    """Replace ``other_fields`` by one text column for each key that any of the lines has."""
+    found = lines.select(F.explode(F.map_keys("other_fields"))).distinct()
+    keys = sorted(key for (key,) in collect_bounded(found, MAX_FIELDS, "undeclared fields"))
+    declared = lines.drop("other_fields").columns
+
+    def cell(key: str) -> Column:
+        value = F.col("other_fields")[key]
+        return F.coalesce(value["text_value"], value["json_value"])
+
+    names = distinct_names(keys, [*declared, *_EXPORT_LABELS])
+    return lines.select(*declared, *[cell(key).alias(name) for key, name in names.items()])
+
+
 def stamp_billing_month(rows: DataFrame, month: date) -> DataFrame:
     """Set ``billing_month`` on every row, whatever the row's own dates say."""
     return rows.withColumn("billing_month", F.lit(month))

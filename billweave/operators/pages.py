@@ -6,6 +6,7 @@ A page is *readable* when its body is one whole JSON object with an ``items`` ar
 """
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +22,15 @@ from billweave.functions.records import (
     parse_object,
     respell_keys,
     typed_fields,
+    value_text,
 )
+from billweave.operators.frames import distinct_names
 from billweave.operators.joins import join_lookup
 from billweave.operators.sequences import latest_by
-from billweave.runtime import materialize
-from billweave.schemas import AMOUNT, TEXT, USAGE_FIELDS
+from billweave.runtime import collect_bounded, materialize
+from billweave.schemas import LINE_FIELDS, MAX_FIELDS, STORED_LINES, TEXT, USAGE_FIELDS
+
+PAGE = ("fetch_id", "page_no")
 
 BILLED_USAGE_FIELDS = {
     (key[0].lower() + key[1:]).replace("pCTo", "pcTo"): kind for key, kind in USAGE_FIELDS.items()
@@ -41,6 +46,7 @@ _BODY_STORAGE = {
     "parquet.enable.dictionary": "false",
 }
 
+_DECIMAL_DIGITS = 38
 _FIRST_LINE_ID = 2**62
 _LINE_IDS_PER_PAGE = 2**20
 
@@ -50,8 +56,32 @@ _MISSING, _UNREADABLE, _COMPLETE, _CONTINUES = range(len(_STEPS))
 
 
 def latest_landings(landings: DataFrame) -> DataFrame:
-    """The last landing of each page of each fetch."""
-    return latest_by(landings, ["fetch_id", "page_no"], "page_id")
+    """The last landing of each page of each fetch.
+
+    Retried pages are few, and are found from the ids alone, so no body is sorted or shuffled.
+    """
+    retried = (
+        landings.groupBy(*PAGE)
+        .agg(F.max("page_id").alias("_last"), F.count("*").alias("_landings"))
+        .where(F.col("_landings") > 1)
+    )
+    marked = join_lookup(landings, retried, *PAGE, spread_by="page_id", how="left")
+    is_last = F.col("_last").isNull() | (F.col("page_id") == F.col("_last"))
+    return marked.where(is_last).select(*landings.columns)
+
+
+def only_pages(landings: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The landings with the ``wanted`` page ids. Older and newer ones stay unopened.
+
+    Wanted pages are mostly an unbroken run of ids. So the scan is filtered by their range, and
+    only the exceptions within it need a join, which they are few enough to do without a shuffle.
+    """
+    least, greatest = wanted.agg(F.min("page_id"), F.max("page_id")).first()
+    in_range = landings.where(F.col("page_id").between(F.lit(least), F.lit(greatest)))
+    others = in_range.select("page_id").join(wanted, "page_id", "left_anti")
+    exceptions = others.withColumn("_unwanted", F.lit(True))
+    marked = join_lookup(in_range, exceptions, "page_id", spread_by="page_id", how="left")
+    return marked.where(F.col("_unwanted").isNull()).select(*landings.columns)
 
 
 def with_page_header(pages: DataFrame) -> DataFrame:
@@ -68,8 +98,13 @@ def with_page_header(pages: DataFrame) -> DataFrame:
     return pages.select("*", F.inline(F.array(bind(envelope, header))))
 
 
+def latest_headers(landings: DataFrame) -> DataFrame:
+    """A stored table with the ids and header of each page's last landing, and no body."""
+    return materialize(latest_by(with_page_header(landings).drop("body"), PAGE, "page_id"))
+
+
 def keep_with_headers(pages: DataFrame) -> DataFrame:
-    """Add page headers and materialize the pages, so that steps that need no body read none."""
+    """Store a micro-batch of pages with their headers, so that it can be read column by column."""
     return materialize(with_page_header(pages), _BODY_STORAGE)
 
 
@@ -113,34 +148,76 @@ def typed_items(pages: DataFrame, fields: Mapping[str, DataType], *kept: str | C
 def line_id() -> Column:
     """A ``line_id`` for an item, made from its page and position.
 
-    It is the same in every run, rises in landing order and lies above the ids of earlier loads.
+    It is the same in every run, rises in landing order and lies above the ids of earlier loads. A
+    page or position that does not fit raises, since the id would be missing or repeated.
     """
-    page_start = F.try_multiply("page_id", F.lit(_LINE_IDS_PER_PAGE))
-    return F.try_add(page_start, F.col("item_pos") + _FIRST_LINE_ID).alias("line_id")
+    page, position = F.col("page_id"), F.col("item_pos")
+    fits = (F.abs(page) < _FIRST_LINE_ID // _LINE_IDS_PER_PAGE) & (position < _LINE_IDS_PER_PAGE)
+    misfit = F.raise_error(F.format_string("no line_id for item %d of page %d", position, page))
+    number = page * _LINE_IDS_PER_PAGE + position + _FIRST_LINE_ID
+    return F.when(fits, number).otherwise(misfit).alias("line_id")
 
 
-def discover_fields(items: DataFrame) -> dict[str, set[str]]:
-    """The keys of all items, sorted, each with the JSON types of its non-null values.
+def stored_lines(pages: DataFrame) -> DataFrame:
+    """The items of line pages as invoice lines, with every undeclared key in ``other_fields``."""
 
-    These become the columns of a table, which is why they are collected.
-    """
+    def kept(_: Column, value: Column) -> Column:
+        is_nested, text = json_type(value).isin("array", "object"), value_text(value)
+        return F.struct(
+            F.when(~is_nested, text).alias("text_value"),
+            F.when(is_nested, text).alias("json_value"),
+        )
+
+    declared = [key.lower() for key in LINE_FIELDS]
+    undeclared = F.map_filter("item", lambda key, _: ~F.lower(key).isin(declared))
+    others = F.transform_values(undeclared, kept).alias("other_fields")
+    lines = typed_items(pages, LINE_FIELDS, line_id(), "invoiceid", others)
+    return lines.select(*STORED_LINES.names)
+
+
+class FoundField(NamedTuple):
+    """The JSON types of a key's non-null values, and a column type that holds each exactly."""
+
+    json_types: set[str]
+    column_type: DataType
+
+
+def discover_fields(items: DataFrame) -> dict[str, FoundField]:
+    """The keys of all items, sorted. They become columns, so over ``MAX_FIELDS`` are an error."""
+    value = F.col("value")
+    digits = F.when(json_type(value) == "number", F.split(value_text(value), r"\."))
     members = items.select(F.explode("item").alias("key", "value"))
-    fields: dict[str, set[str]] = {}
-    for key, kind in members.select("key", json_type(F.col("value"))).distinct().collect():
-        fields.setdefault(key, set()).update([kind] if kind else [])
-    return dict(sorted(fields.items()))
+    keys = (
+        members.select("key", json_type(value).alias("type"), digits.alias("digits"))
+        .groupBy("key")
+        .agg(
+            F.collect_set("type"),
+            F.max(F.length(F.ltrim(F.get("digits", 0), F.lit("-")))),
+            F.max(F.length(F.get("digits", 1))),
+        )
+    )
+    return {
+        key: FoundField(set(types), _exact_type(types, whole, scale or 0))
+        for key, types, whole, scale in sorted(collect_bounded(keys, MAX_FIELDS, "fields"))
+    }
+
+
+def _exact_type(json_types: list[str], whole_digits: int | None, scale: int) -> DataType:
+    if json_types == ["number"] and whole_digits + scale <= _DECIMAL_DIGITS:
+        return DecimalType(whole_digits + scale, scale)
+    return BooleanType() if json_types == ["boolean"] else TEXT
 
 
 def infer_record_table(items: DataFrame, *kept: str) -> DataFrame:
     """A table of ragged items with the ``kept`` columns and one column per key of any item.
 
-    A key that only ever holds numbers or only booleans gets that type; any other is text.
+    A key that only ever holds booleans, or numbers that one decimal type can hold, gets that type;
+    any other is text. A key whose name is taken, in any case, gets a number appended.
     """
-    kinds = {frozenset(["number"]): AMOUNT, frozenset(["boolean"]): BooleanType()}
+    fields = discover_fields(items)
     columns = [
-        F.col("item")[key].try_cast(kinds.get(frozenset(types), TEXT)).alias(key)
-        for key, types in discover_fields(items).items()
-        if key.lower() not in kept
+        bind(F.col("item")[key], value_text).cast(fields[key].column_type).alias(name)
+        for key, name in distinct_names(fields, kept).items()
     ]
     return items.select(*kept, *columns)
 
@@ -195,7 +272,10 @@ def fetched_invoices(chained_pages: DataFrame) -> DataFrame:
     )
 
 
-def followed_pages_of(chained_pages: DataFrame, invoices: DataFrame) -> DataFrame:
-    """The followed pages of the given invoices."""
+def followed_pages_of(
+    landings: DataFrame, chained_pages: DataFrame, invoices: DataFrame
+) -> DataFrame:
+    """The followed landings of the given invoices."""
     followed = chained_pages.where("followed")
-    return join_lookup(followed, invoices.select("invoiceid"), "invoiceid", spread_by="page_id")
+    wanted = join_lookup(followed, invoices.select("invoiceid"), "invoiceid", spread_by="page_id")
+    return only_pages(landings, wanted)

@@ -13,6 +13,7 @@ from billweave.operators import invoices as invoice_ops
 from billweave.operators.joins import join_lookup
 from billweave.schemas import SUBTOTAL
 
+PAIR = ("prev_invoiceid", "curr_invoiceid")
 REPORT_COLUMNS = ("cx_name", "prev_total", "curr_total", "diff")
 DRILLDOWN_COLUMNS = (
     "customername",
@@ -76,18 +77,33 @@ def compare_customers(sided_lines: DataFrame, *keys: str) -> DataFrame:
     return with_difference(totals_side_by_side(sided_lines, *keys)).select(*keys, *REPORT_COLUMNS)
 
 
-def largest_fall_first(detail: DataFrame) -> DataFrame:
-    """Sort by ``diff`` descending; customers billed in one period only come last."""
-    return detail.orderBy(F.desc_nulls_last("diff"), F.asc_nulls_last("cx_name"))
+def compare_invoice_pairs(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The reconciliation detail of each distinct pair of invoice ids, from one scan."""
+    earlier, later = map(F.col, PAIR)
+    sides = (
+        pairs.toDF(*PAIR)
+        .distinct()
+        .withColumn("is_earlier", F.explode(F.lit([True, False])))
+        .withColumn("invoiceid", F.when(F.col("is_earlier"), earlier).otherwise(later))
+    )
+    paired = invoice_ops.lines_of(lines, sides.withColumnRenamed("invoiceid", "id"))
+    totals = customer_totals(paired, "invoiceid")
+    sided = join_lookup(totals, sides, "invoiceid", spread_by="customername")
+    return compare_customers(sided, *PAIR)
+
+
+def largest_fall_first(detail: DataFrame, *keys: str) -> DataFrame:
+    """Sort by ``keys``, then ``diff`` descending; customers billed on one side only come last."""
+    return detail.orderBy(*keys, F.desc_nulls_last("diff"), F.asc_nulls_last("cx_name"))
 
 
-def control_totals(detail: DataFrame) -> DataFrame:
-    """One row that adds up the detail's three columns, as ``jt``, ``aug_total`` and ``dt``.
+def control_totals(detail: DataFrame, *keys: str) -> DataFrame:
+    """The sums of the detail's three columns per ``keys``, as ``jt``, ``aug_total`` and ``dt``.
 
     ``dt`` leaves out customers billed in one period only, so it need not be the difference of
     the other two.
     """
-    return detail.agg(
+    return detail.groupBy(*keys).agg(
         F.sum("prev_total").alias("jt"),
         F.sum("curr_total").alias("aug_total"),
         F.sum("diff").alias("dt"),

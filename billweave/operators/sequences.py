@@ -36,6 +36,36 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     return placed.withColumn(name, F.get(F.lit(starts), partition) + position).drop("_place")
 
 
+def with_running_total(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str
+) -> DataFrame:
+    """Add each non-null key's ``running`` sum of ``value`` in the given order, and its ``total``.
+
+    A window would sort a large key's rows in one task. Here the sort cuts it into stretches, each
+    of which starts from the sum of the stretches before it.
+    """
+    placed = materialize(rows.orderBy(*keys, *order).withColumn("_part", F.spark_partition_id()))
+    stretch = [*keys, "_part"]
+    whole_key = Window.partitionBy(*keys)
+    earlier = whole_key.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        placed.groupBy(*stretch)
+        .agg(F.sum(value).alias(value))
+        .select(
+            *stretch,
+            F.sum(value).over(earlier).alias("_before"),
+            F.sum(value).over(whole_key).alias("total"),
+        )
+    )
+    in_order = Window.partitionBy(*stretch).orderBy(*order)
+    so_far = F.sum(value).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    # At full width Spark would drop a decimal from the addition.
+    kind = rows.schema[value].dataType
+    running = F.coalesce("_before", F.lit(0)).cast(kind) + so_far.cast(kind)
+    joined = placed.join(starts.hint("merge"), stretch)
+    return joined.select(*rows.columns, running.cast(kind).alias("running"), "total")
+
+
 def value_runs(rows: DataFrame, key: str, time: str, value: str) -> DataFrame:
     """Collapse each key's observations into its longest runs of an equal, non-null value.
 

@@ -71,7 +71,7 @@ def cost_summary(usage: DataFrame, *keys: str | Column) -> DataFrame:
     return usage.groupBy(*keys).agg(F.count("*").alias("row_count"), total_cost().alias("cost"))
 
 
-def daily_cost(usage: DataFrame, owner: str) -> DataFrame:
-    """``day_cost`` per ``owner`` column and ``usagedate``, for the rows that have both."""
+def daily_cost(usage: DataFrame, owner: str, *keys: str) -> DataFrame:
+    """``day_cost`` per non-null ``owner`` column and ``usagedate``, and any further ``keys``."""
     known = usage.where(F.col(owner).isNotNull() & F.col("usagedate").isNotNull())
-    return known.groupBy(owner, "usagedate").agg(total_cost().alias("day_cost"))
+    return known.groupBy(owner, "usagedate", *keys).agg(total_cost().alias("day_cost"))

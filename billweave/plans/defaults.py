@@ -21,3 +21,8 @@ BILLED_USAGE_MONTH = date(2024, 6, 1)
 
 FORECAST_START = date(2024, 9, 1)
 LOSS_SCORING_MONTH = "2024-05"
+
+INVOICE_PAIRS = (("G718015779", "G719021770"), ("G719021770", "G719173208"))
+COMMITMENT_START = date(2024, 6, 1)
+COMMITMENT_END = date(2024, 8, 31)
+COMMITMENT_DISCOUNT = 0.3

@@ -22,16 +22,15 @@ def conform_usage_records(
     spark: SparkSession, data_dir: str, month: str = OPEN_USAGE_MONTH, currency: str = HOME_CURRENCY
 ) -> DataFrame:
     """All readable records of one month's and currency's files, in the usage columns."""
-    folder = workspace.landed_exports(spark, data_dir, numbered=True)
-    return export_files.conform_usage_records(spark, folder, month, currency, numbered=True)
+    folder = workspace.landed_exports(spark, data_dir, keep_order=True)
+    return export_files.conform_usage_records(spark, folder, month, currency).drop("file_key")
 
 
 def quarantine_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the landed lines that would abort a load, with the reason for each."""
-    folder = workspace.landed_exports(spark, data_dir, numbered=True)
+    folder = workspace.landed_exports(spark, data_dir, keep_order=True)
     output = scratch_folder(spark, "quarantine")
-    quarantine = export_files.quarantine_export_lines(spark, folder, output, numbered=True)
-    return quarantine.lines.drop("file_key")
+    return export_files.quarantine_export_lines(spark, folder, output).lines.drop("file_key")
 
 
 def snapshot_latest_export(

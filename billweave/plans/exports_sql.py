@@ -27,14 +27,15 @@ EXPAND_MANIFESTS = r"""
 
 CONFORM_USAGE_RECORDS = f"""
     WITH {EXPORT_TABLES}
-    SELECT line_id, {USAGE_VALUES}, DATE '2024-10-01' AS billing_month FROM checked_lines
+    SELECT rootdirectory, blob_name, line_no, {USAGE_VALUES}, DATE '2024-10-01' AS billing_month
+    FROM checked_lines
     WHERE record IS NOT NULL
       AND list_has_all(string_split(rootdirectory, '/'), ['Currency=INR', 'BillingMonth=202410'])
 """
 
 QUARANTINE_EXPORT_LINES = rf"""
     WITH {EXPORT_TABLES}
-    SELECT line_id, rootdirectory, blob_name, line_text,
+    SELECT rootdirectory, blob_name, line_no, line_text,
            CASE WHEN regexp_full_match(line_text, '[\s\v]*') THEN 'blank'
                 WHEN record IS NULL THEN 'not_object'
                 WHEN bad_number IS NOT NULL THEN 'bad_number' ELSE 'bad_time' END AS reason,

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billweave.analytics import charges, customers, invoices
+from billweave.analytics import charges, customers, invoices, subscriptions
 from billweave.plans.defaults import RENEWAL_HORIZON, RUN_DATE
 from billweave.sources.tables import read_invoicing, read_table
 
@@ -44,6 +44,16 @@ def find_unbilled_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return charges.find_unbilled_periods(_lines(spark, data_dir))
 
 
+def billed_seat_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many seats each subscription was billed for, as runs of days."""
+    return subscriptions.billed_seat_history(read_table(spark, data_dir, "invoice_lines"))
+
+
+def match_credits_to_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each credit with the charge that it refunds, and whether it exceeds or lacks one."""
+    return subscriptions.match_credits_to_charges(read_table(spark, data_dir, "invoice_lines"))
+
+
 def amortize_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each charge spread over the calendar months that it covers."""
     return charges.amortize_charges(_lines(spark, data_dir))

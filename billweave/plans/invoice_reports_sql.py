@@ -163,3 +163,54 @@ LINK_CUSTOMER_ACCOUNTS = """
     )
     SELECT customerid, min(member) AS account_id, count(*) AS account_size FROM reach GROUP BY 1
 """
+
+BILLED_SEAT_HISTORY = f"""
+    WITH spans AS (
+        SELECT subscriptionid, skuname, {FIRST_CHARGE_DAY} AS first_day,
+               {LAST_CHARGE_DAY} AS last_day, sum(quantity) AS quantity
+        FROM invoice_lines
+        WHERE ({IS_RECURRING} OR chargetype IN ('addQuantity', 'removeQuantity', 'cancelImmediate'))
+          AND subscriptionid IS NOT NULL AND skuname IS NOT NULL AND quantity IS NOT NULL
+        GROUP BY ALL
+    ),
+    days AS (
+        SELECT subscriptionid, skuname, first_day + ahead::INTEGER AS day, sum(quantity) AS seats
+        FROM (SELECT *, unnest(range(last_day - first_day + 1)) AS ahead FROM spans) GROUP BY ALL
+    ),
+    runs AS (
+        SELECT subscriptionid, skuname, min(day) AS first_day, max(day) AS last_day, seats
+        FROM (
+            SELECT *, day - row_number() OVER (
+                PARTITION BY subscriptionid, skuname, seats ORDER BY day)::INTEGER AS run
+            FROM days
+        ) GROUP BY subscriptionid, skuname, seats, run
+    )
+    SELECT *, seats - lag(seats) OVER (PARTITION BY subscriptionid, skuname ORDER BY first_day)
+           AS seat_change
+    FROM runs
+"""
+
+MATCH_CREDITS_TO_CHARGES = f"""
+    WITH dated AS (
+        SELECT *, {FIRST_CHARGE_DAY} AS first_day, {LAST_CHARGE_DAY} AS last_day,
+               subtotal > 0 AND ({IS_RECURRING} OR chargetype = 'usage') AS is_charge
+        FROM invoice_lines
+    ),
+    traced AS (
+        SELECT credit.line_id, credit.invoiceid, credit.customerid, credit.subtotal,
+               charge.line_id AS charge_line_id, charge.invoiceid AS charge_invoiceid,
+               charge.subtotal AS charged
+        FROM dated credit LEFT JOIN dated charge
+          ON charge.is_charge AND charge.subscriptionid = credit.subscriptionid
+         AND charge.skuname = credit.skuname
+         AND credit.first_day BETWEEN charge.first_day AND charge.last_day
+        WHERE credit.subtotal < 0
+        QUALIFY row_number() OVER (
+            PARTITION BY credit.line_id ORDER BY charge.first_day DESC, charge.line_id) = 1
+    )
+    SELECT * EXCLUDE (charged),
+           charged + sum(subtotal) OVER (PARTITION BY charge_line_id ORDER BY line_id) AS remaining,
+           CASE WHEN remaining < 0 THEN 'exceeded' WHEN remaining >= 0 THEN 'covered'
+                ELSE 'unmatched' END AS status
+    FROM traced
+"""

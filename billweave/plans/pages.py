@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from billweave.analytics import pages as page_audits
 from billweave.jobs import ingestion, month_end, ragged_export
@@ -92,6 +93,19 @@ def merge_refetched_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return month_end.summarize_merge(table, outcomes)
 
 
+def store_undeclared_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and export the refetched invoices; list each stored line's undeclared values."""
+    landings, output = read_table(spark, data_dir, "line_pages"), scratch_folder(spark, "invoices")
+    with workspace.stored_lines(spark, data_dir) as table:
+        month_end.load_and_export_invoices(table, landings, output)
+    values = F.map_filter(
+        "other_fields", lambda _, value: F.coalesce(value.text_value, value.json_value).isNotNull()
+    )
+    shown = ["invoiceid", "subscriptionid", "totalforcustomer"]
+    fields = table.read().select(*shown, F.explode_outer(values).alias("field_name", "value"))
+    return fields.select(*shown, "field_name", "value.*")
+
+
 def close_billing_month(
     spark: SparkSession, data_dir: str, month: str = CLOSING_MONTH
 ) -> DataFrame:

@@ -1,21 +1,28 @@
 """Plans that compare billing between periods, or with usage."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from billweave.analytics import billed_usage, revenue
-from billweave.jobs.reconciliation import publish_header, publish_reconciliation
+from billweave.jobs import statements
+from billweave.jobs.reconciliation import (
+    publish_header,
+    publish_invoice_pairs,
+    publish_reconciliation,
+)
 from billweave.jobs.user_sql import run_statements
 from billweave.operators import reconcile
+from billweave.operators.invoices import current_records
 from billweave.plans.defaults import (
     BILLED_USAGE_MONTH,
     DRILLDOWN_NAME,
     EARLIER_PERIOD,
+    INVOICE_PAIRS,
     LATER_PERIOD,
 )
-from billweave.runtime import scratch_folder
+from billweave.runtime import materialize, scratch_folder
 from billweave.sources.tables import read_all, read_invoicing, read_table
 
 SKU_TOTALS_BY_DOCUMENT_TYPE = {
@@ -70,6 +77,26 @@ def preview_period_union(
     return reconcile.preview(_period_lines(spark, data_dir, earlier, later), 10)
 
 
+def reconcile_invoice_pairs(
+    spark: SparkSession, data_dir: str, pairs: Sequence[Sequence[str]] = INVOICE_PAIRS
+) -> DataFrame:
+    """Publish the reconciliation of the given pairs of invoices, and of each with its amendment."""
+    listing, lines = read_invoicing(spark, data_dir)
+    amendments = current_records(listing).select("amendsof", "id").dropna()
+    given = spark.createDataFrame([tuple(pair) for pair in pairs], amendments.schema)
+    output = scratch_folder(spark, "invoice_pairs")
+    return publish_invoice_pairs(materialize(amendments.union(given)), lines, output).detail
+
+
+def publish_customer_statements(
+    spark: SparkSession, data_dir: str, month: str = LATER_PERIOD
+) -> DataFrame:
+    """Publish a month's charges per customer, with metered charges broken down by resource."""
+    usage, output = read_table(spark, data_dir, "daily_usage"), scratch_folder(spark, "statements")
+    listing, lines = read_invoicing(spark, data_dir)
+    return statements.publish_customer_statements(listing, lines, usage, month, output)
+
+
 def reconcile_all_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reconciliation of every pair of consecutive billing months."""
     return reconcile.compare_all_months(*read_invoicing(spark, data_dir))

@@ -128,10 +128,13 @@ RECONCILE_USAGE_TO_INVOICES = f"""
 
 CUSTOMER_USAGE_MARGIN = f"""
     SELECT billing_month, customerid, usage_cost, invoiced,
-           if(status = 'not_invoiced', NULL, diff) AS margin,
+           if(invoiced IS NOT NULL OR is_closed, diff, NULL) AS margin,
            margin::DOUBLE / nullif(invoiced, 0)::DOUBLE AS margin_rate,
            sum(margin) OVER (PARTITION BY customerid ORDER BY billing_month) AS running_margin
-    FROM ({RECONCILE_USAGE_TO_INVOICES.replace("subscriptionid", "customerid")})
+    FROM (
+        SELECT *, bool_or(status = 'both') OVER (ORDER BY billing_month DESC) AS is_closed
+        FROM ({RECONCILE_USAGE_TO_INVOICES.replace("subscriptionid", "customerid")})
+    )
 """
 
 RECONCILE_BILLED_USAGE = f"""
@@ -166,3 +169,46 @@ RUN_USER_SQL = f"""
            count(*) AS line_count, sum(totalforcustomer) AS total
     FROM invoice_lines LEFT JOIN {CURRENT_INVOICES} ON invoiceid = id GROUP BY ALL
 """
+
+RECONCILE_INVOICE_PAIRS = f"""
+    WITH pairs AS (
+        SELECT amendsof AS prev_invoiceid, id AS curr_invoiceid
+        FROM {CURRENT_INVOICES} WHERE amendsof IS NOT NULL
+        UNION VALUES ('G718015779', 'G719021770'), ('G719021770', 'G719173208')
+    ),
+    totals AS (
+        SELECT invoiceid, customername AS cx_name, sum(totalforcustomer) AS total
+        FROM invoice_lines GROUP BY ALL
+    )
+    SELECT prev_invoiceid, curr_invoiceid, cx_name, {cents("a.total")} AS prev_total,
+           {cents("b.total")} AS curr_total, {cents("a.total - b.total")} AS diff
+    FROM (FROM pairs JOIN totals ON invoiceid = prev_invoiceid) a
+    FULL JOIN (FROM pairs JOIN totals ON invoiceid = curr_invoiceid) b
+        USING (prev_invoiceid, curr_invoiceid, cx_name)
+"""
+
+PUBLISH_CUSTOMER_STATEMENTS = f"""
+    WITH resources AS (
+        SELECT subscriptionid, skuname, billing_month, lower(resourceuri) AS resource,
+               ({COST} * 1000000)::HUGEINT AS cost
+        FROM daily_usage WHERE resourceuri <> '' GROUP BY ALL HAVING cost > 0
+    ),
+    charges AS (
+        SELECT *, if(chargetype = 'usage', {month(FIRST_CHARGE_DAY)}, NULL) AS billing_month,
+               (coalesce(subtotal, 0) * 10000000000)::HUGEINT AS units
+        FROM {TWO_PERIOD_LINES} WHERE period = '2024-08'
+    ),
+    shares AS (
+        SELECT *, coalesce(sum(cost) OVER (PARTITION BY line_id ORDER BY resource), 1) AS running,
+               coalesce(sum(cost) OVER (PARTITION BY line_id), 1) AS whole
+        FROM charges LEFT JOIN resources USING (subscriptionid, skuname, billing_month)
+    ),
+    rounded AS (
+        SELECT *, sign(units) * ((abs(units) * running // (whole * 50000000) + 1) // 2) AS so_far
+        FROM shares
+    )
+    SELECT customerid, invoiceid, line_id, subscriptionid, skuname, chargetype, resource,
+           ((so_far - lag(so_far, 1, 0) OVER (PARTITION BY line_id ORDER BY resource))
+               ::DECIMAL(30, 0) * 0.01)::DECIMAL(38, 2) AS amount
+    FROM rounded
+"""

@@ -178,7 +178,8 @@ EXPORT_TABLES = rf"""
     checked_lines AS MATERIALIZED (
         SELECT *, {_first_misfit(DOUBLE)} AS bad_number,
                {_first_misfit(TIMESTAMP, DATE)} AS bad_time,
-               record IS NULL OR bad_number IS NOT NULL OR bad_time IS NOT NULL AS is_bad
+               record IS NULL OR bad_number IS NOT NULL OR bad_time IS NOT NULL AS is_bad,
+               row_number() OVER (PARTITION BY rootdirectory, blob_name ORDER BY line_id) AS line_no
         FROM (SELECT *, {json_object("line_text")} AS record FROM export_lines)
     ),
     exports AS (

@@ -11,7 +11,7 @@ from billweave.plans import defaults
 from billweave.schemas import LINE_FIELDS, TOTAL, USAGE
 from billweave.sources.tables import read_exports, read_invoicing, read_table
 
-# Choosing invoices
+# Choosing invoices. Each plan also counts the lines that an extract of its choice would hold.
 
 
 def invoice_period_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,10 +208,20 @@ def month_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def format_period_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every day with usage, the labels under which its month is exported."""
-    day = F.col("usagedate")
-    return _usage_days(spark, data_dir).select(
-        day, dates.period_label(day).alias("period"), dates.month_label(day).alias("month_label")
+    """For every time at which a line page landed, the labels that exports and logs give it."""
+    instant = F.col("fetched_at")
+    day = dates.utc_date(instant)
+    return (
+        read_table(spark, data_dir, "line_pages")
+        .select(instant)
+        .distinct()
+        .select(
+            instant,
+            dates.period_label(day).alias("period"),
+            dates.month_name(day).alias("month_name"),
+            dates.month_label(day).alias("month_label"),
+            dates.utc_clock(instant).alias("clock"),
+        )
     )
 
 
@@ -257,8 +267,11 @@ def _usage_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sized(spark: SparkSession, data_dir: str, chosen: DataFrame) -> DataFrame:
-    """Chosen records with their period and the number of lines that choosing them brings."""
-    sizes = invoices.invoice_totals(_lines(spark, data_dir))
+    """Chosen records with their period and ``line_count``, the lines that choosing them brings.
+
+    The chosen ids reach the scan of the lines, of which only that column is read.
+    """
+    sizes = invoices.invoice_totals(invoices.lines_of(_lines(spark, data_dir), chosen))
     return chosen.join(sizes, "id", "left").select(
         "src_pos",
         "id",

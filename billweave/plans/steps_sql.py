@@ -145,9 +145,9 @@ MONTH_BOUNDARIES = f"""
 """
 
 FORMAT_PERIOD_LABELS = """
-    SELECT DISTINCT usagedate, strftime(usagedate, '%Y-%m') AS period,
-           strftime(usagedate, '%B_%Y') AS month_label
-    FROM daily_usage
+    SELECT fetched_at, strftime(utc, '%Y-%m') AS period, strftime(utc, '%B') AS month_name,
+           strftime(utc, '%B_%Y') AS month_label, strftime(utc, '%H:%M') AS clock
+    FROM (SELECT DISTINCT fetched_at, fetched_at AT TIME ZONE 'UTC' AS utc FROM line_pages)
 """
 
 SANITIZE_INVOICE_IDS = """

@@ -1,12 +1,16 @@
 """Plans that run a single source or sink of the jobs. A sink's result is read back."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from billweave.jobs import export_files, ingestion, usage_loads, usage_upkeep
 from billweave.jobs.usage_staging import UsageStaging
 from billweave.jobs.user_sql import run_statements
 from billweave.operators import exports, invoices, pages
 from billweave.operators import lines as line_ops
+from billweave.operators.joins import join_lookup
 from billweave.operators.usage import cost_summary
 from billweave.plans import defaults, steps, workspace
 from billweave.runtime import scratch_folder
@@ -61,14 +65,14 @@ def infer_record_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_usage_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows of each month's and currency's newest sound export, read from gzip."""
     lines = workspace.landed_export_lines(spark, data_dir)
-    load = usage_loads.choose_exports(_exports(spark, data_dir), lines)
-    return usage_loads.usage_rows(lines, load.loaded)
+    open_files = partial(exports.lines_of, lines)
+    return usage_loads.choose_exports(_exports(spark, data_dir), open_files).rows
 
 
 def filter_usage_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed files that are opened for one month and currency, with their line counts."""
     folder = workspace.landed_exports(spark, data_dir)
-    lines = landed.read_month_files(
+    lines = landed.read_placed_lines(
         spark, folder, defaults.OPEN_USAGE_MONTH, defaults.HOME_CURRENCY
     )
     files = exports.count_files(lines).join(landed.read_file_index(spark, folder), "file_key")
@@ -114,9 +118,11 @@ def delete_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_usage_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows and cost that staging holds per invoice, for complete and incomplete fetches."""
+    """Stage the fetches' first pages, then all; give the rows and cost staged per invoice."""
     staging = UsageStaging(spark, scratch_folder(spark, "usage_staging"))
-    staging.stage(read_table(spark, data_dir, "usage_pages"), defaults.BILLED_USAGE_MONTH)
+    landings = read_table(spark, data_dir, "usage_pages")
+    for landed_so_far in (landings.where(F.col("page_no") == 1), landings):
+        staging.stage(landed_so_far, defaults.BILLED_USAGE_MONTH)
     return cost_summary(staging.read(), "billing_month", "invoiceid", "complete")
 
 
@@ -129,8 +135,10 @@ def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounting fields of all lines as a CSV dataset that is written only once."""
-    return write_csv_once(steps.drop_line_fields(spark, data_dir), scratch_folder(spark, "csv"))
+    """Ask twice for the accounting fields of all lines as CSV; the second request is skipped."""
+    lines, output = steps.drop_line_fields(spark, data_dir), scratch_folder(spark, "csv")
+    write_csv_once(lines, output)
+    return write_csv_once(lines, output)
 
 
 def export_csv_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,6 +185,9 @@ def _exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _followed_pages(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     landings = read_fetch_pages(spark, workspace.landed_pages(spark, data_dir, table))
-    checked = ingestion.check_fetch_pages(landings)
-    chained = pages.with_chain(checked, pages.chain_ends(checked))
-    return chained.where("followed")
+    followed = ingestion.follow_fetches(landings).where("followed")
+    # Incomplete fetches are the exception, so marking them takes no shuffle of the bodies.
+    incomplete = followed.where("NOT complete").select("fetch_id", "complete").distinct()
+    opened = pages.only_pages(landings, followed)
+    marked = join_lookup(opened, incomplete, "fetch_id", spread_by="page_id", how="left")
+    return marked.fillna({"complete": True})

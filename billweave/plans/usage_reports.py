@@ -1,9 +1,24 @@
 """Plans that report on the usage table."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from billweave.analytics import customers, estimates, pricing, resources, spend, spend_change
-from billweave.plans.defaults import LATER_PERIOD
+from billweave.analytics import (
+    commitments,
+    customers,
+    estimates,
+    pricing,
+    resources,
+    spend,
+    spend_change,
+)
+from billweave.plans.defaults import (
+    COMMITMENT_DISCOUNT,
+    COMMITMENT_END,
+    COMMITMENT_START,
+    LATER_PERIOD,
+)
 from billweave.runtime import scratch_folder
 from billweave.sinks.datasets import write_parquet
 from billweave.sources.tables import read_table
@@ -99,6 +114,18 @@ def revalue_usage_at_daily_rate(spark: SparkSession, data_dir: str) -> DataFrame
     return pricing.revalue_usage_at_daily_rate(_usage(spark, data_dir))
 
 
+def size_usage_commitments(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = COMMITMENT_START,
+    last_day: date = COMMITMENT_END,
+    discount: float = COMMITMENT_DISCOUNT,
+) -> DataFrame:
+    """The daily commitment that would have made on-demand usage cheapest, and its savings."""
+    usage = _usage(spark, data_dir)
+    return commitments.size_usage_commitments(usage, first_day, last_day, discount)
+
+
 def meter_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's periods of constant list price."""
     return pricing.meter_price_history(_usage(spark, data_dir))

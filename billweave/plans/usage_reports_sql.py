@@ -207,3 +207,24 @@ METER_PRICE_HISTORY = """
            lag(unitprice) OVER (PARTITION BY meterid ORDER BY min(usagedate)) AS previous_price
     FROM islands GROUP BY meterid, unitprice, island
 """
+
+SIZE_USAGE_COMMITMENTS = f"""
+    WITH demands AS (
+        SELECT customerid, metercategory, greatest({COST}, 0)::DECIMAL(26, 6) AS demand
+        FROM daily_usage
+        WHERE usagedate BETWEEN '2024-06-01' AND '2024-08-31'
+          AND coalesce(benefittype, '') NOT IN ('SavingsPlan', 'Reservation')
+        GROUP BY customerid, metercategory, usagedate
+    ),
+    sizes AS (SELECT DISTINCT customerid, metercategory, unnest([demand, 0]) AS size FROM demands),
+    tried AS (
+        SELECT customerid, metercategory, size, sum(demand) AS on_demand_cost,
+               0.7 * 92 * size + sum(greatest(demand - size, 0))::DECIMAL(30, 6) AS paid
+        FROM sizes JOIN demands USING (customerid, metercategory)
+        GROUP BY customerid, metercategory, size
+    )
+    SELECT customerid, metercategory, on_demand_cost, size::DECIMAL(38, 6) AS commitment,
+           round(on_demand_cost::DECIMAL(30, 6) - paid, 2)::DECIMAL(38, 2) AS savings
+    FROM tried
+    QUALIFY row_number() OVER (PARTITION BY customerid, metercategory ORDER BY paid, size) = 1
+"""

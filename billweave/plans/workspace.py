@@ -37,12 +37,11 @@ def landed_manifests(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def landed_exports(spark: SparkSession, data_dir: str, *, numbered: bool = False) -> str:
+def landed_exports(spark: SparkSession, data_dir: str, *, keep_order: bool = False) -> str:
     """A landing folder that holds the gzipped export files."""
     folder = scratch_folder(spark, "export_files")
-    exports.land_export_files(
-        read_table(spark, data_dir, "export_lines"), folder, numbered=numbered
-    )
+    lines = read_table(spark, data_dir, "export_lines")
+    exports.land_export_files(lines, folder, keep_order=keep_order)
     return folder
 
 
@@ -52,7 +51,7 @@ def landed_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class _ScratchTable(PartitionedTable):
-    def read(self) -> DataFrame:
+    def read_stored(self) -> DataFrame:
         """The table's rows, read by path so that they outlive its catalog entry."""
         return self.spark.read.schema(self.schema).parquet(self.location)
 
@@ -69,7 +68,9 @@ def scratch_table(
             table.append(rows)
         yield table
     finally:
-        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": name})
+        if table.hidden:
+            spark.sql("DROP VIEW IF EXISTS IDENTIFIER(:name)", args={"name": name})
+        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": table.stored_name})
 
 
 def stored_usage(spark: SparkSession, data_dir: str) -> AbstractContextManager[PartitionedTable]:

@@ -1,8 +1,9 @@
 """Catalog tables that are reloaded one partition at a time: daily usage and invoice lines."""
 
+import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -10,7 +11,7 @@ from billweave import filesystem
 from billweave.functions.locations import to_folder_name
 from billweave.operators.frames import conform
 from billweave.runtime import fine_splits, session_settings
-from billweave.schemas import LINES, TEXT, USAGE
+from billweave.schemas import STORED_LINES, TEXT, USAGE
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 _LONGEST_FOLDER_NAME = 80
@@ -22,6 +23,9 @@ class PartitionedTable:
 
     With a ``location`` the data outlives the catalog entry, so the table also lasts where there
     is no metastore. Plain Parquet has no transactions: allow one writer at a time.
+
+    ``hidden`` columns only divide the files. ``name`` is then a view without them, over the table
+    ``stored_name``.
     """
 
     spark: SparkSession
@@ -29,6 +33,12 @@ class PartitionedTable:
     schema: StructType
     partition_by: tuple[str, ...]
     location: str | None = None
+    hidden: tuple[str, ...] = ()
+
+    @property
+    def stored_name(self) -> str:
+        """The catalog's name for the files."""
+        return "_by_".join([self.name, *self.hidden])
 
     def create_if_absent(self) -> None:
         """Create the table, adopting any partitions at its location. An existing one is kept."""
@@ -36,6 +46,8 @@ class PartitionedTable:
             return
         # The catalog would take a relative location to lie in the warehouse folder.
         location = self.location and filesystem.make_folder(self.spark, self.location)
+        if location and filesystem.glob(self.spark, location, "[^._]*.parquet"):
+            raise ValueError(f"{location} has files outside partitions by {self.partition_by}")
         self._sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.schema.toDDL()}) USING parquet "
             f"PARTITIONED BY ({', '.join(self.partition_by)}) "
@@ -43,11 +55,26 @@ class PartitionedTable:
             location=location,
         )
         if location and filesystem.glob(self.spark, location, "*=*"):
-            self.spark.catalog.recoverPartitions(self.name)
+            self.spark.catalog.recoverPartitions(self.stored_name)
+        if self.hidden:
+            # A view's text cannot hold parameters. The name has just been parsed as an identifier.
+            shown = f"SELECT * EXCEPT ({', '.join(self.hidden)}) FROM {self.stored_name}"
+            self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name} AS {shown}")
 
     def read(self) -> DataFrame:
         """The table's rows, in the declared column order."""
-        return self.spark.table(self.name).select(*self.schema.names)
+        return self.read_stored().drop(*self.hidden)
+
+    def read_stored(self) -> DataFrame:
+        """The table's rows with the hidden columns too."""
+        return self.spark.table(self.stored_name).select(*self.schema.names)
+
+    def folder(self) -> str:
+        """Where the files lie."""
+        if self.location:
+            return self.location
+        (description,) = self._sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name) AS JSON").first()
+        return json.loads(description)["location"]
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files, leaving the existing files as they are."""
@@ -66,7 +93,7 @@ class PartitionedTable:
         self.create_if_absent()
         column, *inner_columns = self.partition_by
         every_level = ", ".join([f"{column} = :value", *inner_columns])
-        no_values = ", ".join(["NULL"] * (len(self.spark.table(self.name).columns) - 1))
+        no_values = ", ".join(["NULL"] * (len(self.spark.table(self.stored_name).columns) - 1))
         # Dropping a partition of a table with a location would leave its files behind.
         with session_settings(self.spark, {_OVERWRITE_MODE: "static"}):
             self._sql(
@@ -81,14 +108,14 @@ class PartitionedTable:
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         self.create_if_absent()
-        conformed = conform(rows, self.spark.table(self.name).schema)
+        conformed = conform(rows, self.spark.table(self.stored_name).schema)
         with fine_splits(rows.sparkSession):
-            conformed.write.insertInto(self.name, overwrite=overwrite)
+            conformed.write.insertInto(self.stored_name, overwrite=overwrite)
         # A micro-batch writes through a session of its own.
-        self.spark.catalog.refreshTable(self.name)
+        self.spark.catalog.refreshTable(self.stored_name)
 
-    def _sql(self, statement: str, **parameters: object) -> None:
-        self.spark.sql(statement, args={"name": self.name, **parameters})
+    def _sql(self, statement: str, **parameters: object) -> DataFrame:
+        return self.spark.sql(statement, args={"name": self.stored_name, **parameters})
 
 
 def usage_table(spark: SparkSession, name: str, location: str | None = None) -> PartitionedTable:
@@ -99,19 +126,25 @@ def usage_table(spark: SparkSession, name: str, location: str | None = None) ->
 def usage_table_by_currency(
     spark: SparkSession, name: str, location: str | None = None
 ) -> PartitionedTable:
-    """The usage table with each month divided by the ``currency`` of the export it came from."""
+    """The 53-column usage table, with each month's files divided by their export's currency."""
     schema = StructType([*USAGE, StructField("currency", TEXT)])
-    return PartitionedTable(spark, name, schema, ("billing_month", "currency"), location)
+    levels = ("billing_month", "currency")
+    return PartitionedTable(spark, name, schema, levels, location, hidden=("currency",))
 
 
 def line_table(spark: SparkSession, name: str, location: str | None = None) -> PartitionedTable:
     """The invoice line table, with one partition per invoice."""
-    schema = StructType([*LINES, StructField("invoice", TEXT)])
+    schema = StructType([*STORED_LINES, StructField("invoice", TEXT)])
     return PartitionedTable(spark, name, schema, ("invoice",), location)
 
 
+def invoice_folder(id_column: str) -> Column:
+    """The path-safe spelling of an invoice id. A long one keeps its start, followed by a hash."""
+    name = to_folder_name(F.col(id_column))
+    shortened = F.concat(F.substring(name, 1, _LONGEST_FOLDER_NAME), F.lit("~~"), F.md5(name))
+    return F.when(F.length(name) <= _LONGEST_FOLDER_NAME, name).otherwise(shortened)
+
+
 def with_invoice_partition(lines: DataFrame) -> DataFrame:
-    """Add ``invoice``, the path-safe spelling of ``invoiceid`` that lines are partitioned by."""
-    name = to_folder_name(F.col("invoiceid"))
-    fitting = F.when(F.length(name) <= _LONGEST_FOLDER_NAME, name)
-    return lines.withColumn("invoice", fitting.otherwise(F.concat(F.lit("~~"), F.md5(name))))
+    """Add ``invoice``, the folder name of ``invoiceid`` that lines are partitioned by."""
+    return lines.withColumn("invoice", invoice_folder("invoiceid"))

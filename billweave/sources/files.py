@@ -2,13 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructType
 
 from billweave import filesystem
 from billweave.runtime import empty_frame, session_settings
-from billweave.schemas import COUNT, TEXT, table_schema
+from billweave.schemas import COUNT, TEXT, TIMESTAMP, table_schema
 
-_FILE_COLUMNS = table_schema({"file_path": TEXT, "file_size": COUNT})
+BINARY_FILE = (
+    StructType()
+    .add("path", TEXT)
+    .add("modificationTime", TIMESTAMP)
+    .add("length", COUNT)
+    .add("content", BinaryType())
+)
+"""A row of Spark's ``binaryFile`` source, which opens a file only if ``content`` is used."""
+
+_FILE_COLUMNS = table_schema({"file_path": TEXT, "file_size": COUNT, "file_block_start": COUNT})
 
 _STREAM_OPTIONS = {
     # A backlog is worked off in batches of this size, so that a failure repeats only one of them.
@@ -40,5 +49,5 @@ def read_text(spark: SparkSession, folder: str, layout: StructType, **options: s
 
 
 def with_file_columns(scan: DataFrame) -> DataFrame:
-    """Add the ``file_path`` and ``file_size`` of the file that each row comes from."""
+    """Add the ``file_path``, ``file_size`` and ``file_block_start`` of each row's file."""
     return scan.select("*", *[f"_metadata.{name}" for name in _FILE_COLUMNS.names])

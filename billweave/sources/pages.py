@@ -15,6 +15,7 @@ schema, the same way for a folder as for a table of responses.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billweave import filesystem
 from billweave.functions.locations import from_folder_name, to_folder_name
 from billweave.runtime import spread
 from billweave.schemas import TEXT, table_schema
@@ -52,8 +53,14 @@ def land_fetch_pages(pages: DataFrame, folder: str) -> None:
 
 
 def read_fetch_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every landing of a line or usage page, with its ids and ``body``."""
-    return _identify(read_text(spark, folder, _DOCUMENT, **_ONE_PER_FILE))
+    """Every landing of a line or usage page, with its ids and ``body``.
+
+    A step that uses only the ids opens no file, and a filter on them leaves other files unopened.
+    """
+    if not filesystem.glob(spark, folder, "*=*"):
+        return _identify(read_text(spark, folder, _DOCUMENT))
+    files = with_file_columns(spark.read.load(folder, "binaryFile", recursiveFileLookup=True))
+    return _identify(files.withColumn("value", F.col("content").cast("string")))
 
 
 def stream_fetch_pages(spark: SparkSession, folder: str) -> DataFrame:

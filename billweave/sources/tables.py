@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from billweave import filesystem
-from billweave.schemas import TABLES
+from billweave.schemas import STORED_LINES, TABLES
 from billweave.sources.files import file_stream
 
 
@@ -18,16 +18,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(data_dir, name)).selectExpr(*schema.names)
 
 
+def read_stored_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invoice lines with ``other_fields``, which is null in files that were made without it."""
+    lines = spark.read.schema(STORED_LINES).parquet(table_path(data_dir, "invoice_lines"))
+    return lines.select(*STORED_LINES.names)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One billing table as a stream: the files it has now, then every file that is added.
 
-    The table must only be appended to. A rewritten partition would arrive a second time.
+    A rewritten partition arrives again. Each row has its ``file_path``, by which a
+    :class:`billweave.streaming.file_log.FileLog` takes back the rows of replaced files.
     """
     path = table_path(data_dir, name)
     if filesystem.is_file(spark, path):
         # A file stream takes a folder or a pattern. The braces make a pattern of the file's name.
         path = f"{data_dir}/{{{name}.parquet}}"
-    return file_stream(spark, TABLES[name]).parquet(path).select(*TABLES[name].names)
+    reader = file_stream(spark, TABLES[name]).option("ignoreMissingFiles", "true")
+    return reader.parquet(path).select(*TABLES[name].names, "_metadata.file_path")
 
 
 def read_invoicing(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

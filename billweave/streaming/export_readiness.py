@@ -58,7 +58,7 @@ class ExportReadiness:
 
     def _update(self, changed: DataFrame, batch: int) -> None:
         changed = store_changes(self._sightings, changed, batch)
-        sightings = self._sightings.read()
+        sightings = self._sightings.read(before=batch + 1)
         is_listing = F.col("export_id").isNotNull()
         listed = sightings.where(is_listing).drop("line_count")
         landed = sightings.where(~is_listing).drop("export_id")

@@ -1,36 +1,35 @@
 """The two-period reconciliation, kept current while lines arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType
 
 from billweave.operators import reconcile
-from billweave.schemas import CENTS, COUNT, TEXT, table_schema
+from billweave.schemas import CENTS, COUNT, SUBTOTAL, TEXT, table_schema
 from billweave.sinks.batches import KeyedTable
-from billweave.streaming.micro_batches import start_stream, store_changes
+from billweave.streaming.file_log import FileLog, totals_of, with_file_path
+from billweave.streaming.micro_batches import start_stream
 
+_CUSTOMER = {"cx_name": TEXT, "nameless_side": BooleanType()}
+_SUMS = {"prev_total": SUBTOTAL, "curr_total": SUBTOTAL, "line_count": COUNT}
+_TOTALS = table_schema({**_CUSTOMER, **_SUMS})
 _REPORT = table_schema(
-    {
-        "cx_name": TEXT,
-        "nameless_side": BooleanType(),
-        "prev_total": CENTS,
-        "curr_total": CENTS,
-        "diff": CENTS,
-        "line_count": COUNT,
-    }
+    {**_CUSTOMER, "prev_total": CENTS, "curr_total": CENTS, "diff": CENTS, "line_count": COUNT}
 )
 
 
 class LiveReconciliation:
     """Upserts the customers whose totals changed after each batch.
 
-    The exact totals are Spark's streaming state, one row per customer. Only the report is in
-    cents, so nothing is lost between batches.
+    The exact totals are kept per customer and file of lines, so an invoice that is loaded again
+    replaces its share. Only the report is in cents, so nothing is lost between batches.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self._report = KeyedTable(spark, f"{folder}/report", _REPORT, ["cx_name", "nameless_side"])
+        self._totals = FileLog(spark, f"{folder}/totals", _TOTALS)
+        self._report = KeyedTable(spark, f"{folder}/report", _REPORT, list(_CUSTOMER))
 
     def start(
         self,
@@ -41,13 +40,17 @@ class LiveReconciliation:
         every: str | None = None,
     ) -> StreamingQuery:
         """Follow a stream of ``lines``; ``listing`` is static."""
-        sided = reconcile.period_lines(listing, lines, earlier, later)
-        totals = reconcile.totals_side_by_side(sided)
-        return start_stream(reconcile.with_difference(totals), self._update, self._folder, every)
+        sided = reconcile.period_lines(listing, with_file_path(lines), earlier, later)
+        needed = sided.select("customername", "totalforcustomer", "is_earlier", "file_path")
+        return start_stream(needed, self._update, self._folder, every)
 
     def read(self) -> DataFrame:
         """The current report, with each row's ``line_count``."""
-        return self._report.read().drop("nameless_side")
-
-    def _update(self, changed: DataFrame, batch: int) -> None:
-        store_changes(self._report, changed, batch)
+        return self._report.read().where(F.col("line_count") > 0).drop("nameless_side")
+
+    def _update(self, sided: DataFrame, batch: int) -> None:
+        changed = self._totals.update(reconcile.totals_side_by_side(sided, "file_path"), batch)
+        sums = [F.sum(name).cast(kind).alias(name) for name, kind in _SUMS.items()]
+        totals = self._totals.read(batch).groupBy(*_CUSTOMER).agg(*sums)
+        touched = changed.select(*_CUSTOMER).distinct()
+        self._report.upsert(reconcile.with_difference(totals_of(touched, totals)), batch)

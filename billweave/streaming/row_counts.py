@@ -10,9 +10,9 @@ from billweave.operators import exports
 from billweave.operators.frames import union_by_name
 from billweave.runtime import materialize, report
 from billweave.schemas import COUNT, TEXT, TIMESTAMP, table_schema
-from billweave.sinks.batches import BatchLog
-from billweave.sources.exports import read_export_files
-from billweave.streaming.micro_batches import start_stream
+from billweave.sinks.batches import KeyedTable
+from billweave.sources.exports import read_export_files, stream_file_arrivals
+from billweave.streaming.micro_batches import start_stream, woken_by
 from billweave.streaming.refusals import RefusedExports
 
 HOURLY = "1 hour"
@@ -28,7 +28,7 @@ _LOG = table_schema(
 class RowCountMonitor:
     """Logs each fully landed export's number of lines once, and keeps a copy of the newest.
 
-    The stream follows manifests and not files, so an export is never counted half-landed. Its
+    An export is counted when its manifest and all its files are there, whichever comes last. Its
     files are read from ``export_folder``; the log and the copy are kept in ``folder``.
     """
 
@@ -36,18 +36,21 @@ class RowCountMonitor:
         self._spark = spark
         self._export_folder = export_folder
         self._folder = folder
-        self._log = BatchLog(spark, f"{folder}/log", _LOG)
+        self._log = KeyedTable(spark, f"{folder}/log", _LOG, ["export_id"])
         self.refused = RefusedExports(spark, f"{folder}/refused")
 
     def start(self, manifests: DataFrame, every: str | None = HOURLY) -> StreamingQuery:
         """Follow a stream of manifests; with ``every=None``, until the landed ones are used up."""
-        return start_stream(manifests, self.observe, self._folder, every)
+        arrivals = stream_file_arrivals(self._spark, self._export_folder)
+        return start_stream(woken_by(manifests, arrivals), self.observe, self._folder, every)
 
     def observe(self, manifests: DataFrame, batch: int) -> None:
         """Count and log one batch of manifests. Repeating a batch changes nothing."""
-        if batch in self._log.batches():
+        if self._log.changes.has(batch):
             return
-        logged = self._log.read().select("export_id", F.col("observed_at").alias("createddatetime"))
+        logged = self._log.read(before=batch).select(
+            "export_id", F.col("observed_at").alias("createddatetime")
+        )
         arrived = materialize(self.refused.with_retries(manifests, batch))
         new = exports.distinct_exports(arrived).join(logged, "export_id", "left_anti")
         lines = read_export_files(self._spark, self._export_folder)
@@ -67,11 +70,11 @@ class RowCountMonitor:
         # The log is written last, because it is what marks the batch as done.
         message = F.format_string(MESSAGE, utc_clock(F.col("createddatetime")), "row_count")
         entries = counted.withColumns({"observed_at": F.col("createddatetime"), "message": message})
-        self._log.append(entries, batch)
+        self._log.upsert(entries, batch)
 
     def read(self) -> DataFrame:
         """The log, one row per export."""
-        return self._log.read().drop("batch")
+        return self._log.read()
 
     def read_newest(self) -> DataFrame:
         """The decompressed copy of the newest logged export."""

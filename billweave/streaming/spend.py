@@ -1,6 +1,7 @@
 """Daily spend and budget alerts from a stream of usage rows.
 
-Neither has a watermark: usage is restated weeks late, and a dropped row is unbilled money.
+Neither has a watermark: usage is restated weeks late, and a dropped row is unbilled money. Neither
+keeps state in executors, and both follow a table whose months are reloaded.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,8 +15,9 @@ from billweave.operators.joins import join_lookup
 from billweave.operators.usage import cost_summary, daily_cost
 from billweave.runtime import materialize
 from billweave.schemas import COST, COUNT, DATE, DOUBLE, TEXT, table_schema
-from billweave.sinks.batches import BatchLog, KeyedTable
-from billweave.streaming.micro_batches import start_stream, store_changes
+from billweave.sinks.batches import KeyedTable
+from billweave.streaming.file_log import FileLog, totals_of, with_file_path
+from billweave.streaming.micro_batches import start_stream
 
 _SPEND_KEY = {"customerid": TEXT, "usagedate": DATE, "metercategory": TEXT}
 _SEEN = table_schema({"fingerprint": BinaryType(), **_SPEND_KEY, "billingpretaxtotal": DOUBLE})
@@ -32,57 +34,33 @@ class DailySpend:
     """Each customer's rows and cost per day and meter category, counting a redelivery once.
 
     Recognising a redelivery at any distance takes a fingerprint of every row ever seen. That is
-    too much for executor state, so the fingerprints are a Parquet table, of which a batch reads
-    only the days that it touches.
+    too much for executor state, so the fingerprints are a Parquet table. It is sorted by day, and a
+    batch reads only the row groups of the days that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self._seen = BatchLog(spark, f"{folder}/seen", _SEEN)
+        self._seen = FileLog(spark, f"{folder}/seen", _SEEN)
         self._spend = KeyedTable(spark, f"{folder}/spend", _SPEND, list(_SPEND_KEY))
 
     def start(self, usage: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of usage rows."""
-        dated = usage.where(F.col("usagedate").isNotNull())
-        narrow = dated.withColumn("fingerprint", row_fingerprint()).select(*_SEEN.names)
+        dated = with_file_path(usage).where(F.col("usagedate").isNotNull())
+        marked = dated.withColumn("fingerprint", row_fingerprint())
+        narrow = marked.select(*_SEEN.names, "file_path")
         return start_stream(narrow, self._update, self._folder, every)
 
     def read(self) -> DataFrame:
         """The current daily spend."""
-        return self._spend.read()
+        return self._spend.read().where(F.col("row_count") > 0)
 
     def _update(self, rows: DataFrame, batch: int) -> None:
-        earlier_batches = self._seen.batches(before=batch)
-        if not earlier_batches:
-            self._spend.upsert(self._record(rows.distinct(), batch), batch)
-            return
-        arrived = materialize(rows.distinct())
-        days = arrived.select("usagedate").distinct()
-        seen, totals = self._seen.read(earlier_batches), self._spend.read(before=batch)
-        seen = join_lookup(seen, days, "usagedate", spread_by="fingerprint")
-        totals = join_lookup(totals, days, "usagedate", spread_by="customerid")
-        increments = self._record(arrived.join(seen, "fingerprint", "left_anti"), batch)
-        self._spend.upsert(_add_to(increments, totals), batch)
-
-    def _record(self, fresh: DataFrame, batch: int) -> DataFrame:
-        """Remember rows as seen, and return what they add to the daily spend."""
-        self._seen.append(fresh, batch)
-        return cost_summary(self._seen.read([batch]), *_SPEND_KEY)
-
-
-def _add_to(increments: DataFrame, totals: DataFrame) -> DataFrame:
-    """The new totals of the keys that have an increment."""
-    return (
-        increments.withColumn("is_changed", F.lit(True))
-        .unionByName(totals, allowMissingColumns=True)
-        .groupBy(*_SPEND_KEY)
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            F.sum("cost").alias("cost"),
-            F.bool_or("is_changed").alias("is_changed"),
-        )
-        .where("is_changed")
-    )
+        by_day = rows.distinct().orderBy("usagedate", "fingerprint")
+        touched = materialize(self._seen.update(by_day, batch).select(*_SPEND_KEY).distinct())
+        days = touched.select("usagedate").distinct()
+        seen = join_lookup(self._seen.read(batch), days, "usagedate", spread_by="fingerprint")
+        totals = cost_summary(seen.distinct(), *_SPEND_KEY)
+        self._spend.upsert(totals_of(touched, totals), batch)
 
 
 class OverspendAlerts:
@@ -94,23 +72,31 @@ class OverspendAlerts:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self._days = KeyedTable(spark, f"{folder}/days", _DAYS, ["customerid", "usagedate"])
+        self._days = FileLog(spark, f"{folder}/days", _DAYS)
         self._alerts = KeyedTable(spark, f"{folder}/alerts", _ALERTS, _CUSTOMER_MONTH)
 
     def start(self, usage: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of usage rows."""
-        return start_stream(daily_cost(usage, "customerid"), self._update, self._folder, every)
+        needed = ["customerid", "usagedate", "billingpretaxtotal", "file_path"]
+        narrow = with_file_path(usage).select(*needed)
+        return start_stream(narrow, self._update, self._folder, every)
 
     def read(self) -> DataFrame:
         """The alerts that stand, with the day of crossing and the cost ``spent`` through it."""
         return self._alerts.read().where(F.col("crossed_on").isNotNull())
 
-    def _update(self, changed: DataFrame, batch: int) -> None:
+    def _update(self, usage: DataFrame, batch: int) -> None:
         month = month_start(F.col("usagedate"))
-        changed_days = store_changes(self._days, changed, batch)
+        by_file = daily_cost(usage, "customerid", "file_path").orderBy("usagedate", "customerid")
+        changed_days = self._days.update(by_file, batch)
         touched = changed_days.select("customerid", month.alias("usage_month")).distinct()
         (oldest_needed,) = touched.agg(F.add_months(F.min("usage_month"), -1)).first()
-        days = self._days.read().where(F.col("usagedate") >= F.lit(oldest_needed))
+        days = (
+            self._days.read(batch)
+            .where(F.col("usagedate") >= F.lit(oldest_needed))
+            .groupBy("customerid", "usagedate")
+            .agg(F.sum("day_cost").alias("day_cost"))
+        )
         evidence = _near(days.withColumn("usage_month", month), touched, [-1, 0, 1])
         self._alerts.upsert(_near(_check_budgets(evidence), touched, [0, 1]), batch)
 

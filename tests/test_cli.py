@@ -46,13 +46,34 @@ def test_landed_pages_become_tables_that_other_commands_read(spark, tmp_path, ou
     listing, landed = str(tmp_path / "listing"), str(tmp_path / "landed")
     listed = body({"id": "G1", "billingPeriodStartDate": "2024-07-01T00:00:00Z"})
     land_listing_pages(table(spark, "invoice_pages", [{"body": listed}]), listing)
-    land_fetch_pages(table(spark, "line_pages", [page(1, 1, body({"skuName": "Mail"}))]), landed)
+    item = {"skuName": "Mail", "promotionId": "Spring"}
+    land_fetch_pages(table(spark, "line_pages", [page(1, 1, body(item))]), landed)
 
     data = ["--data", os.path.relpath(tmp_path / "data")]
     main(["load-pages", "--listing-pages", listing, "--landed", landed, *data, "--table", "loaded"])
     main(["extract-month", *data, "--month", "2024-07", "--output", output])
     (extract,) = data_files(f"{output}/invoice=G1")
-    assert ",Mail," in extract.read_text()
+    header, row = extract.read_text().splitlines()
+    assert ",Mail," in row and header.endswith(",promotionId,billing_month") and ",Spring," in row
+
+
+def test_a_closed_month_can_be_reconciled(spark, tmp_path, output):
+    listing, landed = str(tmp_path / "listing"), str(tmp_path / "landed")
+    add_file(tmp_path / "data", "invoices", [invoice("G1", "2024-09")])
+    listed = body({"id": "G2", "billingPeriodStartDate": "2024-10-01T00:00:00Z"})
+    land_listing_pages(table(spark, "invoice_pages", [{"body": listed}]), listing)
+    items = {n: body({"customerName": "Alder", "totalForCustomer": n}) for n in (1, 2)}
+    landings = [page(n, 1, text, f"G{n}") for n, text in items.items()]
+    land_fetch_pages(table(spark, "line_pages", landings), landed)
+
+    data = ["--data", str(tmp_path / "data")]
+    inputs = ["--listing-pages", listing, "--landed", landed, *data, "--table", "closed"]
+    main(["close-month", "--month", "2024-10", *inputs, "--output", str(tmp_path / "closing")])
+    main(["reconcile", *data, "--earlier", "2024-09", "--later", "2024-10", "--output", output])
+    main(["reconcile-invoices", *data, "--pairs", "G1,G2", "--output", output])
+    for dataset in ("recon_line_items", "pair_line_items/prev=G1/curr=G2"):
+        (detail,) = data_files(f"{output}/{dataset}")
+        assert detail.read_text().endswith("Alder,1.00,2.00,-1.00\n")
 
 
 def test_an_export_from_pages_keeps_undeclared_fields(spark, tmp_path, output):

@@ -2,19 +2,21 @@
 
 import json
 import random
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from billweave.jobs import ingestion, month_end, ragged_export
 from billweave.jobs.usage_staging import UsageStaging
 from billweave.operators import pages as page_ops
 from billweave.plans import pages as page_plans
-from billweave.plans.shared_sql import latest_pages
-from billweave.runtime import unique_name
+from billweave.plans.shared_sql import followed_pages, latest_pages
+from billweave.runtime import FINDINGS_SETTING, session_settings, unique_name
 from billweave.schemas import LINE_FIELDS
 from billweave.sinks.partitioned import line_table, with_invoice_partition
 from tests.builders import body, data_files, invoice, line, page, rows_of, table
@@ -225,3 +227,93 @@ def test_a_month_end_that_stopped_is_simply_run_again(
     closed = month_end.close_billing_month(*inputs, output)
     assert rows_of(closed.detail) == [("Alder", 14, 7, 7)]
     assert rows_of(invoices.read(), "id") == [("G/void",), ("Gfull",), ("Gnew",)]
+
+
+def test_an_inferred_table_loses_no_digit_and_no_key(spark, output):
+    text = """{"items": [
+        {"n": 123456789012345, "wide": 1e30, "invoiceId": "own", "Key": 1, "key": 2},
+        {"n": 0.000000000012, "wide": 1e-30}]}"""
+    items = page_ops.page_items(table(spark, "line_pages", [page(1, 1, text)]))
+    page_ops.infer_record_table(items, "item_pos", "invoiceid").write.parquet(output)
+    inferred = spark.read.parquet(output)
+    assert inferred.columns[2:] == ["Key", "invoiceId_2", "key_2", "n", "wide"]
+    assert rows_of(inferred) == [
+        (1, "G1", 1, "own", 2, 123456789012345, "1" + "0" * 30),
+        (2, "G1", None, None, None, Decimal("12e-12"), "0." + "0" * 29 + "1"),
+    ]
+
+
+def test_too_many_keys_are_refused_and_not_cut(spark, monkeypatch):
+    monkeypatch.setattr(page_ops, "MAX_FIELDS", 2)
+    landings = table(spark, "line_pages", [page(1, 1, body(dict.fromkeys("abc")))])
+    with pytest.raises(ValueError, match="more than 2 fields"):
+        page_ops.discover_fields(page_ops.page_items(landings))
+
+
+def test_all_unreadable_pages_are_listed(spark, tmp_path, caplog):
+    landings = table(spark, "line_pages", [page(n, 1, "<html>") for n in range(25)])
+    with session_settings(spark, {FINDINGS_SETTING: str(tmp_path)}):
+        ingestion.check_fetch_pages(landings)
+    (folder,) = tmp_path.iterdir()
+    assert "25 unreadable pages" in caplog.text and str(folder) in caplog.text
+    assert rows_of(spark.read.json(str(folder)), "fetch_id") == [(n,) for n in range(25)]
+
+
+@pytest.mark.parametrize(("page_id", "item_pos"), [(2**42, 1), (1, 2**20)])
+def test_a_line_id_that_does_not_fit_raises(spark, page_id, item_pos):
+    item = spark.sql(f"SELECT {page_id}L AS page_id, {item_pos} AS item_pos")
+    with pytest.raises(PySparkException, match="no line_id"):
+        item.select(page_ops.line_id()).collect()
+
+
+def test_a_long_invoice_id_stays_recognisable_in_its_folder(spark):
+    lines = table(spark, "invoice_lines", [line("G" + "7" * 300 + end) for end in "ab"])
+    names = {row.invoice for row in with_invoice_partition(lines).collect()}
+    assert len(names) == 2 and all(name.startswith("G777") and len(name) < 120 for name in names)
+
+
+def test_a_second_staging_run_opens_only_new_pages(spark, output):
+    staging = UsageStaging(spark, f"{output}/staging")
+    landings = [page(n, 1, body({"quantity": n})) for n in (1, 2, 3)]
+    staging.stage(table(spark, "usage_pages", landings[:2]), JUNE)
+    table(spark, "usage_pages", landings).write.parquet(f"{output}/landed")
+    guarded = F.when(F.col("page_id") == 3, F.col("body")).otherwise(F.raise_error("opened"))
+    staging.stage(spark.read.parquet(f"{output}/landed").withColumn("body", guarded), JUNE)
+    assert rows_of(staging.read(), "quantity") == [(1,), (2,), (3,)]
+
+
+def test_undeclared_fields_are_stored_and_exported(spark, stored_lines, output):
+    def load(invoice_id, item):
+        landings = table(spark, "line_pages", [page(1, 1, f'{{"items": [{item}]}}', invoice_id)])
+        month_end.load_and_export_invoices(stored_lines, landings, output)
+        return spark.read.csv(f"{output}/invoice={invoice_id}", header=True, escape='"').first()
+
+    first = load("Gfull", '{"SKUNAME": "Mail", "invoiceId": "own", "rate": 1.50E-7, "none": null}')
+    assert first.__fields__[-4:] == ["subscriptionenddate", "invoiceId_2", "none", "rate"]
+    assert (first.skuname, *first[-3:]) == ("Mail", "own", None, "0.00000015")
+    assert load("Gnew", '{"term": {"n": [1, null]}, "attributes": {}}').term == '{"n":[1,null]}'
+    kept = stored_lines.read().where("invoiceid = 'Gfull'").first().other_fields
+    assert kept == {"invoiceId": ("own", None), "rate": ("0.00000015", None), "none": (None, None)}
+
+
+def test_the_store_of_the_sample_pages_holds_every_undeclared_value(spark, data_root):
+    data_dir, declared = f"{data_root}/sf0.01", {key.lower() for key in LINE_FIELDS}
+    loaded = f"""
+        WITH followed AS (FROM {followed_pages("line_pages")} WHERE complete)
+        FROM followed WHERE invoiceid NOT IN (
+            SELECT invoiceid FROM line_pages WHERE fetch_id NOT IN (SELECT fetch_id FROM followed)
+        )"""
+    expected = Counter(
+        (row["invoiceid"], key, json.dumps(value, sort_keys=True).strip('"'))
+        for row in run_sql(loaded, data_dir).to_pylist()
+        for item in row["items"]
+        for key, value in json.loads(item).items()
+        if key.lower() not in declared and value is not None
+    )
+    found = Counter(
+        (row.invoiceid, row.field_name, json.dumps(value, sort_keys=True).strip('"'))
+        for row in page_plans.store_undeclared_fields(spark, data_dir).collect()
+        if row.field_name is not None
+        for value in [json.loads(row.json_value) if row.json_value else row.text_value]
+    )
+    assert expected and found == expected

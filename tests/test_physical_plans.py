@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from billweave.operators import usage
+from billweave.operators import pages, usage
 from billweave.plans import invoice_reports, reconciliation, steps, usage_reports
 from billweave.runtime import session_settings
 from billweave.sources.tables import read_table
@@ -33,6 +33,22 @@ def test_the_reconciliation_is_one_pruned_scan_and_one_shuffle_of_partial_sums(e
     assert "struct<invoiceid:string,customername:string,totalforcustomer:decimal(24,10)>" in plan
 
 
+def test_choosing_the_last_landing_sorts_and_shuffles_no_body(explain):
+    plan = explain(lambda spark, data: pages.latest_landings(read_table(spark, data, "line_pages")))
+    assert "body" in plan and not re.search(r"Sort|Exchange hashpartitioning", plan)
+
+
+def test_a_chosen_invoice_reaches_the_scan_of_the_lines(explain):
+    plan = explain(steps.first_matching_invoice)
+    assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(invoiceid", plan)
+
+
+def test_every_join_of_the_overlap_search_splits_a_hot_product(explain):
+    plan = explain(invoice_reports.find_overlapping_charges)
+    joins = re.findall(r"SortMergeJoin \[([^\]]*)", plan)
+    assert any("_salt" in keys for keys in joins) and any("slice" in keys for keys in joins)
+
+
 def test_top_resources_are_cut_before_the_shuffle(explain):
     assert re.search(
         r"WindowGroupLimit .* Partial", explain(usage_reports.top_resources_by_customer)

@@ -3,6 +3,7 @@
 import os
 import random
 from datetime import date, datetime
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,10 +13,21 @@ from pyspark.errors import StreamingQueryException
 from billweave.operators import joins
 from billweave.operators.exports import SCOPE
 from billweave.plans import streams_sql
-from billweave.runtime import unique_name
+from billweave.runtime import session_settings, unique_name
+from billweave.schemas import USAGE
 from billweave.sinks.batches import BatchLog
-from billweave.sinks.partitioned import usage_table, usage_table_by_currency
-from billweave.sources.exports import land_manifests, read_export_files, stream_manifests
+from billweave.sinks.partitioned import (
+    line_table,
+    usage_table,
+    usage_table_by_currency,
+    with_invoice_partition,
+)
+from billweave.sources.exports import (
+    land_manifests,
+    read_export_files,
+    stream_file_arrivals,
+    stream_manifests,
+)
 from billweave.sources.tables import read_table, stream_table, table_path
 from billweave.streaming.export_readiness import ExportReadiness
 from billweave.streaming.line_pages import LineIngestion
@@ -24,7 +36,18 @@ from billweave.streaming.row_counts import RowCountMonitor
 from billweave.streaming.spend import DailySpend, OverspendAlerts
 from billweave.streaming.usage_refresh import UsageRefresh
 from tests.awkward_tables import write_awkward_tables
-from tests.builders import add_file, export_file, landed_lines, manifest, rows_of, table, usage
+from tests.builders import (
+    add_file,
+    data_files,
+    export_file,
+    invoice,
+    landed_lines,
+    line,
+    manifest,
+    rows_of,
+    table,
+    usage,
+)
 from tests.comparison import assert_matches_sql, run_sql
 
 ARRIVALS = 3
@@ -110,7 +133,7 @@ def test_daily_spend(spark, feed, whole_dir, output):
 
 def test_overspend_alerts(spark, feed, whole_dir, output):
     alerts = OverspendAlerts(spark, output)
-    feed(alerts.start, ["daily_usage"], stop_after="days/changes")
+    feed(alerts.start, ["daily_usage"], stop_after="days")
     assert assert_matches_sql(alerts.read(), streams_sql.STREAM_OVERSPEND_ALERTS, whole_dir)
 
 
@@ -202,7 +225,7 @@ def test_the_monitor_logs_each_export_once(spark, deliver, run_with_a_stop, tmp_
     deliver(
         [early[0], manifest("late", 1)], export_file("slow", [{}] * 2) + export_file("late", [{}])
     )
-    run_with_a_stop(lambda: monitor.start(stream, every=None), "log")
+    run_with_a_stop(lambda: monitor.start(stream, every=None), "log/changes")
     assert rows_of(monitor.read(), "export_id", "message") == [
         ("late", "The row_count at 01:00 is 1"),
         ("new", "The row_count at 09:00 is 3"),
@@ -222,14 +245,85 @@ def test_no_late_or_broken_export_replaces_a_good_one(
 
     deliver(*export("inr", 5, {"Quantity": 1}))
     stream = deliver(*export("usd", 5, {"Quantity": 2}, currency="USD"))
-    refresh.start(stream).awaitTermination()
+    arrivals = stream_file_arrivals(spark, f"{tmp_path}/files")
+    refresh.start(stream, arrivals).awaitTermination()
 
     deliver(*export("late", 1, {"Quantity": 3}))
     deliver(*export("broken", 9, {"Quantity": "n/a"}))
     deliver(*export("usd-2", 6, {"Quantity": 4}, currency="USD"))
-    run_with_a_stop(lambda: refresh.start(stream), "refused")
-    assert rows_of(target.read(), "currency", "quantity") == [("INR", 1), ("USD", 4)]
+    run_with_a_stop(lambda: refresh.start(stream, arrivals), "refused")
+    assert rows_of(target.read_stored(), "currency", "quantity") == [("INR", 1), ("USD", 4)]
+    assert target.read().columns == spark.table(target.name).columns == USAGE.names
     september = date(2024, 9, 1)
     held = [(september, "INR", "inr"), (september, "USD", "usd-2")]
     assert rows_of(refresh.holdings.read(), *SCOPE, "export_id") == held
     assert rows_of(refresh.refused.read(), "id", "flaw") == [("broken", "unreadable")]
+
+
+@pytest.mark.parametrize("every", [None, "200 milliseconds"])
+def test_files_that_land_after_their_manifest_need_no_further_one(
+    spark, deliver, tmp_path, output, every
+):
+    files = f"{tmp_path}/files"
+    monitor = RowCountMonitor(spark, files, f"{output}/monitor")
+    target = usage_table_by_currency(spark, unique_name("usage"), str(tmp_path / "usage"))
+    refresh = UsageRefresh(target, lambda: read_export_files(spark, files), f"{output}/refresh")
+    stream = deliver([manifest("slow", 1)], [])
+
+    def start_both():
+        arrivals = stream_file_arrivals(spark, files)
+        return [monitor.start(stream, every), refresh.start(stream, arrivals, every)]
+
+    def catch_up(queries):
+        for query in queries:
+            query.processAllAvailable() if every else query.awaitTermination()
+
+    running = start_both()
+    try:
+        catch_up(running)
+        assert monitor.read().isEmpty() and target.read().isEmpty()
+        landed_lines(spark, tmp_path / "files", export_file("slow", [{"Quantity": 1}]))
+        catch_up(running if every else start_both())
+    finally:
+        for query in running:
+            query.stop()
+    assert rows_of(monitor.read(), "export_id", "row_count") == [("slow", 1)]
+    assert rows_of(target.read(), "quantity") == [(1,)]
+
+
+def test_a_reloaded_month_replaces_its_spend(spark, tmp_path, output):
+    data = str(tmp_path / "billing data")
+    stored = usage_table(spark, unique_name("usage"), table_path(data, "daily_usage"))
+    alerts, spend = OverspendAlerts(spark, f"{output}/alerts"), DailySpend(spark, f"{output}/spend")
+
+    def after(*rows):
+        stored.replace_partitions(table(spark, "daily_usage", rows))
+        arriving = stream_table(spark, data, "daily_usage")
+        for query in [alerts.start(arriving), spend.start(arriving)]:
+            query.awaitTermination()
+        return rows_of(alerts.read(), "spent"), rows_of(spend.read(), "cost")
+
+    assert after(usage("2024-01-05", 100), usage("2024-02-09", 101)) == ([(101,)], [(100,), (101,)])
+    for _ in range(2):
+        assert after(usage("2024-02-05", 60)) == ([], [(60,), (100,)])
+
+
+def test_a_reloaded_invoice_replaces_its_share_of_the_reconciliation(spark, tmp_path, output):
+    stored = line_table(spark, unique_name("lines"), table_path(str(tmp_path), "invoice_lines"))
+    listing = table(spark, "invoices", [invoice("G1", "2024-07"), invoice("G2", "2024-08")])
+    live = LiveReconciliation(spark, output)
+    first = [line("G1", "Alder", 5), line("G2", "Alder", 3), line("G2", "Birch", 1)]
+    for lines in (first, [line("G2", "Alder", 4)]):
+        stored.replace_partitions(with_invoice_partition(table(spark, "invoice_lines", lines)))
+        arriving = stream_table(spark, str(tmp_path), "invoice_lines")
+        live.start(listing, arriving, "2024-07", "2024-08").awaitTermination()
+    assert rows_of(live.read()) == [("Alder", 5, 4, 1, 2)]
+
+
+def test_fingerprint_files_cover_separate_days(spark, data_root, output):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        arriving = stream_table(spark, f"{data_root}/sf0.001", "daily_usage")
+        DailySpend(spark, output).start(arriving).awaitTermination()
+    days = [pq.read_table(path)["usagedate"].to_pylist() for path in data_files(f"{output}/seen")]
+    spans = sorted((min(found), max(found)) for found in days if found)
+    assert len(spans) > 3 and all(end <= start for (_, end), (start, _) in pairwise(spans))
