@@ -7,11 +7,16 @@ be a hot key. Instead, documents are dealt into blocks of a few megabytes:
 2. Each range reduces the rows of all blocks, and replies to those whose values have changed.
 3. Each block goes through its documents again, now with the corpus-wide values.
 
-A key thus travels once per block, however many documents have it.
+A key thus travels once per block, however many documents have it. With very many ranges a row would
+hold only a few keys, so the keys then take several *hops*, as in a radix sort: each hop settles one
+digit of the range and reduces again, and the replies go back the same way. One hop serves 50 GB of
+text, and two serve 400 TB.
 """
 
+import math
 from collections.abc import Callable
-from itertools import pairwise
+from itertools import count, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +28,12 @@ from billweave.llm.tables import doc_id, part_count, text_hash
 
 BLOCK_BYTES = 3 << 20
 BLOCKS_PER_RANGE = 2
+MAX_FAN_OUT = 8192
 KEY_BITS = 56
 
+_QUESTION = "stop long, sender long, start long, steps binary, values binary"
+_ANSWER = "sender long, start long, changes binary"
+
 
 def to_keys(hashes: np.ndarray) -> np.ndarray:
     """Hashes cut down to ``KEY_BITS``."""
@@ -45,49 +54,90 @@ def with_corpus_values(
     reduced)`` also gets each key's value reduced over the corpus, and gives rows of ``schema``.
     """
     blocks, block_count = _deal(docs)
-    range_count = -(-block_count // BLOCKS_PER_RANGE)
-    range_width = -(-(1 << KEY_BITS) // range_count)
+    route = _Route.to(-(-block_count // BLOCKS_PER_RANGE))
 
     def ask(block: pa.Table) -> pa.Table:
-        found = extract(block)
+        found, number = extract(block), block["block"][0].as_py()
         keys, values, _ = _reduce_by_key(found.keys, found.values, reduce)
-        runs = run_offsets(keys // range_width)
-        parts = [slice(start, stop) for start, stop in pairwise(runs)]
-        return pa.table(
-            {
-                "range": keys[runs[:-1]] // range_width,
-                "block": np.full(len(parts), block["block"][0].as_py()),
-                "steps": pa.array([_pack(np.diff(keys[p], prepend=0)) for p in parts], pa.binary()),
-                "values": pa.array([_pack(values[p]) for p in parts], pa.binary()),
-            }
-        )
-
-    def answer(asked: pa.Table) -> pa.Table:
-        keys = [np.cumsum(_unpack(steps)) for steps in asked["steps"].to_pylist()]
-        offsets = offsets_of(np.array([len(part) for part in keys]))
-        values = np.concatenate([_unpack(part) for part in asked["values"].to_pylist()])
-        _, reduced, place = _reduce_by_key(np.concatenate(keys), values, reduce)
-        # Most keys belong to one block, so most changes are zero and take no room.
-        changes = np.split(reduced[place] ^ values, offsets[1:-1])
-        packs = pa.array([_pack(part) if part.any() else None for part in changes], pa.binary())
-        return asked.select(["block", "range"]).append_column("changes", packs).drop_null()
+        return _questions(number, route.next_stops(keys, number, 0), keys, values)
 
     def finish(block: pa.Table, replies: pa.Table) -> pa.Table:
         found = extract(block)
-        keys, values, place = _reduce_by_key(found.keys, found.values, reduce)
-        starts = np.searchsorted(keys, replies["range"].to_numpy() * range_width)
-        for start, reply in zip(starts, replies["changes"].to_pylist(), strict=True):
-            changes = _unpack(reply)
-            values[start : start + len(changes)] ^= changes
-        return conclude(block, found, values[place])
-
-    questions = blocks.groupBy("block").applyInArrow(
-        ask, "range long, block long, steps binary, values binary"
-    )
-    answers = questions.groupBy("range").applyInArrow(
-        answer, "block long, range long, changes binary"
+        _, values, place = _reduce_by_key(found.keys, found.values, reduce)
+        return conclude(block, found, _corrected(values, replies)[place])
+
+    answers = _answers(blocks.groupBy("block").applyInArrow(ask, _QUESTION), reduce, route, 1)
+    return blocks.groupBy("block").cogroup(answers.groupBy("sender")).applyInArrow(finish, schema)
+
+
+class _Route(NamedTuple):
+    """Range numbers have ``hops`` digits in the base ``fan_out``."""
+
+    hops: int
+    fan_out: int
+
+    @classmethod
+    def to(cls, range_count: int) -> "_Route":
+        hops = next(hops for hops in count(1) if MAX_FAN_OUT**hops >= range_count)
+        return cls(hops, math.ceil(range_count ** (1 / hops)))
+
+    def next_stops(self, keys: np.ndarray, here: int, hop: int) -> np.ndarray:
+        """The leading digits of each key's range, followed by the remaining digits of ``here``."""
+        ranges = keys // -(-(1 << KEY_BITS) // self.fan_out**self.hops)
+        unsettled = self.fan_out ** (self.hops - hop - 1)
+        return ranges - ranges % unsettled + here % unsettled
+
+
+def _answers(questions: DataFrame, reduce: np.ufunc, route: _Route, hop: int) -> DataFrame:
+    """The replies to questions that have made ``hop`` hops."""
+
+    def forward(asked: pa.Table) -> pa.Table:
+        keys, values, _ = _reduce_by_key(*_opened(asked)[:2], reduce)
+        here = asked["stop"][0].as_py()
+        return _questions(here, route.next_stops(keys, here, hop), keys, values)
+
+    def answer(asked: pa.Table, replies: pa.Table | None) -> pa.Table:
+        keys, values, offsets = _opened(asked)
+        _, reduced, place = _reduce_by_key(keys, values, reduce)
+        # Most keys belong to one block, so most changes are zero and take no room.
+        changes = np.split(_corrected(reduced, replies)[place] ^ values, offsets[1:-1])
+        packs = pa.array([_pack(part) if part.any() else None for part in changes], pa.binary())
+        return asked.select(["sender", "start"]).append_column("changes", packs).drop_null()
+
+    stops = questions.groupBy("stop")
+    if hop == route.hops:
+        return stops.applyInArrow(lambda asked: answer(asked, None), _ANSWER)
+    further = _answers(stops.applyInArrow(forward, _QUESTION), reduce, route, hop + 1)
+    return stops.cogroup(further.groupBy("sender")).applyInArrow(answer, _ANSWER)
+
+
+def _questions(sender: int, stops: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pa.Table:
+    """One row per stop, with its part of the sorted keys and the place at which that starts."""
+    runs = run_offsets(stops)
+    parts = [slice(start, stop) for start, stop in pairwise(runs)]
+    return pa.table(
+        {
+            "stop": stops[runs[:-1]],
+            "sender": np.full(len(parts), sender),
+            "start": runs[:-1],
+            "steps": pa.array([_pack(np.diff(keys[p], prepend=0)) for p in parts], pa.binary()),
+            "values": pa.array([_pack(values[p]) for p in parts], pa.binary()),
+        }
     )
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
+
+
+def _opened(questions: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys and values of all rows, and their offsets by row."""
+    keys = [np.cumsum(_unpack(steps)) for steps in questions["steps"].to_pylist()]
+    values = [_unpack(part) for part in questions["values"].to_pylist()]
+    return np.concatenate(keys), np.concatenate(values), offsets_of(np.array(list(map(len, keys))))
+
+
+def _corrected(values: np.ndarray, replies: pa.Table | None) -> np.ndarray:
+    for reply in replies.to_pylist() if replies else []:
+        changes = _unpack(reply["changes"])
+        values[reply["start"] : reply["start"] + len(changes)] ^= changes
+    return values
 
 
 def _deal(docs: DataFrame) -> tuple[DataFrame, int]:
@@ -101,8 +151,9 @@ def _deal(docs: DataFrame) -> tuple[DataFrame, int]:
     )
     if most_repeats != 1:
         texts = texts.distinct()
-    count = part_count(docs.sparkSession, size, BLOCK_BYTES)
-    return texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(count))), count
+    block_count = part_count(docs.sparkSession, size, BLOCK_BYTES)
+    block = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(block_count))
+    return texts.withColumn("block", block), block_count
 
 
 def _reduce_by_key(

@@ -54,9 +54,10 @@ def write_token_files(
 ) -> None:
     """Encode each row with a ``tokenizers`` file, append ``end_id``, and write all by ``doc_id``.
 
-    No special tokens are added. A null or empty text is the end id alone. Every row is written,
-    repeated ones too; rows with one id are ordered by a hash of their tokens, and those without an
-    id come last. The folder must not hold token files yet.
+    No special tokens are added, though a text that spells one gets its id, as in the library. A
+    null or empty text is the end id alone. Every row is written, repeated ones too; rows with one
+    id are ordered by a hash of their tokens, and those without an id come last. The folder must not
+    hold token files yet.
     """
     spark = docs.sparkSession
     definition = Path(tokenizer_path).read_text("utf-8")

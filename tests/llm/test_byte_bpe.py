@@ -65,17 +65,17 @@ def test_merging_by_any_ranks(tokens, piece):
 
 
 def test_odd_texts_and_repeated_rows(spark, ranks):
-    texts, reference = [*ODD_TEXTS, "again", "again"], library(ranks)
+    texts, encoding = [*ODD_TEXTS, "again", "again"], library(ranks)
     docs = documents(spark, texts, [*range(len(ODD_TEXTS)), None, None])
     rows = decode(encode(docs, ranks), ranks).collect()
     assert len(rows) == len(texts)
     for row in rows:
         text = texts[-1 if row.doc_id is None else row.doc_id] or ""
-        ids = reference.encode_ordinary(text)
+        ids = encoding.encode_ordinary(text)
         assert (row.n_tokens, np.frombuffer(row.ids, "<u4").tolist()) == (len(ids), ids)
         assert row.decoded == text.encode()
         edges = [*np.frombuffer(row.offsets, "<u4").tolist(), len(row.decoded)]
-        assert [row.decoded[a:b] for a, b in pairwise(edges)] == reference.decode_tokens_bytes(ids)
+        assert [row.decoded[a:b] for a, b in pairwise(edges)] == encoding.decode_tokens_bytes(ids)
 
 
 def test_other_ranks_are_noticed(spark, ranks):
@@ -92,9 +92,9 @@ def test_an_empty_table_and_bytes_that_are_no_text(spark, ranks):
 
 
 def test_the_digests_of_the_sample_corpus(spark, data_root, ranks):
-    expected, reference = [], library(ranks)
+    expected, encoding = [], library(ranks)
     for row in read_corpus_table(spark, f"{data_root}/sf0.001", "documents").collect():
-        ids = np.array(reference.encode_ordinary(row.text), "<u4")
+        ids = np.array(encoding.encode_ordinary(row.text), "<u4")
         digests = [hashlib.sha256(data).hexdigest() for data in (ids, row.text.encode())]
         expected.append((row.doc_id, len(ids), *digests))
     assert sorted(token_digests(spark, f"{data_root}/sf0.001").collect()) == sorted(expected)

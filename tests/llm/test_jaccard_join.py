@@ -49,8 +49,9 @@ def test_the_filters_lose_no_pair(changes, percent):
         assert list(index.earlier_partners(probe)) == expected
 
 
-@pytest.mark.parametrize(("n", "percent"), [(3, 90), (5, 80)])
-def test_groups_that_span_many_blocks_and_tiles(spark, monkeypatch, n, percent):
+@pytest.mark.parametrize(("n", "percent", "fan_out"), [(3, 90, blocks.MAX_FAN_OUT), (5, 80, 3)])
+def test_groups_that_span_many_blocks_and_tiles(spark, monkeypatch, n, percent, fan_out):
+    monkeypatch.setattr(blocks, "MAX_FAN_OUT", fan_out)
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 100_000)
     monkeypatch.setattr(jaccard_join, "SHARD_WEIGHT", 8_000)
     draw, base, chain = random.Random(1), prose(120, 1), prose(400, 2)
