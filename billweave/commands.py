@@ -1,5 +1,6 @@
 """The jobs as commands: each opens its inputs by path and hands them to one job."""
 
+import inspect
 import json
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -64,6 +65,7 @@ OPTION_HELP = {
     "parameters": "JSON object with the plan's parameters, or the values of SQL's :name markers",
     "replies": "landing folder of the status replies that hold the manifests",
     "run_date": "date to run as, as yyyy-MM-dd; today by default",
+    "sample_parameters": "fill missing parameters with values that suit the sample tables",
     "statements": "SQL files, run in order; each result is named after its file",
     "storage": "folder that mirrors the object store, as <host>/<path>/<file name>",
     "table": "name of the table in Spark's catalog",
@@ -460,7 +462,12 @@ def sql(
 
 @command
 def plan(
-    spark: SparkSession, name: str, data: str, parameters: str = "{}", output: str | None = None
+    spark: SparkSession,
+    name: str,
+    data: str,
+    parameters: str = "{}",
+    output: str | None = None,
+    sample_parameters: bool = False,
 ) -> DataFrame:
     """Run any report, model or dry run by name; with an output folder, write it as Parquet."""
     plans = all_plans()
@@ -471,6 +478,10 @@ def plan(
         key: periods.parse_day(value) if kinds.get(key) is date else value
         for key, value in json.loads(parameters).items()
     }
+    declared = list(inspect.signature(plans[name]).parameters.values())[2:]
+    missing = [p.name for p in declared if p.name not in arguments and p.default is not None]
+    if missing and not sample_parameters:
+        raise SystemExit(f"give {', '.join(missing)} in --parameters, or use --sample-parameters")
     result = plans[name](spark, data, **arguments)
     return write_parquet(result, f"{output}/{name}") if output else result
 

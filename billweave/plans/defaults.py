@@ -1,4 +1,4 @@
-"""The parameters that plans run with unless told otherwise."""
+"""Parameters that suit the sample tables. The command line uses them only when asked to."""
 
 from datetime import date
 

@@ -1,5 +1,8 @@
 """Plans that run a single step of the jobs, to see what it does to the data on its own."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +10,15 @@ from billweave import periods
 from billweave.functions import dates, locations
 from billweave.operators import frames, invoices, pages, reconcile
 from billweave.operators import lines as line_ops
-from billweave.plans import defaults
+from billweave.plans.defaults import (
+    ARCHIVE_CUTOFF,
+    BILLED_USAGE_MONTH,
+    DRILLDOWN_NAME,
+    EARLIER_PERIOD,
+    LATER_PERIOD,
+    RUN_DATE,
+    SPLIT_MONTHS,
+)
 from billweave.schemas import LINE_FIELDS, TOTAL, USAGE
 from billweave.sources.tables import read_exports, read_invoicing, read_table
 
@@ -29,36 +40,42 @@ def filter_invoice_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sized(spark, data_dir, _billed(spark, data_dir))
 
 
-def filter_invoice_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_invoice_months(
+    spark: SparkSession, data_dir: str, months: Sequence[str] = SPLIT_MONTHS
+) -> DataFrame:
     """The records that the split by charge month chooses."""
-    return _sized(
-        spark, data_dir, invoices.in_months(_billed(spark, data_dir), defaults.SPLIT_MONTHS)
-    )
+    return _sized(spark, data_dir, invoices.in_months(_billed(spark, data_dir), months))
 
 
-def filter_previous_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_previous_month(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """The records of the month before the run date."""
-    matches = invoices.in_previous_month(_billed(spark, data_dir), defaults.RUN_DATE)
+    matches = invoices.in_previous_month(_billed(spark, data_dir), run_date)
     return _sized(spark, data_dir, matches)
 
 
-def first_matching_invoice(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_matching_invoice(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """The one record that the monthly extract takes."""
-    matches = invoices.in_previous_month(_billed(spark, data_dir), defaults.RUN_DATE)
+    matches = invoices.in_previous_month(_billed(spark, data_dir), run_date)
     return _sized(spark, data_dir, invoices.first_listed(matches))
 
 
-def filter_latest_if_previous(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_latest_if_previous(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """Last month's records, or none if a newer invoice exists."""
-    matches = invoices.newest_if_previous_month(_billed(spark, data_dir), defaults.RUN_DATE)
+    matches = invoices.newest_if_previous_month(_billed(spark, data_dir), run_date)
     return _sized(spark, data_dir, matches)
 
 
-def filter_invoices_since(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_invoices_since(
+    spark: SparkSession, data_dir: str, cutoff: date = ARCHIVE_CUTOFF
+) -> DataFrame:
     """The records from the archive's cutoff on."""
-    return _sized(
-        spark, data_dir, invoices.since(_billed(spark, data_dir), defaults.ARCHIVE_CUTOFF)
-    )
+    return _sized(spark, data_dir, invoices.since(_billed(spark, data_dir), cutoff))
 
 
 def latest_invoice_period(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,9 +107,9 @@ def drop_line_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_ops.drop_descriptive_fields(_lines(spark, data_dir))
 
 
-def stamp_billing_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def stamp_billing_month(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """All lines stamped with the month before the run date."""
-    month = periods.first_day(periods.month_before(defaults.RUN_DATE))
+    month = periods.first_day(periods.month_before(run_date))
     return line_ops.stamp_billing_month(_lines(spark, data_dir), month)
 
 
@@ -128,10 +145,12 @@ def union_invoices_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return frames.union_by_name([_lines(spark, data_dir), refetched])
 
 
-def conform_usage_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def conform_usage_schema(
+    spark: SparkSession, data_dir: str, billing_month: date = BILLED_USAGE_MONTH
+) -> DataFrame:
     """The billed usage records in the order and types of the 53-column usage table."""
     records = pages.typed_items(_pages(spark, data_dir, "usage_pages"), pages.BILLED_USAGE_FIELDS)
-    return frames.conform(line_ops.stamp_billing_month(records, defaults.BILLED_USAGE_MONTH), USAGE)
+    return frames.conform(line_ops.stamp_billing_month(records, billing_month), USAGE)
 
 
 def require_non_empty(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,9 +162,11 @@ def require_non_empty(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reconciling
 
 
-def union_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def union_periods(
+    spark: SparkSession, data_dir: str, earlier: str = EARLIER_PERIOD, later: str = LATER_PERIOD
+) -> DataFrame:
     """All lines of the two compared periods, repeats included."""
-    return _period_lines(spark, data_dir).drop("is_earlier")
+    return _period_lines(spark, data_dir, earlier, later).drop("is_earlier")
 
 
 def customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,34 +175,45 @@ def customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.withColumn("totalforcustomer", F.col("totalforcustomer").cast(TOTAL))
 
 
-def join_period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_period_totals(
+    spark: SparkSession, data_dir: str, earlier: str = EARLIER_PERIOD, later: str = LATER_PERIOD
+) -> DataFrame:
     """Each name's exact totals of the two periods, side by side."""
-    totals = reconcile.totals_side_by_side(_period_lines(spark, data_dir))
+    totals = reconcile.totals_side_by_side(_period_lines(spark, data_dir, earlier, later))
     return totals.select(
         "cx_name", F.col("prev_total").cast(TOTAL), F.col("curr_total").cast(TOTAL)
     )
 
 
-def coalesce_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+def coalesce_customer(
+    spark: SparkSession, data_dir: str, earlier: str = EARLIER_PERIOD, later: str = LATER_PERIOD
+) -> DataFrame:
     """The name that each report row takes from either period, with the lines behind it."""
-    totals = reconcile.totals_side_by_side(_period_lines(spark, data_dir))
+    totals = reconcile.totals_side_by_side(_period_lines(spark, data_dir, earlier, later))
     return totals.select("cx_name", "line_count")
 
 
-def round_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+def round_difference(
+    spark: SparkSession, data_dir: str, earlier: str = EARLIER_PERIOD, later: str = LATER_PERIOD
+) -> DataFrame:
     """The two periods' totals and their difference in cents, per subscription and name."""
-    return reconcile.compare_customers(_period_lines(spark, data_dir), "subscriptionid")
+    sided = _period_lines(spark, data_dir, earlier, later)
+    return reconcile.compare_customers(sided, "subscriptionid")
 
 
-def sort_by_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+def sort_by_difference(
+    spark: SparkSession, data_dir: str, earlier: str = EARLIER_PERIOD, later: str = LATER_PERIOD
+) -> DataFrame:
     """The reconciliation detail in report order, without publishing it."""
-    detail = reconcile.compare_customers(_period_lines(spark, data_dir))
+    detail = reconcile.compare_customers(_period_lines(spark, data_dir, earlier, later))
     return reconcile.largest_fall_first(detail)
 
 
-def filter_customer_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_customer_prefix(
+    spark: SparkSession, data_dir: str, name_start: str = DRILLDOWN_NAME
+) -> DataFrame:
     """The drill-down customer's lines of the whole history."""
-    return reconcile.of_customer(_lines(spark, data_dir), defaults.DRILLDOWN_NAME)
+    return reconcile.of_customer(_lines(spark, data_dir), name_start)
 
 
 def sort_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,9 +285,9 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "invoice_lines")
 
 
-def _period_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def _period_lines(spark: SparkSession, data_dir: str, earlier: str, later: str) -> DataFrame:
     listing, lines = read_invoicing(spark, data_dir)
-    return reconcile.period_lines(listing, lines, defaults.EARLIER_PERIOD, defaults.LATER_PERIOD)
+    return reconcile.period_lines(listing, lines, earlier, later)
 
 
 def _pages(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

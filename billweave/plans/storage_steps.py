@@ -1,5 +1,6 @@
 """Plans that run a single source or sink of the jobs. A sink's result is read back."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,14 @@ from billweave.operators import exports, invoices, pages
 from billweave.operators import lines as line_ops
 from billweave.operators.joins import join_lookup
 from billweave.operators.usage import cost_summary
-from billweave.plans import defaults, steps, workspace
+from billweave.plans import steps, workspace
+from billweave.plans.defaults import (
+    BILLED_USAGE_MONTH,
+    EARLIER_PERIOD,
+    HOME_CURRENCY,
+    LATER_PERIOD,
+    OPEN_USAGE_MONTH,
+)
 from billweave.runtime import scratch_folder
 from billweave.schemas import LINE_FIELDS
 from billweave.sinks.datasets import write_csv, write_csv_once, write_parquet
@@ -69,12 +77,12 @@ def scan_usage_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage_loads.choose_exports(_exports(spark, data_dir), open_files).rows
 
 
-def filter_usage_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_usage_scope(
+    spark: SparkSession, data_dir: str, month: str = OPEN_USAGE_MONTH, currency: str = HOME_CURRENCY
+) -> DataFrame:
     """The landed files that are opened for one month and currency, with their line counts."""
     folder = workspace.landed_exports(spark, data_dir)
-    lines = landed.read_placed_lines(
-        spark, folder, defaults.OPEN_USAGE_MONTH, defaults.HOME_CURRENCY
-    )
+    lines = landed.read_placed_lines(spark, folder, month, currency)
     files = exports.count_files(lines).join(landed.read_file_index(spark, folder), "file_key")
     return files.select("rootdirectory", "blob_name", "line_count")
 
@@ -86,10 +94,12 @@ def export_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return assessed.where(exports.is_usable()).select("export_id", "row_count")
 
 
-def sql_over_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+def sql_over_frames(
+    spark: SparkSession, data_dir: str, earlier: str = EARLIER_PERIOD, later: str = LATER_PERIOD
+) -> DataFrame:
     """Parameterised SQL over a computed frame: the customers whose total changed."""
-    frames = {"period_lines": steps.union_periods(spark, data_dir)}
-    parameters = {"earlier": defaults.EARLIER_PERIOD, "later": defaults.LATER_PERIOD}
+    frames = {"period_lines": steps.union_periods(spark, data_dir, earlier, later)}
+    parameters = {"earlier": earlier, "later": later}
     return run_statements(spark, frames, RECONCILIATION_STATEMENTS, parameters)
 
 
@@ -103,26 +113,33 @@ def create_usage_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return cost_summary(table.read(), "billing_month")
 
 
-def replace_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def replace_month(
+    spark: SparkSession, data_dir: str, billing_month: date = BILLED_USAGE_MONTH
+) -> DataFrame:
     """Replace a month's loaded usage with its finally billed usage."""
     with workspace.stored_usage(spark, data_dir) as table:
-        usage_loads.replace_months(table, steps.conform_usage_schema(spark, data_dir))
+        billed = steps.conform_usage_schema(spark, data_dir, billing_month)
+        usage_loads.replace_months(table, billed)
     return cost_summary(table.read(), "billing_month")
 
 
-def delete_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def delete_month(
+    spark: SparkSession, data_dir: str, billing_month: date = BILLED_USAGE_MONTH
+) -> DataFrame:
     """The months that remain after one is deleted."""
     with workspace.stored_usage(spark, data_dir) as table:
-        usage_upkeep.delete_month(table, defaults.BILLED_USAGE_MONTH)
+        usage_upkeep.delete_month(table, billing_month)
     return cost_summary(table.read(), "billing_month")
 
 
-def stage_usage_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_usage_batches(
+    spark: SparkSession, data_dir: str, billing_month: date = BILLED_USAGE_MONTH
+) -> DataFrame:
     """Stage the fetches' first pages, then all; give the rows and cost staged per invoice."""
     staging = UsageStaging(spark, scratch_folder(spark, "usage_staging"))
     landings = read_table(spark, data_dir, "usage_pages")
     for landed_so_far in (landings.where(F.col("page_no") == 1), landings):
-        staging.stage(landed_so_far, defaults.BILLED_USAGE_MONTH)
+        staging.stage(landed_so_far, billing_month)
     return cost_summary(staging.read(), "billing_month", "invoiceid", "complete")
 
 

@@ -6,6 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType
 
 from billweave.operators import pages as page_ops
+from billweave.operators.sequences import latest_by
+from billweave.runtime import materialize
 from billweave.schemas import COUNT, LINE_FIELDS, TEXT, table_schema
 from billweave.sinks.batches import BatchLog, KeyedTable
 from billweave.streaming.micro_batches import start_stream
@@ -43,11 +45,13 @@ class LineIngestion:
         self.unreadable.append(checked.where(~page_ops.is_readable()), batch)
 
         held = self._pages.read(before=batch).withColumnRenamed("page_id", "held_id")
-        newer = (
-            page_ops.latest_landings(checked.where(page_ops.is_readable()))
+        readable = checked.where(page_ops.is_readable()).select(*_LANDING)
+        newer = materialize(
+            latest_by(readable, _PAGE, "page_id")
             .join(held, _PAGE, "left")
             .where(F.col("held_id").isNull() | (F.col("page_id") > F.col("held_id")))
         )
-        lines = page_ops.typed_items(newer, LINE_FIELDS, *_LANDING, "item_pos", "invoiceid")
+        opened = page_ops.only_pages(checked, newer)
+        lines = page_ops.typed_items(opened, LINE_FIELDS, *_LANDING, "item_pos", "invoiceid")
         self._lines.append(lines, batch)
         self._pages.upsert(newer, batch)

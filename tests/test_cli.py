@@ -124,3 +124,9 @@ def test_a_refused_invoice_fails_the_command_after_the_export(spark, tmp_path, o
     with pytest.raises(SystemExit, match="refused"):
         main(["split-by-charge-month", *options])
     assert data_files(output)
+
+
+def test_a_plan_does_not_assume_the_sample_parameters(data):
+    with pytest.raises(SystemExit, match="give run_date in --parameters"):
+        main(["plan", "--name", "first_matching_invoice", *data])
+    main(["plan", "--name", "first_matching_invoice", *data, "--sample-parameters"])
