@@ -24,6 +24,7 @@ from billweave.llm.blocks import to_keys, with_corpus_values
 from billweave.llm.chaining import shared_passages
 from billweave.llm.tables import doc_id, packed, store
 from billweave.llm.words import LOWER_CASE, Words, ngram_hashes, split_words
+from billweave.operators.joins import join_lookup
 
 MIN_WORDS = 50
 MIN_SIMILARITY = 0.8
@@ -171,16 +172,16 @@ def _candidates(block: pa.Table, seeds: _Seeds, first_ids: np.ndarray, min_words
 
 def _with_sources(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     """Add the ``source`` text. A much-quoted one is copied to as many tasks as its pairs need."""
-    demand = candidates.groupBy("source_id").agg(F.ceil(F.count("*") / PAIRS_PER_TASK).alias("n"))
-    demand = store(demand)
+    tasks = F.ceil(F.count("*") / PAIRS_PER_TASK).alias("n")
+    demand = store(candidates.groupBy("source_id").agg(tasks))
     sources = (
-        texts.toDF("source_id", "source")
-        .join(demand, "source_id")
+        join_lookup(texts.toDF("source_id", "source"), demand, "source_id", spread_by="source")
         .distinct()
         .select("source_id", "source", F.explode(F.sequence(F.lit(1), "n")).alias("salt"))
     )
-    salt = F.pmod(F.xxhash64("doc_id", "first_char"), F.col("n")) + 1
-    salted = candidates.join(demand, "source_id").withColumn("salt", salt)
+    salted = join_lookup(candidates, demand, "source_id", spread_by="doc_id").withColumn(
+        "salt", F.pmod(F.xxhash64("doc_id", "first_char"), F.col("n")) + 1
+    )
     return salted.join(sources.hint("merge"), ["source_id", "salt"]).drop("salt", "n")
 
 
@@ -212,17 +213,17 @@ def _chars_before(data: np.ndarray) -> np.ndarray:
 
 def _with_cuts(docs: DataFrame, min_words: int, min_similarity: float) -> DataFrame:
     """Each ``row`` with its ``passages`` in order, null if it has none, and the text ``remaining``."""
-    node = F.struct("doc_id", "text_hash").alias("node")
+    row_key = ["doc_id", "text_hash"]
     passage = F.struct("start", "end", "n_words", "source_id", "similarity")
     cuts = store(
         find_repeated_passages(docs, min_words, min_similarity)
-        .groupBy(node)
+        .groupBy(*row_key)
         .agg(F.array_sort(F.collect_list(passage)).alias("passages"))
     )
     # Marked nondeterministic so that a filter on the result does not compute it a second time.
     cut = F.arrow_udf(_cut, "string").asNondeterministic()
     shortened = cut(F.when(F.col("passages").isNotNull(), F.make_valid_utf8("row.text")), "passages")
-    joined = packed(docs).select(node, "row").join(cuts, "node", "left")
+    joined = join_lookup(packed(docs), cuts, *row_key, spread_by="text_hash", how="left")
     return joined.withColumn("remaining", F.coalesce(shortened, "row.text"))
 
 
