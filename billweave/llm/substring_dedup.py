@@ -212,7 +212,7 @@ def _chars_before(data: np.ndarray) -> np.ndarray:
 
 
 def _with_cuts(docs: DataFrame, min_words: int, min_similarity: float) -> DataFrame:
-    """Each ``row`` with its ``passages`` in order, null if it has none, and the text ``remaining``."""
+    """Each ``row`` with its ordered ``passages``, or null, and the text ``remaining``."""
     row_key = ["doc_id", "text_hash"]
     passage = F.struct("start", "end", "n_words", "source_id", "similarity")
     cuts = store(
@@ -222,9 +222,9 @@ def _with_cuts(docs: DataFrame, min_words: int, min_similarity: float) -> DataFr
     )
     # Marked nondeterministic so that a filter on the result does not compute it a second time.
     cut = F.arrow_udf(_cut, "string").asNondeterministic()
-    shortened = cut(F.when(F.col("passages").isNotNull(), F.make_valid_utf8("row.text")), "passages")
+    affected = F.when(F.col("passages").isNotNull(), F.make_valid_utf8("row.text"))
     joined = join_lookup(packed(docs), cuts, *row_key, spread_by="text_hash", how="left")
-    return joined.withColumn("remaining", F.coalesce(shortened, "row.text"))
+    return joined.withColumn("remaining", F.coalesce(cut(affected, "passages"), "row.text"))
 
 
 def _cut(texts: pa.Array, passages: pa.Array) -> pa.Array:
