@@ -30,6 +30,7 @@ from billweave.llm.latent_space import (
     Passages,
     cut_passages,
     fit_term_vectors,
+    profile_corpus,
 )
 from billweave.llm.tables import packed, store, text_hash, valid_text
 from billweave.llm.words import ngram_hashes
@@ -41,7 +42,8 @@ PARAPHRASE_OVERLAP = 0.5
 EXCERPT_WORDS = 13
 MIN_ITEM_WORDS = 8
 ANSWER_WORDS = 5
-QUERY_BLOCK_BYTES = 4 << 20
+QUERY_BYTES_PER_DIMENSION = 512
+"""A space tells apart a few passages per dimension. Given many more, it keeps only common words."""
 
 _COSINES_AT_ONCE = 1 << 18
 _LEAK = "text_hash long, item_id long, kind string, overlap double, cosine double"
@@ -61,9 +63,12 @@ def find_contamination(
     item's last ``ANSWER_WORDS`` words are taken for its answer. Items of fewer than
     ``MIN_ITEM_WORDS`` words, or with a null text, occur by chance and match nothing.
 
-    The latent space has ``rank`` dimensions and is fitted to about ``fit_passages`` passages; all
-    passages are searched. The verdict depends on the text alone, so ids may be null or repeated.
-    Null and wordless texts are clean, and so is everything if the benchmark is empty.
+    A large benchmark is searched in blocks of a size that ``rank`` dimensions can resolve, each
+    with its own space and its own pass over the corpus. A space is fitted to the block and to about
+    ``fit_passages`` passages of the documents; all passages are searched.
+
+    The result depends on the text alone, so ids may be null or repeated. Null and wordless texts
+    are clean, and so is everything if the benchmark is empty.
     """
     return _with_leaks(docs, benchmark, min_cosine, rank, fit_passages).select(
         "doc_id",
@@ -165,10 +170,7 @@ def _share_run(first: np.ndarray, second: np.ndarray, length: int) -> bool:
 def _with_leaks(
     docs: DataFrame, benchmark: DataFrame, min_cosine: float, rank: int, fit_passages: int
 ) -> DataFrame:
-    """Each ``row`` with its ``leaks``, null if it has none.
-
-    A benchmark above ``QUERY_BLOCK_BYTES`` is searched in blocks, one pass over the corpus each.
-    """
+    """Each ``row`` with its ``leaks``, null if it has none."""
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     items = benchmark.select(
         F.col("item_id").cast("long"),
@@ -177,17 +179,16 @@ def _with_leaks(
     )
     items = store(items.where(F.col("text").isNotNull()).distinct())
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "*")))).first()[0] or 0
-    block_count = size // QUERY_BLOCK_BYTES + 1
+    block_count = size // (rank * QUERY_BYTES_PER_DIMENSION) + 1
     block_of = F.pmod(F.xxhash64("*"), F.lit(block_count))
 
-    context = docs.sparkSession.sparkContext
-    term_vectors = context.broadcast(fit_term_vectors(docs, items, rank, fit_passages))
-    texts = docs.select(text_hash(), valid_text())
-    found = [
-        store(_search(texts, items.where(block_of == block).toArrow(), term_vectors, min_cosine))
-        for block in range(block_count)
-    ]
-    term_vectors.destroy()
+    corpus, texts = profile_corpus(docs, fit_passages), docs.select(text_hash(), valid_text())
+    found = []
+    for number in range(block_count):
+        block = items.where(block_of == number)
+        space = docs.sparkSession.sparkContext.broadcast(fit_term_vectors(corpus, block, rank))
+        found.append(store(_search(texts, block.toArrow(), space, min_cosine)))
+        space.destroy()
 
     cosine = F.round("best.cosine", 3).alias("cosine")
     leak = F.struct("item_id", "best.kind", "best.overlap", cosine)

@@ -42,7 +42,7 @@ def test_the_randomised_svd_finds_the_leading_subspace(spark):
 
 
 def test_kinds_of_leaks_with_a_benchmark_in_several_blocks(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "QUERY_BLOCK_BYTES", 1000)
+    monkeypatch.setattr(decontamination, "QUERY_BYTES_PER_DIMENSION", 8)
     reworded = [word if place % 5 < 3 else "other" for place, word in enumerate(ITEMS[2])]
     cases = {
         text(prose(500, 1), ITEMS[0], prose(500, 2)): [(0, "copy")],
