@@ -6,6 +6,7 @@ the others, so a rerun after a stop completes them without doubling a line. Each
 output folder as read back.
 """
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
@@ -77,7 +78,7 @@ def split_by_charge_month(
         .groupBy(F.col("invoiceid").alias("id"))
         .agg(F.count("*").alias("bad_lines"), F.min("chargestartdate").alias("example"))
     )
-    report(refused, "refused invoices with unreadable charge dates")
+    report(refused, "refused invoices with unreadable charge dates", logging.ERROR)
 
     accepted = invoices.lines_of(dated, chosen.join(refused, "id", "left_anti"))
     by_month = line_ops.with_charge_month(line_ops.default_subscription_dates(accepted))

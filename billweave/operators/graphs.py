@@ -7,7 +7,7 @@ an executor can cost.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billweave.operators.joins import with_group_totals
+from billweave.operators.joins import salted_join, with_group_totals
 from billweave.runtime import materialize
 
 
@@ -80,13 +80,14 @@ def find_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     )
     # Once a pass finishes no walk, all unfinished walks are endless.
     while all(walks.agg(F.bool_or("just_done"), F.bool_or(~F.col("done"))).first()):
-        walking, ahead = walks.where(~F.col("done")).alias("walking"), walks.alias("ahead")
-        jumped = walking.join(ahead, F.col("walking.reached") == F.col(f"ahead.{node}")).select(
-            f"walking.{node}",
-            "ahead.reached",
-            (F.col("walking.depth") + F.col("ahead.depth")).alias("depth"),
-            "ahead.done",
-            F.col("ahead.done").alias("just_done"),
+        walking = walks.where(~F.col("done")).select(node, F.col("reached").alias("_at"), "depth")
+        ahead = walks.withColumnsRenamed({node: "_at", "depth": "_further"})
+        jumped = salted_join(walking, ahead, "_at", spread_by=node).select(
+            node,
+            "reached",
+            (F.col("depth") + F.col("_further")).alias("depth"),
+            "done",
+            F.col("done").alias("just_done"),
         )
         finished = walks.where("done").withColumn("just_done", F.lit(False))
         walks = materialize(finished.unionByName(jumped))

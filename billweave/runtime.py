@@ -145,7 +145,7 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*columns).limit(0)
 
 
-def report(findings: DataFrame, what: str) -> None:
+def report(findings: DataFrame, what: str, level: int = logging.WARNING) -> None:
     """Log the ``findings``, if there are any.
 
     More than a few are also written as JSON lines, all of them, to a folder that the log names. It
@@ -158,9 +158,9 @@ def report(findings: DataFrame, what: str) -> None:
         folder = f"{parent}/{unique_name('findings')}"
         findings.write.json(folder)
         count = spark.read.text(folder).count()
-        logger.warning("%d %s, such as %s; all are listed in %s", count, what, examples, folder)
+        logger.log(level, "%d %s, such as %s; all are listed in %s", count, what, examples, folder)
     elif examples:
-        logger.warning("%d %s, such as %s", len(examples), what, examples)
+        logger.log(level, "%d %s, such as %s", len(examples), what, examples)
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:

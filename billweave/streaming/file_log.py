@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
+from billweave import filesystem
 from billweave.operators.joins import join_lookup
 from billweave.schemas import COUNT, TEXT, table_schema
 from billweave.sinks.batches import BatchLog, KeyedTable
@@ -56,7 +57,8 @@ class FileLog:
         # Spark reports a path as a URI, in which a plus sign stands for itself.
         folders = known.select(F.url_decode(F.replace(table, F.lit("+"), F.lit("%2B")))).distinct()
         for (folder,) in folders.collect():
-            present = self._spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+            reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
+            present = reader.load(filesystem.literal(folder))
             known = known.join(present.select("_metadata.file_path"), "file_path", "left_anti")
         return known
 

@@ -73,6 +73,13 @@ def test_fewer_profiles_than_segments(spark):
     assert segments.segment_customers(table(spark, "daily_usage", [refund])).isEmpty()
 
 
+def test_segments_that_still_move_are_reported(spark, monkeypatch, caplog):
+    monkeypatch.setattr(segments, "_TOLERANCE", 0)
+    rows = [usage(None, customerid=name, metercategory=name) for name in "abc"]
+    assert segments.segment_customers(table(spark, "daily_usage", rows), 2, 1).count() == 3
+    assert "had not converged after 1 iterations" in caplog.text
+
+
 def test_loss_risk_ranks_well_without_seeing_later_months(spark, data_dir):
     lines = read_table(spark, data_dir, "invoice_lines")
     scores = customer_loss.predict_customer_loss(lines, "2024-05")

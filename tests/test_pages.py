@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from billweave.functions.usage import tag_pairs
 from billweave.jobs import ingestion, month_end, ragged_export
 from billweave.jobs.usage_staging import UsageStaging
 from billweave.operators import pages as page_ops
@@ -317,3 +318,10 @@ def test_the_store_of_the_sample_pages_holds_every_undeclared_value(spark, data_
         for value in [json.loads(row.json_value) if row.json_value else row.text_value]
     )
     assert expected and found == expected
+
+
+def test_the_tail_of_an_array_adds_no_item_and_no_tag(spark):
+    tails = [body({"id": "G1"}) + ',{"b":2}]', body({"id": "G2"}) + ",null] x"]
+    pages = table(spark, "invoice_pages", [{"body": text} for text in tails])
+    assert page_ops.page_items(pages).isEmpty()
+    assert spark.range(1).select(tag_pairs(F.lit('{"env":"a"},{"b":"c"}]'))).first() == (None,)
