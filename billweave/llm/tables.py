@@ -1,5 +1,7 @@
 """Identifying documents, and keeping intermediate tables."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,9 +35,14 @@ def packed(docs: DataFrame) -> DataFrame:
     return docs.select(doc_id(), text_hash(), F.struct("*").alias("row"))
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside a ``with`` block, free each action's shuffle files as soon as it has ended."""
+    return session_settings(spark, _RELEASE_SHUFFLES)
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back, freeing the shuffles behind them."""
-    with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+    with releasing_shuffles(rows.sparkSession):
         return materialize(rows, _PARQUET_OPTIONS)
 
 
