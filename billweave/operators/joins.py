@@ -32,7 +32,7 @@ def join_lookup(
     if head.num_rows <= PUSHDOWN_ROWS and head.nbytes <= BROADCAST_BYTES:
         if how == "inner":
             for key in keys:
-                facts = facts.where(F.col(key).isin(head[key].unique().to_pylist()))
+                facts = facts.where(_is_among(key, head[key].unique().to_pylist()))
         return facts.join(F.broadcast(lookup.sparkSession.createDataFrame(head)), [*keys], how)
 
     lookup = materialize(lookup)
@@ -85,6 +85,13 @@ def with_group_totals(
     return salted.join(copies.hint("merge"), matches).drop("_salt", *twins.values())
 
 
+def _is_among(key: str, values: list) -> Column:
+    if values and all(type(value) is int for value in values):
+        # As text the list takes one call to the JVM, and not one for each value.
+        return F.expr(f"`{key}` IN ({', '.join(map(str, values))})")
+    return F.col(key).isin(values)
+
+
 def _with_salt(rows: DataFrame, spread_by: str) -> DataFrame:
     # A hash, not a random number: a retried task must send each row to the same place.
     return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)).cast("int"))

@@ -31,6 +31,8 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line of every column expression takes several calls to the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Listing a few hundred paths directly is quicker than a job with a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.ui.enabled": "false",
 }
 
@@ -141,8 +143,7 @@ def id_block(unique_id: str) -> Column:
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame with the given columns and no rows."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*columns).limit(0)
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 def report(findings: DataFrame, what: str, level: int = logging.WARNING) -> None:
