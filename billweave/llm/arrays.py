@@ -50,6 +50,14 @@ def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[runs[:-1]], np.diff(runs)
 
 
+def is_among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Whether each value is one of the ``known``. Only those are sorted."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    known = np.sort(known)
+    return known.take(np.searchsorted(known, values), mode="clip") == values
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, with the finaliser of SplitMix64."""
     values = values.astype(np.uint64)

@@ -5,6 +5,8 @@
    million documents share thus gives a million pairs, not their square.
 3. Where enough of a document is covered by earlier seeds, that excerpt meets each seed's source,
    and :mod:`billweave.llm.chaining` chains and aligns the two.
+4. A source may have a seed without the *window* of ``min_words`` around it. Every document with
+   that window then finds it lacking alike, so these few windows are matched among themselves.
 """
 
 from collections.abc import Iterator
@@ -15,16 +17,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from billweave.llm.arrays import offsets_of, owners, run_offsets, sums
+from billweave.llm.arrays import is_among, mix, offsets_of, owners, run_offsets, sums
 from billweave.llm.batches import slices
 from billweave.llm.blocks import to_keys, with_corpus_values
 from billweave.llm.chaining import shared_passages
 from billweave.llm.tables import doc_id, packed, store
 from billweave.llm.words import LOWER_CASE, Words, ngram_hashes, split_words
-from billweave.operators.joins import join_lookup
+from billweave.operators.joins import join_lookup, salted_join
 
 MIN_WORDS = 50
 MIN_SIMILARITY = 0.8
@@ -34,9 +36,11 @@ SEED_WINDOW = 4
 PAIRS_PER_TASK = 256
 
 _CANDIDATE = "doc_id long, text_hash long, source_id long, first_char long, excerpt binary"
-_PASSAGE = (
+# A passage has no ``window`` hash and no ``second_word``. A window has no source yet, and it has
+# no place if it lies within a passage and so can only serve as a source.
+_FINDING = (
     "doc_id long, text_hash long, start long, end long, n_words long, source_id long,"
-    " similarity double"
+    " similarity double, window long, second_word long"
 )
 
 
@@ -57,10 +61,10 @@ def find_repeated_passages(
     excluded), ``n_words``, ``source_id`` and ``similarity`` (1 minus the edits per word). White
     space and the case of A to Z do not matter. Passages from different sources may overlap.
 
-    A source is found through the seeds that it is the first to have, so it is missed if nearly all
-    of the passage, its long seeds too, occurred still earlier in scattered pieces. Repeats within
-    one document, or between rows with one id, are not reported. Null and short texts have no
-    passages, and rows without an id take no part. Rows that repeat id and text count once.
+    Every exact repeat of ``min_words`` lies within a passage. An edited one is found through the
+    seeds that its source is the first to have. Repeats within one document, or between rows with
+    one id, are not reported. Null and short texts have no passages, and rows without an id take no
+    part. Rows that repeat id and text count once.
     """
     if min_words < 2 * SEED_WORDS or not 0 < min_similarity <= 1:
         raise ValueError(f"need min_words from {2 * SEED_WORDS} and a min_similarity up to 1")
@@ -77,10 +81,12 @@ def find_repeated_passages(
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pairs in slices(slices(batches, "source"), "excerpt"):
-            if passages := list(_align_pairs(pairs, min_words, min_similarity)):
-                yield pa.RecordBatch.from_pylist(passages)
+            yield from _align_pairs(pairs, min_words, min_similarity)
 
-    return store(_with_sources(candidates, texts).mapInArrow(align, _PASSAGE).distinct())
+    findings = store(_with_sources(candidates, texts).mapInArrow(align, _FINDING))
+    aligned = findings.where(F.col("window").isNull()).distinct()
+    repeats = _repeated_windows(findings.where(F.col("window").isNotNull()))
+    return store(_as_passages(aligned.unionByName(repeats)))
 
 
 def cut_repeated_passages(
@@ -113,11 +119,15 @@ def drop_repeated_passages(
     )
 
 
+def _long_seed_words(min_words: int) -> int:
+    return 2 * min_words // 3
+
+
 def _seeds(block: pa.Table, min_words: int) -> _Seeds:
     """The minimisers of short k-mers, which survive edits, and of long ones, which are specific."""
     words = split_words(block["text"], LOWER_CASE)
     hashes = words.hashes()
-    long_words = 2 * min_words // 3
+    long_words = _long_seed_words(min_words)
     kinds = []
     for k, window in ((SEED_WORDS, SEED_WINDOW), (long_words, min_words - long_words + 1)):
         kmers = ngram_hashes(hashes, k)
@@ -185,26 +195,112 @@ def _with_sources(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     return salted.join(sources.hint("merge"), ["source_id", "salt"]).drop("salt", "n")
 
 
-def _align_pairs(pairs: pa.RecordBatch, min_words: int, min_similarity: float) -> Iterator[dict]:
+def _align_pairs(
+    pairs: pa.RecordBatch, min_words: int, min_similarity: float
+) -> Iterator[pa.RecordBatch]:
+    """The passages that each excerpt shares with its source, and then its lacking windows."""
     targets, sources = (split_words(pairs[side], LOWER_CASE) for side in ("excerpt", "source"))
     target_hashes, source_hashes = targets.hashes(), sources.hashes()
     chars = _chars_before(targets.data)
     shifts = pairs["first_char"].to_numpy() - chars[targets.text_offsets[:-1]]
-    rows = pairs.select(["doc_id", "text_hash", "source_id"]).to_pylist()
-    for pair, shift, (first, stop), (source_first, source_stop) in zip(
-        rows, shifts, pairwise(targets.offsets), pairwise(sources.offsets), strict=True
-    ):
+    pair_of = owners(targets.offsets)
+    starts, ends = (shifts[pair_of] + chars[edges] for edges in (targets.starts, targets.ends))
+
+    found, covered = [], np.zeros(len(pair_of), bool)
+    spans = zip(pairwise(targets.offsets), pairwise(sources.offsets), strict=True)
+    for (first, stop), (source_first, source_stop) in spans:
         target, source = target_hashes[first:stop], source_hashes[source_first:source_stop]
-        for passage in shared_passages(target, source, min_words, min_similarity):
-            yield {
-                "doc_id": pair["doc_id"],
-                "text_hash": pair["text_hash"],
-                "start": shift + chars[targets.starts[first + passage.start]],
-                "end": shift + chars[targets.ends[first + passage.end - 1]],
-                "n_words": passage.end - passage.start,
-                "source_id": pair["source_id"],
-                "similarity": passage.similarity,
-            }
+        for start, end, similarity in shared_passages(target, source, min_words, min_similarity):
+            found.append((first + start, end - start, similarity))
+            covered[first + start : first + end - min_words + 1] = True
+
+    def findings(
+        first: np.ndarray, n_words: np.ndarray, unplaced: np.ndarray | None, **known: pa.Array
+    ) -> pa.RecordBatch:
+        unknown = pa.nulls(len(first), pa.int64())
+        columns = {
+            "doc_id": pairs["doc_id"].take(pair_of[first]),
+            "text_hash": pairs["text_hash"].take(pair_of[first]),
+            "start": pa.array(starts[first], mask=unplaced),
+            "end": pa.array(ends[first + n_words - 1], mask=unplaced),
+            "n_words": n_words,
+            "source_id": unknown,
+            "similarity": np.ones(len(first)),
+            "window": unknown,
+            "second_word": unknown,
+        }
+        return pa.record_batch(columns | known)
+
+    if found:
+        first, n_words, similarity = map(np.array, zip(*found, strict=True))
+        source_id = pairs["source_id"].take(pair_of[first])
+        yield findings(first, n_words, None, source_id=source_id, similarity=pa.array(similarity))
+    first, hashes = _lacking_windows(targets, target_hashes, sources, source_hashes, min_words)
+    if len(first):
+        n_words, unplaced = np.full(len(first), min_words), covered[first]
+        second_word = pa.array(starts[first + 1], mask=unplaced)
+        yield findings(first, n_words, unplaced, window=pa.array(hashes), second_word=second_word)
+
+
+def _lacking_windows(
+    targets: Words, target_hashes: np.ndarray, sources: Words, source_hashes: np.ndarray, size: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first words and the hashes of the windows whose long seed alone is in their source."""
+    first, offsets = targets.ngram_starts(size)
+    pair = mix(owners(offsets))
+
+    def in_source(hashes: np.ndarray, n: int) -> np.ndarray:
+        places, source_offsets = sources.ngram_starts(n)
+        known = ngram_hashes(source_hashes, n)[places] + mix(owners(source_offsets))
+        return is_among(hashes + pair, known)
+
+    k = _long_seed_words(size)
+    seeds = sliding_window_view(ngram_hashes(target_hashes, k), size - k + 1).min(axis=1)[first]
+    windows = ngram_hashes(target_hashes, size)[first]
+    lacking = in_source(seeds, k) & ~in_source(windows, size)
+    return first[lacking], windows[lacking].view(np.int64)
+
+
+def _repeated_windows(windows: DataFrame) -> DataFrame:
+    """The placed windows that an earlier document has too, with the first such as ``source_id``."""
+    sources = (
+        windows.groupBy("window")
+        .agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
+        .where(F.col("source_id") < F.col("last_id"))
+        .drop("last_id")
+    )
+    placed = windows.where(F.col("start").isNotNull()).drop("source_id")
+    matched = salted_join(placed, sources, "window", spread_by="doc_id")
+    return matched.where(F.col("source_id") < F.col("doc_id"))
+
+
+def _as_passages(findings: DataFrame) -> DataFrame:
+    """Drop the windows that add nothing, and join those that follow each other word by word."""
+    order = "start", F.desc("end"), "window", "source_id"
+    in_text = Window.partitionBy("doc_id", "text_hash").orderBy(*order)
+    before, so_far = (in_text.rowsBetween(Window.unboundedPreceding, last) for last in (-1, 0))
+    is_window = F.col("window").isNotNull()
+    is_covered = is_window & (F.max("end").over(before) >= F.col("end"))
+    follows = (
+        is_window
+        & (F.lag("second_word").over(in_text) == F.col("start"))
+        & (F.lag("source_id").over(in_text) == F.col("source_id"))
+    )
+    return (
+        findings.withColumn("is_covered", is_covered.eqNullSafe(True))
+        .where(~F.col("is_covered"))
+        .withColumn("is_head", ~follows.eqNullSafe(True))
+        .withColumn("run", F.count_if("is_head").over(so_far))
+        .groupBy("doc_id", "text_hash", "run")
+        .agg(
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
+            (F.max("n_words") + F.count("*") - 1).alias("n_words"),
+            F.min("source_id").alias("source_id"),
+            F.min("similarity").alias("similarity"),
+        )
+        .drop("run")
+    )
 
 
 def _chars_before(data: np.ndarray) -> np.ndarray:

@@ -1,5 +1,6 @@
 """Repeated passages go, exact or edited, and everything else stays."""
 
+import random
 from itertools import pairwise
 
 import numpy as np
@@ -114,6 +115,34 @@ def test_a_source_is_found_though_most_of_the_passage_is_older(cut):
     assert [passage.source_id for passage in cut[8].passages] == [7, 7]
 
 
+def test_a_passage_is_cut_though_all_its_pieces_are_older(spark):
+    pieces = [text(own(start), OTHER[start : start + 49], own(start + 20)) for start in range(12)]
+    wholes = [text(own(number), OTHER, own(number + 10)) for number in (40, 41, 42)]
+    cut = by_id(cut_repeated_passages(documents(spark, pieces + wholes)))
+    assert [number for number, row in sorted(cut.items()) if row.passages] == [13, 14]
+    for number in (13, 14):
+        (passage,) = cut[number].passages
+        assert wholes[number - 12][passage.start : passage.end] == text(OTHER)
+        assert (passage.n_words, passage.similarity) == (60, 1.0)
+        assert passage.source_id in range(12, number)
+
+
+def test_exact_repeats_among_stock_phrases_match_brute_force(spark):
+    draw = random.Random(2)
+    phrases = [prose(draw.randint(2, 7), seed) for seed in range(5)] + [["la"] * 3]
+    split = [sum(draw.choices(phrases, k=draw.randint(1, 12)), []) for _ in range(150)]
+    texts = [text(words) for words in split]
+    cut = by_id(cut_repeated_passages(documents(spark, texts), min_words=15, min_similarity=1))
+    seen = set()
+    for number, words in enumerate(split):
+        windows = [tuple(words[i : i + 15]) for i in range(len(words) - 14)]
+        gone = {i + j for i, window in enumerate(windows) if window in seen for j in range(15)}
+        assert cut[number].text.split() == [w for i, w in enumerate(words) if i not in gone]
+        for passage in cut[number].passages:
+            assert len(texts[number][passage.start : passage.end].split()) == passage.n_words
+        seen.update(windows)
+
+
 def test_a_passage_of_many_documents_and_at_the_end_of_a_long_one(cut):
     for number in [11, *range(len(TEXTS) - 40, len(TEXTS))]:
         assert cut[number].removed_chars == len(text(OTHER))
@@ -134,13 +163,13 @@ def test_an_empty_table(spark):
     assert cut_repeated_passages(documents(spark, [])).collect() == []
 
 
-def test_no_fifty_words_of_prose_repeat_in_the_cut_sample_corpus(spark, data_root):
+def test_no_fifty_words_repeat_in_the_cut_sample_corpus(spark, data_root):
     def repeats(result):
         seen, count = set(), 0
         for row in result.collect():
             words = row.text.split()
             windows = {tuple(words[i : i + 50]) for i in range(len(words) - 49)}
-            count += sum(len(set(window)) > 10 for window in windows & seen)
+            count += len(windows & seen)
             seen |= windows
         return count
 
