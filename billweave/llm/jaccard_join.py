@@ -9,6 +9,10 @@
    tile returns one row per linked set, so a large group of near copies is spread over many tasks
    and its pairs never become rows.
 5. Connected components join the tiles' results.
+
+Counting every link of a group of near copies takes a tile for each pair of its shards. Where only
+the groups are wanted, each shard first meets just its neighbours, and then only the candidates that
+are still in different groups. The groups are the same, and the work is linear in their size.
 """
 
 from functools import partial
@@ -17,7 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billweave.llm.arrays import offsets_of, tally
@@ -28,12 +32,14 @@ from billweave.llm.tables import packed, part_count, store
 from billweave.llm.words import LOWER_CASE, ngram_hashes, split_words
 from billweave.operators.graphs import connected_components
 from billweave.operators.joins import join_lookup, with_group_totals
+from billweave.runtime import id_block
 
 SHARD_WEIGHT = 1 << 18
 SET_WEIGHT = 256
 """A set weighs this plus its size, which bounds both the shingles and the sets of a shard."""
 
 _NODE = "struct<doc_id: long, text_hash: long>"
+_MEETING = ("shingle", "shard", "other")
 _PROFILE = (
     "doc_id long, text_hash long, n_shingles long, family long, prefix array<long>, shared binary"
 )
@@ -45,13 +51,16 @@ class _Sets(NamedTuple):
     offsets: np.ndarray
 
 
-def jaccard_components(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+def jaccard_components(
+    docs: DataFrame, shingle_words: int = 5, percent: int = 80, *, count_links: bool = True
+) -> DataFrame:
     """Group the documents that are linked, directly or not, by ``percent`` similarity or more.
 
     A document's set is its distinct runs of ``shingle_words`` words, with A to Z in lower case. A
     shorter text is one shingle. The result has ``doc_id``, ``n_shingles``, ``component_id`` (the
     least id of the group), ``n_links`` (similar documents, copies included), ``is_first`` (true for
-    exactly one document of each group) and ``text_hash``.
+    exactly one document of each group) and ``text_hash``. Without ``count_links`` there is no
+    ``n_links``, and large groups cost much less.
 
     A null or wordless text has an empty set and no links. Rows that repeat both id and text are one
     document and give one row. Other rows with one id stay apart; ``text_hash`` breaks their tie. A
@@ -78,23 +87,24 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, percent: int = 8
         .agg(F.min("node").alias("node"), F.count("*").alias("copies"))
     )
     sets = store(_with_shards(groups).join(profiles.select("node", "prefix", "shared"), "node"))
-
-    def link(tile: pa.Table) -> pa.Table:
-        return _link_tile(tile, percent)
-
-    tiles = _tiles(sets, percent).groupBy("low", "high")
-    links = store(tiles.applyInArrow(link, f"node {_NODE}, peer {_NODE}, n_links long"))
+    if count_links:
+        cells = _cells(sets)
+        links = _links(_at_home(sets).unionByName(_away(sets, _meetings(cells, percent))), percent)
+        components = connected_components(links.select("node", "peer"))
+        counted = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+        groups = groups.join(counted, "node", "left")
+    else:
+        components = _components_by_neighbours(sets, percent)
+        groups = groups.withColumn("n_links", F.lit(0))
     verdicts = store(
-        groups.join(connected_components(links.select("node", "peer")), "node", "left")
-        .join(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
-        .select(
+        groups.join(components, "node", "left").select(
             "set_id",
             F.coalesce("component", "node").alias("component"),
             (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
     )
     component = F.coalesce("component", "node")
-    return join_lookup(profiles, verdicts, "set_id", spread_by="node", how="left").select(
+    result = join_lookup(profiles, verdicts, "set_id", spread_by="node", how="left").select(
         "doc_id",
         "n_shingles",
         component["doc_id"].alias("component_id"),
@@ -102,6 +112,7 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, percent: int = 8
         (component == F.col("node")).alias("is_first"),
         "text_hash",
     )
+    return result if count_links else result.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -109,7 +120,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
 
     It has the group's least id. Among rows with the same id and text, any one may stay.
     """
-    firsts = jaccard_components(docs, shingle_words, percent).where("is_first")
+    firsts = jaccard_components(docs, shingle_words, percent, count_links=False).where("is_first")
     node = F.struct("doc_id", "text_hash").alias("node")
     # Repeats are dropped on the map side, and the join then reuses that step's partitioning.
     rows = packed(docs).select(node, "row").dropDuplicates(["node"])
@@ -173,31 +184,107 @@ def _with_shards(groups: DataFrame) -> DataFrame:
     )
 
 
-def _tiles(sets: DataFrame, percent: int) -> DataFrame:
-    """Each set once for its own shard, and once for every other in which it may have a partner."""
-    cells = (
-        sets.select("shard", "n_shingles", F.explode("prefix").alias("shingle"))
+def _components_by_neighbours(sets: DataFrame, percent: int) -> DataFrame:
+    """The components of all links, without looking for those between sets already connected."""
+    steps = store(_steps(_cells(sets)))
+    links = _links(_at_home(sets).unionByName(_away(sets, _both_ways(steps))), percent)
+    components = connected_components(links.select("node", "peer"))
+
+    # The shards of a shingle have all met, unless there are three or more.
+    wide = steps.groupBy("shingle").count().where("count > 1")
+    labelled = sets.join(components.hint("merge"), "node", "left")
+    label = F.coalesce("component", "node")
+    sole = F.when(F.min(label) == F.max(label), F.min(label)).alias("component")
+    cells = store(_cells(labelled, sole).join(wide.hint("merge"), "shingle", "left_semi"))
+    meetings = store(_meetings_across_components(cells, percent))
+    if meetings.isEmpty():
+        return components
+    links = _links(_away(sets, _both_ways(meetings).distinct()), percent).select("node", "peer")
+    return components if links.isEmpty() else connected_components(links.union(components))
+
+
+def _cells(sets: DataFrame, *aggregates: Column) -> DataFrame:
+    """Per prefix ``shingle`` and ``shard``, the range of its sets' sizes and any ``aggregates``."""
+    return (
+        sets.withColumn("shingle", F.explode("prefix"))
         .groupBy("shingle", "shard")
-        .agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
-    )
-    others = cells.toDF("shingle", "other", "other_least", "other_most")
-    routes = (
-        cells.join(others.hint("merge"), "shingle")
-        .where(F.col("shard") != F.col("other"))
-        .where(100 * F.col("most") >= percent * F.col("other_least"))
-        .where(100 * F.col("other_most") >= percent * F.col("least"))
-        .groupBy("shard", "other")
-        .agg(F.collect_list("shingle").alias("shingles"))
+        .agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"), *aggregates)
     )
-    away = sets.join(routes.hint("merge"), "shard").where(F.arrays_overlap("prefix", "shingles"))
+
+
+def _paired(cells: DataFrame, others: DataFrame, percent: int) -> DataFrame:
+    """Each cell with every ``partner`` in another shard that has its shingle and a fitting size."""
+    partners = others.select("shingle", F.struct(*others.columns[1:]).alias("partner"))
     return (
-        sets.withColumn("other", F.col("shard"))
-        .unionByName(away.drop("shingles"))
-        .withColumns({"low": F.least("shard", "other"), "high": F.greatest("shard", "other")})
-        .drop("prefix", "other")
+        cells.join(partners.hint("merge"), "shingle")
+        .where(F.col("shard") != F.col("partner.shard"))
+        .where(100 * F.col("most") >= percent * F.col("partner.least"))
+        .where(100 * F.col("partner.most") >= percent * F.col("least"))
+        .withColumn("other", F.col("partner.shard"))
     )
 
 
+def _meetings(cells: DataFrame, percent: int) -> DataFrame:
+    """Every ``shingle`` by which a set of one ``shard`` may have a partner in an ``other``."""
+    return _paired(cells, cells, percent).select(*_MEETING)
+
+
+def _meetings_across_components(cells: DataFrame, percent: int) -> DataFrame:
+    """Those meetings, one way, that can join two components.
+
+    A cell's ``component`` is null if it has sets of several. One side of a meeting lies outside
+    the shingle's largest component, so that one is never paired with itself.
+    """
+    largest = (
+        cells.where(F.col("component").isNotNull())
+        .groupBy("shingle", "component")
+        .count()
+        .groupBy("shingle")
+        .agg(F.max(F.struct("count", "component"))["component"].alias("component"))
+    )
+    outside = cells.join(largest.hint("merge"), ["shingle", "component"], "left_anti")
+    are_connected = (F.col("component") == F.col("partner.component")).eqNullSafe(True)
+    return _paired(outside, cells, percent).where(~are_connected).select(*_MEETING)
+
+
+def _steps(cells: DataFrame) -> DataFrame:
+    """The meetings of each shard with the one before it that has the same shingle."""
+
+    def previous(*stretch: Column) -> Column:
+        return F.lag("shard").over(Window.partitionBy("shingle", *stretch).orderBy("shard"))
+
+    # The shards of a common shingle are sorted in stretches, whose first shards then meet in turn.
+    within = cells.withColumn("other", previous(id_block("shard")))
+    across = within.where(F.col("other").isNull()).withColumn("other", previous())
+    return within.union(across).select(*_MEETING).dropna()
+
+
+def _both_ways(meetings: DataFrame) -> DataFrame:
+    return meetings.union(meetings.select("shingle", "other", "shard"))
+
+
+def _at_home(sets: DataFrame) -> DataFrame:
+    return sets.withColumn("other", F.col("shard"))
+
+
+def _away(sets: DataFrame, meetings: DataFrame) -> DataFrame:
+    """Each set once for every ``other`` shard that one of its prefix shingles meets."""
+    routes = meetings.groupBy("shard", "other").agg(F.collect_list("shingle").alias("shingles"))
+    away = sets.join(routes.hint("merge"), "shard").where(F.arrays_overlap("prefix", "shingles"))
+    return away.drop("shingles")
+
+
+def _links(routed: DataFrame, percent: int) -> DataFrame:
+    """Bring the sets of each pair of ``shard`` and ``other`` together, and link them."""
+
+    def link(tile: pa.Table) -> pa.Table:
+        return _link_tile(tile, percent)
+
+    ends = {"low": F.least("shard", "other"), "high": F.greatest("shard", "other")}
+    tiles = routed.withColumns(ends).drop("prefix", "other").groupBy(*ends)
+    return store(tiles.applyInArrow(link, f"node {_NODE}, peer {_NODE}, n_links long"))
+
+
 def _link_tile(tile: pa.Table, percent: int) -> pa.Table:
     """For each linked set: the first set that it is connected to here, and its links here."""
     tile = tile.take(np.lexsort([tile.flatten()["node.doc_id"], tile["shard"]]))

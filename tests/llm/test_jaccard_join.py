@@ -35,6 +35,12 @@ def brute_force(texts, n, percent):
     return [(i, len(sets[i]), component[i], links[i], component[i] == i) for i in range(len(texts))]
 
 
+def assert_same_groups_without_counts(spark, texts, n, percent):
+    result = jaccard_components(documents(spark, texts), n, percent, count_links=False)
+    expected = [(*row[:3], row[4]) for row in brute_force(texts, n, percent)]
+    assert sorted(result.drop("text_hash").collect()) == expected
+
+
 @settings(deadline=None, max_examples=200)
 @given(
     st.lists(st.sets(st.integers(0, 29), max_size=12), min_size=1, max_size=12), st.integers(1, 100)
@@ -69,6 +75,34 @@ def test_groups_that_span_many_blocks_and_tiles(spark, monkeypatch, n, percent,
     draw.shuffle(texts)
     result = jaccard_components(documents(spark, texts), n, percent).drop("text_hash")
     assert sorted(result.collect()) == brute_force(texts, n, percent)
+    assert_same_groups_without_counts(spark, texts, n, percent)
+
+
+@pytest.fixture
+def routed_sets(monkeypatch):
+    """How many sets each pass sends to its tiles, with about three sets to a shard."""
+    monkeypatch.setattr(jaccard_join, "SHARD_WEIGHT", 1_200)
+    sizes, links = [], jaccard_join._links
+
+    def counted(routed, percent):
+        sizes.append(routed.count())
+        return links(routed, percent)
+
+    monkeypatch.setattr(jaccard_join, "_links", counted)
+    return sizes
+
+
+def test_a_group_of_near_copies_is_connected_with_linear_work(spark, routed_sets):
+    texts = [text(prose(120, 1), [f"own{number}"]) for number in range(200)]
+    assert_same_groups_without_counts(spark, texts, 5, 80)
+    assert sum(routed_sets) <= 3 * len(texts)
+
+
+def test_partners_are_found_among_many_candidates_that_are_not(spark, routed_sets):
+    draw = random.Random(3)
+    texts = [text(draw.sample("abcdefghijklmnopqrst", 10)) for _ in range(150)]
+    assert_same_groups_without_counts(spark, texts, 1, 80)
+    assert len(routed_sets) == 2
 
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
