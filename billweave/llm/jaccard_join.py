@@ -12,7 +12,8 @@
 
 Counting every link of a group of near copies takes a tile for each pair of its shards. Where only
 the groups are wanted, each shard first meets just its neighbours, and then only the candidates that
-are still in different groups. The groups are the same, and the work is linear in their size.
+are still in different groups. The groups are the same, and connected copies cost linear work. Shards
+whose sets share a prefix shingle without being connected must still all meet.
 """
 
 from functools import partial
@@ -121,10 +122,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     It has the group's least id. Among rows with the same id and text, any one may stay.
     """
     firsts = jaccard_components(docs, shingle_words, percent, count_links=False).where("is_first")
-    node = F.struct("doc_id", "text_hash").alias("node")
-    # Repeats are dropped on the map side, and the join then reuses that step's partitioning.
-    rows = packed(docs).select(node, "row").dropDuplicates(["node"])
-    return rows.join(firsts.select(node).hint("merge"), "node", "left_semi").select("row.*")
+    key = F.concat_ws(":", "doc_id", "text_hash").alias("key")
+    # Repeats are dropped on the map side, and the join then reuses that step's partitioning. It is
+    # an inner join because Spark may move a semi-join before that step, and shuffle all rows twice.
+    rows = packed(docs).select(key, "row").groupBy("key").agg(F.first("row").alias("row"))
+    return rows.join(firsts.select(key).hint("merge"), "key").select("row.*")
 
 
 def _shingle_sets(block: pa.Table, shingle_words: int) -> _Sets:

@@ -105,7 +105,7 @@ def test_partners_are_found_among_many_candidates_that_are_not(spark, routed_set
     assert len(routed_sets) == 2
 
 
-def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+def test_one_row_of_each_group_stays_whatever_the_ids(spark, capsys):
     first, second = prose(200, 3), text(prose(200, 4))
     rows = [
         *[(5, text(first))] * 2,
@@ -122,6 +122,10 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     expected = [(5, text(first)), (5, second), (None, second), (10, None), (11, None)]
     assert sorted((row[:2] for row in kept.collect()), key=str) == sorted(expected, key=str)
 
+    # One shuffle of the rows, and one of the ids that stay.
+    kept.select("*").explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+
 
 def test_an_empty_table(spark):
     assert jaccard_components(documents(spark, [])).collect() == []
