@@ -27,6 +27,9 @@ def join_lookup(
       which also makes Spark prune partitions at run time.
     * Only beyond that are the facts shuffled, those of each key dealt over many tasks by their
       ``spread_by`` column.
+
+    Pass a lookup that is both large and costly through :func:`materialize` first. It is then
+    computed and written only once.
     """
     head = lookup.limit(PUSHDOWN_ROWS + 1).toArrow()
     if head.num_rows <= PUSHDOWN_ROWS and head.nbytes <= BROADCAST_BYTES:

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
+from weakref import WeakSet
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,7 @@ SESSION_SETTINGS = {
 }
 
 _scope_folders: ContextVar[list[str]] = ContextVar("scope_folders")
+_materialized: WeakSet[DataFrame] = WeakSet()
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -117,12 +119,16 @@ def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> Da
 
     The result survives the loss of executors and has no lineage. Unlike a cached frame it has a
     measured size for the planner, and later passes read only the columns they use. ``options``
-    go to the Parquet writer.
+    go to the Parquet writer. A frame that came from here is returned as it is.
     """
+    if rows in _materialized:
+        return rows
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
     rows.write.mode("append").options(**(options or {})).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _materialized.add(stored)
+    return stored
 
 
 def spread(scan: DataFrame, *together: str | Column) -> DataFrame:

@@ -27,6 +27,14 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp
     assert data_files(tmp_path)
 
 
+def test_a_stored_frame_is_not_written_again(spark):
+    stored = runtime.materialize(spark.range(3))
+    assert runtime.materialize(stored) is stored
+    derived = runtime.materialize(stored.where("id > 0"))
+    assert rows_of(derived) == [(1,), (2,)]
+    assert set(derived.inputFiles()).isdisjoint(stored.inputFiles())
+
+
 def test_a_scope_removes_only_its_own_scratch_folders(spark, tmp_path):
     outside = runtime.scratch_folder(spark, "outside")
     with runtime.scratch_scope(spark):
