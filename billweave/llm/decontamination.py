@@ -14,7 +14,7 @@ space. Around each close passage, the words are then checked against the item:
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +44,8 @@ MIN_ITEM_WORDS = 8
 ANSWER_WORDS = 5
 QUERY_BYTES_PER_DIMENSION = 512
 """A space tells apart a few passages per dimension. Given many more, it keeps only common words."""
+BLOCKS_PER_PASS = 8
+"""A task holds the spaces of so many blocks, which take 16 MB each at the default rank."""
 
 _COSINES_AT_ONCE = 1 << 18
 _LEAK = "text_hash long, item_id long, kind string, overlap double, cosine double"
@@ -64,8 +66,8 @@ def find_contamination(
     ``MIN_ITEM_WORDS`` words, or with a null text, occur by chance and match nothing.
 
     A large benchmark is searched in blocks of a size that ``rank`` dimensions can resolve, each
-    with its own space and its own pass over the corpus. A space is fitted to the block and to about
-    ``fit_passages`` passages of the documents; all passages are searched.
+    with its own space; ``BLOCKS_PER_PASS`` of them share a pass over the corpus. A space is fitted
+    to the block and to about ``fit_passages`` passages of the documents; all passages are searched.
 
     The result depends on the text alone, so ids may be null or repeated. Null and wordless texts
     are clean, and so is everything if the benchmark is empty.
@@ -141,9 +143,8 @@ class QueryBlock:
             found = start + close // width, self._item_of[close % width], cosines[close]
             yield from zip(*(column.tolist() for column in found), strict=True)
 
-    def leaks(self, texts: pa.Array, min_cosine: float) -> Iterator[tuple]:
+    def leaks(self, passages: Passages, min_cosine: float) -> Iterator[tuple]:
         """The candidates that pass a check: number of the text, item id, kind, overlap, cosine."""
-        passages = cut_passages(texts)
         bounds = list(pairwise(passages.offsets.tolist()))
         for passage, number, cosine in self.candidates(passages, min_cosine):
             item, text = self._item(number), passages.text.item(passage)
@@ -183,12 +184,15 @@ def _with_leaks(
     block_of = F.pmod(F.xxhash64("*"), F.lit(block_count))
 
     corpus, texts = profile_corpus(docs, fit_passages), docs.select(text_hash(), valid_text())
-    found = []
-    for number in range(block_count):
-        block = items.where(block_of == number)
-        space = docs.sparkSession.sparkContext.broadcast(fit_term_vectors(corpus, block, rank))
-        found.append(store(_search(texts, block.toArrow(), space, min_cosine)))
-        space.destroy()
+    broadcast, found = docs.sparkSession.sparkContext.broadcast, []
+    for numbers in batched(range(block_count), BLOCKS_PER_PASS):
+        blocks = [
+            broadcast((block.toArrow(), fit_term_vectors(corpus, block, rank)))
+            for block in (items.where(block_of == number) for number in numbers)
+        ]
+        found.append(store(_search(texts, blocks, min_cosine)))
+        for block in blocks:
+            block.destroy()
 
     cosine = F.round("best.cosine", 3).alias("cosine")
     leak = F.struct("item_id", "best.kind", "best.overlap", cosine)
@@ -202,13 +206,14 @@ def _with_leaks(
     return join_lookup(packed(docs), leaks, "text_hash", spread_by="doc_id", how="left")
 
 
-def _search(
-    texts: DataFrame, items: pa.Table, term_vectors: Broadcast, min_cosine: float
-) -> DataFrame:
+def _search(texts: DataFrame, blocks: list[Broadcast], min_cosine: float) -> DataFrame:
+    """The leaks of several blocks, each broadcast as its items and its term vectors."""
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = QueryBlock(items, term_vectors.value)
+        queries = [QueryBlock(*block.value) for block in blocks]
         for batch in slices(batches):
-            if leaks := list(block.leaks(batch["text"], min_cosine)):
+            passages = cut_passages(batch["text"])
+            if leaks := [leak for block in queries for leak in block.leaks(passages, min_cosine)]:
                 text, item_id, kind, overlap, cosine = map(list, zip(*leaks, strict=True))
                 yield pa.record_batch(
                     {

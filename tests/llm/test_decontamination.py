@@ -1,5 +1,7 @@
 """Leaks of a made-up benchmark are found, verbatim or reworded, and nothing else is."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -42,7 +44,10 @@ def test_the_randomised_svd_finds_the_leading_subspace(spark):
 
 
 def test_kinds_of_leaks_with_a_benchmark_in_several_blocks(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "QUERY_BYTES_PER_DIMENSION", 8)
+    monkeypatch.setattr(decontamination, "QUERY_BYTES_PER_DIMENSION", 5)
+    monkeypatch.setattr(decontamination, "BLOCKS_PER_PASS", 2)
+    search = Mock(wraps=decontamination._search)
+    monkeypatch.setattr(decontamination, "_search", search)
     reworded = [word if place % 5 < 3 else "other" for place, word in enumerate(ITEMS[2])]
     cases = {
         text(prose(500, 1), ITEMS[0], prose(500, 2)): [(0, "copy")],
@@ -63,6 +68,7 @@ def test_kinds_of_leaks_with_a_benchmark_in_several_blocks(spark, monkeypatch):
     rows = by_id(find_contamination(documents(spark, list(cases)), benchmark))
     assert [[leak[:2] for leak in rows[n].leaks] for n in range(len(cases))] == list(cases.values())
     assert all(row.contaminated == bool(row.leaks) for row in rows.values())
+    assert [len(call.args[1]) for call in search.call_args_list] == [2, 1]
 
 
 def test_rows_keep_their_columns_whatever_the_ids(spark):
