@@ -194,15 +194,24 @@ def _components_by_neighbours(sets: DataFrame, percent: int) -> DataFrame:
 
     # The shards of a shingle have all met, unless there are three or more.
     wide = steps.groupBy("shingle").count().where("count > 1")
-    labelled = sets.join(components.hint("merge"), "node", "left")
-    label = F.coalesce("component", "node")
-    sole = F.when(F.min(label) == F.max(label), F.min(label)).alias("component")
+    labelled = join_lookup(sets, components, "node", spread_by="node", how="left")
+    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
+    sole = F.when(F.min("component") == F.max("component"), F.min("component")).alias("component")
     cells = store(_cells(labelled, sole).join(wide.hint("merge"), "shingle", "left_semi"))
     meetings = store(_meetings_across_components(cells, percent))
     if meetings.isEmpty():
         return components
-    links = _links(_away(sets, _both_ways(meetings).distinct()), percent).select("node", "peer")
-    return components if links.isEmpty() else connected_components(links.union(components))
+    bridges = _links(_away(labelled, _both_ways(meetings).distinct()), percent)
+    return components if bridges.isEmpty() else _merged(components, bridges.select("node", "peer"))
+
+
+def _merged(components: DataFrame, bridges: DataFrame) -> DataFrame:
+    """The components after ``bridges`` between their least nodes have joined some of them."""
+    moves = connected_components(bridges)
+    moved = join_lookup(
+        components, moves.toDF("component", "target"), "component", spread_by="node", how="left"
+    )
+    return moves.union(moved.select("node", F.coalesce("target", "component")))
 
 
 def _cells(sets: DataFrame, *aggregates: Column) -> DataFrame:
@@ -288,7 +297,10 @@ def _links(routed: DataFrame, percent: int) -> DataFrame:
 
 
 def _link_tile(tile: pa.Table, percent: int) -> pa.Table:
-    """For each linked set: the first set that it is connected to here, and its links here."""
+    """For each linked set: the first set that it is connected to here, and its links here.
+
+    Sets that come with a ``component`` go by its name, and are not compared once connected.
+    """
     tile = tile.take(np.lexsort([tile.flatten()["node.doc_id"], tile["shard"]]))
     shard, copies = tile["shard"].to_numpy(), tile["copies"].to_numpy()
     data, offsets = bytes_of(tile["shared"])
@@ -299,13 +311,22 @@ def _link_tile(tile: pa.Table, percent: int) -> pa.Table:
         shard == tile["low"][0].as_py(),
         percent,
     )
-    first, n_links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
+    is_labelled = "component" in tile.column_names
+    names = tile["component" if is_labelled else "node"].combine_chunks()
+    first, n_links = _first_equals(names), np.zeros(len(tile), np.int64)
     for probe in np.flatnonzero(shard == tile["high"][0].as_py()):
-        partners = index.earlier_partners(probe)
+        partners = index.earlier_partners(probe, first if is_labelled else None)
         if len(partners):
             n_links[probe] += copies[partners].sum()
             n_links[partners] += copies[probe]
             joined = first[np.append(partners, probe)]
             first[np.isin(first, joined, kind="table")] = joined.min()
-    linked = pa.table({"node": tile["node"], "peer": tile["node"].take(first), "n_links": n_links})
+    linked = pa.table({"node": names, "peer": names.take(first), "n_links": n_links})
     return linked.filter(n_links > 0)
+
+
+def _first_equals(nodes: pa.StructArray) -> np.ndarray:
+    """For each node, the first place at which it stands."""
+    fields = np.column_stack(nodes.flatten())
+    _, firsts, which = np.unique(fields, axis=0, return_index=True, return_inverse=True)
+    return firsts[which.ravel()]

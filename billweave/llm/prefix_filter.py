@@ -44,8 +44,11 @@ class PrefixIndex:
         self.postings = places[np.argsort(self.ranks[places])]
         self.first_posting = offsets_of(np.bincount(self.ranks[places], minlength=len(distinct)))
 
-    def earlier_partners(self, probe: int) -> np.ndarray:
-        """The indexed sets before ``probe`` that are similar to it."""
+    def earlier_partners(self, probe: int, groups: np.ndarray | None = None) -> np.ndarray:
+        """The indexed sets before ``probe`` that are similar to it.
+
+        Given each set's label in ``groups``, those with the label of ``probe`` are passed over.
+        """
         own = self.ranks[self.offsets[probe] : self.offsets[probe + 1]]
         others, overlap, rest = self._prefix_matches(probe, own[: self.prefixes[probe]])
         if not len(others):
@@ -58,6 +61,8 @@ class PrefixIndex:
         by_length = 100 * np.minimum(size, sizes) >= self.percent * np.maximum(size, sizes)
         by_position = np.minimum(len(own) - own_rest, self.offsets[others + 1] - rest) >= needed
         left = np.flatnonzero(by_length & by_position)
+        if groups is not None:
+            left = left[groups[others[left]] != groups[probe]]
         at_most = self._suffix_bound(own, own_rest[left], others[left], rest[left])
         left = left[at_most >= needed[left]]
         return others[left][self._suffix_overlap(own, others[left], rest[left]) >= needed[left]]

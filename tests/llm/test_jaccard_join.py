@@ -53,6 +53,8 @@ def test_the_filters_lose_no_pair(changes, percent):
     for probe, own in enumerate(sets):
         expected = [other for other in range(probe) if is_similar(own, sets[other], percent)]
         assert list(index.earlier_partners(probe)) == expected
+        strangers = [other for other in expected if other % 3 != probe % 3]
+        assert list(index.earlier_partners(probe, np.arange(len(sets)) % 3)) == strangers
 
 
 @pytest.mark.parametrize(("n", "percent", "fan_out"), [(3, 90, blocks.MAX_FAN_OUT), (5, 80, 3)])
@@ -105,6 +107,21 @@ def test_partners_are_found_among_many_candidates_that_are_not(spark, routed_set
     assert len(routed_sets) == 2
 
 
+def test_near_misses_do_not_make_connected_copies_meet_again(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "SHARD_WEIGHT", 4_000)
+    passes, links = [], jaccard_join._links
+
+    def kept(routed, percent):
+        passes.append(links(routed, percent))
+        return passes[-1]
+
+    monkeypatch.setattr(jaccard_join, "_links", kept)
+    copies = [text(prose(120, 1), [f"own{number}"]) for number in range(60)]
+    misses = [text(prose(120, 1)[:105], prose(15, 10 + number)) for number in range(30)]
+    assert_same_groups_without_counts(spark, copies + misses, 5, 80)
+    assert [found.isEmpty() for found in passes] == [False, True]
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark, capsys):
     first, second = prose(200, 3), text(prose(200, 4))
     rows = [
