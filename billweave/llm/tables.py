@@ -1,13 +1,16 @@
 """Identifying documents, and keeping intermediate tables."""
 
+from collections.abc import Callable
 from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billweave.runtime import materialize, session_settings
+from billweave import filesystem
+from billweave.runtime import materialize, scratch_scope, session_settings, unique_name
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _PARQUET_OPTIONS = {
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": "1",
@@ -46,6 +49,20 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows, _PARQUET_OPTIONS)
 
 
+def write_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> str:
+    """The path of a finished table below ``folder``, which is computed only if there is none yet.
+
+    Each attempt has a subfolder of its own, so a stopped one is neither read nor overwritten. The
+    intermediate tables of ``compute`` are freed as soon as its result is written.
+    """
+    if not filesystem.glob(spark, folder, "*/_SUCCESS"):
+        with scratch_scope(spark):
+            writer = compute().write.options(**_PARQUET_OPTIONS, **_MARK_SUCCESS)
+            with releasing_shuffles(spark):
+                writer.parquet(f"{folder}/{unique_name('attempt')}")
+    return min(filesystem.glob(spark, folder, "*/_SUCCESS")).removesuffix("/_SUCCESS")
+
+
 def part_count(spark: SparkSession, total: int | None, per_part: int) -> int:
     """How many parts hold ``total`` at ``per_part`` each; at least one per core."""
     return max(spark.sparkContext.defaultParallelism, -(-(total or 0) // per_part))
