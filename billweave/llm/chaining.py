@@ -2,11 +2,12 @@
 
 Shared k-mers give *anchors*. Anchors that advance in both sequences are chained, paying for the
 gaps between them. The gaps of each chain are then aligned, which tells how alike the passage is.
+Edits near a passage's ends leave no anchor there, so a chain that falls short is aligned outwards.
 """
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import pairwise, product
 from typing import NamedTuple
 
 import numpy as np
@@ -86,6 +87,11 @@ def shared_passages(
     return merged
 
 
+def allowed_edits(n_words: int, min_similarity: float) -> int:
+    """The most edits in a passage of ``n_words``, safe from the rounding of ``1 - 0.8``."""
+    return int(n_words * (1 - min_similarity) + 1e-9)
+
+
 def find_anchors(target: np.ndarray, source: np.ndarray, k: int) -> list[Anchor]:
     """Match each k-mer of the target to its first place in the source, and join the neighbours."""
     if min(len(target), len(source)) < k:
@@ -138,6 +144,14 @@ def chain_anchors(anchors: Sequence[Anchor]) -> Iterator[list[Anchor]]:
 
 def edit_distance(first: Sequence[int], second: Sequence[int], limit: int) -> int:
     """The insertions, deletions and replacements between two sequences, or ``limit + 1``."""
+    for edits, furthest in enumerate(_waves(first, second, limit)):
+        if furthest.get(len(second) - len(first)) == len(first):
+            return edits
+    return limit + 1
+
+
+def _waves(first: Sequence[int], second: Sequence[int], limit: int) -> Iterator[dict[int, int]]:
+    """For 0 to ``limit`` edits: how far into ``first`` they lead, by the lead of ``second``."""
     furthest = {0: -1}
     for edits in range(limit + 1):
         before, furthest = furthest, {}
@@ -148,16 +162,53 @@ def edit_distance(first: Sequence[int], second: Sequence[int], limit: int) -> in
             while at < end and first[at] == second[at + shift]:
                 at += 1
             furthest[shift] = at
-        if furthest.get(len(second) - len(first)) == len(first):
-            return edits
-    return limit + 1
+        yield furthest
+
+
+def _reaches(first: Sequence[int], second: Sequence[int], limit: int) -> dict[int, int]:
+    """By edits, the longest start of ``first`` that is at least half equal and ends in a match."""
+    reaches = {0: 0}
+    for edits, furthest in enumerate(_waves(first, second, limit)):
+        for shift, at in furthest.items():
+            shorter, longer = (at, at + shift) if shift > 0 else (at + shift, at)
+            if shorter > 0 and longer >= 2 * edits and first[at - 1] == second[at + shift - 1]:
+                reaches[edits] = max(at, reaches.get(edits, 0))
+    return reaches
+
+
+def _extended(
+    chain: list[Anchor],
+    edits: int,
+    target: np.ndarray,
+    source: np.ndarray,
+    min_words: int,
+    least: float,
+) -> Passage | None:
+    """The most alike passage that a short chain with ``edits`` makes with the words around it."""
+    head, tail = chain[0], chain[-1]
+    start, end = head.start, tail.start + tail.length
+    limit, missing = allowed_edits(min_words, least) - edits, min_words - (end - start)
+    if missing > ANCHOR_WORDS * limit:
+        return None
+    before = target[:start][::-1], source[: head.source_start][::-1]
+    after = target[end:], source[tail.source_start + tail.length :]
+    sides = [[words[: missing + limit].tolist() for words in side] for side in (before, after)]
+    if sum(word in theirs for ours, theirs in sides for word in ours[:missing]) < missing - limit:
+        return None
+    found = []
+    for (a, back), (b, on) in product(*(_reaches(*side, limit).items() for side in sides)):
+        n_words = back + end - start + on
+        if n_words >= min_words:
+            found.append(Passage(start - back, end + on, 1 - (edits + a + b) / n_words))
+    return max(found, key=lambda passage: passage.similarity, default=None)
 
 
 def _align(
     chain: list[Anchor], target: np.ndarray, source: np.ndarray, min_words: int, least: float
 ) -> Iterator[Passage]:
     """Align the gaps, and divide the chain at its worst gap until the parts are alike enough."""
-    if chain[-1].start + chain[-1].length - chain[0].start < min_words:
+    missing = min_words - (chain[-1].start + chain[-1].length - chain[0].start)
+    if missing > ANCHOR_WORDS * allowed_edits(min_words, least):
         return
     edits = np.array(
         [
@@ -173,9 +224,12 @@ def _align(
     while parts:
         first, last = parts.pop()
         start, end = chain[first].start, chain[last].start + chain[last].length
-        if end - start < min_words:
-            continue
         gaps = edits[first:last]
+        if end - start < min_words and gaps.max(initial=0) <= MAX_GAP_EDITS:
+            part = chain[first : last + 1]
+            if passage := _extended(part, int(gaps.sum()), target, source, min_words, least):
+                yield passage
+            continue
         similarity = 1 - float(gaps.sum()) / (end - start)
         if similarity >= least and gaps.max(initial=0) <= MAX_GAP_EDITS:
             yield Passage(start, end, similarity)

@@ -1,46 +1,49 @@
 """Cutting out the passages that an earlier document has too, word for word or lightly edited.
 
-1. Each document offers *seeds*: a sample of its word k-mers that equal texts draw alike.
+1. Each document offers *seeds*: all its word k-mers, short enough to survive the allowed edits.
 2. Seeds are joined over the whole corpus to the first document that has them. A passage that a
    million documents share thus gives a million pairs, not their square.
-3. Where enough of a document is covered by earlier seeds, that excerpt meets each seed's source,
-   and :mod:`billweave.llm.chaining` chains and aligns the two.
-4. A source may have a seed without the *window* of ``min_words`` around it. Every document with
-   that window then finds it lacking alike, so these few windows are matched among themselves.
+3. Where earlier seeds stand as close as a passage's must, that *stretch* meets the documents that
+   were first to have several of them, and :mod:`billweave.llm.chaining` chains and aligns the two.
+4. A source that was first for hardly any of its seeds has a stretch there itself. So the seeds that
+   are still *open*, outside all passages, are looked up in the stretches of all earlier documents.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from billweave.llm.arrays import is_among, mix, offsets_of, owners, run_offsets, sums
-from billweave.llm.batches import slices
-from billweave.llm.blocks import to_keys, with_corpus_values
+from billweave.llm.arrays import offsets_of, owners, ranges, run_offsets, tally
+from billweave.llm.batches import bytes_of, slices
+from billweave.llm.blocks import BLOCK_BYTES, to_keys, with_corpus_values
 from billweave.llm.chaining import shared_passages
+from billweave.llm.seeding import SEED_WORDS, Likeness, crowded, in_crowds
 from billweave.llm.tables import doc_id, packed, store
 from billweave.llm.words import LOWER_CASE, Words, ngram_hashes, split_words
-from billweave.operators.joins import join_lookup, salted_join
+from billweave.operators.joins import join_lookup
 
 MIN_WORDS = 50
 MIN_SIMILARITY = 0.8
-SEED_WORDS = 6
-SEED_WINDOW = 4
-"""One of every so many neighbouring k-mers is a seed, so nine equal words always share one."""
 PAIRS_PER_TASK = 256
-
-_CANDIDATE = "doc_id long, text_hash long, source_id long, first_char long, excerpt binary"
-# A passage has no ``window`` hash and no ``second_word``. A window has no source yet, and it has
-# no place if it lies within a passage and so can only serve as a source.
-_FINDING = (
+OPEN_BYTES_PER_PASS = 12 << 20
+"""A task holds so much of the text around open seeds, while it reads its share of the stretches."""
+
+_SEEN, _OPEN = 1, 2
+# A candidate has a ``source_id``. A stretch has ``marks`` instead: a byte for each word, which
+# tells whether a seen or an open seed begins there.
+_EXCERPT = (
+    "doc_id long, text_hash long, source_id long, first_char long, excerpt binary, marks binary"
+)
+_PASSAGE = (
     "doc_id long, text_hash long, start long, end long, n_words long, source_id long,"
-    " similarity double, window long, second_word long"
+    " similarity double"
 )
 
 
@@ -48,7 +51,6 @@ class _Seeds(NamedTuple):
     keys: np.ndarray
     values: np.ndarray
     places: np.ndarray
-    lengths: np.ndarray
     words: Words
 
 
@@ -61,32 +63,27 @@ def find_repeated_passages(
     excluded), ``n_words``, ``source_id`` and ``similarity`` (1 minus the edits per word). White
     space and the case of A to Z do not matter. Passages from different sources may overlap.
 
-    Every exact repeat of ``min_words`` lies within a passage. An edited one is found through the
-    seeds that its source is the first to have. Repeats within one document, or between rows with
-    one id, are not reported. Null and short texts have no passages, and rows without an id take no
-    part. Rows that repeat id and text count once.
+    Every exact repeat of ``min_words`` is covered. An edited one is aligned with the earlier
+    documents that share enough of its seeds, until none of those is left outside a passage. Repeats
+    within one document, or between rows with one id, are not reported. Null and short texts have no
+    passages, and rows without an id take no part. Rows that repeat id and text count once.
     """
-    if min_words < 2 * SEED_WORDS or not 0 < min_similarity <= 1:
-        raise ValueError(f"need min_words from {2 * SEED_WORDS} and a min_similarity up to 1")
-    texts = docs.select(doc_id(), "text").dropna()
-    candidates = store(
-        with_corpus_values(
-            texts,
-            partial(_seeds, min_words=min_words),
-            np.minimum,
-            partial(_candidates, min_words=min_words),
-            _CANDIDATE,
-        )
+    if min_words < 4 * SEED_WORDS or not 0 < min_similarity <= 1:
+        raise ValueError(f"need min_words from {4 * SEED_WORDS} and a min_similarity up to 1")
+    rule, texts = Likeness(min_words, min_similarity), docs.select(doc_id(), "text").dropna()
+    excerpts = store(
+        with_corpus_values(texts, _seeds, np.minimum, partial(_excerpts, rule=rule), _EXCERPT)
     )
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pairs in slices(slices(batches, "source"), "excerpt"):
-            yield from _align_pairs(pairs, min_words, min_similarity)
+            yield from _align_pairs(pairs, rule)
 
-    findings = store(_with_sources(candidates, texts).mapInArrow(align, _FINDING))
-    aligned = findings.where(F.col("window").isNull()).distinct()
-    repeats = _repeated_windows(findings.where(F.col("window").isNotNull()))
-    return store(_as_passages(aligned.unionByName(repeats)))
+    candidates = excerpts.where(F.col("source_id").isNotNull()).drop("marks")
+    stretches = excerpts.where(F.col("source_id").isNull())
+    aligned = store(_with_sources(candidates, texts).mapInArrow(align, _PASSAGE).distinct())
+    further = _search_stretches(_open_excerpts(stretches, aligned, rule), stretches, rule)
+    return store(_without_covered(reduce(DataFrame.union, further, aligned)))
 
 
 def cut_repeated_passages(
@@ -119,63 +116,154 @@ def drop_repeated_passages(
     )
 
 
-def _long_seed_words(min_words: int) -> int:
-    return 2 * min_words // 3
+class _Targets:
+    """The words of some excerpts, and where each lies in its document."""
+
+    def __init__(self, excerpts: pa.RecordBatch):
+        self._rows = excerpts.select(["doc_id", "text_hash"])
+        parts = []
+        for part in slices([excerpts], "excerpt"):
+            words = split_words(part["excerpt"], LOWER_CASE)
+            edges = _char_edges(words, part["first_char"].to_numpy())
+            parts.append((words.hashes(), *edges, np.diff(words.offsets)))
+        self.hashes, self._starts, self._ends, sizes = map(np.concatenate, zip(*parts, strict=True))
+        self.offsets = offsets_of(sizes)
+
+    def align(self, number: int, source: np.ndarray, source_id: int, rule: Likeness) -> list[tuple]:
+        """One excerpt's passages: first word and end among all words, source and similarity."""
+        first, stop = self.offsets[number : number + 2]
+        found = shared_passages(self.hashes[first:stop], source, *rule)
+        return [(first + start, first + end, source_id, alike) for start, end, alike in found]
+
+    def as_rows(self, found: list[tuple]) -> pa.RecordBatch:
+        """Passages from :meth:`align` as rows of ``_PASSAGE``."""
+        first, stop, source_id, similarity = map(np.array, zip(*found, strict=True))
+        rows = self._rows.take(np.searchsorted(self.offsets, first, "right") - 1)
+        return pa.record_batch(
+            {
+                "doc_id": rows["doc_id"],
+                "text_hash": rows["text_hash"],
+                "start": self._starts[first].astype(np.int64),
+                "end": self._ends[stop - 1].astype(np.int64),
+                "n_words": stop - first,
+                "source_id": source_id,
+                "similarity": similarity,
+            }
+        )
 
 
-def _seeds(block: pa.Table, min_words: int) -> _Seeds:
-    """The minimisers of short k-mers, which survive edits, and of long ones, which are specific."""
+class _OpenTargets(_Targets):
+    """Excerpts with open seeds, and an index of all their marked seeds."""
+
+    def __init__(self, excerpts: pa.RecordBatch, rule: Likeness):
+        excerpts = excerpts.sort_by("doc_id")
+        super().__init__(excerpts)
+        self._rule, self._ids = rule, excerpts["doc_id"].to_numpy()
+        self._marks, _ = bytes_of(excerpts["marks"])
+        places = np.flatnonzero(self._marks)
+        # An entry is a seed's hash with its place for the low bits. Cutting the hash can only add
+        # candidates, and the places of later documents then follow each other.
+        self._place_bits = (1 << len(self.hashes).bit_length()) - 1
+        self._entries = np.sort(self._keys(self.hashes)[places] | places)
+        self._numbers = owners(self.offsets)[self._entries & self._place_bits]
+        self._block = self._covered = None
+
+    def search(self, source: np.ndarray, source_id: int, block: int) -> Iterator[tuple]:
+        """The passages that a stretch adds to those from earlier stretches of its ``block``."""
+        if block != self._block:
+            self._block, self._covered = block, np.zeros(len(self.hashes), bool)
+        for number in self._candidates(source, source_id):
+            for passage in self.align(number, source, source_id, self._rule):
+                self._covered[passage[0] : passage[1]] = True
+                yield passage
+
+    def _keys(self, hashes: np.ndarray) -> np.ndarray:
+        return ngram_hashes(hashes, SEED_WORDS).view(np.int64) & ~self._place_bits
+
+    def _candidates(self, source: np.ndarray, source_id: int) -> list[int]:
+        """The later excerpts that share a passage's worth of seeds with it, one of them open."""
+        keys, _ = tally(self._keys(source))
+        later = self.offsets[np.searchsorted(self._ids, source_id, "right")]
+        first, stop = (self._entries.searchsorted(keys | at) for at in (later, self._place_bits))
+        hits = ranges(first, stop - first)
+        numbers = self._numbers[hits]
+        hits = hits[(np.bincount(numbers) >= self._rule.least_seeds)[numbers]]
+        hits = hits[np.argsort(self._entries[hits] & self._place_bits)]
+        numbers, places = self._numbers[hits], self._entries[hits] & self._place_bits
+        is_open = (self._marks[places] == _OPEN) & ~_within(self._covered, places)
+        if not is_open.any():
+            return []
+        return np.unique(numbers[is_open & crowded(numbers, places, self._rule)]).tolist()
+
+
+def _seeds(block: pa.Table) -> _Seeds:
     words = split_words(block["text"], LOWER_CASE)
-    hashes = words.hashes()
-    long_words = _long_seed_words(min_words)
-    kinds = []
-    for k, window in ((SEED_WORDS, SEED_WINDOW), (long_words, min_words - long_words + 1)):
-        kmers = ngram_hashes(hashes, k)
-        windows, _ = words.ngram_starts(k + window - 1)
-        chosen = np.zeros(len(kmers), bool)
-        if len(windows):
-            chosen[windows + sliding_window_view(kmers, window).argmin(axis=1)[windows]] = True
-        places = np.flatnonzero(chosen)
-        kinds.append(np.stack([to_keys(kmers[places]), places, np.full(len(places), k)]))
-    keys, places, lengths = np.concatenate(kinds, axis=1)
-    ids = block["doc_id"].to_numpy()[owners(words.offsets)[places]]
-    return _Seeds(keys, ids, places, lengths, words)
-
-
-def _candidates(block: pa.Table, seeds: _Seeds, first_ids: np.ndarray, min_words: int) -> pa.Table:
-    """An excerpt around each cluster of seeds that one earlier document had first."""
-    words = seeds.words
+    places, offsets = words.ngram_starts(SEED_WORDS)
+    keys = to_keys(ngram_hashes(words.hashes(), SEED_WORDS)[places])
+    return _Seeds(keys, block["doc_id"].to_numpy()[owners(offsets)], places, words)
+
+
+def _excerpts(block: pa.Table, seeds: _Seeds, first_ids: np.ndarray, rule: Likeness) -> pa.Table:
+    """The stretches, and a candidate for each cluster of seeds that one document had first.
+
+    A source is either first for ``several`` of a passage's seeds, or has a stretch of the others.
+    """
+    words, several = seeds.words, max(rule.least_seeds // 4, 1)
     earlier = np.flatnonzero(first_ids < seeds.values)
-    start = seeds.places[earlier]
-    row = np.searchsorted(words.offsets, start, "right") - 1
-    hits = np.stack([row, first_ids[earlier], start, start + seeds.lengths[earlier]])
-
-    # A stock phrase or a line of boilerplate by itself is not worth fetching a source for.
-    hits = hits[:, np.argsort(start)]
-    row, _, start, end = hits
-    reached = np.maximum.accumulate(end)
-    fresh = reached - np.maximum(start, np.append(0, reached)[:-1])
-    stretches = run_offsets(row, np.cumsum(np.diff(start, prepend=0) > min_words))
-    hits = hits[:, np.repeat(sums(fresh, stretches) >= min_words // 3, np.diff(stretches))]
-
-    row, source, start, end = hits[:, np.lexsort(hits[::-1])]
-    clusters = run_offsets(row, source, np.cumsum(np.diff(start, prepend=0) > 4 * min_words))
-    heads = clusters[:-1]
-    end = np.maximum.reduceat(end, heads)
-    beyond_chance = end - start[heads] > SEED_WORDS
-    heads, end = heads[beyond_chance], end[beyond_chance]
-    row = row[heads]
-    first_byte = words.starts[np.maximum(start[heads] - min_words, words.offsets[row])]
-    end_byte = words.ends[np.minimum(end + min_words, words.offsets[row + 1]) - 1]
-    excerpts = [words.data[a:b].tobytes() for a, b in zip(first_byte, end_byte, strict=True)]
-    chars = _chars_before(words.data)
+    place, source = seeds.places[earlier], first_ids[earlier]
+    row = np.searchsorted(words.offsets, place, "right") - 1
+    cut = partial(_cut_excerpts, block, words, _char_edges(words, 0)[0], rule.min_words)
+
+    in_stretch = crowded(row, place, rule, spare=several - 1)
+    row, place, source = row[in_stretch], place[in_stretch], source[in_stretch]
+    possible = crowded(row, place, rule) & (np.diff(words.offsets)[row] >= rule.min_words)
+    marks = np.zeros(len(words.starts), np.uint8)
+    marks[place[possible]] = _SEEN
+    stretches = cut(row, place, _clusters(row, place, 2 * rule.min_words), marks=marks)
+
+    hits = np.stack([row, source, place])[:, possible]
+    row, source, place = hits[:, np.lexsort(hits[::-1])]
+    pair = owners(run_offsets(row, source))
+    telling = in_crowds(pair, place, {several: rule.longest_span})
+    row, source, place = row[telling], source[telling], place[telling]
+    clusters = _clusters(pair[telling], place, 4 * rule.min_words)
+    return pa.concat_tables([stretches, cut(row, place, clusters, sources=source)])
+
+
+def _clusters(groups: np.ndarray, places: np.ndarray, gap: int) -> np.ndarray:
+    return run_offsets(groups, np.cumsum(np.diff(places, prepend=0) > gap))
+
+
+def _cut_excerpts(
+    rows: pa.Table | pa.RecordBatch,
+    words: Words,
+    first_chars: np.ndarray,
+    margin: int,
+    row: np.ndarray,
+    place: np.ndarray,
+    clusters: np.ndarray,
+    sources: np.ndarray | None = None,
+    marks: np.ndarray | None = None,
+) -> pa.Table:
+    """A row of ``_EXCERPT`` for each cluster of seeds, with ``margin`` words on both sides."""
+    heads, tails = clusters[:-1], clusters[1:] - 1
+    row, nulls = row[heads], [None] * len(heads)
+    first = np.maximum(place[heads] - margin, words.offsets[row])
+    stop = np.minimum(place[tails] + SEED_WORDS + margin, words.offsets[row + 1])
+
+    def parts(data: np.ndarray | None, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+        spans = zip(starts, ends, strict=True)
+        values = nulls if data is None else [data[a:b].tobytes() for a, b in spans]
+        return pa.array(values, pa.binary())
+
     return pa.table(
         {
-            "doc_id": block["doc_id"].take(row),
-            "text_hash": block["text_hash"].take(row),
-            "source_id": source[heads],
-            "first_char": chars[first_byte] - chars[words.text_offsets[row]],
-            "excerpt": pa.array(excerpts, pa.binary()),
+            "doc_id": rows["doc_id"].take(row),
+            "text_hash": rows["text_hash"].take(row),
+            "source_id": pa.array(nulls if sources is None else sources[heads], pa.int64()),
+            "first_char": first_chars[first].astype(np.int64),
+            "excerpt": parts(words.data, words.starts[first], words.ends[stop - 1]),
+            "marks": parts(marks, first, stop),
         }
     )
 
@@ -195,116 +283,105 @@ def _with_sources(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     return salted.join(sources.hint("merge"), ["source_id", "salt"]).drop("salt", "n")
 
 
-def _align_pairs(
-    pairs: pa.RecordBatch, min_words: int, min_similarity: float
-) -> Iterator[pa.RecordBatch]:
-    """The passages that each excerpt shares with its source, and then its lacking windows."""
-    targets, sources = (split_words(pairs[side], LOWER_CASE) for side in ("excerpt", "source"))
-    target_hashes, source_hashes = targets.hashes(), sources.hashes()
-    chars = _chars_before(targets.data)
-    shifts = pairs["first_char"].to_numpy() - chars[targets.text_offsets[:-1]]
-    pair_of = owners(targets.offsets)
-    starts, ends = (shifts[pair_of] + chars[edges] for edges in (targets.starts, targets.ends))
-
-    found, covered = [], np.zeros(len(pair_of), bool)
-    spans = zip(pairwise(targets.offsets), pairwise(sources.offsets), strict=True)
-    for (first, stop), (source_first, source_stop) in spans:
-        target, source = target_hashes[first:stop], source_hashes[source_first:source_stop]
-        for start, end, similarity in shared_passages(target, source, min_words, min_similarity):
-            found.append((first + start, end - start, similarity))
-            covered[first + start : first + end - min_words + 1] = True
-
-    def findings(
-        first: np.ndarray, n_words: np.ndarray, unplaced: np.ndarray | None, **known: pa.Array
-    ) -> pa.RecordBatch:
-        unknown = pa.nulls(len(first), pa.int64())
-        columns = {
-            "doc_id": pairs["doc_id"].take(pair_of[first]),
-            "text_hash": pairs["text_hash"].take(pair_of[first]),
-            "start": pa.array(starts[first], mask=unplaced),
-            "end": pa.array(ends[first + n_words - 1], mask=unplaced),
-            "n_words": n_words,
-            "source_id": unknown,
-            "similarity": np.ones(len(first)),
-            "window": unknown,
-            "second_word": unknown,
-        }
-        return pa.record_batch(columns | known)
-
+def _align_pairs(pairs: pa.RecordBatch, rule: Likeness) -> Iterator[pa.RecordBatch]:
+    """The passages that each excerpt shares with its source."""
+    targets, found = _Targets(pairs), []
+    sources = zip(_word_hashes(pairs["source"]), pairs["source_id"].to_pylist(), strict=True)
+    for number, source in enumerate(sources):
+        found += targets.align(number, *source, rule)
     if found:
-        first, n_words, similarity = map(np.array, zip(*found, strict=True))
-        source_id = pairs["source_id"].take(pair_of[first])
-        yield findings(first, n_words, None, source_id=source_id, similarity=pa.array(similarity))
-    first, hashes = _lacking_windows(targets, target_hashes, sources, source_hashes, min_words)
-    if len(first):
-        n_words, unplaced = np.full(len(first), min_words), covered[first]
-        second_word = pa.array(starts[first + 1], mask=unplaced)
-        yield findings(first, n_words, unplaced, window=pa.array(hashes), second_word=second_word)
-
-
-def _lacking_windows(
-    targets: Words, target_hashes: np.ndarray, sources: Words, source_hashes: np.ndarray, size: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The first words and the hashes of the windows whose long seed alone is in their source."""
-    first, offsets = targets.ngram_starts(size)
-    pair = mix(owners(offsets))
-
-    def in_source(hashes: np.ndarray, n: int) -> np.ndarray:
-        places, source_offsets = sources.ngram_starts(n)
-        known = ngram_hashes(source_hashes, n)[places] + mix(owners(source_offsets))
-        return is_among(hashes + pair, known)
-
-    k = _long_seed_words(size)
-    seeds = sliding_window_view(ngram_hashes(target_hashes, k), size - k + 1).min(axis=1)[first]
-    windows = ngram_hashes(target_hashes, size)[first]
-    lacking = in_source(seeds, k) & ~in_source(windows, size)
-    return first[lacking], windows[lacking].view(np.int64)
-
-
-def _repeated_windows(windows: DataFrame) -> DataFrame:
-    """The placed windows that an earlier document has too, with the first such as ``source_id``."""
-    sources = (
-        windows.groupBy("window")
-        .agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
-        .where(F.col("source_id") < F.col("last_id"))
-        .drop("last_id")
+        yield targets.as_rows(found)
+
+
+def _open_excerpts(stretches: DataFrame, passages: DataFrame, rule: Likeness) -> DataFrame:
+    """The parts of the stretches around the seeds that have a word outside all ``passages``."""
+
+    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "excerpt"):
+            words = split_words(batch["excerpt"], LOWER_CASE)
+            starts, _ = _char_edges(words, batch["first_char"].to_numpy())
+            covered = np.zeros(len(starts), bool)
+            rows = zip(pairwise(words.offsets), batch["spans"].to_pylist(), strict=True)
+            for (first, stop), spans in rows:
+                for span in spans or []:
+                    covered[slice(*first + starts[first:stop].searchsorted(span))] = True
+            marks = bytes_of(batch["marks"])[0].copy()
+            place = np.flatnonzero(marks)
+            place = place[~_within(covered, place)]
+            marks[place] = _OPEN
+            row, margin = owners(words.offsets)[place], 2 * rule.min_words
+            clusters = _clusters(row, place, 2 * margin)
+            parts = _cut_excerpts(batch, words, starts, margin, row, place, clusters, marks=marks)
+            yield from parts.to_batches()
+
+    row_key = ["doc_id", "text_hash"]
+    cuts = passages.groupBy(*row_key).agg(F.collect_set(F.array("start", "end")).alias("spans"))
+    joined = join_lookup(stretches, store(cuts), *row_key, spread_by="first_char", how="left")
+    return store(joined.mapInArrow(narrow, _EXCERPT))
+
+
+def _search_stretches(targets: DataFrame, stretches: DataFrame, rule: Likeness) -> list[DataFrame]:
+    """The passages that earlier stretches have at the open seeds; one table for each pass.
+
+    The holders of a common seed all meet each other, so no pair may become a row. The targets are
+    broadcast a part at a time, and the pairs are only counted until they share enough seeds.
+    """
+    total_size = F.sum(F.octet_length("excerpt"))
+    pass_count = -(-(targets.agg(total_size).first()[0] or 0) // OPEN_BYTES_PER_PASS)
+    if not pass_count:
+        return []
+    sources = store(
+        stretches.groupBy("excerpt")
+        .agg(F.min("doc_id").alias("source_id"))
+        .repartition(stretches.agg(total_size).first()[0] // BLOCK_BYTES + 1, "excerpt")
+        .sortWithinPartitions("source_id", "excerpt")
+        .withColumn("block", F.spark_partition_id())
     )
-    placed = windows.where(F.col("start").isNotNull()).drop("source_id")
-    matched = salted_join(placed, sources, "window", spread_by="doc_id")
-    return matched.where(F.col("source_id") < F.col("doc_id"))
+    pass_of, found = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(pass_count)), []
+    for number in range(pass_count):
+        parts = targets.where(pass_of == number).toArrow().combine_chunks().to_batches()
+        for part in filter(len, parts):
+            shared = targets.sparkSession.sparkContext.broadcast(part)
+            found.append(store(sources.mapInArrow(partial(_search, shared, rule), _PASSAGE)))
+            shared.destroy()
+    return found
+
+
+def _search(
+    shared: Broadcast, rule: Likeness, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    targets = _OpenTargets(shared.value, rule)
+    for batch in slices(batches, "excerpt"):
+        ids, blocks = batch["source_id"].to_pylist(), batch["block"].to_pylist()
+        sources = zip(_word_hashes(batch["excerpt"]), ids, blocks, strict=True)
+        if found := [passage for source in sources for passage in targets.search(*source)]:
+            yield targets.as_rows(found)
 
 
-def _as_passages(findings: DataFrame) -> DataFrame:
-    """Drop the windows that add nothing, and join those that follow each other word by word."""
-    order = "start", F.desc("end"), "window", "source_id"
+def _without_covered(passages: DataFrame) -> DataFrame:
+    """Drop the passages that lie within another. Of equal ones, the most alike and first stays."""
+    order = "start", F.desc("end"), F.desc("similarity"), "source_id"
     in_text = Window.partitionBy("doc_id", "text_hash").orderBy(*order)
-    before, so_far = (in_text.rowsBetween(Window.unboundedPreceding, last) for last in (-1, 0))
-    is_window = F.col("window").isNotNull()
-    is_covered = is_window & (F.max("end").over(before) >= F.col("end"))
-    follows = (
-        is_window
-        & (F.lag("second_word").over(in_text) == F.col("start"))
-        & (F.lag("source_id").over(in_text) == F.col("source_id"))
-    )
-    return (
-        findings.withColumn("is_covered", is_covered.eqNullSafe(True))
-        .where(~F.col("is_covered"))
-        .withColumn("is_head", ~follows.eqNullSafe(True))
-        .withColumn("run", F.count_if("is_head").over(so_far))
-        .groupBy("doc_id", "text_hash", "run")
-        .agg(
-            F.min("start").alias("start"),
-            F.max("end").alias("end"),
-            (F.max("n_words") + F.count("*") - 1).alias("n_words"),
-            F.min("source_id").alias("source_id"),
-            F.min("similarity").alias("similarity"),
-        )
-        .drop("run")
-    )
+    reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    is_covered = (reached >= F.col("end")).eqNullSafe(True)
+    return passages.withColumn("is_covered", is_covered).where("NOT is_covered").drop("is_covered")
+
+
+def _word_hashes(texts: pa.Array) -> list[np.ndarray]:
+    words = split_words(texts, LOWER_CASE)
+    return np.split(words.hashes(), words.offsets[1:-1])
+
+
+def _within(covered: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether all words of the seed at each place are ``covered``."""
+    return np.logical_and.reduce([covered[places + word] for word in range(SEED_WORDS)])
 
 
-def _chars_before(data: np.ndarray) -> np.ndarray:
-    return offsets_of((data & 0xC0) != 0x80)
+def _char_edges(words: Words, first_chars: np.ndarray | int) -> list[np.ndarray]:
+    """The characters at which the words start and end, if their texts start at ``first_chars``."""
+    chars = offsets_of((words.data & 0xC0) != 0x80)
+    shifts = (first_chars - chars[words.text_offsets[:-1]])[owners(words.offsets)]
+    return [(shifts + chars[edges]).astype(np.int32) for edges in (words.starts, words.ends)]
 
 
 def _with_cuts(docs: DataFrame, min_words: int, min_similarity: float) -> DataFrame:

@@ -1,9 +1,10 @@
 """Repeated passages go, exact or edited, and everything else stays."""
 
 import random
-from itertools import pairwise
+from itertools import pairwise, permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,6 +14,7 @@ from billweave.llm.arrays import mix
 from billweave.llm.chaining import GAP_COST, Anchor, chain_anchors, edit_distance, shared_passages
 from billweave.llm.queries import read_corpus_table, texts_without_repeats
 from billweave.llm.substring_dedup import cut_repeated_passages, drop_repeated_passages
+from billweave.llm.words import split_words
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, text
 
 SHARED, OTHER, STOCK = prose(120, 1), prose(60, 2), prose(55, 3)
@@ -143,6 +145,43 @@ def test_exact_repeats_among_stock_phrases_match_brute_force(spark):
         seen.update(windows)
 
 
+def replaced(words, places):
+    return [f"new{place}" if place in places else word for place, word in enumerate(words)]
+
+
+def test_passages_are_cut_down_to_the_least_similarity(spark):
+    draw = random.Random(3)
+    cases = [(60, range(every - 2, 59, every)) for every in (5, 6, 7, 8, 10)]
+    cases += [(50, range(3, 40, 4)), (50, range(2, 50, 5)), (50, [1, 48]), (60, range(8, 53, 4))]
+    cases += [(60, draw.sample(range(1, 59), edits)) for edits in (6, 9, 11, 12) for _ in range(25)]
+    cases += [(60, range(3, 60, 4))]
+    passages = [prose(count, 200 + number) for number, (count, _) in enumerate(cases)]
+    passages += [replaced(words, case[1]) for words, case in zip(passages, cases, strict=True)]
+    texts = [text(own(n), words, own(n + 500)) for n, words in enumerate(passages)]
+    cut = by_id(cut_repeated_passages(documents(spark, texts)))
+    assert [n for n in sorted(cut) if cut[n].passages] == list(range(len(cases), len(texts) - 1))
+    for number, row in cut.items():
+        assert row.text.split()[:30] + row.text.split()[-30:] == own(number) + own(number + 500)
+        assert all(found.n_words >= 50 and found.similarity >= 0.8 for found in row.passages)
+
+
+def test_edited_passages_of_frequent_lines_match_aligning_every_pair(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "OPEN_BYTES_PER_PASS", 40_000, raising=False)
+    draw, lines = random.Random(4), [prose(12, 400 + number) for number in range(10)]
+    older = [first + second for first, second in permutations(lines, 2)]
+    wholes = [sum(draw.sample(lines, 5), []) for _ in range(10)]
+    copies = [replaced(words, places) for words in wholes for places in ([30], range(4, 59, 6))]
+    split = [own(n) + words + own(n + 500) for n, words in enumerate(older + wholes + copies)]
+    cut = by_id(cut_repeated_passages(documents(spark, [text(words) for words in split])))
+    hashes = [split_words(pa.array([text(words)])).hashes() for words in split]
+    for number, words in enumerate(split):
+        pairs = [shared_passages(hashes[number], source, 50, 0.8) for source in hashes[:number]]
+        gone = {i for found in sum(pairs, []) for i in range(found.start, found.end)}
+        assert cut[number].text.split() == [w for i, w in enumerate(words) if i not in gone]
+    for number in range(len(split) - len(copies), len(split)):
+        assert cut[number].text.split() == own(number) + own(number + 500)
+
+
 def test_a_passage_of_many_documents_and_at_the_end_of_a_long_one(cut):
     for number in [11, *range(len(TEXTS) - 40, len(TEXTS))]:
         assert cut[number].removed_chars == len(text(OTHER))
