@@ -2,7 +2,7 @@
 
 Shared k-mers give *anchors*. Anchors that advance in both sequences are chained, paying for the
 gaps between them. The gaps of each chain are then aligned, which tells how alike the passage is.
-Edits near a passage's ends leave no anchor there, so a chain that falls short is aligned outwards.
+Edits near a passage's ends leave no anchor there, so each chain is also aligned outwards.
 """
 
 from bisect import bisect_left, bisect_right
@@ -72,7 +72,12 @@ def shared_passages(
     Every exact common run of ``min_words`` lies within one of them.
     """
     # A short k-mer may have matched elsewhere in a repetitive source. One of full length cannot.
-    anchors = {a for k in (ANCHOR_WORDS, min_words) for a in find_anchors(target, source, k)}
+    exact, reached = find_anchors(target, source, min_words), 0
+    for anchor in exact:
+        reached = anchor.start + anchor.length if anchor.start <= reached else reached
+    if exact and reached == len(target):
+        return [Passage(0, reached, 1.0)]
+    anchors = {*exact, *find_anchors(target, source, ANCHOR_WORDS)}
     found = [
         passage
         for chain in chain_anchors(sorted(anchors))
@@ -165,17 +170,29 @@ def _waves(first: Sequence[int], second: Sequence[int], limit: int) -> Iterator[
         yield furthest
 
 
-def _reaches(first: Sequence[int], second: Sequence[int], limit: int) -> dict[int, int]:
-    """By edits, the longest start of ``first`` that is at least half equal and ends in a match."""
+def _reaches(first: Sequence[int], second: Sequence[int]) -> dict[int, int]:
+    """By edits, the longest start of ``first`` that ends in a match and is alike beyond chance.
+
+    For that it needs an equal word for each edit, or else as many equal words as an anchor has.
+    """
     reaches = {0: 0}
+    shared = min(sum(word in second for word in first), sum(word in first for word in second))
+    limit = shared if shared < ANCHOR_WORDS else MAX_GAP_EDITS
     for edits, furthest in enumerate(_waves(first, second, limit)):
+        enough = edits + min(edits, ANCHOR_WORDS)
         for shift, at in furthest.items():
             shorter, longer = (at, at + shift) if shift > 0 else (at + shift, at)
-            if shorter > 0 and longer >= 2 * edits and first[at - 1] == second[at + shift - 1]:
+            if shorter > 0 and longer >= enough and first[at - 1] == second[at + shift - 1]:
                 reaches[edits] = max(at, reaches.get(edits, 0))
     return reaches
 
 
+def _may_grow(n_words: int, edits: int, min_words: int, least: float) -> bool:
+    """Whether a chain can be alike enough at ``min_words``, if it grows without more anchors."""
+    further = max(-(-(min_words - n_words) // ANCHOR_WORDS), 0)
+    return edits + further <= allowed_edits(n_words + ANCHOR_WORDS * further, least)
+
+
 def _extended(
     chain: list[Anchor],
     edits: int,
@@ -184,31 +201,30 @@ def _extended(
     min_words: int,
     least: float,
 ) -> Passage | None:
-    """The most alike passage that a short chain with ``edits`` makes with the words around it."""
+    """The best passage that a chain with ``edits`` makes with the words around it, if any."""
     head, tail = chain[0], chain[-1]
     start, end = head.start, tail.start + tail.length
-    limit, missing = allowed_edits(min_words, least) - edits, min_words - (end - start)
-    if missing > ANCHOR_WORDS * limit:
-        return None
     before = target[:start][::-1], source[: head.source_start][::-1]
     after = target[end:], source[tail.source_start + tail.length :]
-    sides = [[words[: missing + limit].tolist() for words in side] for side in (before, after)]
-    if sum(word in theirs for ours, theirs in sides for word in ours[:missing]) < missing - limit:
+    width = ANCHOR_WORDS * MAX_GAP_EDITS
+    sides = [[words[:width].tolist() for words in side] for side in (before, after)]
+    shared = sum(word in theirs for ours, theirs in sides for word in ours)
+    if end - start - edits + shared < min_words - allowed_edits(min_words, least):
         return None
     found = []
-    for (a, back), (b, on) in product(*(_reaches(*side, limit).items() for side in sides)):
-        n_words = back + end - start + on
-        if n_words >= min_words:
-            found.append(Passage(start - back, end + on, 1 - (edits + a + b) / n_words))
-    return max(found, key=lambda passage: passage.similarity, default=None)
+    for (a, back), (b, on) in product(*(_reaches(*side).items() for side in sides)):
+        n_words, total = back + end - start + on, edits + a + b
+        if n_words >= min_words and total <= allowed_edits(n_words, least):
+            passage = Passage(start - back, end + on, 1 - total / n_words)
+            found.append((n_words - 2 * total, n_words, passage))
+    return max(found)[-1] if found else None
 
 
 def _align(
     chain: list[Anchor], target: np.ndarray, source: np.ndarray, min_words: int, least: float
 ) -> Iterator[Passage]:
     """Align the gaps, and divide the chain at its worst gap until the parts are alike enough."""
-    missing = min_words - (chain[-1].start + chain[-1].length - chain[0].start)
-    if missing > ANCHOR_WORDS * allowed_edits(min_words, least):
+    if not _may_grow(chain[-1].start + chain[-1].length - chain[0].start, 0, min_words, least):
         return
     edits = np.array(
         [
@@ -223,16 +239,15 @@ def _align(
     parts = [(0, len(chain) - 1)]
     while parts:
         first, last = parts.pop()
-        start, end = chain[first].start, chain[last].start + chain[last].length
-        gaps = edits[first:last]
-        if end - start < min_words and gaps.max(initial=0) <= MAX_GAP_EDITS:
-            part = chain[first : last + 1]
-            if passage := _extended(part, int(gaps.sum()), target, source, min_words, least):
-                yield passage
+        n_words = chain[last].start + chain[last].length - chain[first].start
+        if not _may_grow(n_words, 0, min_words, least):
             continue
-        similarity = 1 - float(gaps.sum()) / (end - start)
-        if similarity >= least and gaps.max(initial=0) <= MAX_GAP_EDITS:
-            yield Passage(start, end, similarity)
-        else:
+        gaps, passage = edits[first:last], None
+        total = int(gaps.sum())
+        if gaps.max(initial=0) <= MAX_GAP_EDITS and _may_grow(n_words, total, min_words, least):
+            passage = _extended(chain[first : last + 1], total, target, source, min_words, least)
+        if passage:
+            yield passage
+        elif first < last:
             worst = first + int(gaps.argmax())
             parts += [(first, worst), (worst + 1, last)]

@@ -49,6 +49,23 @@ def in_crowds(texts: np.ndarray, places: np.ndarray, spans: dict[int, int]) -> n
     return np.maximum.accumulate(numbers + sizes) > numbers
 
 
+def mostly_shared(texts: np.ndarray, places: np.ndarray, rule: Likeness) -> np.ndarray:
+    """Which shared words, sorted by text and place, stand as close as the equal ones of a passage.
+
+    Unlike seeds, they tell a passage from a shorter phrase or a run of one word.
+    """
+    count = rule.min_words - allowed_edits(*rule)
+    numbers, inside = np.arange(len(places)), np.zeros(len(places), bool)
+    if len(places) < count:
+        return inside
+    # From a passage's first equal word to its last, this balance falls by less than one word.
+    balance = numbers - rule.min_similarity * places - texts * len(places)
+    lowest = np.minimum.accumulate(balance) - (1 - rule.min_similarity) - 1e-3
+    highest = np.maximum.accumulate(balance[::-1])[::-1]
+    inside[: len(places) - count + 1] = highest[count - 1 :] >= lowest[: len(places) - count + 1]
+    return np.maximum.accumulate(numbers + count * inside) > numbers
+
+
 @cache
 def _spans(rule: Likeness) -> dict[int, int]:
     """For each number of seeds, the longest passage or source that may share only so many."""

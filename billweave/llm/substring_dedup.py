@@ -20,12 +20,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from billweave.llm.arrays import offsets_of, owners, ranges, run_offsets, tally
+from billweave.llm.arrays import is_among, offsets_of, owners, ranges, run_offsets, tally
 from billweave.llm.batches import bytes_of, slices
-from billweave.llm.blocks import BLOCK_BYTES, to_keys, with_corpus_values
+from billweave.llm.blocks import to_keys, with_corpus_values
 from billweave.llm.chaining import shared_passages
-from billweave.llm.seeding import SEED_WORDS, Likeness, crowded, in_crowds
-from billweave.llm.tables import doc_id, packed, store
+from billweave.llm.seeding import SEED_WORDS, Likeness, crowded, in_crowds, mostly_shared
+from billweave.llm.tables import doc_id, packed, part_count, store
 from billweave.llm.words import LOWER_CASE, Words, ngram_hashes, split_words
 from billweave.operators.joins import join_lookup
 
@@ -34,6 +34,8 @@ MIN_SIMILARITY = 0.8
 PAIRS_PER_TASK = 256
 OPEN_BYTES_PER_PASS = 12 << 20
 """A task holds so much of the text around open seeds, while it reads its share of the stretches."""
+STRETCH_BYTES_PER_BLOCK = 32 << 20
+"""Once a stretch has covered an open seed, the rest of its block need not be aligned there."""
 
 _SEEN, _OPEN = 1, 2
 # A candidate has a ``source_id``. A stretch has ``marks`` instead: a byte for each word, which
@@ -129,14 +131,8 @@ class _Targets:
         self.hashes, self._starts, self._ends, sizes = map(np.concatenate, zip(*parts, strict=True))
         self.offsets = offsets_of(sizes)
 
-    def align(self, number: int, source: np.ndarray, source_id: int, rule: Likeness) -> list[tuple]:
-        """One excerpt's passages: first word and end among all words, source and similarity."""
-        first, stop = self.offsets[number : number + 2]
-        found = shared_passages(self.hashes[first:stop], source, *rule)
-        return [(first + start, first + end, source_id, alike) for start, end, alike in found]
-
     def as_rows(self, found: list[tuple]) -> pa.RecordBatch:
-        """Passages from :meth:`align` as rows of ``_PASSAGE``."""
+        """Rows of ``_PASSAGE``, from first word and end among all words, source and similarity."""
         first, stop, source_id, similarity = map(np.array, zip(*found, strict=True))
         rows = self._rows.take(np.searchsorted(self.offsets, first, "right") - 1)
         return pa.record_batch(
@@ -172,15 +168,35 @@ class _OpenTargets(_Targets):
         """The passages that a stretch adds to those from earlier stretches of its ``block``."""
         if block != self._block:
             self._block, self._covered = block, np.zeros(len(self.hashes), bool)
-        for number in self._candidates(source, source_id):
-            for passage in self.align(number, source, source_id, self._rule):
-                self._covered[passage[0] : passage[1]] = True
-                yield passage
+        for first, stop, part in self._alike_parts(self._candidates(source, source_id), source):
+            for start, end, alike in shared_passages(self.hashes[first:stop], part, *self._rule):
+                self._covered[first + start : first + end] = True
+                yield first + start, first + end, source_id, alike
+
+    def _alike_parts(self, numbers: np.ndarray, source: np.ndarray) -> Iterator[tuple]:
+        """Where excerpts have mostly the source's words, and a part of it has mostly theirs."""
+        if not len(numbers):
+            return
+        sizes = self.offsets[numbers + 1] - self.offsets[numbers]
+        texts, places = owners(offsets_of(sizes)), ranges(self.offsets[numbers], sizes)
+        shared = np.flatnonzero(is_among(self.hashes[places], source))
+        shared = shared[mostly_shared(texts[shared], shared, self._rule)]
+        for start, stop in pairwise(run_offsets(texts[shared])):
+            ours = places[shared[start:stop]]
+            if ours[-1] + 1 - ours[0] < self._rule.min_words:
+                continue
+            theirs = np.flatnonzero(is_among(source, self.hashes[ours]))
+            theirs = theirs[mostly_shared(np.zeros_like(theirs), theirs, self._rule)]
+            if len(theirs) and self._is_open(ours[: 1 - SEED_WORDS]).any():
+                yield ours[0], ours[-1] + 1, source[theirs[0] : theirs[-1] + 1]
+
+    def _is_open(self, places: np.ndarray) -> np.ndarray:
+        return (self._marks[places] == _OPEN) & ~_within(self._covered, places)
 
     def _keys(self, hashes: np.ndarray) -> np.ndarray:
         return ngram_hashes(hashes, SEED_WORDS).view(np.int64) & ~self._place_bits
 
-    def _candidates(self, source: np.ndarray, source_id: int) -> list[int]:
+    def _candidates(self, source: np.ndarray, source_id: int) -> np.ndarray:
         """The later excerpts that share a passage's worth of seeds with it, one of them open."""
         keys, _ = tally(self._keys(source))
         later = self.offsets[np.searchsorted(self._ids, source_id, "right")]
@@ -190,10 +206,10 @@ class _OpenTargets(_Targets):
         hits = hits[(np.bincount(numbers) >= self._rule.least_seeds)[numbers]]
         hits = hits[np.argsort(self._entries[hits] & self._place_bits)]
         numbers, places = self._numbers[hits], self._entries[hits] & self._place_bits
-        is_open = (self._marks[places] == _OPEN) & ~_within(self._covered, places)
-        if not is_open.any():
-            return []
-        return np.unique(numbers[is_open & crowded(numbers, places, self._rule)]).tolist()
+        wanted = self._is_open(places)
+        if wanted.any():
+            wanted &= crowded(numbers, places, self._rule)
+        return tally(numbers[wanted])[0]
 
 
 def _seeds(block: pa.Table) -> _Seeds:
@@ -287,8 +303,9 @@ def _align_pairs(pairs: pa.RecordBatch, rule: Likeness) -> Iterator[pa.RecordBat
     """The passages that each excerpt shares with its source."""
     targets, found = _Targets(pairs), []
     sources = zip(_word_hashes(pairs["source"]), pairs["source_id"].to_pylist(), strict=True)
-    for number, source in enumerate(sources):
-        found += targets.align(number, *source, rule)
+    for (first, stop), (source, source_id) in zip(pairwise(targets.offsets), sources, strict=True):
+        for start, end, alike in shared_passages(targets.hashes[first:stop], source, *rule):
+            found.append((first + start, first + end, source_id, alike))
     if found:
         yield targets.as_rows(found)
 
@@ -330,10 +347,12 @@ def _search_stretches(targets: DataFrame, stretches: DataFrame, rule: Likeness)
     pass_count = -(-(targets.agg(total_size).first()[0] or 0) // OPEN_BYTES_PER_PASS)
     if not pass_count:
         return []
+    spark = targets.sparkSession
+    block_count = part_count(spark, stretches.agg(total_size).first()[0], STRETCH_BYTES_PER_BLOCK)
     sources = store(
         stretches.groupBy("excerpt")
         .agg(F.min("doc_id").alias("source_id"))
-        .repartition(stretches.agg(total_size).first()[0] // BLOCK_BYTES + 1, "excerpt")
+        .repartition(block_count, "excerpt")
         .sortWithinPartitions("source_id", "excerpt")
         .withColumn("block", F.spark_partition_id())
     )
@@ -341,7 +360,7 @@ def _search_stretches(targets: DataFrame, stretches: DataFrame, rule: Likeness)
     for number in range(pass_count):
         parts = targets.where(pass_of == number).toArrow().combine_chunks().to_batches()
         for part in filter(len, parts):
-            shared = targets.sparkSession.sparkContext.broadcast(part)
+            shared = spark.sparkContext.broadcast(part)
             found.append(store(sources.mapInArrow(partial(_search, shared, rule), _PASSAGE)))
             shared.destroy()
     return found
