@@ -1,5 +1,6 @@
 """The wordings that the licence scan knows by default, under their SPDX identifiers."""
 
+from importlib.resources import files
 from itertools import product
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
@@ -90,6 +91,10 @@ TEXTS = {
     "MPL-2.0": _MPL_HEADER,
 }
 
+# The long licences whose entire text is in the folder ``licenses``. The text of a GNU licence does
+# not by itself allow later versions. The AGPL and the CC-BY licences are known by notices only.
+LONG_TEXTS = ("Apache-2.0", "CC0-1.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-3.0-only", "MPL-2.0")
+
 # What titles and one-line notices call each licence.
 NAMES = {
     "0BSD": ("BSD Zero Clause License",),
@@ -114,6 +119,7 @@ NAMES = {
 _LEAD_INS = ("Distributed under", "Licensed under", "Released under", "This work is licensed under")
 _ARTICLES = ("", "a", "the")
 _RESERVATION = "All rights reserved."
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 
 def known_wordings() -> list[tuple[str, str]]:
@@ -123,6 +129,11 @@ def known_wordings() -> list[tuple[str, str]]:
         titles = ["", *NAMES[spdx_id], *(f"The {name}" for name in NAMES[spdx_id])]
         for heading in product(titles, ["", _RESERVATION]):
             wordings.append((spdx_id, "\n".join([*heading, text])))
+    for spdx_id in LONG_TEXTS:
+        text = (files("billweave.llm") / "licenses" / f"{spdx_id}.txt").read_text("utf-8")
+        # Copies often leave out the appendix on how to apply the licence.
+        terms, end, _ = text.partition(_END_OF_TERMS)
+        wordings += [(spdx_id, wording) for wording in dict.fromkeys([text, terms + end, terms])]
     for spdx_id, names in NAMES.items():
         wordings.append((spdx_id, f"SPDX-License-Identifier: {spdx_id}"))
         for notice in product(_LEAD_INS, _ARTICLES, [spdx_id, *names]):

@@ -3,6 +3,7 @@
 import hashlib
 import re
 import textwrap
+from importlib.resources import files
 
 import pytest
 
@@ -42,6 +43,18 @@ def test_whole_texts_and_notice_lines(scanned):
     assert [(row.text_license, row.licenses) for row in scanned.values()] == list(CASES.values())
 
 
+def test_the_entire_texts_of_long_licences(spark):
+    folder = files("billweave.llm") / "licenses"
+    texts = {path.name.removesuffix(".txt"): path.read_text("utf-8") for path in folder.iterdir()}
+    cases = {text: name for name, text in texts.items()}
+    cases[textwrap.indent(texts["GPL-3.0-only"].replace("https:", "http:"), "# ")] = "GPL-3.0-only"
+    cases[texts["Apache-2.0"].partition("APPENDIX")[0]] = "Apache-2.0"
+    # This change of substance is made up for the test.
+    cases[texts["Apache-2.0"].replace("irrevocable", "revocable")] = None
+    rows = by_id(scan_licenses(documents(spark, list(cases))))
+    assert [rows[number].text_license for number in range(len(cases))] == list(cases.values())
+
+
 def test_the_digest_is_that_of_the_canonical_text(scanned):
     expected = hashlib.sha256(b"hello world license license").hexdigest()
     assert list(scanned.values())[-1].digest == expected
