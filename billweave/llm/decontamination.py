@@ -9,6 +9,9 @@ space. Around each close passage, the words are then checked against the item:
     It covers ``PARAPHRASE_OVERLAP``, and the item's answer stands there too.
 ``excerpt``
     ``EXCERPT_WORDS`` consecutive words of the item stand there.
+
+Parts of an item of fewer than ``MIN_ITEM_WORDS`` words occur by chance. Such an item is looked up
+exactly instead, and is a ``copy`` wherever all its words stand in a row.
 """
 
 from collections import defaultdict
@@ -18,10 +21,12 @@ from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from billweave.llm.arrays import is_among
 from billweave.llm.batches import slices
 from billweave.llm.latent_space import (
     FIT_PASSAGES,
@@ -49,6 +54,7 @@ BLOCKS_PER_PASS = 8
 
 _COSINES_AT_ONCE = 1 << 18
 _LEAK = "text_hash long, item_id long, kind string, overlap double, cosine double"
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}ー\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
 
 
 def find_contamination(
@@ -63,7 +69,8 @@ def find_contamination(
     A leak has ``item_id``, ``kind``, ``overlap`` and ``cosine``, from the place with most overlap.
     ``benchmark`` has an integer ``item_id``, ``text`` and optionally ``answer``. Without one, an
     item's last ``ANSWER_WORDS`` words are taken for its answer. Items of fewer than
-    ``MIN_ITEM_WORDS`` words, or with a null text, occur by chance and match nothing.
+    ``MIN_ITEM_WORDS`` words match only whole, apart from case and punctuation, with a cosine of 1;
+    in scripts without spaces, also within a longer run. Null and wordless items match nothing.
 
     A large benchmark is searched in blocks of a size that ``rank`` dimensions can resolve, each
     with its own space; ``BLOCKS_PER_PASS`` of them share a pass over the corpus. A space is fitted
@@ -121,13 +128,39 @@ class Item:
         return overlap, None
 
 
+class ShortItems:
+    """Items that only count whole, by their number of tokens and the hash of those."""
+
+    def __init__(self, items: pa.Table):
+        self._ids = defaultdict(lambda: defaultdict(list))
+        tokens, offsets = _tokens(items["text"])
+        for item_id, span in zip(items["item_id"].to_pylist(), pairwise(offsets), strict=True):
+            if length := len(whole := tokens[slice(*span)]):
+                self._ids[length][ngram_hashes(whole, length).item()].append(item_id)
+
+    def leaks(self, texts: pa.Array) -> Iterator[tuple]:
+        """Each text and item that it holds, in the form of :meth:`QueryBlock.leaks`."""
+        if not self._ids:
+            return
+        tokens, offsets = _tokens(texts)
+        for length, ids in self._ids.items():
+            runs = ngram_hashes(tokens, length)
+            starts = np.flatnonzero(is_among(runs, np.fromiter(ids, np.uint64)))
+            numbers = np.searchsorted(offsets, starts, "right") - 1
+            inside = starts + length <= offsets[numbers + 1]
+            found = zip(numbers[inside].tolist(), runs[starts[inside]].tolist(), strict=True)
+            for text, run in set(found):
+                yield from ((text, item_id, "copy", 1.0, 1.0) for item_id in ids[run])
+
+
 class QueryBlock:
     """Some items of the benchmark, with their passages in the latent space."""
 
     def __init__(self, items: pa.Table, term_vectors: np.ndarray):
         self._ids, self._term_vectors = items["item_id"].to_pylist(), term_vectors
         self._texts, self._answers = cut_passages(items["text"]), cut_passages(items["answer"])
-        telling = np.diff(self._texts.offsets)[self._texts.text] >= MIN_ITEM_WORDS
+        is_short = np.diff(self._texts.offsets) < MIN_ITEM_WORDS
+        self.short_items, telling = items.filter(is_short), ~is_short[self._texts.text]
         self._item_of = self._texts.text[telling]
         self._vectors = self._texts.embed(term_vectors)[telling].T.copy()
         self._prepared: dict[int, Item] = {}
@@ -163,6 +196,13 @@ class QueryBlock:
         return self._prepared[number]
 
 
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes and their offsets; in a script without spaces, each character is a word."""
+    spaced = pc.replace_substring_regex(texts, _UNSPACED, r" \0 ")
+    passages = cut_passages(pc.replace_substring_regex(spaced, r"[^\P{P}[:ascii:]]|\x{3000}", " "))
+    return passages.words, passages.offsets
+
+
 def _share_run(first: np.ndarray, second: np.ndarray, length: int) -> bool:
     runs = set(ngram_hashes(first, length).tolist())
     return not runs.isdisjoint(ngram_hashes(second, length).tolist())
@@ -211,9 +251,12 @@ def _search(texts: DataFrame, blocks: list[Broadcast], min_cosine: float) -> Dat
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         queries = [QueryBlock(*block.value) for block in blocks]
+        short = ShortItems(pa.concat_tables(block.short_items for block in queries))
         for batch in slices(batches):
             passages = cut_passages(batch["text"])
-            if leaks := [leak for block in queries for leak in block.leaks(passages, min_cosine)]:
+            leaks = [leak for block in queries for leak in block.leaks(passages, min_cosine)]
+            leaks += short.leaks(batch["text"])
+            if leaks:
                 text, item_id, kind, overlap, cosine = map(list, zip(*leaks, strict=True))
                 yield pa.record_batch(
                     {

@@ -58,7 +58,7 @@ def test_kinds_of_leaks_with_a_benchmark_in_several_blocks(spark, monkeypatch):
         text(prose(70, 7), ITEMS[3][90:115], prose(70, 8)): [(3, "excerpt")],
         text(prose(60_000, 9), ITEMS[3]): [(3, "copy")],
         text(ITEMS[1][::-1]): [],
-        text(ITEMS[4]): [],
+        text(ITEMS[4]): [(4, "copy")],
         **{text(prose(300, seed)): [] for seed in range(20, 50)},
         **{odd: [] for odd in ODD_TEXTS},
     }
@@ -71,6 +71,25 @@ def test_kinds_of_leaks_with_a_benchmark_in_several_blocks(spark, monkeypatch):
     assert [len(call.args[1]) for call in search.call_args_list] == [2, 1]
 
 
+def test_short_items_count_only_whole(spark):
+    # The questions are made up for the test.
+    items = ["Who built Zarn Bridge?", "青い塔の高さは何メートルですか？", "?!", "who built zarn bridge"]
+    cases = {
+        items[0]: [0, 3],
+        text(prose(500, 1), ["WHO built\nZarn-Bridge"], prose(500, 2)): [0, 3],
+        "次の問題青い塔の高さは何メートルですか答えは百": [1],
+        "青い塔の高さは百メートルです。": [],
+        "Who built Zarn Bridges?!": [],
+        "Who built the Zarn Bridge?": [],
+        "Who built": [],
+        "Zarn Bridge": [],
+    }
+    benchmark = spark.createDataFrame([(*item, None) for item in enumerate(items)], BENCHMARK)
+    rows = by_id(find_contamination(documents(spark, list(cases)), benchmark))
+    for number, expected in enumerate(cases.values()):
+        assert rows[number].leaks == [(item_id, "copy", 1.0, 1.0) for item_id in expected]
+
+
 def test_rows_keep_their_columns_whatever_the_ids(spark):
     leak = text(ITEMS[1])
     docs = documents(spark, [leak, leak, "clean", "clean", leak, None], [1, 1, 1, 1, None, None])
