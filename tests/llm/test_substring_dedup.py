@@ -214,3 +214,10 @@ def test_no_fifty_words_repeat_in_the_cut_sample_corpus(spark, data_root):
 
     assert repeats(read_corpus_table(spark, f"{data_root}/sf0.01", "documents")) > 1000
     assert repeats(texts_without_repeats(spark, f"{data_root}/sf0.01")) == 0
+
+
+def test_a_short_quotation_shortly_before_a_long_passage(spark):
+    long = prose(300, 5)
+    quoting = text(own(2), STOCK[:30], own(3), long)
+    cut = by_id(cut_repeated_passages(documents(spark, [text(own(0), STOCK), text(long), quoting])))
+    assert cut[2].text.split() == own(2) + STOCK[:30] + own(3)
