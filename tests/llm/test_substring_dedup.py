@@ -2,6 +2,7 @@
 
 import random
 from itertools import pairwise, permutations
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from billweave.llm import substring_dedup
 from billweave.llm.arrays import mix
 from billweave.llm.chaining import GAP_COST, Anchor, chain_anchors, edit_distance, shared_passages
 from billweave.llm.queries import read_corpus_table, texts_without_repeats
+from billweave.llm.seeding import Likeness, long_seeds
 from billweave.llm.substring_dedup import cut_repeated_passages, drop_repeated_passages
 from billweave.llm.words import split_words
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, text
@@ -221,3 +223,40 @@ def test_a_short_quotation_shortly_before_a_long_passage(spark):
     quoting = text(own(2), STOCK[:30], own(3), long)
     cut = by_id(cut_repeated_passages(documents(spark, [text(own(0), STOCK), text(long), quoting])))
     assert cut[2].text.split() == own(2) + STOCK[:30] + own(3)
+
+
+def test_a_passage_shares_three_long_seeds_however_its_edits_are_spread():
+    def seeds(words):
+        return long_seeds(mix(np.array(words)), np.array([0, len(words)]), np.arange(len(words)))
+
+    assert Likeness(50, 0.8).keeps_long_seed and not Likeness(50, 0.75).keeps_long_seed
+    draw, fresh = random.Random(5), iter(range(1, 10**6))
+    for _ in range(500):
+        runs = draw.choice([[3] * 11, [5, 1] * 5 + [5]])
+        for run in draw.choices(range(11), k=40 - sum(runs)):
+            runs[run] += 1
+        target, source = [], []
+        for length in runs:
+            equal = [next(fresh) for _ in range(length)]
+            ours, theirs = draw.choice([(1, 1), (1, 0), (0, 1)])
+            target += equal + [next(fresh)] * ours
+            source += equal + [next(fresh)] * theirs
+        keys, places = seeds(target)
+        assert len(set(places[np.isin(keys, seeds(source)[0])])) >= 3
+
+
+def test_large_groups_are_searched_in_tiles_without_broadcasting_text(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "OPEN_BYTES_PER_PASS", 3000)
+    monkeypatch.setattr(substring_dedup, "STRETCH_BYTES_PER_BLOCK", 5000)
+    broadcast = Mock(wraps=spark.sparkContext.broadcast)
+    monkeypatch.setattr(spark.sparkContext, "broadcast", broadcast)
+    draw, lines = random.Random(6), [prose(12, 600 + number) for number in range(10)]
+    older = [first + second for first, second in permutations(lines, 2)]
+    wholes = [sum(draw.sample(lines, 5), []) for _ in range(10)]
+    copies = [replaced(words, places) for words in wholes for places in ([], range(3, 59, 5))]
+    split = [own(n) + words + own(n + 500) for n, words in enumerate(older + wholes + copies)]
+    cut = by_id(cut_repeated_passages(documents(spark, [text(words) for words in split])))
+    assert not any(cut[number].passages for number in range(len(older)))
+    for number in range(len(split) - len(copies), len(split)):
+        assert cut[number].text.split() == own(number) + own(number + 500)
+    broadcast.assert_not_called()
