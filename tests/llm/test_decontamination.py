@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from billweave.llm import decontamination
 from billweave.llm.decontamination import Item, drop_contaminated, find_contamination
-from billweave.llm.latent_space import TERMS, cut_passages, right_singular_vectors
+from billweave.llm.latent_space import TERMS, cut_passages, profile_corpus, right_singular_vectors
 from billweave.llm.queries import read_corpus_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, text
 
@@ -127,3 +127,11 @@ def test_recall_of_reworded_items_against_checking_every_item(spark, data_root):
     rows = find_contamination(documents(spark, texts), benchmark).collect()
     found = {(row.doc_id, leak.item_id) for row in rows for leak in row.leaks}
     assert found <= expected and len(found) >= 0.95 * len(expected) > 150
+
+
+def test_every_distinct_text_of_a_large_corpus_shapes_the_space(spark):
+    rare = [f"rare{number}" for number in range(20)]
+    texts = [f"w{number} " * 100_000 for number in range(20)] + rare + rare[:5]
+    sketch = profile_corpus(documents(spark, texts)).sketch
+    terms = cut_passages(pa.array(rare)).strips[::2, -1]
+    assert (sketch[terms] ** 2).sum(axis=1) == pytest.approx(np.ones(20), rel=0.01)
