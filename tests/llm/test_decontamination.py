@@ -4,11 +4,13 @@ from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from billweave.llm import decontamination
+import corpus_pipeline
+from billweave.llm import decontamination, latent_space
 from billweave.llm.decontamination import Item, drop_contaminated, find_contamination
 from billweave.llm.latent_space import TERMS, cut_passages, profile_corpus, right_singular_vectors
 from billweave.llm.queries import read_corpus_table
@@ -135,3 +137,13 @@ def test_every_distinct_text_of_a_large_corpus_shapes_the_space(spark):
     sketch = profile_corpus(documents(spark, texts)).sketch
     terms = cut_passages(pa.array(rare)).strips[::2, -1]
     assert (sketch[terms] ** 2).sum(axis=1) == pytest.approx(np.ones(20), rel=0.01)
+
+
+def test_the_pipeline_fits_its_space_to_all_documents(spark, tmp_path, monkeypatch):
+    product = Mock(wraps=latent_space._gram_product)
+    monkeypatch.setattr(latent_space, "_gram_product", product)
+    benchmark = pa.table({"item_id": [1], "text": [text(ITEMS[1])]})
+    pq.write_table(benchmark, tmp_path / "benchmark.parquet")
+    docs = documents(spark, [f"w{number} " * 20_000 for number in range(100)] + [text(ITEMS[1])])
+    assert corpus_pipeline.keep_uncontaminated(spark, docs, str(tmp_path)).count() == 100
+    assert product.call_args_list[0].args[0].count() == 101
