@@ -3,16 +3,21 @@
 All records are made up for the tests, the broken ones too.
 """
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from billweave.jobs import usage_upkeep
 from billweave.plans import usage_table
 from tests.builders import (
     add_file,
     body,
+    data_files,
     export_file,
     manifest,
     page,
+    rows_of,
+    table,
     usage,
 )
 
@@ -45,3 +50,11 @@ def assert_fills_its_table_unsorted(spark, folder, monkeypatch, plan) -> None:
 )
 def test_no_task_sorts_its_usage_rows_by_month(spark, tmp_path, monkeypatch, plan):
     assert_fills_its_table_unsorted(spark, tmp_path, monkeypatch, plan)
+
+
+def test_more_distinct_rows_take_more_tasks(spark, output, monkeypatch):
+    monkeypatch.setattr(usage_upkeep, "DISTINCT_ROWS_PER_TASK", 40)
+    rows = table(spark, "daily_usage", [usage("2024-08-05", cost) for cost in range(400)] * 2)
+    distinct = usage_upkeep.deduplicate_usage(rows, output)
+    assert rows_of(distinct, "billingpretaxtotal", "copies") == [(cost, 2) for cost in range(400)]
+    assert max(pq.read_metadata(file).num_rows for file in data_files(output)) <= 40
