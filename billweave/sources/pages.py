@@ -5,13 +5,19 @@ A page's identity is in its path, because a broken body cannot be asked for it::
     invoice listing   <folder>/page=<page_no>.json
     lines or usage    <folder>/invoice=<URL-encoded id>/page=<fetch_id>_<page_no>_<page_id>.json
 
-Spark cannot name the files that it writes, so a page may also be a folder of that name, without
+Spark's own writer cannot name its files, so a page may also be a folder of that name, without
 ``.json``, that holds the one file.
 
 The readers return each document as text. :mod:`billweave.operators.pages` applies the declared
 schema, the same way for a folder as for a table of responses.
 """
 
+import os
+import uuid
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +30,7 @@ from billweave.sources.files import file_stream, read_text, with_file_columns
 _DOCUMENT = table_schema({"value": TEXT})
 _ONE_PER_FILE = {"wholetext": "true", "recursiveFileLookup": "true"}
 
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _PAGE_IDS = ("fetch_id", "page_no", "page_id")
 _LISTING_PATH = r"/page=(-?\d+)(?:\.json|/[^/]+)$"
 _FETCH_PATH = r"/invoice=([^/]*)/page=(-?\d+)_(-?\d+)_(-?\d+)(?:\.json|/[^/]+)$"
@@ -43,13 +50,24 @@ def read_listing_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def land_fetch_pages(pages: DataFrame, folder: str) -> None:
-    """Add a table of line or usage responses to a landing folder."""
+    """Add a table of line or usage responses to a landing folder.
+
+    On a mounted file system each task names its own files, and a landing that is there already
+    stays as it is. Other stores get a folder per page, which the job moves into place at its end.
+    """
     documents = spread(pages).select(
         "body",
         to_folder_name(F.col("invoiceid")).alias("invoice"),
         F.concat_ws("_", *_PAGE_IDS).alias("page"),
     )
-    documents.write.mode("append").partitionBy("invoice", "page").text(folder)
+    spark = pages.sparkSession
+    if mounted := filesystem.mounted_path(spark, filesystem.make_folder(spark, folder)):
+        contents = documents.withColumn("body", F.col("body").cast("binary"))
+        contents = contents.fillna({"invoice": _NULL_FOLDER})
+        written = contents.mapInArrow(partial(_write_pages, mounted), "pages long")
+        written.write.mode("append").format("noop").save()
+    else:
+        documents.write.mode("append").partitionBy("invoice", "page").text(folder)
 
 
 def read_fetch_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,6 +87,21 @@ def stream_fetch_pages(spark: SparkSession, folder: str) -> DataFrame:
     return _identify(with_file_columns(reader.load(folder)))
 
 
+def _write_pages(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Readers ignore the hidden name, so they never see half a page.
+    unfinished = f".{uuid.uuid4().hex}"
+    for batch in batches:
+        for invoice in batch["invoice"].unique().to_pylist():
+            os.makedirs(f"{folder}/invoice={invoice}", exist_ok=True)
+        for page in batch.to_pylist():
+            parent = f"{folder}/invoice={page['invoice']}"
+            if not os.path.exists(path := f"{parent}/page={page['page']}.json"):
+                with open(f"{parent}/{unfinished}", "wb") as file:
+                    file.write((page["body"] or b"") + b"\n")
+                os.rename(file.name, path)
+        yield pa.record_batch({"pages": [len(batch)]})
+
+
 def _identify(documents: DataFrame) -> DataFrame:
     # Spark reports a file's path as a URI, which is one more layer of escapes.
     invoice = from_folder_name(F.url_decode(_path_part(_FETCH_PATH, 1))).alias("invoiceid")

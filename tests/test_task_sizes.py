@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from billweave.jobs import usage_upkeep
-from billweave.plans import usage_table
+from billweave.plans import storage_steps, usage_table, workspace
 from tests.builders import (
     add_file,
     body,
@@ -58,3 +58,22 @@ def test_more_distinct_rows_take_more_tasks(spark, output, monkeypatch):
     distinct = usage_upkeep.deduplicate_usage(rows, output)
     assert rows_of(distinct, "billingpretaxtotal", "copies") == [(cost, 2) for cost in range(400)]
     assert max(pq.read_metadata(file).num_rows for file in data_files(output)) <= 40
+
+
+def landed_entries(folder) -> list[str]:
+    return sorted(str(entry.relative_to(folder)) for entry in folder.glob("*/*"))
+
+
+@pytest.mark.parametrize(
+    ("plan", "name"),
+    [
+        (storage_steps.scan_usage_pages, "usage_pages"),
+    ],
+)
+def test_a_followed_page_is_one_file_and_no_folder(spark, tmp_path, monkeypatch, plan, name):
+    monkeypatch.setattr(workspace, "scratch_folder", lambda *_: str(tmp_path / "landed"))
+    first, last = body({"quantity": 1}, more=True), body({"quantity": 2})
+    add_file(tmp_path, name, [page(7, 1, first), page(7, 2, last)])
+    assert rows_of(plan(spark, str(tmp_path)), "quantity", "complete") == [(1, True), (2, True)]
+    expected = ["invoice=G1/page=7_1_1.json", "invoice=G1/page=7_2_2.json"]
+    assert landed_entries(tmp_path / "landed") == expected
