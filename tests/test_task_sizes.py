@@ -46,6 +46,7 @@ def assert_fills_its_table_unsorted(spark, folder, monkeypatch, plan) -> None:
     "plan",
     [
         usage_table.refresh_usage,
+        usage_table.append_usage,
     ],
 )
 def test_no_task_sorts_its_usage_rows_by_month(spark, tmp_path, monkeypatch, plan):
