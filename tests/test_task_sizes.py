@@ -49,6 +49,7 @@ def assert_fills_its_table_unsorted(spark, folder, monkeypatch, plan) -> None:
         usage_table.append_usage,
         storage_steps.create_usage_table,
         usage_table.delete_usage_month,
+        storage_steps.replace_month,
     ],
 )
 def test_no_task_sorts_its_usage_rows_by_month(spark, tmp_path, monkeypatch, plan):
