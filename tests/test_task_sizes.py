@@ -51,6 +51,7 @@ def assert_fills_its_table_unsorted(spark, folder, monkeypatch, plan) -> None:
         usage_table.delete_usage_month,
         storage_steps.replace_month,
         usage_table.repair_billing_months,
+        storage_steps.delete_month,
     ],
 )
 def test_no_task_sorts_its_usage_rows_by_month(spark, tmp_path, monkeypatch, plan):
