@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from billweave.jobs import usage_upkeep
+from billweave.jobs import ingestion, usage_upkeep
 from billweave.plans import storage_steps, usage_table, workspace
+from billweave.sources.pages import land_fetch_pages
 from tests.builders import (
     add_file,
     body,
@@ -83,3 +84,14 @@ def test_a_followed_page_is_one_file_and_no_folder(spark, tmp_path, monkeypatch,
     assert rows_of(plan(spark, str(tmp_path)), "quantity", "complete") == [(1, True), (2, True)]
     expected = ["invoice=G1/page=7_1_1.json", "invoice=G1/page=7_2_2.json"]
     assert landed_entries(tmp_path / "landed") == expected
+
+
+def test_line_pages_land_as_one_file_each_though_the_job_is_repeated(spark, tmp_path):
+    names, item = ["", "G é/1*+%", "../G2"], body({"quantity": 1})
+    pages = [page(number, 1, item, name) for number, name in enumerate(names)] + [page(9, 1, None)]
+    for _ in range(2):
+        land_fetch_pages(table(spark, "line_pages", pages), str(tmp_path / "landed pages"))
+    entries = landed_entries(tmp_path / "landed pages")
+    assert len(entries) == 4 and all(entry.endswith(".json") for entry in entries)
+    lines = ingestion.scan_line_pages(spark, str(tmp_path / "landed pages"))
+    assert rows_of(lines, "invoiceid", "quantity") == [(name, 1) for name in sorted(names)]
