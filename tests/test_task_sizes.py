@@ -75,6 +75,7 @@ def landed_entries(folder) -> list[str]:
     ("plan", "name"),
     [
         (storage_steps.scan_usage_pages, "usage_pages"),
+        (storage_steps.scan_line_items, "line_pages"),
     ],
 )
 def test_a_followed_page_is_one_file_and_no_folder(spark, tmp_path, monkeypatch, plan, name):
