@@ -3,12 +3,14 @@
 All records are made up for the tests, the broken ones too.
 """
 
+import gzip
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from billweave.jobs import ingestion, usage_upkeep
-from billweave.plans import storage_steps, usage_table, workspace
+from billweave.plans import exports, storage_steps, usage_table, workspace
 from billweave.sources.pages import land_fetch_pages
 from tests.builders import (
     add_file,
@@ -96,3 +98,22 @@ def test_line_pages_land_as_one_file_each_though_the_job_is_repeated(spark, tmp_
     assert len(entries) == 4 and all(entry.endswith(".json") for entry in entries)
     lines = ingestion.scan_line_pages(spark, str(tmp_path / "landed pages"))
     assert rows_of(lines, "invoiceid", "quantity") == [(name, 1) for name in sorted(names)]
+
+
+@pytest.fixture
+def longest_part(tmp_path, monkeypatch):
+    """Provides an export file of 400 lines, and tells the most that one task landed of them."""
+    monkeypatch.setattr("billweave.sources.exports.SORTED_LINES_PER_TASK", 20)
+    monkeypatch.setattr(workspace, "scratch_folder", lambda *_: str(tmp_path / "landed"))
+    records = [{"Quantity": number} if number % 100 else "broken" for number in range(1, 401)]
+    add_file(tmp_path, "export_lines", export_file("e", records, month="202410"))
+    return lambda: max(
+        gzip.decompress(part.read_bytes()).count(b"\n")
+        for part in data_files(tmp_path / "landed" / "files")
+    )
+
+
+def test_records_keep_their_numbers_when_many_tasks_sort_a_file(spark, tmp_path, longest_part):
+    records = exports.conform_usage_records(spark, str(tmp_path))
+    assert rows_of(records, "line_no", "quantity") == [(n, n) for n in range(1, 401) if n % 100]
+    assert longest_part() <= 30
