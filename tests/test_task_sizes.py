@@ -117,3 +117,9 @@ def test_records_keep_their_numbers_when_many_tasks_sort_a_file(spark, tmp_path,
     records = exports.conform_usage_records(spark, str(tmp_path))
     assert rows_of(records, "line_no", "quantity") == [(n, n) for n in range(1, 401) if n % 100]
     assert longest_part() <= 30
+
+
+def test_bad_lines_keep_their_numbers_when_many_tasks_sort_a_file(spark, tmp_path, longest_part):
+    lines = exports.quarantine_export_lines(spark, str(tmp_path))
+    assert rows_of(lines, "line_no", "reason") == [(n, "not_object") for n in range(100, 401, 100)]
+    assert longest_part() <= 30
