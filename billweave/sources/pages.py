@@ -27,6 +27,10 @@ from billweave.runtime import spread
 from billweave.schemas import TEXT, table_schema
 from billweave.sources.files import file_stream, read_text, with_file_columns
 
+PAGE_BYTES_PER_TASK = 16 * 1024**2
+PAGES_PER_TASK = 512
+"""Spark reckons megabytes for opening a file, and so would start a task for every few pages."""
+
 _DOCUMENT = table_schema({"value": TEXT})
 _ONE_PER_FILE = {"wholetext": "true", "recursiveFileLookup": "true"}
 
@@ -78,7 +82,10 @@ def read_fetch_pages(spark: SparkSession, folder: str) -> DataFrame:
     if not filesystem.glob(spark, folder, "*=*"):
         return _identify(read_text(spark, folder, _DOCUMENT))
     files = with_file_columns(spark.read.load(folder, "binaryFile", recursiveFileLookup=True))
-    return _identify(files.withColumn("value", F.col("content").cast("string")))
+    count, size = filesystem.measure(spark, folder)
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(cores, count // PAGES_PER_TASK, size // PAGE_BYTES_PER_TASK)
+    return _identify(files.coalesce(tasks).withColumn("value", F.col("content").cast("string")))
 
 
 def stream_fetch_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 
 from billweave.jobs import ingestion, usage_upkeep
 from billweave.plans import exports, storage_steps, usage_table, workspace
+from billweave.plans.pages import scan_line_pages
 from billweave.sources.pages import land_fetch_pages
 from tests.builders import (
     add_file,
@@ -100,6 +101,16 @@ def test_line_pages_land_as_one_file_each_though_the_job_is_repeated(spark, tmp_
     assert rows_of(lines, "invoiceid", "quantity") == [(name, 1) for name in sorted(names)]
 
 
+@pytest.mark.parametrize("plan", [scan_line_pages])
+def test_small_pages_share_their_tasks(spark, tmp_path, plan):
+    cores = spark.sparkContext.defaultParallelism
+    numbers = range(100 * cores)
+    add_file(tmp_path, "line_pages", [page(n, 1, body({"quantity": n})) for n in numbers])
+    lines = plan(spark, str(tmp_path))
+    assert rows_of(lines, "quantity") == [(n,) for n in numbers]
+    assert lines.rdd.getNumPartitions() <= cores
+
+
 @pytest.fixture
 def longest_part(tmp_path, monkeypatch):
     """Provides an export file of 400 lines, and tells the most that one task landed of them."""
