@@ -101,7 +101,7 @@ def test_line_pages_land_as_one_file_each_though_the_job_is_repeated(spark, tmp_
     assert rows_of(lines, "invoiceid", "quantity") == [(name, 1) for name in sorted(names)]
 
 
-@pytest.mark.parametrize("plan", [scan_line_pages])
+@pytest.mark.parametrize("plan", [scan_line_pages, storage_steps.scan_line_items])
 def test_small_pages_share_their_tasks(spark, tmp_path, plan):
     cores = spark.sparkContext.defaultParallelism
     numbers = range(100 * cores)
