@@ -63,3 +63,11 @@ def test_without_examples_every_score_is_a_half(spark):
     weights = train_quality_model(documents(spark, []), spark.createDataFrame([], LABELS), passes=1)
     assert score_documents(documents(spark, [None]), weights).collect() == [(0, 0.5, 1)]
     assert score_documents(documents(spark, []), weights).collect() == []
+
+
+def test_every_labelled_document_is_learned_from(spark):
+    ids = spark.range(21_000).toDF("doc_id")
+    last_drawn = ids.agg(F.max_by("doc_id", F.xxhash64("doc_id"))).first()[0]
+    docs = ids.withColumn("text", F.when(F.col("doc_id") == last_drawn, "singular"))
+    labels = docs.select("doc_id", F.col("text").isNotNull().cast("int").alias("quality"))
+    assert train_quality_model(docs, labels, passes=1).max() > 0
