@@ -1,5 +1,6 @@
 """Leaks of a made-up benchmark are found, verbatim or reworded, and nothing else is."""
 
+import tracemalloc
 from unittest.mock import Mock
 
 import numpy as np
@@ -147,3 +148,14 @@ def test_the_pipeline_fits_its_space_to_all_documents(spark, tmp_path, monkeypat
     docs = documents(spark, [f"w{number} " * 20_000 for number in range(100)] + [text(ITEMS[1])])
     assert corpus_pipeline.keep_uncontaminated(spark, docs, str(tmp_path)).count() == 100
     assert product.call_args_list[0].args[0].count() == 101
+
+
+def test_fitting_a_space_holds_few_copies_of_it(spark):
+    docs = documents(spark, [text(prose(300, seed)) for seed in range(20)])
+    tracemalloc.start()
+    try:
+        space = latent_space.fit_term_vectors(profile_corpus(docs), docs.where("doc_id < 10"))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert space.shape == (TERMS, latent_space.RANK) and peak < 3.5 * space.nbytes
