@@ -31,3 +31,30 @@ def test_word_counts_reach_every_occurrence(spark, monkeypatch, fan_out):
     words = " ".join(texts).split()
     totals = Counter(words)
     assert sorted(counted.collect()) == sorted((word, totals[word]) for word in words)
+
+
+@pytest.mark.parametrize("fan_out", [blocks.MAX_FAN_OUT, 2])
+def test_each_pass_holds_only_its_share_of_the_keys(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(blocks, "MAX_FAN_OUT", fan_out)
+    texts = [text(prose(100, seed % 15)) for seed in range(20)]
+    found, answers, asked = namedtuple("Found", "keys values"), blocks._answers, []
+
+    def extract(block):
+        keys = to_keys(split_words(block["text"]).hashes())
+        return found(keys, np.ones_like(keys))
+
+    def conclude(_, words, totals):
+        return pa.table({"key": words.keys, "n": totals})
+
+    def noted(questions, reduce, route, hop):
+        if hop == 1:
+            asked.append(set(blocks._opened(questions.toArrow())[0].tolist()))
+        return answers(questions, reduce, route, hop)
+
+    monkeypatch.setattr(blocks, "_answers", noted)
+    docs = documents(spark, texts)
+    counted = with_corpus_values(docs, extract, np.add, conclude, "key long, n long", passes=2)
+    keys = extract(pa.table({"text": texts})).keys.tolist()
+    totals = Counter(keys)
+    assert sorted(counted.collect()) == sorted((key, totals[key]) for key in keys)
+    assert sum(map(len, asked)) == len(totals) and max(map(len, asked)) < 0.6 * len(totals)
