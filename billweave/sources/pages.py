@@ -26,6 +26,7 @@ from billweave.functions.locations import from_folder_name, to_folder_name
 from billweave.runtime import spread
 from billweave.schemas import TEXT, table_schema
 from billweave.sources.files import file_stream, read_text, with_file_columns
+from billweave.sources.mounted import read_whole_files
 
 PAGE_BYTES_PER_TASK = 16 * 1024**2
 PAGES_PER_TASK = 512
@@ -78,14 +79,18 @@ def read_fetch_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every landing of a line or usage page, with its ids and ``body``.
 
     A step that uses only the ids opens no file, and a filter on them leaves other files unopened.
+    On a mounted file system the tasks list the files, so that no one process holds them all.
     """
     if not filesystem.glob(spark, folder, "*=*"):
         return _identify(read_text(spark, folder, _DOCUMENT))
-    files = with_file_columns(spark.read.load(folder, "binaryFile", recursiveFileLookup=True))
-    count, size = filesystem.measure(spark, folder)
-    cores = spark.sparkContext.defaultParallelism
-    tasks = max(cores, count // PAGES_PER_TASK, size // PAGE_BYTES_PER_TASK)
-    return _identify(files.coalesce(tasks).withColumn("value", F.col("content").cast("string")))
+    if mounted := filesystem.mounted_path(spark, folder):
+        files = read_whole_files(spark, mounted, PAGE_BYTES_PER_TASK)
+    else:
+        scan = with_file_columns(spark.read.load(folder, "binaryFile", recursiveFileLookup=True))
+        count, size = filesystem.measure(spark, folder)
+        cores = spark.sparkContext.defaultParallelism
+        files = scan.coalesce(max(cores, count // PAGES_PER_TASK, size // PAGE_BYTES_PER_TASK))
+    return _identify(files.withColumn("value", F.col("content").cast("string")))
 
 
 def stream_fetch_pages(spark: SparkSession, folder: str) -> DataFrame:
