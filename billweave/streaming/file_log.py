@@ -1,6 +1,8 @@
 """Following a table whose partitions are replaced, and not only appended to."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
@@ -18,11 +20,17 @@ def with_file_path(stream: DataFrame) -> DataFrame:
     return stream if "file_path" in stream.columns else stream.withColumn("file_path", F.lit(""))
 
 
+def whole_key(*names: str) -> Column:
+    """Several columns as one key for :func:`totals_of`, in which null matches null."""
+    return F.struct(*names).alias("_key")
+
+
 def totals_of(touched: DataFrame, totals: DataFrame) -> DataFrame:
-    """The ``totals`` of the distinct ``touched`` keys; null for a key that has no rows left."""
-    key = F.struct(*touched.columns).alias("_key")
-    values = totals.select(key, *totals.drop(*touched.columns).columns)
-    return touched.select(key).join(values, "_key", "left").select("_key.*", *values.columns[1:])
+    """The ``totals`` of the distinct ``touched`` keys; null for a key that has no rows left.
+
+    Both come grouped by one :func:`whole_key`, so the join shuffles neither of them again.
+    """
+    return touched.join(totals, "_key", "left").select("_key.*", *totals.drop("_key").columns)
 
 
 class FileLog:
@@ -33,9 +41,12 @@ class FileLog:
     A partition that is only deleted is noticed with the next batch.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType, partition_by: Sequence[str] = ()
+    ):
         self._spark = spark
-        self._rows = BatchLog(spark, folder, StructType([*schema]).add("file_path", TEXT))
+        with_path = StructType([*schema]).add("file_path", TEXT)
+        self._rows = BatchLog(spark, folder, with_path, partition_by)
         self._files = KeyedTable(spark, f"{folder}_files", _FILES, ["file_path", "added_in"])
 
     def update(self, rows: DataFrame, batch: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.types import BooleanType
 from billweave.operators import reconcile
 from billweave.schemas import CENTS, COUNT, SUBTOTAL, TEXT, table_schema
 from billweave.sinks.batches import KeyedTable
-from billweave.streaming.file_log import FileLog, totals_of, with_file_path
+from billweave.streaming.file_log import FileLog, totals_of, whole_key, with_file_path
 from billweave.streaming.micro_batches import start_stream
 
 _CUSTOMER = {"cx_name": TEXT, "nameless_side": BooleanType()}
@@ -51,6 +51,6 @@ class LiveReconciliation:
     def _update(self, sided: DataFrame, batch: int) -> None:
         changed = self._totals.update(reconcile.totals_side_by_side(sided, "file_path"), batch)
         sums = [F.sum(name).cast(kind).alias(name) for name, kind in _SUMS.items()]
-        totals = self._totals.read(batch).groupBy(*_CUSTOMER).agg(*sums)
-        touched = changed.select(*_CUSTOMER).distinct()
+        totals = self._totals.read(batch).groupBy(whole_key(*_CUSTOMER)).agg(*sums)
+        touched = changed.select(whole_key(*_CUSTOMER)).distinct()
         self._report.upsert(reconcile.with_difference(totals_of(touched, totals)), batch)
