stream_daily_spend: find repeats and sum in one shuffle

Symptom: Keeping the daily spend shuffled about five times the bytes of the usage it read.
Evidence: On 0.06 GB of usage, removing repeats shuffled 154 MB, summing by key 87 MB and listing the touched keys 40 MB.
Fix: One shuffle by key now removes repeats and sums. Large keys are still spread by fingerprint, and keys of days without earlier rows are no longer listed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1020 -> 1261 s, shuffle 7.22 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 1.74 GB, longest task 43 -> 68 s, peak JVM execution memory of a task 470 -> 436 MB; at 6 GB of input CPU 8637 -> 5639 s, shuffle 43.86 -> 8.32 GB, spill 0.00 -> 0.00 GB, read 19.28 -> 11.42 GB, longest task 126 -> 108 s, peak JVM execution memory of a task 805 -> 772 MB; with hot keys, at 1 GB of input CPU 1560 -> 1225 s, shuffle 7.25 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.76 GB, longest task 62 -> 64 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -25,12 +25,18 @@ def whole_key(*names: str) -> Column:
     return F.struct(*names).alias("_key")
 
 
-def totals_of(touched: DataFrame, totals: DataFrame) -> DataFrame:
+def totals_of(touched: DataFrame, totals: DataFrame, also: Column | None = None) -> DataFrame:
     """The ``totals`` of the distinct ``touched`` keys; null for a key that has no rows left.
 
     Both come grouped by one :func:`whole_key`, so the join shuffles neither of them again.
+    Totals that meet ``also`` are returned too, so their keys need not be among the ``touched``.
     """
-    return touched.join(totals, "_key", "left").select("_key.*", *totals.drop("_key").columns)
+    if also is None:
+        chosen = touched.join(totals, "_key", "left")
+    else:
+        marked = touched.withColumn("_is_touched", F.lit(True))
+        chosen = marked.join(totals, "_key", "full").where(F.col("_is_touched") | also)
+    return chosen.select("_key.*", *totals.drop("_key").columns)
 
 
 class FileLog:
@@ -38,7 +44,8 @@ class FileLog:
 
     A reloaded partition arrives as new files, and its old files are found missing in the same
     batch. Totals that are computed from this log thus follow the table, and never count it twice.
-    A partition that is only deleted is noticed with the next batch.
+    A partition that is only deleted is noticed with the next batch. Rows are returned with the
+    ``batch`` that added them.
     """
 
     def __init__(
@@ -78,4 +85,4 @@ class FileLog:
         wanted = files.select("file_path", F.col("added_in").alias("batch"))
         rows = self._rows.read(batches)
         chosen = join_lookup(rows, wanted, "file_path", "batch", spread_by=rows.columns[0])
-        return chosen.drop("file_path", "batch")
+        return chosen.drop("file_path")

@@ -4,13 +4,14 @@ Neither has a watermark: usage is restated weeks late, and a dropped row is unbi
 keeps state in executors, and both follow a table whose months are reloaded.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BinaryType, StructType
 
 from billweave.functions.dates import month_start
 from billweave.functions.usage import row_fingerprint
+from billweave.operators.frames import union_by_name
 from billweave.operators.joins import join_lookup
 from billweave.operators.usage import cost_summary, daily_cost
 from billweave.runtime import materialize, session_settings
@@ -25,6 +26,11 @@ _SEEN_BY_MONTH = StructType([*_SEEN]).add("usage_month", DATE)
 _SPEND = table_schema({**_SPEND_KEY, "row_count": COUNT, "cost": COST})
 # A task that deduplicates holds a whole row group. Short files bound that, and span fewer days.
 _SHORT_FILES = {"spark.sql.files.maxRecordsPerFile": "100000"}
+# Rows that a window has sorted are summed in that order, without filling a hash table beside it.
+_SORTED_SUMS = {"spark.sql.execution.replaceHashWithSortAgg": "true"}
+# A key of up to so many rows is never worth spreading over tasks.
+_SMALL_KEY_ROWS = 1_000
+_BUCKETS_PER_TASK = 16
 
 _CUSTOMER_MONTH = ["customerid", "usage_month"]
 _DAYS = table_schema({"customerid": TEXT, "usagedate": DATE, "day_cost": COST})
@@ -65,10 +71,18 @@ class DailySpend:
             changed = self._seen.update(by_day, batch)
         days = materialize(changed.select("usagedate").distinct())
         seen = join_lookup(self._seen.read(batch), days, "usagedate", spread_by="fingerprint")
-        key = whole_key(*_SPEND_KEY)
-        # Repeats meet by their fingerprint, so the rows of a large key are spread over all tasks.
-        totals = cost_summary(seen.select(*_SEEN.names).distinct(), key)
-        self._spend.upsert(totals_of(changed.select(key).distinct(), totals), batch)
+        # A day without earlier rows has only new totals, so the keys that arrive are not listed.
+        is_new_day = _follows_earlier_days(seen, batch)
+        is_taken_back = F.col("batch") < batch
+        touched = changed.select("*", whole_key(*_SPEND_KEY)).where(is_taken_back | ~is_new_day)
+
+        is_large = _may_have_large_key(seen)
+        parts = []
+        for share, sum_up in [(~is_large, _sum_small_keys), (is_large, _sum_large_keys)]:
+            keys = touched.where(share).select("_key").distinct()
+            parts.append(totals_of(keys, sum_up(seen.where(share)), also=is_new_day))
+        with session_settings(seen.sparkSession, _SORTED_SUMS):
+            self._spend.upsert(union_by_name(parts), batch)
 
 
 class OverspendAlerts:
@@ -109,6 +123,39 @@ class OverspendAlerts:
         self._alerts.upsert(_near(_check_budgets(evidence), touched, [0, 1]), batch)
 
 
+def _follows_earlier_days(seen: DataFrame, batch: int) -> Column:
+    """Whether the day of a ``_key`` comes after all those ``seen`` before ``batch``."""
+    earlier = seen.where(F.col("batch") < batch)
+    (last_day,) = earlier.agg(F.unix_date(F.max("usagedate"))).first()
+    return F.lit(True) if last_day is None else F.unix_date("_key.usagedate") > last_day
+
+
+def _may_have_large_key(seen: DataFrame) -> Column:
+    """Whether a row's key falls into a hash bucket with over twice its share of the rows.
+
+    Buckets are counted, not keys, so what is collected is bounded by the number of tasks.
+    """
+    buckets = _BUCKETS_PER_TASK * int(seen.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(*_SPEND_KEY), F.lit(buckets))
+    sizes = dict(seen.groupBy(bucket).count().collect())
+    most = max(_SMALL_KEY_ROWS, 2 * sum(sizes.values()) / buckets)
+    crowded = [number for number, size in sizes.items() if size > most]
+    return bucket.isin(crowded) if crowded else F.lit(False)
+
+
+def _sum_small_keys(seen: DataFrame) -> DataFrame:
+    """Totals of the distinct rows. Repeats share their key, so one shuffle serves both steps."""
+    rows = seen.select(whole_key(*_SPEND_KEY), "fingerprint", "billingpretaxtotal")
+    previous = F.lag("fingerprint").over(Window.partitionBy("_key").orderBy("fingerprint"))
+    marked = rows.withColumn("is_repeat", previous.eqNullSafe(F.col("fingerprint")))
+    return cost_summary(marked.where(~F.col("is_repeat")), "_key")
+
+
+def _sum_large_keys(seen: DataFrame) -> DataFrame:
+    """Totals of the distinct rows. Repeats meet by fingerprint, which spreads a key over tasks."""
+    return cost_summary(seen.select(*_SEEN.names).distinct(), whole_key(*_SPEND_KEY))
+
+
 def _near(rows: DataFrame, months: DataFrame, steps: list[int]) -> DataFrame:
     """The rows that lie the given numbers of months after one of the customers' ``months``."""
     neighbours = F.explode(F.array(*[F.add_months("usage_month", step) for step in steps]))

@@ -61,8 +61,28 @@ def shuffles(spark, output, monkeypatch):
 def test_fingerprints_totals_and_touched_keys_are_shuffled_once(spark, output, deliver, shuffles):
     deliver(DailySpend(spark, output), [usage("2024-01-05"), usage("2024-02-05")])
     assert shuffles["seen"] == []
-    assert len(shuffles["spend/changes"]) == 3
+    assert len(shuffles["spend/changes"]) == 1
+    deliver(DailySpend(spark, output), [usage("2024-01-05", 2)])
+    assert len(shuffles["spend/changes"]) == 2
+    assert all("hashpartitioning(_key" in shuffle for shuffle in shuffles["spend/changes"])
+
+
+def test_a_large_key_is_spread_by_fingerprint(spark, output, reload, shuffles):
+    spend, day = DailySpend(spark, output), date(2024, 1, 5)
+    large = [usage("2024-01-05", customerid=None, quantity=number) for number in range(1500)]
+    rows = [*large, usage("2024-01-05", 2)]
+    assert reload(spend, *rows, *rows) == [("c", day, None, 1, 2), (None, day, None, 1500, 1500)]
     assert sum("fingerprint" in shuffle for shuffle in shuffles["spend/changes"]) == 1
+    assert reload(spend, *large) == [(None, day, None, 1500, 1500)]
+
+
+def test_only_the_touched_keys_of_old_and_new_days_are_stored(spark, output, deliver):
+    spend = DailySpend(spark, output)
+    deliver(spend, [usage("2024-01-05"), usage("2024-01-05", customerid="untouched")])
+    deliver(spend, [usage(f"2024-01-0{day}", 2) for day in (4, 5, 6, 6)])
+    stored = spark.read.parquet(f"{output}/spend/changes/batch=1")
+    totals = [(4, 1, 2), (5, 2, 3), (6, 1, 2)]
+    assert rows_of(stored) == [("c", date(2024, 1, day), None, *rest) for day, *rest in totals]
 
 
 def test_each_fingerprint_file_holds_one_month_in_order(spark, output, deliver):
