stream_overspend_alerts: shuffle the daily totals less often

Symptom: Checking budgets shuffled the daily totals five times, over twice the bytes of the usage it read.
Evidence: On 0.06 GB of usage, the global sort of the totals wrote 28 MB and reread 24 MB, and picking the changed months shuffled them once more for 21 MB.
Fix: The totals are stored in month folders instead of being sorted. Changed months are kept as one span per customer, so the joins and windows share one shuffle by customer.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 350 -> 363 s, shuffle 1.39 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.43 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 237 -> 170 MB; at 6 GB of input CPU 1134 -> 1083 s, shuffle 8.69 -> 5.73 GB, spill 0.00 -> 0.00 GB, read 3.77 -> 4.01 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 847 -> 579 MB; with hot keys, at 1 GB of input CPU 350 -> 371 s, shuffle 1.39 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.43 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 237 -> 170 MB.

@@ -14,7 +14,7 @@ from billweave.functions.usage import row_fingerprint
 from billweave.operators.frames import union_by_name
 from billweave.operators.joins import join_lookup
 from billweave.operators.usage import cost_summary, daily_cost
-from billweave.runtime import materialize, session_settings
+from billweave.runtime import bounded_writes, fine_splits, materialize, session_settings
 from billweave.schemas import COST, COUNT, DATE, DOUBLE, TEXT, table_schema
 from billweave.sinks.batches import KeyedTable
 from billweave.streaming.file_log import FileLog, totals_of, whole_key, with_file_path
@@ -34,6 +34,7 @@ _BUCKETS_PER_TASK = 16
 
 _CUSTOMER_MONTH = ["customerid", "usage_month"]
 _DAYS = table_schema({"customerid": TEXT, "usagedate": DATE, "day_cost": COST})
+_DAYS_BY_MONTH = StructType([*_DAYS]).add("usage_month", DATE)
 _ALERTS = table_schema(
     {"customerid": TEXT, "usage_month": DATE, "budget": COST, "crossed_on": DATE, "spent": COST}
 )
@@ -88,13 +89,16 @@ class DailySpend:
 class OverspendAlerts:
     """Alerts when a customer's cost in a month passes its cost in the whole month before.
 
-    Late usage changes a month's own cost and the next month's budget. After each batch both months
-    are checked anew from the daily totals, which raises, corrects or withdraws their alerts.
+    Late usage changes a month's own cost and the next month's budget. After each batch a
+    customer's months, from the first that changed to the one after the last, are checked anew from
+    the daily totals, which raises, corrects or withdraws their alerts. The totals are divided by
+    month, so a batch skips the files of older ones.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
         self._folder = folder
-        self._days = FileLog(spark, f"{folder}/days", _DAYS)
+        self._days = FileLog(spark, f"{folder}/days", _DAYS_BY_MONTH, ["usage_month"])
         self._alerts = KeyedTable(spark, f"{folder}/alerts", _ALERTS, _CUSTOMER_MONTH)
 
     def start(self, usage: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -109,18 +113,22 @@ class OverspendAlerts:
 
     def _update(self, usage: DataFrame, batch: int) -> None:
         month = month_start(F.col("usagedate"))
-        by_file = daily_cost(usage, "customerid", "file_path").orderBy("usagedate", "customerid")
-        changed_days = self._days.update(by_file, batch)
-        touched = changed_days.select("customerid", month.alias("usage_month")).distinct()
-        (oldest_needed,) = touched.agg(F.add_months(F.min("usage_month"), -1)).first()
+        by_file = daily_cost(usage, "customerid", "file_path").withColumn("usage_month", month)
+        span = [F.min(month).alias("first_month"), F.max(month).alias("last_month")]
+        # A micro-batch writes through a session of its own, but the log is read through ours.
+        with bounded_writes(usage.sparkSession), fine_splits(self._spark):
+            changed_days = self._days.update(by_file, batch)
+            touched = materialize(changed_days.groupBy("customerid").agg(*span))
+        (oldest_needed,) = touched.agg(F.add_months(F.min("first_month"), -1)).first()
         days = (
             self._days.read(batch)
             .where(F.col("usagedate") >= F.lit(oldest_needed))
             .groupBy("customerid", "usagedate")
             .agg(F.sum("day_cost").alias("day_cost"))
         )
-        evidence = _near(days.withColumn("usage_month", month), touched, [-1, 0, 1])
-        self._alerts.upsert(_near(_check_budgets(evidence), touched, [0, 1]), batch)
+        evidence = _near(days.withColumn("month_no", _month_no("usagedate")), touched, -1, 1)
+        with fine_splits(self._spark), session_settings(self._spark, _SORTED_SUMS):
+            self._alerts.upsert(_near(_check_budgets(evidence), touched, 0, 1), batch)
 
 
 def _follows_earlier_days(seen: DataFrame, batch: int) -> Column:
@@ -156,22 +164,37 @@ def _sum_large_keys(seen: DataFrame) -> DataFrame:
     return cost_summary(seen.select(*_SEEN.names).distinct(), whole_key(*_SPEND_KEY))
 
 
-def _near(rows: DataFrame, months: DataFrame, steps: list[int]) -> DataFrame:
-    """The rows that lie the given numbers of months after one of the customers' ``months``."""
-    neighbours = F.explode(F.array(*[F.add_months("usage_month", step) for step in steps]))
-    return rows.join(months.withColumn("usage_month", neighbours), _CUSTOMER_MONTH, "left_semi")
+def _month_no(day: str) -> Column:
+    return F.year(day) * 12 + F.month(day)
+
+
+def _near(rows: DataFrame, spans: DataFrame, start: int, end: int) -> DataFrame:
+    """The rows from a customer's ``first_month`` plus ``start`` to its ``last_month`` plus ``end``.
+
+    The join's key is the customer alone, so it shares its shuffle with :func:`_check_budgets`.
+    """
+    first, last = _month_no("first_month") + start, _month_no("last_month") + end
+    is_near = (F.col("customerid") == F.col("_customer")) & F.col("month_no").between(first, last)
+    return rows.join(spans.withColumnRenamed("customerid", "_customer"), is_near, "left_semi")
 
 
 def _check_budgets(days: DataFrame) -> DataFrame:
     """Per customer and month: the ``budget`` and, if it was exceeded, when and by what cost."""
-    month_number = F.year("usagedate") * 12 + F.month("usagedate")
-    month_before = Window.partitionBy("customerid").orderBy(month_number).rangeBetween(-1, -1)
-    month_to_date = Window.partitionBy(*_CUSTOMER_MONTH).orderBy("usagedate")
-    running = days.withColumn("budget", F.sum("day_cost").over(month_before)).withColumn(
-        "spent", F.sum("day_cost").over(month_to_date)
+    # One shuffle by customer and one sort by month and day serve the windows and the grouping.
+    month_to_date = Window.partitionBy("customerid", "month_no").orderBy("usagedate")
+    month_before = Window.partitionBy("customerid").orderBy("month_no").rangeBetween(-1, -1)
+    whole_month = month_to_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    running = (
+        days.repartition("customerid")
+        .withColumn("spent", F.sum("day_cost").over(month_to_date))
+        .withColumn("month_cost", F.sum("day_cost").over(whole_month))
+        .withColumn("budget", F.max("month_cost").over(month_before))
     )
     is_over = (F.col("budget") > 0) & (F.col("spent") > F.col("budget"))
     exceeded_on = F.when(is_over, F.col("usagedate"))
-    return running.groupBy(*_CUSTOMER_MONTH, "budget").agg(
-        F.min(exceeded_on).alias("crossed_on"), F.min_by("spent", exceeded_on).alias("spent")
+    return running.groupBy("customerid", "month_no").agg(
+        month_start(F.min("usagedate")).alias("usage_month"),
+        F.max("budget").alias("budget"),
+        F.min(exceeded_on).alias("crossed_on"),
+        F.min_by("spent", exceeded_on).alias("spent"),
     )

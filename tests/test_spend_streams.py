@@ -14,7 +14,7 @@ from billweave.sinks.batches import BatchLog
 from billweave.sinks.partitioned import usage_table
 from billweave.sources.tables import stream_table, table_path
 from billweave.streaming.file_log import FileLog
-from billweave.streaming.spend import _SEEN, DailySpend
+from billweave.streaming.spend import _DAYS, _SEEN, DailySpend, OverspendAlerts
 from tests.builders import add_file, data_files, rows_of, table, usage
 
 
@@ -120,3 +120,38 @@ def test_fingerprints_stored_without_month_folders_still_count(spark, output, de
     deliver(undivided, [usage("2024-01-05", 1), usage("2024-01-05", 2)])
     spend = deliver(DailySpend(spark, output), [usage("2024-01-05", 2), usage("2024-01-05", 4)])
     assert spend == [("c", date(2024, 1, 5), None, 3, 7)]
+
+
+def test_alert_joins_and_windows_share_a_shuffle(spark, output, deliver, shuffles):
+    deliver(OverspendAlerts(spark, output), [usage("2024-01-05"), usage("2024-02-05", 2)])
+    assert len(shuffles["days"]) == 1
+    keys = [re.findall(r"(\w+)#", shuffle) for shuffle in shuffles["alerts/changes"]]
+    assert keys == [["customerid"], ["customerid", "usagedate"], ["_customer"], ["_customer"]]
+    months = {path.parent.name for path in data_files(f"{output}/days")}
+    assert months == {"usage_month=2024-01-01", "usage_month=2024-02-01"}
+
+
+def test_alert_windows_share_a_shuffle_in_a_small_batch(spark, output, deliver, shuffles):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        deliver(OverspendAlerts(spark, output), [usage("2024-01-05")])
+    assert len(shuffles["alerts/changes"]) == 2
+
+
+def test_alerts_take_whole_days_count_repeats_and_skip_null_keys(spark, output, deliver, shuffles):
+    alerts, charge = OverspendAlerts(spark, output), usage("2024-01-03", 6)
+    unknown = [usage(None, 99), usage("2024-01-01", 99, customerid=None)]
+    costless = [usage("2024-01-01", cost) for cost in (None, float("inf"))]
+    first = [usage("2023-12-31", 10), usage("2024-01-02", 50), charge, usage("2024-03-01", 99)]
+    second = [usage("2024-01-02", -50), charge, usage("2024-01-04", -5), *unknown, *costless]
+    assert deliver(alerts, first, second) == [("c", date(2024, 1, 1), 10, date(2024, 1, 3), 12)]
+    assert deliver(alerts, [usage("2023-12-01", 2)]) == []
+
+
+def test_daily_totals_stored_without_month_folders_still_count(spark, output, deliver):
+    undivided = OverspendAlerts(spark, output)
+    undivided._days = FileLog(spark, f"{output}/days", _DAYS)
+    deliver(undivided, [usage(f"2024-0{month}-05", month) for month in (1, 2, 3)])
+    later = [usage("2024-01-06", 1), usage("2024-04-05", 4)]
+    assert deliver(OverspendAlerts(spark, output), later) == [
+        ("c", date(2024, month, 1), month - 1, date(2024, month, 5), month) for month in (3, 4)
+    ]
